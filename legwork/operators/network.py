@@ -1,0 +1,248 @@
+"""The route network as a graph: reach, components, importance and dependence on a hub.
+
+Each algorithm repeats joins and aggregations until nothing changes, with no limit on path length.
+State is checkpointed to shared storage at every iteration and measured in the same pass. Messages
+to a hub are combined in the tasks that send them.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from legwork.functions import times
+from legwork.functions.columns import named, or_zero, record, rows_of
+from legwork.functions.text import filled
+from legwork.operators.itineraries import served_pairs
+from legwork.operators.lookups import Measured, measure
+from legwork.operators.segments import INSTANTS, distinct_segments
+from legwork.operators.timetable import SHORTEST_TRANSFER, forward_legs
+from legwork.schemas import ROUTE
+from legwork.session import run_together
+from legwork.storage import checkpoint
+
+DAMPING = 0.85
+RANK_TOLERANCE = 0.001
+_RANK_STEPS_PER_CHECKPOINT = 5
+_ORIGINS_PER_WORD = 64
+_ORIGINS_PER_SHARD = 4096
+
+
+def linking(segments: DataFrame) -> DataFrame:
+    """The segments that lead from one named airport to another."""
+    return segments.where(filled(*ROUTE) & (F.col("origin") != F.col("destination")))
+
+
+def _one_row(like: DataFrame, **columns: Column) -> DataFrame:
+    return like.sparkSession.range(0, 1, 1, 1).select(*named(**columns))
+
+
+def _relax(start: DataFrame, offers_from: Callable[[DataFrame], DataFrame], costs: list[str]) -> DataFrame:
+    """Lower each airport's ``costs`` until no offer improves one (Bellman-Ford).
+
+    ``offers_from`` turns the airports that just improved into the costs of going on from there.
+    """
+    known = frontier = start
+    while True:
+        candidates = known.withColumn("is_known", F.lit(True)).unionByName(offers_from(frontier), allowMissingColumns=True)
+        best = [F.min(cost).alias(cost) for cost in costs]
+        before = [F.min(F.when(F.col("is_known"), F.col(cost))).alias(cost) for cost in costs]
+        improved = ~F.struct(*best).eqNullSafe(F.struct(*before))
+        state = measure(candidates.groupBy("airport").agg(*best, improved.alias("improved")), moved=F.count_if("improved"))
+        known, frontier = state.rows.drop("improved"), state.lookup.where("improved")
+        if not state.aggregates["moved"]:
+            return known
+
+
+def reach(segments: DataFrame, hub: str) -> DataFrame:
+    """Every airport that can be reached from ``hub``, with the fewest legs and the least flying time."""
+    flown = forward_legs(linking(segments), *ROUTE)
+    links = checkpoint(flown.groupBy(*ROUTE).agg(F.min(times.seconds_between(*INSTANTS)).alias("seconds")))
+
+    def offers_from(frontier: DataFrame) -> DataFrame:
+        one_more = named(fewest_legs=F.col("fewest_legs") + 1, least_seconds=F.col("least_seconds") + F.col("seconds"))
+        onward = links.join(frontier, F.col("origin") == F.col("airport"))
+        return onward.select(F.col("destination").alias("airport"), *one_more)
+
+    start = _one_row(segments, airport=F.lit(hub), fewest_legs=F.lit(0), least_seconds=F.lit(0).cast("long"))
+    return _relax(start, offers_from, ["fewest_legs", "least_seconds"])
+
+
+def earliest_arrivals(segments: DataFrame, hub: str, ready_at: str) -> DataFrame:
+    """How soon a shipment that is ready at ``hub`` at the zoned time ``ready_at`` can be at each airport.
+
+    Iteration k finds the earliest arrivals with at most k flights, so the iteration in which an
+    airport last improves is the fewest flights that get there so early.
+    """
+    usable = forward_legs(linking(segments), *ROUTE).where(F.col("destination") != hub)
+    usable = usable.where(F.col("departure_at") >= times.instant(F.lit(ready_at)))
+    flights = checkpoint(usable.groupBy(*ROUTE, "departure_at").agg(F.min("arrival_at").alias("arrival_at")))
+
+    def offers_from(frontier: DataFrame) -> DataFrame:
+        can_board = F.unix_seconds("departure_at") >= F.col("journey.landed") + SHORTEST_TRANSFER
+        journey = record(landed=F.unix_seconds("arrival_at"), legs=F.col("journey.legs") + 1)
+        boarded = flights.join(frontier, (F.col("origin") == F.col("airport")) & can_board)
+        return boarded.select(*named(airport="destination", journey=journey))
+
+    as_if_landed = F.unix_seconds(times.instant(F.lit(ready_at))) - SHORTEST_TRANSFER
+    start = _one_row(segments, airport=F.lit(hub), journey=record(landed=as_if_landed, legs=F.lit(0)))
+    reached = _relax(start, offers_from, ["journey"]).where(F.col("airport") != hub)
+    return reached.select("airport", F.timestamp_seconds("journey.landed").alias("arrival_at"), "journey.legs")
+
+
+def _lowest_neighbours(links: DataFrame, are_small: bool) -> DataFrame:
+    """Add ``lowest``, the lowest code among a link's ``airport`` and all that airport's neighbours."""
+    airport = ["flight_type", "airport"]
+    lowest = links.groupBy(*airport).agg(F.least(F.min("neighbour"), "airport").alias("lowest"))
+    return links.join(F.broadcast(lowest) if are_small else measure(lowest).lookup, airport)
+
+
+def _towards_stars(links: Measured) -> DataFrame:
+    """One large-star and one small-star step on links that lead from ``airport`` to a lower ``neighbour``.
+
+    ``moved`` marks the links that either step made.
+    """
+    both_ways = rows_of(record(airport="airport", neighbour="neighbour"), record(airport="neighbour", neighbour="airport"))
+    large = (
+        _lowest_neighbours(links.rows.select("flight_type", both_ways), links.is_small)
+        .where(F.col("neighbour") > F.col("airport"))
+        .select("flight_type", *named(airport="neighbour", neighbour="lowest", moved=F.col("lowest") != F.col("airport")))
+    )
+    relinked = rows_of(
+        record(airport="airport", neighbour="lowest", moved="moved"),
+        record(airport="neighbour", neighbour="lowest", moved=F.lit(True)),
+    )
+    return (
+        _lowest_neighbours(large, links.is_small)
+        .select("flight_type", relinked)
+        .where(F.col("airport") != F.col("neighbour"))
+        .groupBy("flight_type", "airport", "neighbour")
+        .agg(F.bool_or("moved").alias("moved"))
+    )
+
+
+def components(segments: DataFrame) -> DataFrame:
+    """Per flight type, each linked airport with the lowest code and the size of its component.
+
+    Links are rewired until every component is a star around its lowest airport, which takes a
+    number of steps logarithmic in its size, however long its chains are (Kiveris et al., Connected
+    Components in MapReduce and Beyond, 2014).
+    """
+    downwards = named(airport=F.greatest(*ROUTE), neighbour=F.least(*ROUTE))
+    links = measure(linking(segments).select("flight_type", *downwards).distinct(), moved=F.count("*"))
+    while links.aggregates["moved"]:
+        links = measure(_towards_stars(links), as_table=True, moved=F.count_if("moved"))
+
+    component = ["flight_type", "component"]
+    members = links.rows.select("flight_type", "airport", F.col("neighbour").alias("component"))
+    sizes = measure(members.groupBy(*component).agg((F.count("*") + 1).alias("component_size")))
+    centres = sizes.rows.withColumn("airport", F.col("component"))
+    return members.join(sizes.lookup, component).unionByName(centres).select(*members.columns, "component_size")
+
+
+def page_rank(segments: DataFrame) -> DataFrame:
+    """Each linked airport's PageRank, with links weighted by their distinct segments.
+
+    For any constant ``base``, the solution of ``score = base + damping * inflow`` is proportional to
+    the PageRank. So several steps run per checkpoint with ``base`` held, and airports without
+    departures need no pass of their own. Once no score moves by more than a fraction of ``base``,
+    none is further than that fraction from its limit; scaling the sum to 1 at most doubles this.
+    """
+    weights = checkpoint(distinct_segments(linking(segments), *ROUTE).groupBy(*ROUTE).count())
+    ends = rows_of(record(origin="origin", count="count"), record(origin="destination", count=F.lit(0).cast("long")))
+    airports = measure(weights.select(ends).groupBy("origin").agg(F.sum("count").alias("out_segments")))
+    shares = weights.join(airports.lookup, "origin").select(*ROUTE, (F.col("count") / F.col("out_segments")).alias("share"))
+    # A link to itself that passes nothing on keeps an airport and its own figures in every step.
+    loops = airports.rows.select("origin", *named(destination="origin", share=F.lit(0.0)), "out_segments")
+    links = checkpoint(shares.unionByName(loops, allowMissingColumns=True))
+
+    def step(scores: DataFrame, base: float) -> DataFrame:
+        scores = scores.select(F.col("airport").alias("origin"), "score", "earlier")
+        carried = named(
+            score=base + DAMPING * F.sum(F.col("score") * F.col("share")),
+            earlier=F.max(F.when(F.col("origin") == F.col("destination"), F.col("earlier"))),
+            out_segments=F.max("out_segments"),
+        )
+        sent = links.join(F.broadcast(scores) if airports.is_small else scores, "origin")
+        return sent.groupBy(F.col("destination").alias("airport")).agg(*carried)
+
+    scores = airports.rows.select(*named(airport="origin", score=F.lit(1.0)), "out_segments")
+    base, total = 1 - DAMPING, 1.0
+    while airports.count:
+        scores = scores.withColumn("earlier", F.col("score"))
+        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
+            scores = step(scores, base)
+        state = measure(
+            scores,
+            total=F.sum("score"),
+            stranded=or_zero(F.sum(F.when(F.col("out_segments") == 0, F.col("score")))),
+            movement=F.max(F.abs(F.col("score") - F.col("earlier"))),
+        )
+        scores, total = state.rows, state.aggregates["total"]
+        if state.aggregates["movement"] <= base * RANK_TOLERANCE / (2 + RANK_TOLERANCE):
+            break
+        base = ((1 - DAMPING) * total + DAMPING * state.aggregates["stranded"]) / airports.count
+    return scores.select("airport", (F.col("score") / total).alias("score"), "out_segments")
+
+
+def _origin_bits(origins: DataFrame, at_most: int) -> DataFrame:
+    """Give each of the distinct origins its own ``bit`` in some 64-bit ``word``."""
+    shards = at_most // _ORIGINS_PER_SHARD + 1
+    shard = F.pmod(F.xxhash64("origin"), shards)
+    index = F.row_number().over(Window.partitionBy(shard).orderBy("origin")) - 1
+    word = F.floor(F.col("index") / _ORIGINS_PER_WORD) * shards + shard
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("index") % _ORIGINS_PER_WORD)
+    return origins.withColumn("index", index).select("origin", *named(word=word, bit=bit))
+
+
+def _search_from_all(links: Measured, seeds: DataFrame, hub: str) -> DataFrame:
+    """Breadth-first search from many origins at once, with ``hub`` open and closed.
+
+    ``seeds`` holds, per word and airport, the origins that start there (``fresh``) and those that
+    want to get there (``wanted``). Sixty-four origins share a row and move by one bitwise OR (Then
+    et al., The More the Merrier, 2014). The result has the origins that ``arrived`` after ``legs``.
+    """
+    place = ["closed", "word", "airport"]
+    state = seeds.select("*", *named(closed=F.explode(F.lit([False, True])), seen="fresh"))
+    arrivals = []
+    while True:
+        sent = (
+            state.where(F.col("fresh") != 0)
+            .join(links.lookup, F.col("airport") == F.col("origin"))
+            .where(~(F.col("closed") & (F.col("destination") == hub)))
+            .select("closed", "word", *named(airport="destination", incoming="fresh"))
+        )
+        seen, incoming, wanted = (or_zero(F.bit_or(name)) for name in ("seen", "incoming", "wanted"))
+        merged = named(seen=seen.bitwiseOR(incoming), fresh=incoming.bitwiseAND(F.bitwise_not(seen)), wanted=wanted)
+        progress = measure(
+            state.unionByName(sent, allowMissingColumns=True).groupBy(*place).agg(*merged),
+            moving=F.count_if(F.col("fresh") != 0),
+            waiting=F.count_if(F.col("wanted").bitwiseAND(F.bitwise_not("seen")) != 0),
+        )
+        state = progress.rows
+        arrived = F.col("fresh").bitwiseAND(F.col("wanted"))
+        arrivals.append(state.select(*place, *named(arrived=arrived, legs=F.lit(len(arrivals) + 1))))
+        if not (progress.aggregates["moving"] and progress.aggregates["waiting"]):
+            return reduce(DataFrame.union, arrivals).where(F.col("arrived") != 0)
+
+
+def closure_impact(segments: DataFrame, hub: str) -> DataFrame:
+    """For each served airport pair, the fewest legs now and with ``hub`` closed; null if there is no path."""
+    served = linking(served_pairs(segments)).where((F.col("origin") != hub) & (F.col("destination") != hub))
+    pairs, links = run_together(
+        segments.sparkSession,
+        lambda: measure(served.groupBy(*ROUTE).agg(F.count("*").alias("itineraries")), origins=F.approx_count_distinct("origin")),
+        lambda: measure(linking(segments).select(*ROUTE).distinct()),
+    )
+    bits = measure(_origin_bits(pairs.rows.select("origin").distinct(), pairs.aggregates["origins"]))
+    asked = pairs.rows.join(bits.lookup, "origin")
+
+    nobody = F.lit(0).cast("long")
+    ends = rows_of(record(airport="origin", fresh="bit", wanted=nobody), record(airport="destination", fresh=nobody, wanted="bit"))
+    seeds = asked.select("word", ends).groupBy("word", "airport").agg(*named(fresh=F.bit_or("fresh"), wanted=F.bit_or("wanted")))
+    arrivals = _search_from_all(links, seeds, hub).withColumnRenamed("airport", "destination")
+
+    legs = F.when(F.col("arrived").bitwiseAND(F.col("bit")) != 0, F.col("legs"))
+    distances = named(legs_now=F.min(F.when(~F.col("closed"), legs)), legs_closed=F.min(F.when(F.col("closed"), legs)))
+    return asked.join(arrivals, ["word", "destination"], "left").groupBy(*ROUTE, "itineraries").agg(*distances)
