@@ -11,9 +11,9 @@ from legwork.operators.lookups import measure
 from legwork.schemas import STOPS
 
 REVIEW_SCORE = 5.0
-# The middle nine tenths of a normal distribution span this many standard deviations.
 _CENTRAL_QUANTILES = [0.05, 0.5, 0.95]
-_CENTRAL_SPAN = 3.29
+# In a normal distribution the outer two lie this many standard deviations from the median.
+_QUANTILE_DEVIATIONS = 1.645
 # Traits are logarithms; differences of less than a tenth are never a whole deviation.
 _LEAST_DEVIATION = 0.1
 # Durations of zero or less are scored as if they were this short.
@@ -36,9 +36,13 @@ def _described(lake: DataFrame) -> DataFrame:
 
 
 def _deviations(trait: Column, quantiles: list[float] | None) -> Column:
-    """How many deviations a trait lies from its median, by measures that outliers cannot move."""
+    """How many deviations a trait lies from its median, by measures that outliers cannot move.
+
+    Each side has its own deviation, as traits are lopsided: no detour is shorter than flying direct.
+    """
     low, median, high = quantiles or (0.0, 0.0, 0.0)
-    return or_zero(F.abs(trait - median) / max((high - low) / _CENTRAL_SPAN, _LEAST_DEVIATION))
+    below, above = (max(reach / _QUANTILE_DEVIATIONS, _LEAST_DEVIATION) for reach in (median - low, high - median))
+    return or_zero(F.greatest((median - trait) / below, (trait - median) / above))
 
 
 def score_itineraries(lake: DataFrame) -> DataFrame:

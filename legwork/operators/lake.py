@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
 
 from legwork.functions import times
 from legwork.functions.columns import named, percent, with_computed
 from legwork.functions.text import NULL_WORD, list_length, null_if_missing, number, present, split_list, whole_number
 from legwork.operators.lookups import lookup
-from legwork.schemas import COUNTRY_PAIR, REPORTING_NUMBERS, RUN_KEY
+from legwork.schemas import COUNTRY_PAIR, PUBLISHED_COLUMNS, REPORTING_FLOATS, REPORTING_INTEGERS, RUN_KEY
 
 DURATION_TOLERANCE_HOURS = 0.015
 
@@ -48,31 +47,32 @@ def in_day_spans(lake: DataFrame, count: int) -> list[DataFrame]:
     return [*spans, lake]
 
 
-def as_text(rows: DataFrame) -> DataFrame:
-    """Every column as text, with a word in place of null, as readers of the latest data set expect."""
+def _written(name: str, kind: str) -> Column:
+    text = F.col(name).cast("string")
+    if kind != "double":
+        return text
+    # From ten million on a cast writes an exponent, which readers of the lake don't take for a number.
+    in_full = F.call_function("format_number", F.col(name), F.lit("0.0###############"))
+    return F.when(text.contains("E"), in_full).otherwise(text)
 
-    def text(name: str, kind: str) -> Column:
-        written = F.col(name).cast("string")
-        if kind == "double":
-            # From ten million on a cast writes an exponent, which those readers don't take for a number.
-            written = F.when(written.contains("E"), F.expr(f"format_number(`{name}`, '0.0###############')")).otherwise(written)
-        return F.coalesce(written, F.lit(NULL_WORD)).alias(name)
 
-    return rows.select(*[text(name, kind) for name, kind in rows.dtypes])
+def as_text(rows: DataFrame) -> DataFrame:
+    """Every column as text, with a word in place of null, as readers of the latest data set expect."""
+    return rows.select(*[F.coalesce(_written(name, kind), F.lit(NULL_WORD)).alias(name) for name, kind in rows.dtypes])
 
 
 def as_reporting_rows(rows: DataFrame) -> DataFrame:
-    """Published rows, from the lake or fresh from a run, in the types of the reporting table."""
+    """Published rows, from the lake or fresh from a run, in the types of the reporting table.
+
+    Ids and other columns that aren't published stay as they are.
+    """
+    kinds = dict(rows.dtypes)
 
     def typed(name: str) -> Column:
-        target = REPORTING_NUMBERS.get(name)
-        if rows.schema[name].dataType != StringType():
-            return F.col(name).cast(target) if target else F.col(name)
-        if target is None:
-            return null_if_missing(name)
-        return whole_number(name) if target == IntegerType() else number(name)
-
-    return rows.select(*[typed(name).alias(name) for name in rows.columns])
+        read = whole_number if name in REPORTING_INTEGERS else number if name in REPORTING_FLOATS else null_if_missing
+        return read(_written(name, kinds[name]))
+
+    return rows.withColumns({name: typed(name) for name in PUBLISHED_COLUMNS})
 
 
 def with_instants(lake: DataFrame) -> DataFrame:

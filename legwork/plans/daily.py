@@ -70,7 +70,10 @@ class RunResult:
 
 def _fetched(requests: DataFrame, service: SearchService, folder: str, reports: str) -> DataFrame:
     outcomes = fetch_answers(requests, service, folder)
-    write_findings(outcomes.where(F.col("status") == "failed"), f"{reports}/failed_requests")
+    failed = write_findings(outcomes.where(F.col("status") == "failed"), f"{reports}/failed_requests")
+    if failed == outcomes.count():
+        # Going on would replace the published data by nothing.
+        raise RuntimeError(f"The search service answered none of {failed} requests; see {reports}/failed_requests")
     return read_result_files(requests.sparkSession, folder)
 
 

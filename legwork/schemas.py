@@ -1,6 +1,6 @@
 """Column lists and table schemas shared by all jobs."""
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
 BATCH_KEY = ["workbook_id", "flight_type", "query_type", "batch_number"]
 # Solution numbers restart in every answer, so they identify an itinerary only within its batch.
@@ -70,11 +70,8 @@ PLACEHOLDER_COLUMNS = [
 PUBLISHED_COLUMNS = ["flight_type", *ITINERARY_COLUMNS, *PLACEHOLDER_COLUMNS, "updated"]
 
 # The published columns that the reporting table holds as numbers; the others are text.
-REPORTING_NUMBERS = {
-    "num_stops": IntegerType(),
-    "duration": DoubleType(),
-    **{name: DoubleType() for name in COORDINATE_COLUMNS},
-}
+REPORTING_INTEGERS = ["num_stops"]
+REPORTING_FLOATS = [*COORDINATE_COLUMNS, "duration"]
 
 _NOT_TEXT: dict[str, DataType] = {
     **dict.fromkeys(["row_id", "doc_id", "segment_id", "entry_id", "call_id"], LongType()),

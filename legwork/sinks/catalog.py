@@ -73,13 +73,13 @@ def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
     found = _lower_case(spark.read.option("mergeSchema", True).parquet(glob_literal(folder)).schema)
     name.create_database(spark)
     if spark.catalog.tableExists(str(name)):
-        known = spark.table(str(name)).columns
+        known = {column.lower() for column in spark.table(str(name)).columns}
         added = [field for field in found if field.name not in known]
         if added:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
     else:
         added = found
-        spark.catalog.createTable(str(name), path=folder, source="parquet", schema=StructType(found))
+        spark.catalog.createTable(str(name), path=folder, source="parquet", mergeSchema="true")
 
     columns = spark.catalog.listColumns(str(name))
     if any(column.isPartition for column in columns):
@@ -87,7 +87,8 @@ def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
     spark.catalog.refreshTable(str(name))
 
     newest = {field.name for field in _lower_case(spark.read.parquet(glob_literal(_newest_file(spark, folder))).schema)}
-    vanished = [column.name for column in columns if not column.isPartition and column.name not in newest]
+    in_files = [column.name.lower() for column in columns if not column.isPartition]
+    vanished = [column for column in in_files if column not in newest]
     if vanished:
         log.warning("The newest file of %s no longer has: %s", name, ", ".join(vanished))
     return Crawl([field.name for field in added], vanished)
@@ -96,7 +97,7 @@ def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
 def describe(table: DataFrame) -> DataFrame:
     """Each column with its type, the table's rows and the column's non-null values, in one pass."""
     columns = [
-        record(column_name=F.lit(name), data_type=F.lit(kind), row_count=F.count("*"), non_null_count=F.count(quoted(name)))
+        record(column_name=F.lit(name.lower()), data_type=F.lit(kind), row_count=F.count("*"), non_null_count=F.count(quoted(name)))
         for name, kind in table.dtypes
     ]
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
