@@ -62,6 +62,12 @@ def carriers(carrier_entries: DataFrame) -> DataFrame:
     return versions(carrier_entries, "carrier").drop("first_entry_id")
 
 
+def aircraft(entries: DataFrame) -> DataFrame:
+    """One row per distinct description of an aircraft among entries of all kinds, with its number of mentions."""
+    mentioned = entries.where(F.col("kind") == "aircraft")
+    return mentioned.groupBy(*ENTRY_COLUMNS["aircraft"]).agg(F.count("*").alias("mentions"))
+
+
 @dataclass(frozen=True)
 class Dimensions:
     """The airport and carrier tables of a run, computed once and sized for joining."""

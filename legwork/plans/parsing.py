@@ -24,6 +24,11 @@ def dictionary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.entry_rows(parsing.scan_documents(read_documents(spark, data_dir), "entries"))
 
 
+def aircraft_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct description of an aircraft in the answers, with its number of mentions."""
+    return dimensions.aircraft(dictionary_rows(spark, data_dir))
+
+
 def document_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each answer could be parsed, and its numbers of solutions, segments and rejected segments."""
     return parsing.parse_counts(parsing.scan_documents(read_documents(spark, data_dir), "sightings"))

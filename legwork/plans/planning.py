@@ -16,7 +16,7 @@ from legwork.sources import control_sheets
 from legwork.sources.control_sheets import read_control_sheets
 from legwork.sources.search_service import SearchService, fetch_answers
 from legwork.sources.tables import read_documents, read_table
-from legwork.storage import checkpoint, output_folder
+from legwork.storage import checkpoint, output_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,17 @@ def load_control_sheets(spark: SparkSession, data_dir: str, output_dir: str | No
     return reduce(DataFrame.union, run_together(spark, *[partial(reloaded_cells, name) for name in control_sheets.SHEETS]))
 
 
+def import_control_sheets(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
+    """Create the four sheet tables in ``data_dir`` from CSV files saved from spreadsheets; return their cells.
+
+    The files are looked for in ``exports_dir``, by default the subfolder ``exports``. No table is overwritten.
+    """
+    exports = exports_dir or f"{data_dir}/exports"
+    sheets = {name: control_sheets.load_spreadsheet_exports(spark, exports, name) for name in control_sheets.SHEETS}
+    stored = {name: store(sheet, f"{data_dir}/{name}.parquet") for name, sheet in sheets.items()}
+    return reduce(DataFrame.union, (control_sheets.sheet_cells(sheet, name) for name, sheet in stored.items()))
+
+
 def airport_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the role sheet with the role that its marks give it; no search uses those with 'none'."""
     return planning.with_roles(read_table(spark, data_dir, "role_sheet")).select("row_id", "workbook_id", "iata_code", "role")

@@ -5,7 +5,7 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators import lake, offers, search, search_log
+from legwork.operators import headings, lake, offers, search, search_log
 from legwork.operators.search import Search
 from legwork.sources.tables import read_lake, read_table
 
@@ -21,6 +21,11 @@ def typed_lake_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.typed_view(read_lake(spark, data_dir))
 
 
+def headed_lake_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake under its dashboard headings, such as "Origin Country", for SQL that was written against those."""
+    return headings.with_headings(read_lake(spark, data_dir))
+
+
 def routes_between_countries(
     spark: SparkSession, data_dir: str, origin: str = SAMPLE_ORIGIN, destination: str = SAMPLE_DESTINATION
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the queries of :mod:`legwork.plans.serving` return for their sample questions, in DuckDB SQL."""
 
+from legwork.operators.headings import HEADINGS
 from legwork.plans.sql_forms import instant, local_time, number, unless_missing, whole
 from legwork.schemas import PUBLISHED_COLUMNS
 
@@ -31,6 +32,10 @@ SELECT row_id, workbook_id,
 FROM lake_itineraries
 """
 
+_HEADED = ", ".join(f'{name} AS "{heading}"' for name, heading in HEADINGS.items())
+
+HEADED_LAKE_VIEW_SQL = f"SELECT row_id, workbook_id, {_HEADED} FROM lake_itineraries"
+
 ROUTES_BETWEEN_COUNTRIES_SQL = f"""
 SELECT origin_country, destination_country, count(*) AS route_count
 FROM lake_itineraries WHERE {_ITALY_TO_KENYA} GROUP BY ALL

@@ -1,9 +1,13 @@
 """Control sheets, from their tables or from CSV exports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from legwork.functions.columns import named
+from legwork.functions.file_names import WORKBOOK_FOLDER_PREFIX, workbook_of_path
 from legwork.operators.planning import ControlSheets
 from legwork.schemas import TABLES
 from legwork.sinks.csv_files import READ_OPTIONS, ROWS_PER_FILE, WRITE_OPTIONS
@@ -13,6 +17,14 @@ from legwork.storage import glob_literal
 WORKBOOK_SHEETS = ["role_sheet", "type_sheet", "parameter_sheet"]
 SHEETS = [*WORKBOOK_SHEETS, "country_sheet"]
 
+# The heading of each column in the control workbook.
+SHEET_HEADINGS = {
+    "role_sheet": {"iata_code": "IATA Code", "origin_mark": "Origin", "destination_mark": "Destination"},
+    "type_sheet": {"code": "Code", "selected": "Selected"},
+    "parameter_sheet": {"element_name": "Element", "attribute_name": "Attribute", "param_value": "Value"},
+    "country_sheet": {"code": "code", "name": "name"},
+}
+
 
 class MissingColumns(ValueError):
     """A sheet lacks columns that the jobs need."""
@@ -27,20 +39,34 @@ def export_sheet(sheet: DataFrame, folder: str) -> None:
     sheet.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def load_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the CSV export of sheet ``name``; its columns may come in any order, among others.
-
-    No type is inferred, so '02' keeps its zero and 'NA' stays Namibia. Only blank cells are null.
-    """
-    header = spark.read.options(**READ_OPTIONS).csv(glob_literal(path)).columns
-    absent = [column for column in TABLES[name].names if column not in header]
+def _load_text(spark: SparkSession, pattern: str, sheet: str, required: Iterable[str]) -> DataFrame:
+    """No type is inferred, so '02' keeps its zero and 'NA' stays Namibia. Only blank cells are null."""
+    header = spark.read.options(**READ_OPTIONS).csv(pattern).columns
+    absent = [column for column in required if column not in header]
     if absent:
-        raise MissingColumns(f"{name} at {path} lacks the columns {', '.join(absent)}")
+        raise MissingColumns(f"{sheet} at {pattern} lacks the columns {', '.join(absent)}")
     all_text = StructType([StructField(column, StringType()) for column in header])
-    cells = spark.read.options(**READ_OPTIONS, enforceSchema=False).schema(all_text).csv(glob_literal(path))
+    return spark.read.options(**READ_OPTIONS, enforceSchema=False).schema(all_text).csv(pattern)
+
+
+def load_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the CSV export of the table ``name``; its columns may come in any order, among others."""
+    cells = _load_text(spark, glob_literal(path), name, TABLES[name].names)
     return cells.select(*[F.col(field.name).cast(field.dataType) for field in TABLES[name]])
 
 
+def load_spreadsheet_exports(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read sheet ``name`` as people save it from a spreadsheet, under its own headings and without ids.
+
+    The files are ``workbook_id=<id>/<name>.csv``, or ``country_sheet.csv``, which serves all workbooks.
+    A file is read by one task from top to bottom, so the ids that Spark hands out follow sheet order.
+    """
+    subfolder = f"{WORKBOOK_FOLDER_PREFIX}*/" if name in WORKBOOK_SHEETS else ""
+    cells = _load_text(spark, f"{glob_literal(folder)}/{subfolder}{name}.csv", name, SHEET_HEADINGS[name].values())
+    ids = named(row_id=F.monotonically_increasing_id(), workbook_id=workbook_of_path("_metadata.file_path"))
+    return cells.select(*ids, *named(**SHEET_HEADINGS[name])).select(*TABLES[name].names)
+
+
 def sheet_cells(sheet: DataFrame, name: str) -> DataFrame:
     """One row per text cell."""
     texts = [column for column, kind in sheet.dtypes if kind == "string"]

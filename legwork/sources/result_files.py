@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import named
-from legwork.functions.file_names import WORKBOOK_FOLDER_PREFIX
-from legwork.schemas import TABLES
+from legwork.functions.file_names import workbook_of_path
 from legwork.storage import Location, glob_literal
 
 
@@ -18,12 +17,11 @@ def read_result_files(spark: SparkSession, folder: str, workbook_id: int = 0) ->
     """
     root = Location(spark, folder).uri
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_literal(root))
-    named_workbook = F.regexp_extract("path", f"/{WORKBOOK_FOLDER_PREFIX}(-?[0-9]+)/[^/]*$", 1).try_cast("long")
     columns = named(
         doc_id=F.xxhash64(F.substr("path", F.lit(len(root) + 1))),
-        workbook_id=F.coalesce(named_workbook, F.lit(workbook_id)),
+        workbook_id=F.coalesce(workbook_of_path("path"), F.lit(workbook_id)),
         file_name=F.substring_index("path", "/", -1),
         fetched_at="modificationTime",
         body="content",
     )
-    return files.select(*columns).select(*TABLES["result_documents"].names)
+    return files.select(*columns)

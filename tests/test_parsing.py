@@ -1,6 +1,7 @@
 """Parsing saved answers and staging their segments."""
 
 from bisect import bisect_right
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,13 @@ def test_dictionary_rows(spark, any_dir, documents):
     assert_same_rows(parsing.dictionary_rows(spark, any_dir), by_hand.entries(documents))
 
 
+def test_aircraft_dimension(spark, any_dir, documents):
+    mentions = [entry for entry in by_hand.entries(documents) if entry["kind"] == "aircraft"]
+    found = values_of(parsing.aircraft_dimension(spark, any_dir), "code", "name", "width", "mentions")
+    expected = Counter((entry["code"], entry["name"], entry["width"]) for entry in mentions)
+    assert Counter(found) == Counter((*description, count) for description, count in expected.items())
+
+
 def test_staged_segments(spark, any_dir, documents):
     assert_same_rows(parsing.parse_and_stage_segments(spark, any_dir), by_hand.valid_segments(documents))
 

@@ -98,6 +98,22 @@ def test_a_spreadsheet_export_loads_by_column_name(spark, tmp_path):
     assert values_of(loaded, "*") == [(1, "NA", "Two\nlines"), (2, "02", None)]
 
 
+def test_sheets_saved_from_spreadsheets_can_be_planned(spark, tmp_path):
+    parameters = "Element,Attribute,Value\n" + "".join(f"{row['element_name']},,1\n" for row in SINGLES)
+    files = {"country_sheet.csv": "code,name\nNA,Namibia\n"}
+    for workbook, codes in {7: "ZRH AMS NA", 8: "NBO"}.items():
+        roles = "Notes,IATA Code,Origin,Destination\n" + "".join(f",{code},X,\n" for code in codes.split())
+        sheets = {"role_sheet": roles, "type_sheet": "Code,Selected\nJ,X\n", "parameter_sheet": parameters}
+        files |= {f"workbook_id={workbook}/{name}.csv": text for name, text in sheets.items()}
+    for name, text in files.items():
+        (tmp_path / "exports" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "exports" / name).write_text(text)
+
+    assert ("country_sheet", "NA") in values_of(planning.import_control_sheets(spark, str(tmp_path)), "sheet", "cell")
+    planned = planning.plan_search_requests(spark, str(tmp_path))
+    assert values_of(planned, "workbook_id", "origins") == [(7, ["ZRH", "AMS", "NA"]), (8, ["NBO"])]
+
+
 def test_a_sheet_without_a_required_column_fails_clearly(spark, tmp_path):
     (tmp_path / "countries.csv").write_text("row_id,name\n1,Kenya\n")
     with pytest.raises(MissingColumns, match="country_sheet .* lacks the columns code"):

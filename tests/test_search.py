@@ -5,9 +5,11 @@ import re
 
 import pytest
 
+from legwork.operators.headings import from_headings
 from legwork.operators.search import ROUTE_COLUMNS, BadSearch, Search
 from legwork.plans import serving
-from tests.support import rows_of, table_rows, values_of, write_tables
+from legwork.sources.tables import read_lake
+from tests.support import assert_same_rows, rows_of, settings, table_rows, values_of, write_tables
 
 
 def test_the_response_holds_the_second_page_as_text(spark, any_dir):
@@ -51,3 +53,20 @@ def test_filter_values_are_data(spark, tmp_path):
     attack = "x' OR '1'='1"
     data_dir = write_tables(tmp_path, lake_itineraries=[{"origin_country": "Italy"}, {"origin_country": attack}])
     assert values_of(serving.search_flights(spark, data_dir, {"origin": attack}), "row_id") == [(2,)]
+
+
+def test_sql_written_against_headings_runs_on_the_headed_view(spark, messy_dir):
+    sql = """SELECT "origin country" AS origin_country, "destination country" AS destination_country,
+        count(*) AS route_count FROM {lake} WHERE ("origin country", "destination country") = ('Italy', 'Kenya')
+        GROUP BY ALL"""
+    with settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
+        counted = spark.sql(sql, lake=serving.headed_lake_view(spark, messy_dir))
+    assert_same_rows(counted, serving.routes_between_countries(spark, messy_dir))
+
+
+def test_headings_can_be_undone(spark, messy_dir):
+    headed = serving.headed_lake_view(spark, messy_dir)
+    assert {"Via ISO Country Code", "Aircraft(s)", "Freighter Capacity % Change Num", "Mode"} < set(headed.columns)
+    in_lower_case = headed.toDF(*map(str.lower, headed.columns))
+    assert_same_rows(from_headings(in_lower_case), read_lake(spark, messy_dir).drop("row_id", "workbook_id"))
+    assert set(values_of(from_headings(headed.drop("Flights")), "flights")) == {(None,)}
