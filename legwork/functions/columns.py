@@ -42,14 +42,24 @@ def whole_quotient(dividend: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def single_bit(index: ColumnOrName) -> Column:
+    """The 64-bit integer in which only the bit ``index`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(index).cast("int"))
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """Null if ``whole`` is 0."""
     return F.try_divide(100.0 * as_column(part), whole)
 
 
+def _non_null_end(values: Column, end: int) -> Column:
+    """Compacting the array is slow, and needless unless the value at that end is null."""
+    return F.coalesce(F.try_element_at(values, F.lit(end)), F.try_element_at(F.array_compact(values), F.lit(end)))
+
+
 def first_non_null(values: Column) -> Column:
-    return F.try_element_at(F.array_compact(values), F.lit(1))
+    return _non_null_end(values, 1)
 
 
 def last_non_null(values: Column) -> Column:
-    return F.try_element_at(F.array_compact(values), F.lit(-1))
+    return _non_null_end(values, -1)

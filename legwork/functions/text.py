@@ -52,11 +52,6 @@ def split_list(text: ColumnOrName) -> Column:
     return F.split(text, f"\\{LIST_SEPARATOR}")
 
 
-def join_list(values: Column) -> Column:
-    """The non-null values as one per-leg list."""
-    return F.array_join(values, LIST_SEPARATOR)
-
-
 def list_length(text: ColumnOrName) -> Column:
     """The number of pieces in a per-leg list, 0 if the list is missing."""
     return F.when(present(text), F.size(split_list(text))).otherwise(0)

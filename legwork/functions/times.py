@@ -30,6 +30,11 @@ def instant(text: ColumnOrName) -> Column:
     return F.when(matches(text, ZONED_TIME), _with_seconds(text).try_cast("timestamp_ltz"))
 
 
+def is_zoned(text: ColumnOrName) -> Column:
+    """Whether the text has an :func:`instant`, at a third of the cost of finding it."""
+    return written_date(text).isNotNull() & matches(text, ZONED_TIME)
+
+
 def _offset_text(zoned: Column) -> Column:
     is_utc = zoned.endswith("Z") | zoned.endswith("-00:00")
     return F.when(is_utc, "+00:00").otherwise(F.substring(zoned, -6, 6))
@@ -37,8 +42,9 @@ def _offset_text(zoned: Column) -> Column:
 
 def offset_minutes(zoned: ColumnOrName) -> Column:
     """Minutes east of UTC, for text known to be a zoned time."""
-    hhmm = F.replace(_offset_text(as_column(zoned)), F.lit(":")).try_cast("int")
-    return (whole_quotient(hhmm, 100) * 60 + hhmm % 100).cast("int")
+    zoned = as_column(zoned)
+    size = F.substring(zoned, -5, 2).try_cast("int") * 60 + F.substring(zoned, -2, 2).try_cast("int")
+    return F.when(zoned.endswith("Z"), 0).otherwise(size * F.when(F.substring(zoned, -6, 1) == "-", -1).otherwise(1))
 
 
 def standard_text(zoned: ColumnOrName) -> Column:

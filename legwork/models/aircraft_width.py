@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from legwork.functions import times
 from legwork.functions.columns import named, or_zero, record
 from legwork.operators.lookups import lookup
-from legwork.operators.segments import INSTANTS, distinct_segments, with_instants
-from legwork.operators.timetable import TIME_TEXTS
+from legwork.operators.segments import INSTANTS, TIME_TEXTS, distinct_segments, with_instants
 from legwork.schemas import ROUTE
 from legwork.session import run_together
 from legwork.storage import checkpoint

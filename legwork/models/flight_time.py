@@ -8,8 +8,7 @@ from legwork.functions.columns import named, or_zero
 from legwork.models.regression import fitted_plane, on_plane
 from legwork.operators.lookups import lookup, measure
 from legwork.operators.nearby import airport_positions
-from legwork.operators.segments import INSTANTS, distinct_segments, with_instants
-from legwork.operators.timetable import TIME_TEXTS
+from legwork.operators.segments import INSTANTS, TIME_TEXTS, distinct_segments, with_instants
 from legwork.schemas import ROUTE
 
 LONGEST_FLIGHT_MINUTES = 1440

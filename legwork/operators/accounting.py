@@ -1,15 +1,16 @@
 """Where rows are lost and multiplied between staged segments and published itineraries."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions import times
 from legwork.functions.columns import named, or_zero, percent, record, rows_of, with_computed
 from legwork.functions.text import filled
 from legwork.operators.dimensions import Dimensions, Entries
-from legwork.operators.lookups import Measured, measure
-from legwork.operators.segments import INSTANTS, cleaned, enriched, has_blank_origin, has_readable_times
+from legwork.operators.lookups import Measured
+from legwork.operators.segments import INSTANTS, cleaned, has_blank_origin
 from legwork.schemas import AIRPORT_DETAILS, COUNTRY_PAIR, ITINERARY_COLUMNS, ITINERARY_KEY, ROUTE
 
 # The columns that each stage adds. The roll-up starts a new row with the columns listed for it.
@@ -64,8 +65,10 @@ def unresolved_codes(segments: DataFrame, entries: Entries) -> DataFrame:
 
     Every table is reduced to its codes first, so the joins see no hot keys.
     """
-    roles = [("origin", "airport", "origin"), ("destination", "airport", "destination"), ("carrier", "carrier", "airline_code")]
-    uses = rows_of(*[record(role=F.lit(role), kind=F.lit(kind), code=column) for role, kind, column in roles])
+    uses = rows_of(
+        *[record(role=F.lit(end), kind=F.lit("airport"), code=end) for end in ROUTE],
+        record(role=F.lit("carrier"), kind=F.lit("carrier"), code="airline_code"),
+    )
     used = cleaned(segments).select(uses).groupBy("role", "kind", "code").agg(F.count("*").alias("segments"))
     listed_cities = entries.city.select(*named(city="code", resolves=F.lit(True))).distinct()
     listed_airports = (
@@ -75,95 +78,87 @@ def unresolved_codes(segments: DataFrame, entries: Entries) -> DataFrame:
         .groupBy(*named(kind=F.lit("airport"), code="code"))
         .agg((F.count("resolves") > 0).alias("resolves"))
     )
-    listed_carriers = entries.carrier.select(*named(kind=F.lit("carrier"), code="code", resolves=F.lit(True))).distinct()
+    listed_carriers = entries.carrier.select(*named(kind=F.lit("carrier"), code="code", resolves=F.lit(True)))
     cause = F.when(F.col("resolves").isNull(), "unlisted").when(~F.col("resolves"), "no_city")
     return (
-        used.join(listed_airports.unionByName(listed_carriers), ["kind", "code"], "left")
+        used.join(listed_airports.unionByName(listed_carriers.distinct()), ["kind", "code"], "left")
         .select("role", "code", cause.alias("cause"), "segments")
         .dropna(subset="cause")
     )
 
 
-def _with_matches(rows: DataFrame, code: str, table: Measured, name: str) -> DataFrame:
-    """Add ``name``, the number of rows of ``table`` that a join on ``code`` would find."""
-    matches = table.rows.groupBy("code").count().toDF(code, name)
+def _with_matches(rows: DataFrame, code: str, table: Measured, name: str, **more: Column) -> DataFrame:
+    """Add ``name``, the number of rows of ``table`` that a join on ``code`` would find, and more aggregates of them."""
+    matches = table.rows.groupBy(F.col("code").alias(code)).agg(F.count("*").alias(name), *named(**more))
     return rows.join(F.broadcast(matches) if table.is_small else matches, code, "left").withColumn(name, or_zero(name))
 
 
-def _itinerary_matches(segments: DataFrame, dimensions: Dimensions, country_sheet: DataFrame) -> DataFrame:
-    """Per itinerary: its enriched ``segments`` and the sheet rows that each of its two countries matches.
-
-    Only the first and last country are tracked, which is far less than the full roll-up gathers.
-    """
-
-    def country_in_leg_order(end: str) -> Column:
-        code = F.col(f"{end}_iso_country_code")
-        return F.when(code.isNotNull(), record(at="departure_at", id="segment_id", name=f"{end}_airport_name", code=code))
-
-    itineraries = (
-        enriched(segments, dimensions)
-        .groupBy(*ITINERARY_KEY)
-        .agg(
-            F.count("*").alias("segments"),
-            F.min(country_in_leg_order("origin"))["code"].alias("origin"),
-            F.max(country_in_leg_order("destination"))["code"].alias("destination"),
-        )
-    )
-    countries = measure(country_sheet.select("code"))
-    return reduce(lambda rows, end: _with_matches(rows, end, countries, f"{end}_country"), ROUTE, itineraries)
-
-
-def _stage_flows(copies_per_stage: dict[str, Column]) -> list[Column]:
-    """Aggregate records for consecutive stages, each of which turns a row into some number of copies."""
-    flows, arriving = [], F.lit(1).cast("long")
+def _flows(copies_per_stage: dict[str, Column]) -> dict[str, Column]:
+    """The rows that leave, and are lost in, consecutive stages that each turn a row into a number of copies."""
+    flows, arriving = {}, F.lit(1).cast("long")
     for stage, copies in copies_per_stage.items():
-        leaving = arriving * copies
-        counts = {"rows_in": arriving, "rows_out": leaving, "rows_lost": F.when(copies == 0, arriving)}
-        flows.append(record(stage=F.lit(stage), **{name: or_zero(F.sum(rows)) for name, rows in counts.items()}))
-        arriving = leaving
+        flows[f"{stage}_lost"] = F.when(copies == 0, arriving).otherwise(0)
+        flows[f"{stage}_out"] = arriving = arriving * copies
     return flows
 
 
-def stage_counts(segments: DataFrame, dimensions: Dimensions, country_sheet: DataFrame) -> DataFrame:
-    """Rows in, out and lost at every stage of processing.
+def _traced(segments: DataFrame, dimensions: Dimensions, key: Sequence[str]) -> DataFrame:
+    """Per itinerary: its ``staged`` rows, their flows up to the roll-up, and the matches of both its countries.
 
-    The stages aren't run one by one: each row is given the number of copies that every stage would
-    make of it, and the products are summed in one pass.
+    The stages aren't run one by one. Each row is given the number of copies that every stage would
+    make of it, and of all that the roll-up gathers only the first and last country are followed.
     """
-    matched = with_computed(segments, readable=has_readable_times())
-    matched = _with_matches(matched, "origin", dimensions.airports, "origin_airport")
-    matched = _with_matches(matched, "destination", dimensions.airports, "destination_airport")
+    # The copies of a leg are rolled up in the order of their airports' names.
+    named_country = F.when(F.col("country").isNotNull(), F.struct("name", "country"))
+    departure = F.when(times.is_zoned("arrival_time"), times.instant("departure_time"))
+    start, end = F.min(named_country)["country"], F.max(named_country)["country"]
+    matched = with_computed(segments, departure_at=departure)
+    matched = _with_matches(matched, "origin", dimensions.airports, "origin_airport", start=start)
+    matched = _with_matches(matched, "destination", dimensions.airports, "destination_airport", end=end)
     matched = _with_matches(matched, "airline_code", dimensions.carriers, "carrier")
-    segment_flows = _stage_flows(
+    flows = _flows(
         {
             "clean": (~has_blank_origin()).cast("int"),
             **{stage: F.col(stage) for stage in ("origin_airport", "destination_airport", "carrier")},
-            "times": F.col("readable").cast("int"),
+            "times": F.col("departure_at").isNotNull().cast("int"),
         }
     )
-    rollup = record(
-        stage=F.lit("rollup"), rows_in=or_zero(F.sum("segments")), rows_out=F.count("*"), rows_lost=F.lit(0).cast("long")
-    )
-    itinerary_flows = [rollup, *_stage_flows({stage: F.col(stage) for stage in COUNTRY_PAIR})]
-    flows = matched.agg(F.array(*segment_flows).alias("flows")).union(
-        _itinerary_matches(segments, dimensions, country_sheet).agg(F.array(*itinerary_flows))
-    )
-    return flows.select(F.inline("flows")).select(
-        F.array_position(F.lit(list(STAGE_COLUMNS)), F.col("stage")).cast("int").alias("step"),
-        "*",
-        percent(F.col("rows_out") - F.col("rows_in"), "rows_in").alias("pct_change"),
+
+    def in_travel_order(country: str) -> Column:
+        is_rolled_up = (flows["times_out"] > 0) & F.col(country).isNotNull()
+        return F.when(is_rolled_up, F.struct("departure_at", "segment_id", country))
+
+    itineraries = matched.groupBy(*key).agg(
+        *named(staged=F.count("*"), **{name: F.sum(rows) for name, rows in flows.items()}),
+        *named(start=F.min(in_travel_order("start"))["start"], end=F.max(in_travel_order("end"))["end"]),
     )
+    itineraries = _with_matches(itineraries, "start", dimensions.countries, "origin_country")
+    return _with_matches(itineraries, "end", dimensions.countries, "destination_country")
+
+
+def stage_counts(segments: DataFrame, dimensions: Dimensions, key: Sequence[str] = tuple(ITINERARY_KEY)) -> DataFrame:
+    """Rows in, out and lost at every stage of processing, from one pass over the segments."""
+    is_itinerary = (F.col("times_out") > 0).cast("int")
+    later_flows = _flows({"rollup": is_itinerary, **{stage: F.col(stage) for stage in COUNTRY_PAIR}})
+    traced = _traced(segments, dimensions, key).withColumns({**later_flows, "rollup_lost": F.lit(0)})
 
+    stages, arriving = [], "staged"
+    for step, stage in enumerate(STAGE_COLUMNS, 1):
+        summed = {"rows_in": arriving, "rows_out": f"{stage}_out", "rows_lost": f"{stage}_lost"}
+        totals = {name: or_zero(F.sum(column)) for name, column in summed.items()}
+        stages.append(record(step=F.lit(step), stage=F.lit(stage), **totals))
+        arriving = f"{stage}_out"
+    report = traced.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    return report.withColumn("pct_change", percent(F.col("rows_out") - F.col("rows_in"), "rows_in"))
 
-def transformation_summary(segments: DataFrame, dimensions: Dimensions, country_sheet: DataFrame) -> DataFrame:
+
+def transformation_summary(segments: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per workbook, its enriched segments and its itineraries before and after countries are added."""
-    return (
-        _itinerary_matches(segments, dimensions, country_sheet)
-        .groupBy("workbook_id")
-        .agg(
-            F.sum("segments").alias("segments"),
-            F.count("*").alias("itineraries_before"),
-            (F.sum("segments") / F.count("*")).alias("avg_segments"),
-            F.sum(F.col("origin_country") * F.col("destination_country")).alias("itineraries_after"),
-        )
+    summary = named(
+        segments=F.sum("times_out"),
+        itineraries_before=F.count("*"),
+        avg_segments=F.sum("times_out") / F.count("*"),
+        itineraries_after=F.sum(F.col("origin_country") * F.col("destination_country")),
     )
+    itineraries = _traced(segments, dimensions, ITINERARY_KEY).where(F.col("times_out") > 0)
+    return itineraries.groupBy("workbook_id").agg(*summary)

@@ -1,18 +1,22 @@
 """What happens between the legs of an itinerary, and which airlines share one."""
 
+from functools import partial
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import times
 from legwork.functions.columns import named, or_zero
 from legwork.functions.text import filled, whole_number
+from legwork.operators.groups import Groups
 from legwork.operators.itineraries import TRAVEL_ORDER, served_pairs
 from legwork.operators.lookups import lookup, measure
 from legwork.operators.planning import single_parameters, wanted_pairs
 from legwork.operators.ranking import exact_medians
 from legwork.operators.segments import INSTANTS, timed
 from legwork.schemas import ITINERARY_KEY, ROUTE
+from legwork.session import run_together
 from legwork.storage import checkpoint
 
 COMBINATION_MIN_ITINERARIES = 2
@@ -22,15 +26,12 @@ COMBINATION_ONE_IN = 2000
 def _legs_with_next(segments: DataFrame) -> DataFrame:
     """Each distinct timed leg with the ``next`` one of its itinerary, the ``gap`` and whether they join up."""
     legs = timed(segments).select(*ITINERARY_KEY, "segment_id", *ROUTE, "airline_code", *INSTANTS)
-    following = F.lead(F.struct("origin", "airline_code", "departure_at"))
-    # One shuffle serves both the removal of copies and the window.
-    return (
-        legs.repartition(*ITINERARY_KEY)
-        .distinct()
-        .withColumn("next", following.over(Window.partitionBy(*ITINERARY_KEY).orderBy(*TRAVEL_ORDER)))
-        .withColumn("gap", times.seconds_between("arrival_at", "next.departure_at"))
-        .withColumn("joins_up", filled("destination") & F.col("destination").eqNullSafe(F.col("next.origin")))
-    )
+    between = {
+        "gap": times.seconds_between("arrival_at", "next.departure_at"),
+        "joins_up": filled("destination") & F.col("destination").eqNullSafe(F.col("next.origin")),
+    }
+    in_order = Groups(segments, ITINERARY_KEY).sequenced(legs, TRAVEL_ORDER, ahead=["origin", "airline_code"])
+    return in_order.withColumns(between)
 
 
 def rule_violations(segments: DataFrame, parameter_sheet: DataFrame) -> DataFrame:
@@ -42,20 +43,16 @@ def rule_violations(segments: DataFrame, parameter_sheet: DataFrame) -> DataFram
     )
     findings = named(
         legs=F.count("*"),
-        gaps=F.collect_list("gap"),
+        too_many_stops=F.count_if(F.col("position") - 1 > F.col("most_stops")) > 0,
+        short_connections=F.count_if(F.col("gap") < F.col("least_gap")),
         broken_links=F.count_if(F.col("next").isNotNull() & ~F.col("joins_up")),
         backward_legs=F.count_if(F.col("arrival_at") <= F.col("departure_at")),
     )
-    against_limits = named(
-        too_many_stops=(F.col("legs") - 1 > F.col("most_stops")).eqNullSafe(True),
-        short_connections=F.size(F.filter("gaps", lambda gap: gap < F.col("least_gap"))).cast("long"),
-    )
+    legs, limits = run_together(segments.sparkSession, partial(_legs_with_next, segments), partial(lookup, limits))
     return (
-        _legs_with_next(segments)
+        legs.join(limits, "workbook_id", "left")
         .groupBy(*ITINERARY_KEY)
         .agg(*findings)
-        .join(lookup(limits), "workbook_id", "left")
-        .select(*ITINERARY_KEY, "legs", *against_limits, "broken_links", "backward_legs")
         .where(F.col("too_many_stops") | (F.greatest("short_connections", "broken_links", "backward_legs") > 0))
     )
 
@@ -98,8 +95,8 @@ def frequent_airline_sets(segments: DataFrame) -> DataFrame:
 
     FP-growth finds sets of any size without listing the subsets of each itinerary.
     """
-    flown = segments.where(filled("airline_code")).groupBy(*ITINERARY_KEY).agg(F.collect_set("airline_code").alias("items"))
-    baskets = measure(flown.select("items"))
+    per_itinerary = segments.where(filled("airline_code")).groupBy(*ITINERARY_KEY)
+    baskets = measure(per_itinerary.agg(F.collect_set("airline_code").alias("items")).select("items"))
     total = max(baskets.count, COMBINATION_MIN_ITINERARIES)
     least = max(COMBINATION_MIN_ITINERARIES, -(-total // COMBINATION_ONE_IN))
     # Half an itinerary below the threshold, so that no floating-point error can move it.

@@ -4,7 +4,7 @@ Mentions grow with the data but codes stay few, so each step aggregates before i
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -70,20 +70,19 @@ def aircraft(entries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The airport and carrier tables of a run, computed once and sized for joining."""
+    """The tables that a run looks things up in, computed once and sized for joining."""
 
     airports: Measured
     carriers: Measured
+    countries: Measured | None = None
 
     @classmethod
-    def from_entries(cls, entries: Entries) -> "Dimensions":
-        return cls(
-            *run_together(
-                entries.airport.sparkSession,
-                lambda: measure(airports(entries.airport, entries.city)),
-                lambda: measure(carriers(entries.carrier)),
-            )
-        )
+    def build(cls, entries: Entries, country_sheet: DataFrame | None = None) -> "Dimensions":
+        """Segments can be enriched without the country sheet; itineraries need it."""
+        tables = [airports(entries.airport, entries.city), carriers(entries.carrier)]
+        if country_sheet is not None:
+            tables.append(country_sheet.select("code", "name"))
+        return cls(*run_together(entries.airport.sparkSession, *[partial(measure, table) for table in tables]))
 
     @property
     def are_small(self) -> bool:

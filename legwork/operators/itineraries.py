@@ -1,132 +1,131 @@
-"""Rolling legs up into itineraries.
+"""Rolling legs up into itineraries."""
 
-An itinerary's row lists all its legs, so they are gathered into one sorted array, in one shuffle,
-and every first, last and joined value is read from that array.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import times
-from legwork.functions.columns import first_non_null, last_non_null, named
-from legwork.functions.text import join_list
+from legwork.functions.columns import named
 from legwork.operators.dimensions import Dimensions
+from legwork.operators.groups import Fold, Groups, counted, distinct, first, joined, last
 from legwork.operators.lookups import lookup
-from legwork.operators.segments import ADDED_COLUMNS, cleaned, enriched, timed
-from legwork.schemas import AIRPORT_DETAILS, ITINERARY_COLUMNS, ITINERARY_KEY, PLACEHOLDER_COLUMNS, POOLED_KEY, ROUTE
+from legwork.operators.segments import ADDED_COLUMNS, INSTANTS, TIME_TEXTS, cleaned, enriched, timed
+from legwork.schemas import (
+    AIRPORT_DETAILS,
+    BATCH_KEY,
+    COUNTRY_PAIR,
+    ITINERARY_COLUMNS,
+    ITINERARY_KEY,
+    PLACEHOLDER_COLUMNS,
+    POOLED_KEY,
+    ROUTE,
+)
 from legwork.storage import checkpoint
 
 TRAVEL_ORDER = ["departure_at", "segment_id"]
-
-_LISTS = {"flights": "flight_no", "airline_codes": "airline_code", "aircrafts": "aircraft", "widths": "width"}
-
-
-def gather_legs(segments: DataFrame, key: Sequence[str], fields: Sequence[str], *, distinct: bool = False) -> DataFrame:
-    """One row per ``key`` with ``legs``, an array of the given fields sorted by those fields."""
-    gather = F.collect_set if distinct else F.collect_list
-    return segments.groupBy(*key).agg(F.sort_array(gather(F.struct(*fields))).alias("legs"))
-
-
-def of_first_leg(field: str) -> Column:
-    return F.element_at("legs", 1)[field]
-
-
-def of_last_leg(field: str) -> Column:
-    return F.element_at("legs", -1)[field]
-
-
-def leg_summary() -> dict[str, Column]:
-    """What an array ``legs`` in travel order says about its itinerary; pick the columns it has fields for.
-
-    ``num_stops`` is the published name for the number of flights, so a direct flight has 1.
-    """
-    destinations = F.col("legs.destination")
-    destination = last_non_null(destinations)
-    seconds = times.seconds_between(of_first_leg("departure_at"), of_last_leg("arrival_at"))
+ENDS = ["origin_iata", "via_iata", "destination_iata"]
+
+_LISTS = {
+    "flights": "flight_no",
+    "airline_codes": "airline_code",
+    "airline_names": "airline_name",
+    "aircrafts": "aircraft",
+    "widths": "width",
+}
+
+# What an itinerary takes from its legs. 'via' is the end of the first leg, and ``num_stops`` is
+# the published name for the number of flights, so a direct flight has 1.
+_FOLDS: dict[str, Fold] = {
+    "flight_type": first("flight_type"),
+    "merged_itineraries": distinct("batch"),
+    "legs": counted("segment_id"),
+    "num_stops": counted("flight_no"),
+    **{name: joined(field) for name, field in _LISTS.items()},
+    "origin_iata": first("origin"),
+    "via_iata": first("destination"),
+    "destination_iata": last("destination"),
+    **{f"origin_{detail}": first(f"origin_{detail}") for detail in AIRPORT_DETAILS},
+    **{f"via_{detail}": first(f"destination_{detail}") for detail in AIRPORT_DETAILS},
+    **{f"destination_{detail}": last(f"destination_{detail}") for detail in AIRPORT_DETAILS},
+    "departure_at": first("departure_at"),
+    "arrival_at": last("arrival_at"),
+    "departure_dt": first("departure_time"),
+    "arrival_dt": last("arrival_time"),
+}
+
+
+def _finishing() -> Mapping[str, Column]:
+    """The columns that are worked out from the folds."""
+    seconds = times.seconds_between(*INSTANTS)
     return {
-        "legs": F.size("legs").cast("long"),
-        "num_stops": F.size(F.array_compact("legs.flight_no")).cast("long"),
-        **{name: join_list(F.col(f"legs.{field}")) for name, field in _LISTS.items()},
-        "origin_iata": first_non_null(F.col("legs.origin")),
-        "via_iata": F.nullif(first_non_null(destinations), destination),
-        "destination_iata": destination,
-        "departure_at": of_first_leg("departure_at"),
-        "arrival_at": of_last_leg("arrival_at"),
+        **{name: F.coalesce(name, F.lit("")) for name in _LISTS},
+        **{name: times.standard_text(name) for name in ("departure_dt", "arrival_dt")},
+        "merged_itineraries": F.size("merged_itineraries").cast("long"),
+        "via_iata": F.nullif("via_iata", "destination_iata"),
         "duration_dt": seconds.cast("double"),
         "duration": times.hours(seconds),
     }
 
 
-def summary_columns(*names: str) -> list[Column]:
-    summary = leg_summary()
-    return [summary[name].alias(name) for name in names]
+def summarise_legs(
+    legs: DataFrame, groups: Groups, columns: Sequence[str], order: Sequence[str] = tuple(TRAVEL_ORDER)
+) -> DataFrame:
+    """One row per group of timed legs, with its key and the given itinerary columns."""
+    columns = [name for name in columns if name not in groups.key]
+    folds = {name: _FOLDS[name] for name in (*columns, "destination_iata", *INSTANTS) if name in _FOLDS}
+    finishing = _finishing()
+    finished = named(**{name: finishing.get(name, name) for name in columns})
+    return groups.fold(legs, order, folds).select(*groups.key, *finished)
 
 
 def roll_up(segments: DataFrame) -> DataFrame:
     """Itineraries from staged segments alone, so that unknown airports and carriers cost no legs."""
-    fields = [*TRAVEL_ORDER, "arrival_at", *ROUTE, *_LISTS.values()]
-    return gather_legs(timed(cleaned(segments)), ITINERARY_KEY, fields).select(*ITINERARY_KEY, *named(**leg_summary()))
+    lists = ["flights", "airline_codes", "aircrafts", "widths"]
+    columns = ["legs", "num_stops", *lists, *ENDS, *INSTANTS, "duration_dt", "duration"]
+    return summarise_legs(timed(cleaned(segments)), Groups(segments, ITINERARY_KEY), columns)
 
 
 def roll_up_pooled(segments: DataFrame) -> DataFrame:
     """One row per workbook and solution number, which merges the unrelated itineraries of all batches."""
-    legs = timed(cleaned(segments)).withColumn("batch", F.struct("flight_type", "query_type", "batch_number"))
-    return gather_legs(legs, POOLED_KEY, [*TRAVEL_ORDER, "arrival_at", *ROUTE, "flight_no", "batch"]).select(
-        *POOLED_KEY,
-        F.size(F.array_distinct("legs.batch")).cast("long").alias("merged_itineraries"),
-        of_first_leg("batch")["flight_type"].alias("flight_type"),
-        *summary_columns("num_stops", "flights", "origin_iata", "via_iata", "destination_iata", "duration"),
-    )
-
+    legs = timed(cleaned(segments)).withColumn("batch", F.xxhash64(*BATCH_KEY))
+    columns = ["merged_itineraries", "flight_type", "num_stops", "flights", *ENDS, "duration"]
+    return summarise_legs(legs, Groups(segments, POOLED_KEY), columns)
 
-def _airport_details() -> dict[str, Column]:
-    """'via' is the end of the first leg; on a direct flight its details are the destination's."""
-    columns = {}
-    for detail in AIRPORT_DETAILS:
-        columns[f"origin_{detail}"] = first_non_null(F.col(f"legs.origin_{detail}"))
-        columns[f"via_{detail}"] = first_non_null(F.col(f"legs.destination_{detail}"))
-        columns[f"destination_{detail}"] = last_non_null(F.col(f"legs.destination_{detail}"))
-    return columns
 
+def roll_up_enriched(segments: DataFrame, groups: Groups, dimensions: Dimensions) -> DataFrame:
+    """Itineraries with airport details, airline names, local times and durations.
 
-def roll_up_enriched(segments: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Itineraries with airport details, airline names, local times and durations."""
+    On a direct flight only ``via_iata`` is null; the other 'via' columns describe the destination.
+    """
     if dimensions.are_small:
         # Broadcast joins keep this partitioning, so rows are shuffled before names and positions widen them.
-        segments = segments.repartition(*ITINERARY_KEY)
-    fields = [*TRAVEL_ORDER, *ADDED_COLUMNS, "arrival_at", "departure_time", "arrival_time", *ROUTE, *_LISTS.values()]
-    columns = {
-        **leg_summary(),
-        **_airport_details(),
-        "airline_names": join_list(F.col("legs.airline_name")),
-        "departure_dt": times.standard_text(of_first_leg("departure_time")),
-        "arrival_dt": times.standard_text(of_last_leg("arrival_time")),
-    }
-    published = [columns[name].alias(name) for name in ITINERARY_COLUMNS if name in columns]
-    return gather_legs(enriched(segments, dimensions), ITINERARY_KEY, fields).select(*ITINERARY_KEY, *published)
+        segments = groups.colocated(segments)
+    columns = ["flight_type", *[name for name in ITINERARY_COLUMNS if name not in COUNTRY_PAIR]]
+    order = [*TRAVEL_ORDER, *[name for name in BATCH_KEY if name not in groups.key], *ADDED_COLUMNS]
+    return summarise_legs(enriched(segments, dimensions), groups, columns, order)
 
 
-def with_country_names(itineraries: DataFrame, country_sheet: DataFrame) -> DataFrame:
+def with_country_names(itineraries: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add both countries' names: one row per matching pair of sheet rows, none for an unlisted code."""
-    countries = lookup(country_sheet.select("code", "name"))
     for end in ROUTE:
         code = f"{end}_iso_country_code"
-        itineraries = itineraries.join(countries.toDF(code, f"{end}_country"), code)
+        itineraries = itineraries.join(dimensions.countries.lookup.toDF(code, f"{end}_country"), code)
     return itineraries
 
 
-def publishable(segments: DataFrame, dimensions: Dimensions, country_sheet: DataFrame, run_time: str) -> DataFrame:
+def publishable(segments: DataFrame, groups: Groups, dimensions: Dimensions, run_time: str) -> DataFrame:
     """The whole processing phase, from staged segments to itineraries stamped with ``run_time``."""
-    named_itineraries = with_country_names(roll_up_enriched(segments, dimensions), country_sheet)
-    return named_itineraries.select(*ITINERARY_KEY, *ITINERARY_COLUMNS, F.lit(run_time).alias("updated"))
+    itineraries = with_country_names(roll_up_enriched(segments, groups, dimensions), dimensions)
+    identity = dict.fromkeys([*groups.key, "flight_type"])
+    return itineraries.select(*identity, *ITINERARY_COLUMNS, F.lit(run_time).alias("updated"))
 
 
 def with_placeholders(itineraries: DataFrame) -> DataFrame:
     """Add the placeholder columns that are absent as null text, keeping ``updated`` last."""
-    absent = [F.lit(None).cast("string").alias(name) for name in PLACEHOLDER_COLUMNS if name not in itineraries.columns]
-    return itineraries.select(*itineraries.drop("updated").columns, *absent, "updated")
+    absent = [name for name in PLACEHOLDER_COLUMNS if name not in itineraries.columns]
+    blanks = named(**dict.fromkeys(absent, F.lit(None).cast("string")))
+    return itineraries.select(*itineraries.drop("updated").columns, *blanks, "updated")
 
 
 def served_pairs(segments: DataFrame) -> DataFrame:
@@ -138,16 +137,22 @@ def served_pairs(segments: DataFrame) -> DataFrame:
 def repeated_itineraries(segments: DataFrame) -> DataFrame:
     """The itineraries whose legs another one of the same workbook and flight type has too.
 
-    Contents are compared by SHA-256, and each set of copies is reduced to one row before it is
-    joined back, so even a huge set is never paired up or held by one task.
+    Each leg is hashed with its position, and the hashes add up to a 192-bit fingerprint, so legs are
+    never gathered. Each set of copies is reduced to one row before it is joined back, so even a huge
+    set is never paired up or held by one task.
     """
-    content = F.struct("flight_no", *ROUTE, "departure_time", "arrival_time")
-    gathered = gather_legs(
-        segments.withColumn("content", content), ITINERARY_KEY, ["segment_id", "content"], distinct=True
+    content = ["flight_no", *ROUTE, *TIME_TEXTS]
+    legs = segments.select(*ITINERARY_KEY, "segment_id", *content)
+    # The hash skips nulls, so it is told where they are.
+    hashed = ["position", *content, *[F.col(name).isNull() for name in content]]
+    fingerprint = {f"fingerprint_{part}": F.bit_xor(F.xxhash64(F.lit(part), *hashed)) for part in range(3)}
+    signed = checkpoint(
+        Groups(legs, ITINERARY_KEY)
+        .sequenced(legs, ["segment_id"])
+        .groupBy(*ITINERARY_KEY)
+        .agg(*named(**fingerprint, starts_at=F.min("segment_id")))
     )
-    digest = F.unhex(F.sha2(F.to_json("legs.content"), 256))
-    signed = checkpoint(gathered.select(*ITINERARY_KEY, *named(digest=digest, starts_at=of_first_leg("segment_id"))))
-    same_content = ["workbook_id", "flight_type", "digest"]
+    same_content = ["workbook_id", "flight_type", *fingerprint]
     sets = signed.groupBy(*same_content).agg(*named(copies=F.count("*"), first_segment_id=F.min("starts_at")))
     is_kept = F.col("starts_at") == F.col("first_segment_id")
     return signed.join(lookup(sets.where(F.col("copies") > 1)), same_content).select(

@@ -1,0 +1,61 @@
+"""Passing values along the links between airports, step after step."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from legwork.operators.lookups import Measured, measure
+from legwork.session import in_session, session_for_loops
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class Links:
+    """Rows that lead from ``origin`` to ``destination``, and the way of joining them that suits their size.
+
+    Few links are broadcast, and several steps then run as one job in a session sized for them. Many
+    links stay where they are, and the state is checkpointed and measured at every step so that it can
+    be broadcast instead. Either way, what is sent to a hub is combined in the tasks that send it.
+    """
+
+    def __init__(self, links: Measured, rows_per_airport: int = 1):
+        self._are_few = links.is_small
+        self._home = links.rows.sparkSession
+        self._session = session_for_loops(self._home, links.count * rows_per_airport) if links.is_small else self._home
+        self._rows = in_session(self._session, links.rows)
+
+    def step(self, merged: list[Column], active: Column, usable: Column | None = None, per: Sequence[str] = ()) -> Step:
+        """One move of a state that has a row per ``airport`` and value of ``per``.
+
+        Every row reaches its own airport, with ``stays`` true. An ``active`` row also reaches the far
+        end of each ``usable`` link, with that link's columns. ``merged`` aggregates what arrives.
+        """
+        stays, airport = F.col("stays"), F.col("airport")
+        usable = F.lit(True) if usable is None else usable
+        roles = F.explode(F.when(active, F.lit([True, False])).otherwise(F.lit([True]))).alias("stays")
+        leaves_by = (F.when(~stays, airport) == F.col("origin")) & usable
+        arrives = stays | F.col("destination").isNotNull()
+        place = [*per, F.coalesce("destination", airport).alias("airport")]
+
+        def move(state: DataFrame) -> DataFrame:
+            if self._are_few:
+                sent = state.select("*", roles).join(F.broadcast(self._rows), leaves_by, "left").where(arrives)
+            else:
+                stored = measure(state, as_table=True)
+                leaving = stored.lookup.where(active).withColumn("stays", F.lit(False)).join(self._rows, leaves_by)
+                sent = leaving.unionByName(stored.rows.withColumn("stays", F.lit(True)), allowMissingColumns=True)
+            return sent.groupBy(*place).agg(*merged)
+
+        return move
+
+    def run(self, state: DataFrame, step: Step, times: int, **aggregates: Column) -> Measured:
+        """Take ``step`` several times, then checkpoint the state and measure the given aggregates of it."""
+        state = in_session(self._session, state)
+        for _ in range(times):
+            state = step(state)
+        return measure(state, as_table=True, **aggregates)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Hand rows that :meth:`run` made back to the caller's session."""
+        return in_session(self._home, rows)

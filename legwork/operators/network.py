@@ -1,32 +1,41 @@
 """The route network as a graph: reach, components, importance and dependence on a hub.
 
 Each algorithm repeats joins and aggregations until nothing changes, with no limit on path length.
-State is checkpointed to shared storage at every iteration and measured in the same pass. Messages
-to a hub are combined in the tasks that send them.
+Its state is written to shared storage after every few steps and measured in the same pass.
 """
 
-from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions import times
-from legwork.functions.columns import named, or_zero, record, rows_of
+from legwork.functions.columns import named, or_zero, record, rows_of, single_bit
 from legwork.functions.text import filled
 from legwork.operators.itineraries import served_pairs
-from legwork.operators.lookups import Measured, measure
+from legwork.operators.links import Links
+from legwork.operators.lookups import Measured, lookup, measure
 from legwork.operators.segments import INSTANTS, distinct_segments
 from legwork.operators.timetable import SHORTEST_TRANSFER, forward_legs
 from legwork.schemas import ROUTE
-from legwork.session import run_together
+from legwork.session import in_session, run_together, session_for_loops
 from legwork.storage import checkpoint
 
 DAMPING = 0.85
 RANK_TOLERANCE = 0.001
-_RANK_STEPS_PER_CHECKPOINT = 5
+
+# How many steps each algorithm takes before it looks whether it is done.
+_PATH_STEPS = 4
+_RANK_STEPS = 8
+_SEARCH_STEPS = 3
+
+_LEG_BITS = 24
 _ORIGINS_PER_WORD = 64
 _ORIGINS_PER_SHARD = 4096
+_SCENARIOS = ["now", "closed"]
 
 
 def linking(segments: DataFrame) -> DataFrame:
@@ -38,64 +47,69 @@ def _one_row(like: DataFrame, **columns: Column) -> DataFrame:
     return like.sparkSession.range(0, 1, 1, 1).select(*named(**columns))
 
 
-def _relax(start: DataFrame, offers_from: Callable[[DataFrame], DataFrame], costs: list[str]) -> DataFrame:
-    """Lower each airport's ``costs`` until no offer improves one (Bellman-Ford).
+def _relax(links: DataFrame, start: DataFrame, onward: dict[str, Column], usable: Column | None = None) -> DataFrame:
+    """Lower each airport's costs until no link improves one (Bellman-Ford).
 
-    ``offers_from`` turns the airports that just improved into the costs of going on from there.
+    ``onward`` gives each cost at the far end of a link. Only airports that just improved send theirs.
     """
-    known = frontier = start
+    stays = F.col("stays")
+    before = {cost: F.min(F.when(stays, F.col(cost))) for cost in onward}
+    best = {cost: F.min(F.when(stays, F.col(cost)).otherwise(offer)) for cost, offer in onward.items()}
+    improved = ~record(**best).eqNullSafe(record(**before))
+    network = Links(measure(links))
+    step = network.step(named(**best, improved=improved), F.col("improved"), usable)
+
+    costs = start.withColumn("improved", F.lit(True))
     while True:
-        candidates = known.withColumn("is_known", F.lit(True)).unionByName(offers_from(frontier), allowMissingColumns=True)
-        best = [F.min(cost).alias(cost) for cost in costs]
-        before = [F.min(F.when(F.col("is_known"), F.col(cost))).alias(cost) for cost in costs]
-        improved = ~F.struct(*best).eqNullSafe(F.struct(*before))
-        state = measure(candidates.groupBy("airport").agg(*best, improved.alias("improved")), moved=F.count_if("improved"))
-        known, frontier = state.rows.drop("improved"), state.lookup.where("improved")
-        if not state.aggregates["moved"]:
-            return known
+        state = network.run(costs, step, _PATH_STEPS, moving=F.count_if("improved"))
+        costs = state.rows
+        if not state.aggregates["moving"]:
+            return network.result(costs.drop("improved"))
 
 
 def reach(segments: DataFrame, hub: str) -> DataFrame:
     """Every airport that can be reached from ``hub``, with the fewest legs and the least flying time."""
     flown = forward_legs(linking(segments), *ROUTE)
-    links = checkpoint(flown.groupBy(*ROUTE).agg(F.min(times.seconds_between(*INSTANTS)).alias("seconds")))
-
-    def offers_from(frontier: DataFrame) -> DataFrame:
-        one_more = named(fewest_legs=F.col("fewest_legs") + 1, least_seconds=F.col("least_seconds") + F.col("seconds"))
-        onward = links.join(frontier, F.col("origin") == F.col("airport"))
-        return onward.select(F.col("destination").alias("airport"), *one_more)
-
+    links = flown.groupBy(*ROUTE).agg(F.min(times.seconds_between(*INSTANTS)).alias("seconds"))
     start = _one_row(segments, airport=F.lit(hub), fewest_legs=F.lit(0), least_seconds=F.lit(0).cast("long"))
-    return _relax(start, offers_from, ["fewest_legs", "least_seconds"])
+    onward = {"fewest_legs": F.col("fewest_legs") + 1, "least_seconds": F.col("least_seconds") + F.col("seconds")}
+    return _relax(links, start, onward)
 
 
 def earliest_arrivals(segments: DataFrame, hub: str, ready_at: str) -> DataFrame:
     """How soon a shipment that is ready at ``hub`` at the zoned time ``ready_at`` can be at each airport.
 
-    Iteration k finds the earliest arrivals with at most k flights, so the iteration in which an
-    airport last improves is the fewest flights that get there so early.
+    Step k finds the earliest arrivals with at most k flights, so the step in which an airport last
+    improves is the fewest flights that get there so early. A ``journey`` is the second of landing
+    followed by the number of legs, packed into one integer whose minimum needs no sort.
     """
-    usable = forward_legs(linking(segments), *ROUTE).where(F.col("destination") != hub)
-    usable = usable.where(F.col("departure_at") >= times.instant(F.lit(ready_at)))
-    flights = checkpoint(usable.groupBy(*ROUTE, "departure_at").agg(F.min("arrival_at").alias("arrival_at")))
-
-    def offers_from(frontier: DataFrame) -> DataFrame:
-        can_board = F.unix_seconds("departure_at") >= F.col("journey.landed") + SHORTEST_TRANSFER
-        journey = record(landed=F.unix_seconds("arrival_at"), legs=F.col("journey.legs") + 1)
-        boarded = flights.join(frontier, (F.col("origin") == F.col("airport")) & can_board)
-        return boarded.select(*named(airport="destination", journey=journey))
+    ready = times.instant(F.lit(ready_at))
+    outward = linking(segments).where(F.col("destination") != hub)
+    in_time = forward_legs(outward, *ROUTE).where(F.col("departure_at") >= ready)
+    flights = in_time.groupBy(*ROUTE, "departure_at").agg(F.min("arrival_at").alias("arrival_at"))
+
+    landed, legs = F.shiftright("journey", _LEG_BITS), F.pmod("journey", 2**_LEG_BITS)
+    as_if_landed = F.unix_seconds(ready) - SHORTEST_TRANSFER
+    journeys = _relax(
+        flights,
+        start=_one_row(segments, airport=F.lit(hub), journey=F.shiftleft(as_if_landed, _LEG_BITS)),
+        onward={"journey": F.shiftleft(F.unix_seconds("arrival_at"), _LEG_BITS) + legs + 1},
+        usable=F.unix_seconds("departure_at") >= landed + SHORTEST_TRANSFER,
+    )
+    arrivals = named(arrival_at=F.timestamp_seconds(landed), legs=legs.cast("int"))
+    return journeys.where(F.col("airport") != hub).select("airport", *arrivals)
 
-    as_if_landed = F.unix_seconds(times.instant(F.lit(ready_at))) - SHORTEST_TRANSFER
-    start = _one_row(segments, airport=F.lit(hub), journey=record(landed=as_if_landed, legs=F.lit(0)))
-    reached = _relax(start, offers_from, ["journey"]).where(F.col("airport") != hub)
-    return reached.select("airport", F.timestamp_seconds("journey.landed").alias("arrival_at"), "journey.legs")
 
+def _lowest_neighbours(links: DataFrame, are_few: bool) -> DataFrame:
+    """Add ``lowest``, the lowest code among a link's ``airport`` and all that airport's neighbours.
 
-def _lowest_neighbours(links: DataFrame, are_small: bool) -> DataFrame:
-    """Add ``lowest``, the lowest code among a link's ``airport`` and all that airport's neighbours."""
+    A window puts all of a hub's links into one task, so it serves only while there are few in all.
+    """
     airport = ["flight_type", "airport"]
+    if are_few:
+        return links.withColumn("lowest", F.least(F.min("neighbour").over(Window.partitionBy(*airport)), "airport"))
     lowest = links.groupBy(*airport).agg(F.least(F.min("neighbour"), "airport").alias("lowest"))
-    return links.join(F.broadcast(lowest) if are_small else measure(lowest).lookup, airport)
+    return links.join(lookup(lowest), airport)
 
 
 def _towards_stars(links: Measured) -> DataFrame:
@@ -103,11 +117,12 @@ def _towards_stars(links: Measured) -> DataFrame:
 
     ``moved`` marks the links that either step made.
     """
-    both_ways = rows_of(record(airport="airport", neighbour="neighbour"), record(airport="neighbour", neighbour="airport"))
+    airport, neighbour = F.col("airport"), F.col("neighbour")
+    both_ways = rows_of(F.struct(airport, neighbour), record(airport=neighbour, neighbour=airport))
     large = (
         _lowest_neighbours(links.rows.select("flight_type", both_ways), links.is_small)
-        .where(F.col("neighbour") > F.col("airport"))
-        .select("flight_type", *named(airport="neighbour", neighbour="lowest", moved=F.col("lowest") != F.col("airport")))
+        .where(neighbour > airport)
+        .select("flight_type", *named(airport=neighbour, neighbour="lowest", moved=F.col("lowest") != airport))
     )
     relinked = rows_of(
         record(airport="airport", neighbour="lowest", moved="moved"),
@@ -116,7 +131,7 @@ def _towards_stars(links: Measured) -> DataFrame:
     return (
         _lowest_neighbours(large, links.is_small)
         .select("flight_type", relinked)
-        .where(F.col("airport") != F.col("neighbour"))
+        .where(airport != neighbour)
         .groupBy("flight_type", "airport", "neighbour")
         .agg(F.bool_or("moved").alias("moved"))
     )
@@ -129,61 +144,79 @@ def components(segments: DataFrame) -> DataFrame:
     number of steps logarithmic in its size, however long its chains are (Kiveris et al., Connected
     Components in MapReduce and Beyond, 2014).
     """
+    spark = segments.sparkSession
     downwards = named(airport=F.greatest(*ROUTE), neighbour=F.least(*ROUTE))
     links = measure(linking(segments).select("flight_type", *downwards).distinct(), moved=F.count("*"))
+    if links.is_small:
+        links = replace(links, rows=in_session(session_for_loops(spark, 2 * links.count), links.rows))
     while links.aggregates["moved"]:
         links = measure(_towards_stars(links), as_table=True, moved=F.count_if("moved"))
 
     component = ["flight_type", "component"]
-    members = links.rows.select("flight_type", "airport", F.col("neighbour").alias("component"))
+    members = in_session(spark, links.rows).select("flight_type", "airport", F.col("neighbour").alias("component"))
     sizes = measure(members.groupBy(*component).agg((F.count("*") + 1).alias("component_size")))
     centres = sizes.rows.withColumn("airport", F.col("component"))
     return members.join(sizes.lookup, component).unionByName(centres).select(*members.columns, "component_size")
 
 
+def _mixed(waves: list[str], weights: np.ndarray) -> Column:
+    return sum(F.col(wave) * float(weight) for wave, weight in zip(waves, weights))
+
+
+def _settled(state: Measured, waves: list[str]) -> tuple[DataFrame, float, float]:
+    """Add the waves to ``score``; return the state with its new residual, the largest of those, and the total score.
+
+    Adding them as they are is plain power iteration. Weighting them so that the residual's squares
+    are least (GMRES) usually saves two steps in three, and is used whenever it leaves less in all.
+    """
+    products = np.array(state.aggregates["products"])
+    absorbed = -np.diff(np.eye(len(waves)), axis=0)
+    best = np.linalg.lstsq(absorbed @ products @ absorbed.T, absorbed @ products[0], rcond=None)[0]
+
+    def added(weights: np.ndarray) -> DataFrame:
+        residual = F.col(waves[0]) - _mixed(waves, weights @ absorbed)
+        return state.rows.withColumns({"score": F.col("score") + _mixed(waves, weights), waves[-1]: residual})
+
+    for weights in (best, np.ones_like(best)):
+        scores, size = added(weights), F.abs(waves[-1])
+        left, largest, total = scores.agg(F.sum(size), F.max(size), F.sum("score")).first()
+        if left <= state.aggregates["last_wave"]:
+            break
+    return scores, largest, total
+
+
 def page_rank(segments: DataFrame) -> DataFrame:
     """Each linked airport's PageRank, with links weighted by their distinct segments.
 
-    For any constant ``base``, the solution of ``score = base + damping * inflow`` is proportional to
-    the PageRank. So several steps run per checkpoint with ``base`` held, and airports without
-    departures need no pass of their own. Once no score moves by more than a fraction of ``base``,
-    none is further than that fraction from its limit; scaling the sum to 1 at most doubles this.
+    The solution of ``score = 1 + damping * inflow`` is proportional to the PageRank, so airports
+    without departures need no pass of their own. What the scores still lack of satisfying it, the
+    residual, is passed along the links in ever weaker waves. Once no residual exceeds some fraction,
+    no score is further than that fraction from its limit; scaling the sum to 1 at most doubles this.
     """
     weights = checkpoint(distinct_segments(linking(segments), *ROUTE).groupBy(*ROUTE).count())
-    ends = rows_of(record(origin="origin", count="count"), record(origin="destination", count=F.lit(0).cast("long")))
+    ends = rows_of(F.struct("origin", "count"), record(origin="destination", count=F.lit(0).cast("long")))
     airports = measure(weights.select(ends).groupBy("origin").agg(F.sum("count").alias("out_segments")))
-    shares = weights.join(airports.lookup, "origin").select(*ROUTE, (F.col("count") / F.col("out_segments")).alias("share"))
-    # A link to itself that passes nothing on keeps an airport and its own figures in every step.
-    loops = airports.rows.select("origin", *named(destination="origin", share=F.lit(0.0)), "out_segments")
-    links = checkpoint(shares.unionByName(loops, allowMissingColumns=True))
-
-    def step(scores: DataFrame, base: float) -> DataFrame:
-        scores = scores.select(F.col("airport").alias("origin"), "score", "earlier")
-        carried = named(
-            score=base + DAMPING * F.sum(F.col("score") * F.col("share")),
-            earlier=F.max(F.when(F.col("origin") == F.col("destination"), F.col("earlier"))),
-            out_segments=F.max("out_segments"),
-        )
-        sent = links.join(F.broadcast(scores) if airports.is_small else scores, "origin")
-        return sent.groupBy(F.col("destination").alias("airport")).agg(*carried)
-
-    scores = airports.rows.select(*named(airport="origin", score=F.lit(1.0)), "out_segments")
-    base, total = 1 - DAMPING, 1.0
-    while airports.count:
-        scores = scores.withColumn("earlier", F.col("score"))
-        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            scores = step(scores, base)
-        state = measure(
-            scores,
-            total=F.sum("score"),
-            stranded=or_zero(F.sum(F.when(F.col("out_segments") == 0, F.col("score")))),
-            movement=F.max(F.abs(F.col("score") - F.col("earlier"))),
-        )
-        scores, total = state.rows, state.aggregates["total"]
-        if state.aggregates["movement"] <= base * RANK_TOLERANCE / (2 + RANK_TOLERANCE):
-            break
-        base = ((1 - DAMPING) * total + DAMPING * state.aggregates["stranded"]) / airports.count
-    return scores.select("airport", (F.col("score") / total).alias("score"), "out_segments")
+    scores = airports.rows.select(*named(airport="origin", score=F.lit(0.0)), "out_segments")
+    if not airports.count:
+        return scores
+    share = (DAMPING * F.col("count") / F.col("out_segments")).alias("share")
+    network = Links(measure(weights.join(airports.lookup, "origin").select(*ROUTE, share)))
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("stays"), F.col(column)))
+
+    # Each step appends a wave and drops the oldest.
+    waves = [f"wave_{age}" for age in range(_RANK_STEPS + 1)]
+    kept = {"score": "score", "out_segments": "out_segments", **dict(pairwise(waves))}
+    inflow = or_zero(F.sum(F.col(waves[-1]) * F.col("share"))).alias(waves[-1])
+    step = network.step([*[own(column).alias(name) for name, column in kept.items()], inflow], F.lit(True))
+    products = F.array(*[F.array(*[F.expr(f"sum({min(a, b)} * {max(a, b)})") for b in waves]) for a in waves])
+
+    scores, largest, total = scores.withColumns(dict.fromkeys(waves, F.lit(1.0))), 1.0, 0.0
+    while largest > RANK_TOLERANCE / (2 + RANK_TOLERANCE):
+        state = network.run(scores, step, _RANK_STEPS, products=products, last_wave=F.sum(F.abs(waves[-1])))
+        scores, largest, total = _settled(state, waves)
+    return network.result(scores.select("airport", (F.col("score") / total).alias("score"), "out_segments"))
 
 
 def _origin_bits(origins: DataFrame, at_most: int) -> DataFrame:
@@ -192,57 +225,73 @@ def _origin_bits(origins: DataFrame, at_most: int) -> DataFrame:
     shard = F.pmod(F.xxhash64("origin"), shards)
     index = F.row_number().over(Window.partitionBy(shard).orderBy("origin")) - 1
     word = F.floor(F.col("index") / _ORIGINS_PER_WORD) * shards + shard
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("index") % _ORIGINS_PER_WORD)
+    bit = single_bit(F.col("index") % _ORIGINS_PER_WORD)
     return origins.withColumn("index", index).select("origin", *named(word=word, bit=bit))
 
 
-def _search_from_all(links: Measured, seeds: DataFrame, hub: str) -> DataFrame:
-    """Breadth-first search from many origins at once, with ``hub`` open and closed.
+def _search_from_all(network: Links, seeds: DataFrame, hub: str) -> DataFrame:
+    """Breadth-first search from many origins at once, with ``hub`` open ('now') and 'closed'.
 
-    ``seeds`` holds, per word and airport, the origins that start there (``fresh``) and those that
-    want to get there (``wanted``). Sixty-four origins share a row and move by one bitwise OR (Then
-    et al., The More the Merrier, 2014). The result has the origins that ``arrived`` after ``legs``.
+    ``seeds`` holds, per word and airport, the origins that ``start`` there and those by which it is
+    ``wanted``. Sixty-four origins share a row and move by one bitwise OR (Then et al., The More the
+    Merrier, 2014). The result has, per scenario, the origins that arrive after so many ``legs``.
     """
-    place = ["closed", "word", "airport"]
-    state = seeds.select("*", *named(closed=F.explode(F.lit([False, True])), seen="fresh"))
+    stays, wanted = F.col("stays"), F.col("wanted")
+
+    def own(column: str) -> Column:
+        return or_zero(F.bit_or(F.when(stays, F.col(column))))
+
+    # ``<scenario>_<n>`` holds the origins that first got to the airport n steps ago.
+    merged = {"wanted": own("wanted")}
+    for scenario, may_enter in zip(_SCENARIOS, (~stays, F.col("destination") != hub)):
+        seen, incoming = own(f"{scenario}_seen"), or_zero(F.bit_or(F.when(may_enter, F.col(f"{scenario}_0"))))
+        merged[f"{scenario}_seen"] = seen.bitwiseOR(incoming)
+        merged[f"{scenario}_0"] = incoming.bitwiseAND(F.bitwise_not(seen))
+        merged |= {f"{scenario}_{ago}": own(f"{scenario}_{ago - 1}") for ago in range(1, _SEARCH_STEPS)}
+    is_moving = F.col("now_0").bitwiseOR(F.col("closed_0")) != 0
+    is_waiting = wanted.bitwiseAND(F.bitwise_not("closed_seen")) != 0
+    step = network.step(named(**merged), is_moving, per=["word"])
+
+    def arrivals_after(steps: int) -> Column:
+        def arrived(ago: int) -> dict[str, Column]:
+            return {scenario: wanted.bitwiseAND(F.col(f"{scenario}_{ago}")) for scenario in _SCENARIOS}
+
+        return rows_of(*[record(legs=F.lit(steps - ago), **arrived(ago)) for ago in range(_SEARCH_STEPS)])
+
+    state = seeds.withColumns({name: F.col("start") for name in merged if name != "wanted"}).drop("start")
     arrivals = []
     while True:
-        sent = (
-            state.where(F.col("fresh") != 0)
-            .join(links.lookup, F.col("airport") == F.col("origin"))
-            .where(~(F.col("closed") & (F.col("destination") == hub)))
-            .select("closed", "word", *named(airport="destination", incoming="fresh"))
-        )
-        seen, incoming, wanted = (or_zero(F.bit_or(name)) for name in ("seen", "incoming", "wanted"))
-        merged = named(seen=seen.bitwiseOR(incoming), fresh=incoming.bitwiseAND(F.bitwise_not(seen)), wanted=wanted)
-        progress = measure(
-            state.unionByName(sent, allowMissingColumns=True).groupBy(*place).agg(*merged),
-            moving=F.count_if(F.col("fresh") != 0),
-            waiting=F.count_if(F.col("wanted").bitwiseAND(F.bitwise_not("seen")) != 0),
-        )
+        progress = network.run(state, step, _SEARCH_STEPS, goes_on=F.bool_or(is_moving) & F.bool_or(is_waiting))
         state = progress.rows
-        arrived = F.col("fresh").bitwiseAND(F.col("wanted"))
-        arrivals.append(state.select(*place, *named(arrived=arrived, legs=F.lit(len(arrivals) + 1))))
-        if not (progress.aggregates["moving"] and progress.aggregates["waiting"]):
-            return reduce(DataFrame.union, arrivals).where(F.col("arrived") != 0)
+        arrivals.append(state.select("word", "airport", arrivals_after((len(arrivals) + 1) * _SEARCH_STEPS)))
+        if not progress.aggregates["goes_on"]:
+            return network.result(reduce(DataFrame.union, arrivals)).where("now != 0 OR closed != 0")
 
 
 def closure_impact(segments: DataFrame, hub: str) -> DataFrame:
     """For each served airport pair, the fewest legs now and with ``hub`` closed; null if there is no path."""
     served = linking(served_pairs(segments)).where((F.col("origin") != hub) & (F.col("destination") != hub))
+    counted = served.groupBy(*ROUTE).agg(F.count("*").alias("itineraries"))
     pairs, links = run_together(
         segments.sparkSession,
-        lambda: measure(served.groupBy(*ROUTE).agg(F.count("*").alias("itineraries")), origins=F.approx_count_distinct("origin")),
+        lambda: measure(counted, origins=F.approx_count_distinct("origin")),
         lambda: measure(linking(segments).select(*ROUTE).distinct()),
     )
-    bits = measure(_origin_bits(pairs.rows.select("origin").distinct(), pairs.aggregates["origins"]))
-    asked = pairs.rows.join(bits.lookup, "origin")
+    origins = pairs.aggregates["origins"]
+    asked = pairs.rows.join(lookup(_origin_bits(pairs.rows.select("origin").distinct(), origins)), "origin")
 
     nobody = F.lit(0).cast("long")
-    ends = rows_of(record(airport="origin", fresh="bit", wanted=nobody), record(airport="destination", fresh=nobody, wanted="bit"))
-    seeds = asked.select("word", ends).groupBy("word", "airport").agg(*named(fresh=F.bit_or("fresh"), wanted=F.bit_or("wanted")))
-    arrivals = _search_from_all(links, seeds, hub).withColumnRenamed("airport", "destination")
+    ends = rows_of(
+        record(airport="origin", start="bit", wanted=nobody),
+        record(airport="destination", start=nobody, wanted="bit"),
+    )
+    united = named(start=F.bit_or("start"), wanted=F.bit_or("wanted"))
+    seeds = checkpoint(asked.select("word", ends).groupBy("word", "airport").agg(*united))
+    network = Links(links, rows_per_airport=origins // _ORIGINS_PER_WORD + 1)
+    arrivals = _search_from_all(network, seeds, hub).withColumnRenamed("airport", "destination")
+
+    def legs(scenario: str) -> Column:
+        return F.min(F.when(F.col(scenario).bitwiseAND(F.col("bit")) != 0, F.col("legs"))).alias(f"legs_{scenario}")
 
-    legs = F.when(F.col("arrived").bitwiseAND(F.col("bit")) != 0, F.col("legs"))
-    distances = named(legs_now=F.min(F.when(~F.col("closed"), legs)), legs_closed=F.min(F.when(F.col("closed"), legs)))
-    return asked.join(arrivals, ["word", "destination"], "left").groupBy(*ROUTE, "itineraries").agg(*distances)
+    found = asked.join(arrivals, ["word", "destination"], "left")
+    return found.groupBy(*ROUTE, "itineraries").agg(*map(legs, _SCENARIOS))

@@ -1,8 +1,12 @@
 """Answering a whole log of search calls with joins, in place of one query per call.
 
-Calls with equal filters are one *search*, written as a sorted ``array<struct<column, value>>``.
+Calls with equal filters are one *search*, known by its ``search_id``. A search and a lake row meet by
+*fingerprint*, the XOR of the hashes of the cells in question, and are then compared cell by cell.
 """
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -10,20 +14,20 @@ from pyspark.sql import functions as F
 
 from legwork.functions.columns import named, or_zero, record, with_computed
 from legwork.functions.text import whole_number
-from legwork.operators.lookups import lookup, measure
+from legwork.operators.lookups import Measured, lookup, measure
 from legwork.operators.ranking import slice_spans, with_ranks, with_slices
 from legwork.operators.search import HEADING_SPELLINGS, PAGE, SHORT_NAMES, page_count, page_of_rank
 from legwork.schemas import PUBLISHED_COLUMNS
 from legwork.session import run_together
 from legwork.storage import checkpoint
 
-_WANTED_PAGE = ["filters", "page"]
+_WANTED_PAGE = ["search_id", "page"]
 
 
 def call_members(params: str) -> Column:
     """A call's JSON object as a map, with null for members that aren't strings; null if it is no object."""
     members = F.try_parse_json(F.coalesce(params, F.lit("{}"))).try_cast("map<string,variant>")
-    return F.transform_values(members, lambda _, value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
+    return F.transform_values(members, lambda _, value: F.when(F.to_json(value).startswith('"'), value.cast("string")))
 
 
 def _column_for(name: Column) -> Column:
@@ -33,47 +37,81 @@ def _column_for(name: Column) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*SHORT_NAMES.items()))), name), spelled)
 
 
-def checked_calls(calls: DataFrame) -> DataFrame:
-    """Each call once, with its ``filters`` and ``page``; both are null if the call is bad."""
+def decoded_params(calls: DataFrame) -> DataFrame:
+    """Each distinct ``params`` with its ``page``, its sorted ``filters``, and the ``fault`` that makes it bad, if any."""
     members = F.col("members")
     page = F.when(F.map_contains_key(members, PAGE), whole_number(members[PAGE])).otherwise(1)
     filters = F.transform(
         F.map_entries(F.map_filter(members, lambda name, _: name != PAGE)),
         lambda member: record(column=_column_for(member["key"]), value=member["value"]),
     )
-    is_good = (F.col("page") > 0) & F.forall("filters", lambda f: f["column"].isin(PUBLISHED_COLUMNS) & f["value"].isNotNull())
-    decoded = with_computed(calls.select("call_id", "params").distinct(), members=call_members("params"))
-    return with_computed(decoded, filters=F.sort_array(F.array_distinct(filters)), page=page).select(
-        "call_id", *[F.when(is_good, F.col(name)).alias(name) for name in _WANTED_PAGE]
+    fault = (
+        F.when(members.isNull() | F.exists(F.map_values(members), F.isnull), "malformed")
+        .when(or_zero("page") < 1, "bad_page")
+        .when(F.size(F.array_except("filters.column", F.lit(PUBLISHED_COLUMNS))) > 0, "unknown_filter")
     )
+    parsed = with_computed(calls.select("params").distinct(), members=call_members("params"))
+    decoded = with_computed(parsed, filters=F.sort_array(F.array_distinct(filters)), page=page)
+    return with_computed(decoded, fault=fault).drop("members")
 
 
-def _no_filter() -> Column:
-    """The anchor of the search without filters, which every lake row offers."""
-    return record(column=F.lit(""), value=F.lit(""))
+def distinct_calls(calls: DataFrame) -> DataFrame:
+    """Each call once; one without ``params`` has the empty object."""
+    return calls.fillna("{}", "params").distinct()
 
 
-def _probes(searches: DataFrame) -> DataFrame:
-    """For each first filter, its ``anchor``, the sets of ``columns`` that are searched together with it."""
-    anchor = F.coalesce(F.get("filters", 0), _no_filter())
-    return searches.select(*named(anchor=anchor, columns="filters.column")).distinct()
+def _bit(column: str) -> int:
+    return 1 << PUBLISHED_COLUMNS.index(column)
 
 
-def _matches(sliced_lake: DataFrame, searches: DataFrame, probes: DataFrame, columns: list[str]) -> DataFrame:
+def _cell_hash(column: str, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(F.lit(_bit(column)), value))
+
+
+def _fingerprint(hashes: Iterable[Column]) -> Column:
+    return reduce(lambda so_far, cell: so_far.bitwiseXOR(or_zero(cell)), hashes, F.lit(0).cast("long"))
+
+
+def _searches(questions: DataFrame, columns: list[str]) -> DataFrame:
+    """Each search with a ``wanted_`` value or null per column, the ``mask`` of its columns, and its fingerprint.
+
+    Its ``anchor`` is the hash of its first cell. A search that wants two values of one column is left out.
+    """
+    filters = F.col("filters")
+    wanted = {name: F.get(filters["value"], F.array_position(filters["column"], name) - 1) for name in columns}
+    hashes = [_cell_hash(name, F.col(f"wanted_{name}")) for name in columns]
+    keys = {
+        "mask": _fingerprint(F.when(F.col(f"wanted_{name}").isNotNull(), _bit(name)) for name in columns),
+        "anchor": F.coalesce(*hashes, F.lit(0).cast("long")),
+        "fingerprint": _fingerprint(hashes),
+    }
+    return (
+        questions.where(F.size(F.array_distinct(filters["column"])) == F.size(filters))
+        .select("search_id", *[value.alias(f"wanted_{name}") for name, value in wanted.items()])
+        .distinct()
+        .withColumns(keys)
+    )
+
+
+def _matches(sliced_lake: DataFrame, searches: Measured, columns: list[str]) -> DataFrame:
     """Every pair of a search and a lake row that it matches, by equi-joins alone.
 
-    A row learns from its own cells which sets of columns are worth trying, writes itself as the
-    search it would answer on each, and looks that up. The work per row grows with the number of
-    column sets in use, not with the number of calls.
+    A row learns from its own cells which sets of columns are worth trying, takes its fingerprint on
+    each, and looks that up. The work per row grows with the column sets in use, not with the calls.
     """
-    cells = F.create_map(F.lit(""), F.lit(""), *chain(*[(F.lit(name), F.col(name)) for name in columns]))
-    anchors = F.array(_no_filter(), *[record(column=F.lit(name), value=name) for name in columns])
-    as_search = F.transform("columns", lambda column: record(column=column, value=F.col("cells")[column]))
+    cells = F.col("cells")
+    hashes = F.array(*[_cell_hash(name, F.col(name)) for name in columns], F.lit(0).cast("long"))
+    in_mask = [F.when(F.col("mask").bitwiseAND(_bit(name)) != 0, cells[index]) for index, name in enumerate(columns)]
+    equal = [F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name)) for name in columns]
+    meets = (F.col("offered") == F.col("fingerprint")) & (F.col("tried") == F.col("mask"))
+    masks = searches.rows.select("anchor", "mask").distinct()
     return (
-        sliced_lake.select("row_id", "slice", cells.alias("cells"), F.explode(anchors).alias("anchor"))
-        .join(probes, "anchor")
-        .select("row_id", "slice", F.explode(F.array(as_search)).alias("filters"))
-        .join(searches, "filters", "left_semi")
+        sliced_lake.withColumn("cells", hashes)
+        .withColumn("anchor", F.explode_outer(cells))
+        .join(F.broadcast(masks) if searches.is_small else lookup(masks), "anchor")
+        .select("row_id", "slice", *columns, *named(tried="mask", offered=_fingerprint(in_mask)))
+        .join(searches.lookup, reduce(operator.and_, equal, meets))
+        .select("search_id", "row_id", "slice")
     )
 
 
@@ -83,39 +121,40 @@ def answer_calls(calls: DataFrame, lake: DataFrame) -> DataFrame:
     Matches are first only counted, per search and slice of the lake. Just the slices that hold a
     page somebody asked for are then shuffled and sorted.
     """
-    checked, sliced_lake = run_together(
-        lake.sparkSession, lambda: checkpoint(checked_calls(calls)), lambda: with_slices(lake, "row_id")
-    )
-    good = checked.dropna(subset="page")
-    in_use = {name: F.bool_or(F.array_contains("columns", name)) for name in PUBLISHED_COLUMNS}
-    wanted, probes = run_together(
-        lake.sparkSession, lambda: measure(good.select(*_WANTED_PAGE).distinct()), lambda: measure(_probes(good), **in_use)
+    calls = calls.select("call_id", "params")
+    good = decoded_params(calls.fillna("{}", "params")).where(F.col("fault").isNull())
+    good = good.withColumn("search_id", F.substring(F.sha2(F.to_json("filters"), 256), 1, 32))
+    # Folded into one number, the columns that any call filters on can be taken in the same pass.
+    bits = F.create_map(*chain(*[(F.lit(name), F.lit(_bit(name)).cast("long")) for name in PUBLISHED_COLUMNS]))
+    mask = F.aggregate("filters.column", F.lit(0).cast("long"), lambda so_far, name: so_far.bitwiseOR(bits[name]))
+    questions, sliced_lake = run_together(
+        lake.sparkSession, lambda: measure(good, in_use=or_zero(F.bit_or(mask))), lambda: with_slices(lake, "row_id")
     )
-    columns = [name for name in PUBLISHED_COLUMNS if probes.aggregates[name]]
-    found = _matches(sliced_lake, wanted.lookup.select("filters"), probes.lookup, columns)
+    columns = [name for name in PUBLISHED_COLUMNS if questions.aggregates["in_use"] & _bit(name)]
+    found = _matches(sliced_lake, measure(_searches(questions.rows, columns)), columns)
 
-    spans = checkpoint(slice_spans(found, ["filters"]))
+    wanted = questions.lookup.select(*_WANTED_PAGE)
+    spans = checkpoint(slice_spans(found, ["search_id"]))
     spans_in_demand = (
         spans.withColumn("page", F.explode(F.sequence(page_of_rank("first_rank"), page_of_rank("last_rank"))))
-        .join(wanted.lookup, _WANTED_PAGE, "left_semi")
+        .join(wanted, _WANTED_PAGE, "left_semi")
         .drop("page")
         .distinct()
     )
     pages = (
-        with_ranks(found, spans_in_demand, ["filters"], "row_id")
+        with_ranks(found, spans_in_demand, ["search_id"], "row_id")
         .withColumn("page", page_of_rank("rank"))
-        .join(wanted.lookup, _WANTED_PAGE, "left_semi")
+        .join(wanted, _WANTED_PAGE, "left_semi")
         .groupBy(*_WANTED_PAGE)
         .agg(F.sort_array(F.collect_list("row_id")).alias("row_ids"))
     )
-    totals = spans.where(F.col("first_rank") == 1).select("filters", "total_rows")
+    totals = spans.where(F.col("first_rank") == 1).select("search_id", "total_rows")
     answers = (
-        wanted.rows.join(totals, "filters", "left")
+        questions.rows.join(totals, "search_id", "left")
         .join(pages, _WANTED_PAGE, "left")
-        .withColumns({"total_rows": or_zero("total_rows"), "row_ids": F.coalesce("row_ids", F.array())})
+        .select("params", "page", *named(total_rows=or_zero("total_rows"), row_ids=F.coalesce("row_ids", F.array())))
         .withColumn("total_pages", page_count("total_rows"))
     )
     status = F.when(F.col("page").isNull(), "error").otherwise("ok")
-    return checked.join(lookup(answers), _WANTED_PAGE, "left").select(
-        "call_id", status.alias("status"), "page", "total_rows", "total_pages", "row_ids"
-    )
+    answered = distinct_calls(calls).join(lookup(answers), "params", "left")
+    return answered.select("call_id", status.alias("status"), "page", "total_rows", "total_pages", "row_ids")

@@ -8,6 +8,7 @@ from legwork.functions.columns import named, with_computed
 from legwork.operators.dimensions import Dimensions
 from legwork.schemas import AIRPORT_DETAILS, ITINERARY_KEY, LEG_COLUMNS, ROUTE
 
+TIME_TEXTS = ["departure_time", "arrival_time"]
 INSTANTS = ["departure_at", "arrival_at"]
 ADDED_COLUMNS = [*[f"{end}_{detail}" for end in ROUTE for detail in AIRPORT_DETAILS], "airline_name"]
 
@@ -18,7 +19,7 @@ def has_blank_origin() -> Column:
 
 
 def has_readable_times() -> Column:
-    return times.instant("departure_time").isNotNull() & times.instant("arrival_time").isNotNull()
+    return times.is_zoned("departure_time") & times.is_zoned("arrival_time")
 
 
 def cleaned(segments: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def distinct_segments(segments: DataFrame, *columns: str) -> DataFrame:
 
 def with_instants(segments: DataFrame) -> DataFrame:
     """Add ``departure_at`` and ``arrival_at``, null where the text is no zoned time."""
-    return with_computed(segments, departure_at=times.instant("departure_time"), arrival_at=times.instant("arrival_time"))
+    return with_computed(segments, **{name: times.instant(text) for name, text in zip(INSTANTS, TIME_TEXTS)})
 
 
 def timed(segments: DataFrame) -> DataFrame:
@@ -46,22 +47,22 @@ def timed(segments: DataFrame) -> DataFrame:
 
 def untimed(segments: DataFrame) -> DataFrame:
     """The segments that :func:`timed` drops, with the first unreadable time as ``reason``."""
-    reason = F.when(F.col("departure_at").isNull(), "departure_time").when(F.col("arrival_at").isNull(), "arrival_time")
-    return with_instants(segments).withColumn("reason", reason).dropna(subset="reason").drop(*INSTANTS)
+    reason = F.when(times.is_zoned("departure_time"), "arrival_time").otherwise("departure_time")
+    return segments.where(~has_readable_times()).withColumn("reason", reason)
 
 
 def time_details(segments: DataFrame) -> DataFrame:
     """Per segment, both times as instant, offset and standard text, and the seconds between them."""
 
     def details(event: str) -> list[Column]:
-        readable = F.col(f"{event}_at").isNotNull()
+        is_read = F.col(f"{event}_at").isNotNull()
         return [
             F.col(f"{event}_at"),
-            F.when(readable, times.offset_minutes(f"{event}_time")).alias(f"{event}_offset"),
-            F.when(readable, times.standard_text(f"{event}_time")).alias(f"{event}_dt"),
+            F.when(is_read, times.offset_minutes(f"{event}_time")).alias(f"{event}_offset"),
+            F.when(is_read, times.standard_text(f"{event}_time")).alias(f"{event}_dt"),
         ]
 
-    return with_instants(distinct_segments(segments, "departure_time", "arrival_time")).select(
+    return with_instants(distinct_segments(segments, *TIME_TEXTS)).select(
         "segment_id", *details("departure"), *details("arrival"), times.seconds_between(*INSTANTS).alias("seconds")
     )
 

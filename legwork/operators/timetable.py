@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from legwork.functions import times
 from legwork.functions.columns import named, or_zero, record, rows_of, with_computed
 from legwork.functions.text import filled
-from legwork.operators.segments import INSTANTS, distinct_segments, timed, with_instants
+from legwork.operators.segments import INSTANTS, TIME_TEXTS, distinct_segments, timed, with_instants
 from legwork.schemas import ROUTE
 from legwork.storage import checkpoint
 
 FLIGHT = ["flight_no", *ROUTE]
-TIME_TEXTS = ["departure_time", "arrival_time"]
 SHORTEST_TRANSFER = times.HOUR
 LONGEST_TRANSFER = times.DAY
 

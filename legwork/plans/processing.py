@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.operators import accounting, dimensions, itineraries
 from legwork.operators import segments as segment_steps
 from legwork.operators.dimensions import Dimensions, Entries
-from legwork.schemas import PLACEHOLDER_COLUMNS
+from legwork.operators.groups import Groups
+from legwork.schemas import ITINERARY_KEY, PLACEHOLDER_COLUMNS, POOLED_KEY
 from legwork.session import run_together
 from legwork.sinks.reports import write_findings, write_report
 from legwork.sinks.versions import DataSet
-from legwork.sources.tables import read_entries, read_segments, read_table
+from legwork.sources.tables import read_dimensions, read_entries, read_segments, read_table
 from legwork.storage import output_folder
 
 PROCESSING_TIME = "2026-03-15 23:00:00"
@@ -49,7 +50,7 @@ def enriched_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     segments = read_segments(spark, data_dir)
     tables, _ = run_together(
         spark,
-        lambda: Dimensions.from_entries(read_entries(spark, data_dir)),
+        lambda: Dimensions.build(read_entries(spark, data_dir)),
         lambda: _quarantine_untimed(segments, output_folder(spark, output_dir, "enrichment")),
     )
     return segment_steps.enriched(segments, tables)
@@ -65,18 +66,30 @@ def pooled_solution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return itineraries.roll_up_pooled(read_segments(spark, data_dir))
 
 
-def process(segments: DataFrame, entries: Entries, country_sheet: DataFrame, run_time: str, folder: str) -> DataFrame:
-    """Write the itineraries, with placeholders, and the account of what was lost; return them as written."""
+def process(
+    segments: DataFrame, entries: Entries, country_sheet: DataFrame, run_time: str, folder: str, pooled: bool = False
+) -> DataFrame:
+    """Write the itineraries, with placeholders, and the account of what was lost; return them as written.
+
+    With ``pooled``, all legs of a workbook that share a solution number make one row.
+    """
     spark = segments.sparkSession
-    tables = Dimensions.from_entries(entries)
-    output = DataSet(spark, f"{folder}/itineraries")
-    run_together(
+    tables, groups, *_ = run_together(
         spark,
-        lambda: output.replace(itineraries.with_placeholders(itineraries.publishable(segments, tables, country_sheet, run_time))),
-        lambda: write_report(accounting.stage_counts(segments, tables, country_sheet), f"{folder}/reports/stages"),
+        lambda: Dimensions.build(entries, country_sheet),
+        lambda: Groups(segments, POOLED_KEY if pooled else ITINERARY_KEY),
         lambda: write_findings(accounting.unresolved_codes(segments, entries), f"{folder}/reports/unknown_codes"),
         lambda: _quarantine_untimed(segments, folder),
     )
+    output = DataSet(spark, f"{folder}/itineraries")
+
+    def write_itineraries() -> None:
+        output.replace(itineraries.with_placeholders(itineraries.publishable(segments, groups, tables, run_time)))
+
+    def write_stages() -> None:
+        write_report(accounting.stage_counts(segments, tables, groups.key), f"{folder}/reports/stages")
+
+    run_together(spark, write_itineraries, write_stages)
     return output.read()
 
 
@@ -92,3 +105,10 @@ def process_staged_segments(
         output_folder(spark, output_dir, "processing"),
     )
     return written.drop(*PLACEHOLDER_COLUMNS)
+
+
+def pooled_published_itineraries(spark: SparkSession, data_dir: str, run_time: str = PROCESSING_TIME) -> DataFrame:
+    """Full published rows by the older roll-up, one per solution number, to reconcile data sets made that way."""
+    segments = read_segments(spark, data_dir)
+    groups, tables = run_together(spark, lambda: Groups(segments, POOLED_KEY), lambda: read_dimensions(spark, data_dir))
+    return itineraries.publishable(segments, groups, tables, run_time)

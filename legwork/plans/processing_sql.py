@@ -95,8 +95,10 @@ FROM {_numbered(TIMED_SEGMENTS, "workbook_id, solution_id")} GROUP BY workbook_i
 
 _ADDED = [*[f"{end}_{detail}" for end in ("origin", "destination") for detail in AIRPORT_DETAILS], "airline_name"]
 
-ITINERARIES_WITHOUT_COUNTRIES_SQL = f"""
-SELECT {ITINERARY}, {_joined("flight_no")} AS flights, count(flight_no) AS num_stops,
+
+def _enriched_rollup(key: str, identity: str) -> str:
+    return f"""
+SELECT {identity}, {_joined("flight_no")} AS flights, count(flight_no) AS num_stops,
     {_first("origin")} AS origin_iata,
     {", ".join(f"{_first('origin_' + detail)} AS origin_{detail}" for detail in AIRPORT_DETAILS)},
     {_VIA} AS via_iata,
@@ -107,14 +109,25 @@ SELECT {ITINERARY}, {_joined("flight_no")} AS flights, count(flight_no) AS num_s
     {_joined("aircraft")} AS aircrafts, {_joined("width")} AS widths,
     first({standard_text("departure_time")} ORDER BY leg) AS departure_dt,
     last({standard_text("arrival_time")} ORDER BY leg) AS arrival_dt, {_SECONDS} AS seconds
-FROM {_numbered(f"({ENRICHED_SEGMENTS_SQL})", ITINERARY, "".join(f", {name} NULLS FIRST" for name in _ADDED))}
-GROUP BY {ITINERARY}
+FROM {_numbered(f"({ENRICHED_SEGMENTS_SQL})", key, "".join(f", {name} NULLS FIRST" for name in _ADDED))}
+GROUP BY {key}
 """
 
-PROCESS_STAGED_SEGMENTS_SQL = f"""
+
+def _published(itineraries: str) -> str:
+    return f"""
 SELECT i.* EXCLUDE (seconds), o.name AS origin_country, d.name AS destination_country,
     seconds::DOUBLE AS duration_dt, {hours("seconds")} AS duration, '2026-03-15 23:00:00' AS updated
-FROM ({ITINERARIES_WITHOUT_COUNTRIES_SQL}) i
+FROM ({itineraries}) i
 JOIN country_sheet o ON origin_iso_country_code = o.code
 JOIN country_sheet d ON destination_iso_country_code = d.code
 """
+
+
+ITINERARIES_WITHOUT_COUNTRIES_SQL = _enriched_rollup(ITINERARY, ITINERARY)
+
+PROCESS_STAGED_SEGMENTS_SQL = _published(ITINERARIES_WITHOUT_COUNTRIES_SQL)
+
+POOLED_PUBLISHED_ITINERARIES_SQL = _published(
+    _enriched_rollup("workbook_id, solution_id", f"workbook_id, solution_id, {_first('flight_type')} AS flight_type")
+)

@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import accounting, connections, itineraries, lake, statistics
-from legwork.operators.dimensions import Dimensions
-from legwork.sources.tables import read_entries, read_lake, read_segments, read_table
+from legwork.sources.tables import read_dimensions, read_entries, read_lake, read_segments, read_table
 
 log = logging.getLogger(__name__)
 
@@ -46,14 +45,12 @@ def processing_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = read_segments(spark, data_dir)
     for stage, column_count, added in accounting.stage_columns(segments.columns):
         log.info("Stage %s leaves %d columns, adding %s", stage, column_count, ", ".join(added) or "none")
-    tables = Dimensions.from_entries(read_entries(spark, data_dir))
-    return accounting.stage_counts(segments, tables, read_table(spark, data_dir, "country_sheet"))
+    return accounting.stage_counts(segments, read_dimensions(spark, data_dir))
 
 
 def transformation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each workbook's enriched segments turn into published itineraries."""
-    tables = Dimensions.from_entries(read_entries(spark, data_dir))
-    return accounting.transformation_summary(read_segments(spark, data_dir), tables, read_table(spark, data_dir, "country_sheet"))
+    return accounting.transformation_summary(read_segments(spark, data_dir), read_dimensions(spark, data_dir))
 
 
 def twice_found_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """A Spark session tuned for these jobs, and a way to run independent actions side by side."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -16,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_LOOP_ROWS_PER_TASK = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to spark-submit applies."""
@@ -28,6 +31,37 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def session_for_loops(spark: SparkSession, rows: int) -> SparkSession:
+    """A copy of the session for a long chain of like steps, each of which shuffles up to ``rows`` rows.
+
+    Their size is known, so planning anew after every shuffle would only cost time, and all steps can
+    share one piece of generated code. The caller's session is left as it is.
+    """
+    tuned = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.shuffle.partitions": str(min(rows // _LOOP_ROWS_PER_TASK + 1, parallelism(spark))),
+    }
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | tuned).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under another session's settings. No data is moved."""
+    if rows.sparkSession is session:
+        return rows
+    view = f"legwork_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent actions at once, so that one's last tasks don't leave the cluster idle.
 

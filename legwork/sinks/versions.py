@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from legwork.session import parallelism
 from legwork.storage import Location, glob_literal
 
 _MARKER = "_COMMITTED"
@@ -75,8 +76,8 @@ class DataSet:
     def _commit(self, rows: DataFrame, revision: int, *, is_whole: bool) -> None:
         folder = self.location / f"{revision:08d}-{'whole' if is_whole else 'changes'}-{uuid.uuid4().hex[:12]}"
         if self.partition_by:
-            # Few files per folder, yet a folder that holds a large share of the rows is split over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Every task gets an equal share: a few whole folders, or a part of a large one.
+            rows = rows.repartitionByRange(parallelism(self.spark), *self.partition_by, F.xxhash64(rows.columns[0]))
         rows.write.parquet(folder.uri, partitionBy=self.partition_by, compression="snappy")
         (folder / _SCHEMA).write_text(rows.schema.json())
         (folder / _MARKER).write_text("")

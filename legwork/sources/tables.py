@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators.dimensions import Entries
+from legwork.operators.dimensions import Dimensions, Entries
 from legwork.schemas import TABLES
 from legwork.storage import glob_literal
 
@@ -32,6 +32,10 @@ def read_entries(spark: SparkSession, data_dir: str) -> Entries:
     return Entries(*(read_table(spark, data_dir, f"{kind}_entries") for kind in Entries._fields))
 
 
+def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
+    return Dimensions.build(read_entries(spark, data_dir), read_table(spark, data_dir, "country_sheet"))
+
+
 def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lake_itineraries")
 

@@ -13,6 +13,7 @@ from legwork.operators.search_log import call_members
 from legwork.schemas import COUNTRY_PAIR
 from legwork.sinks.versions import KeyedTable
 from legwork.storage import checkpoint
+from legwork.streaming.counting import follow_distinct_counts
 from legwork.streaming.runner import catch_up
 
 DEMAND_KEY = ["call_day", *COUNTRY_PAIR]
@@ -45,16 +46,11 @@ def follow_search_demand(calls: DataFrame, lake: DataFrame, folder: str) -> Data
         with_computed(calls, members=call_members("params"))
         .select("call_id", times.utc_day("called_at").alias("call_day"), *asked)
         .dropna(subset=COUNTRY_PAIR)
-        .dropDuplicates(["call_id"])
-        .groupBy(*DEMAND_KEY)
-        .agg(F.count("*").alias("calls"))
     )
     supply = lookup(route_counts(lake))
-    table = KeyedTable(calls.sparkSession, f"{folder}/table", DEMAND_KEY)
 
-    def apply(revised: DataFrame, _: int) -> None:
-        met = revised.join(supply, COUNTRY_PAIR, "left")
-        table.upsert(met.select(*DEMAND_KEY, "calls", or_zero("route_count").alias("itineraries")))
+    def with_supply(counted: DataFrame) -> DataFrame:
+        met = counted.join(supply, COUNTRY_PAIR, "left")
+        return met.select(*DEMAND_KEY, "calls", or_zero("route_count").alias("itineraries"))
 
-    catch_up(demand, folder, apply)
-    return table.read()
+    return follow_distinct_counts(demand, folder, DEMAND_KEY, "call_id", {"calls": F.lit(True)}, with_supply)

@@ -3,37 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.columns import named
 from legwork.functions.text import filled
-from legwork.operators.itineraries import TRAVEL_ORDER, gather_legs, summary_columns
-from legwork.operators.segments import cleaned, has_readable_times, timed
+from legwork.operators.groups import Groups
+from legwork.operators.itineraries import summarise_legs
+from legwork.operators.lookups import measure
+from legwork.operators.segments import INSTANTS, cleaned, has_readable_times, timed
 from legwork.schemas import ITINERARY_KEY, ROUTE
-from legwork.streaming.runner import keep_table
+from legwork.sinks.versions import KeyedTable
+from legwork.storage import glob_literal
+from legwork.streaming.counting import follow_distinct_counts
+from legwork.streaming.runner import catch_up
 
 HOUR_KEY = ["window_start", "flight_type", "query_type"]
 
 
 def follow_hourly_counts(segments: DataFrame, folder: str) -> DataFrame:
     """Keep the segments, and the unusable ones, counted per UTC hour of staging and kind of search."""
-    flags = named(has_origin=filled("origin"), has_times=has_readable_times())
-    counts = named(
-        segments=F.count("*"),
-        empty_origins=F.count_if(~F.col("has_origin")),
-        unreadable_times=F.count_if(~F.col("has_times")),
-    )
-    hourly = (
-        segments.select("segment_id", "staged_at", "flight_type", "query_type", *flags)
-        .dropDuplicates(["segment_id"])
-        .groupBy(F.window("staged_at", "1 hour")["start"].alias("window_start"), "flight_type", "query_type")
-        .agg(*counts)
-    )
-    return keep_table(hourly, folder, HOUR_KEY)
+    hourly = segments.withColumn("window_start", F.window("staged_at", "1 hour")["start"])
+    counts = {"segments": F.lit(True), "empty_origins": ~filled("origin"), "unreadable_times": ~has_readable_times()}
+    return follow_distinct_counts(hourly, folder, HOUR_KEY, "segment_id", counts)
 
 
 def follow_itineraries(segments: DataFrame, folder: str) -> DataFrame:
-    """Keep one row per itinerary, revised by every leg. Its state is the set of its legs, which absorbs copies."""
-    fields = [*TRAVEL_ORDER, "arrival_at", *ROUTE, "flight_no"]
-    assembled = gather_legs(timed(cleaned(segments)), ITINERARY_KEY, fields, distinct=True).select(
-        *ITINERARY_KEY, *summary_columns("legs", "flights", "origin_iata", "destination_iata", "departure_at", "arrival_at")
-    )
-    return keep_table(assembled, folder, ITINERARY_KEY)
+    """Keep one row per itinerary, revised by every leg however late it comes.
+
+    Legs are appended to a table, not held as streaming state, where an itinerary would be one value
+    of unlimited size. The itineraries that a micro-batch touches are rolled up again from their
+    distinct legs, so neither a leg delivered twice nor a repeated micro-batch changes them.
+    """
+    spark = segments.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", ITINERARY_KEY)
+    columns = ["legs", "flights", "origin_iata", "destination_iata", *INSTANTS]
+
+    def apply(landed: DataFrame, _: int) -> None:
+        usable = timed(cleaned(landed)).select(*ITINERARY_KEY, "segment_id", *ROUTE, "flight_no", *INSTANTS)
+        usable.write.parquet(f"{folder}/legs", mode="append")
+        legs = spark.read.schema(usable.schema).parquet(glob_literal(f"{folder}/legs"))
+        if table.exists():
+            span = F.array(F.min("workbook_id"), F.max("workbook_id"))
+            touched = measure(landed.select(*ITINERARY_KEY).distinct(), span=span)
+            legs = legs.where(F.col("workbook_id").between(*touched.aggregates["span"]))
+            legs = legs.join(touched.lookup, ITINERARY_KEY, "left_semi")
+        groups = Groups(legs, ITINERARY_KEY)
+        table.upsert(summarise_legs(groups.colocated(legs).distinct(), groups, columns))
+
+    catch_up(segments, folder, apply)
+    return table.read()

@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from legwork import plans
+from legwork.operators.groups import GROUP_LIMIT_SETTING
 from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings
 
 
@@ -49,3 +50,22 @@ def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, mes
     job, sql = STATED[name]
     with settings(spark, NO_BROADCAST):
         assert_same_rows(job(spark, messy_dir), run_sql(messy_dir, sql))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "itinerary_rollup",
+        "itinerary_rule_violations",
+        "layover_stats",
+        "pooled_published_itineraries",
+        "pooled_solution_rollup",
+        "process_staged_segments",
+        "stream_itinerary_assembly",
+        "twice_found_itineraries",
+    ],
+)
+def test_job_gives_the_same_when_long_itineraries_are_cut_into_pieces(spark, messy_dir, name):
+    job, sql = STATED[name]
+    with settings(spark, {GROUP_LIMIT_SETTING: "2", "spark.sql.shuffle.partitions": "40"}):
+        assert_same_rows(job(spark, messy_dir), run_sql(messy_dir, sql))
