@@ -8,6 +8,8 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -28,15 +30,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    flag = "--" + name.replace("_", "-")
-    if isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help="default: %(default)s")
-    elif isinstance(default, Mapping):
-        command.add_argument(flag, type=json.loads, default=dict(default), metavar="JSON", help="default: %(default)s")
-    else:
-        kind = str if default is None else type(default)
-        command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, default: object) -> None:
+    """Parameters that take objects, such as a service, can be given from Python only."""
+    add = partial(command.add_argument, "--" + parameter.name.replace("_", "-"), help="default: %(default)s")
+    kind = get_args(parameter.annotation)[0] if default is None else type(default)
+    if kind is bool:
+        add(action=argparse.BooleanOptionalAction, default=default)
+    elif issubclass(kind, Mapping):
+        add(type=json.loads, default=dict(default), metavar="JSON")
+    elif kind in (str, int, float):
+        add(type=kind, default=default)
 
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:
@@ -51,7 +54,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter.name, from_clock.get(parameter.name, parameter.default))
+            _add_option(command, parameter, from_clock.get(parameter.name, parameter.default))
     return parser
 
 

@@ -1,24 +1,27 @@
 """Tokenise XML answers inside Spark tasks.
 
 Spark's XML reader keeps no order between different tags, and an answer means nothing without it, so
-expat reads each body where it is scanned. Whatever depends on element order is noted in that one
-pass, which spares a shuffle of every element; all checks and decisions are left to Spark.
+expat reads each body where it is scanned. What depends on element order is worked out there too,
+with running sums over many documents at once, which spares a shuffle of every element. All checks
+and decisions are left to Spark.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from itertools import chain
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 # Element and attribute names of the search service's answers.
 DETAIL_TAG = "itineraryFullDetail"
 SOLUTION_TAG = "solution"
-ENTRY_TAGS = frozenset(["carrier", "city", "airport", "aircraft"])
+ENTRY_TAGS = ("carrier", "city", "airport", "aircraft")
 ENTRY_ATTRIBUTES = ("code", "name", "shortName", "country", "city", "latitude", "longitude", "width")
 SIGHTING_ATTRIBUTES = {
     "flight": ("carrier", "number"),
@@ -29,103 +32,110 @@ SIGHTING_ATTRIBUTES = {
 _DOCUMENTS_PER_CHUNK = 64
 
 
-class Element(NamedTuple):
-    position: int
-    tag: str
-    attributes: dict[str, str]
-    in_detail: bool
-    solution_id: int
-
-
-def read_elements(body: bytes | None) -> list[Element]:
-    """The elements in document order; none if the body isn't well-formed."""
-    elements = []
-    in_detail, solutions = False, 0
-
-    def note(tag: str, attributes: dict[str, str]) -> None:
-        nonlocal in_detail, solutions
-        in_detail = in_detail or tag == DETAIL_TAG
-        solutions += in_detail and tag == SOLUTION_TAG
-        elements.append(Element(len(elements) + 1, tag, attributes, in_detail, solutions))
-
-    parser = expat.ParserCreate("utf-8")
-    parser.StartElementHandler = note
-    try:
-        parser.Parse(body or b"", True)
-    except expat.ExpatError:
-        return []
-    return elements
-
-
-def _all_elements(elements: list[Element]) -> list[tuple]:
-    return [(e.position, e.tag, sorted(e.attributes.items()), e.in_detail, e.solution_id) for e in elements]
-
-
-def _entries(elements: list[Element]) -> list[tuple]:
-    return [(e.position, e.tag, *map(e.attributes.get, ENTRY_ATTRIBUTES)) for e in elements if e.tag in ENTRY_TAGS]
-
-
-def _sightings(elements: list[Element]) -> list[tuple]:
-    """Each aircraft inside a solution, with the flight and the leg last named in that solution."""
-    latest, found = {}, []
-    for position, tag, attributes, _, solution_id in elements:
-        latest[solution_id, tag] = attributes
-        if solution_id and tag == "aircraft":
-            found.append((position, solution_id, *(latest.get((solution_id, name)) for name in SIGHTING_ATTRIBUTES)))
-    return found
-
-
-def _texts(names: Sequence[str]) -> list[tuple[str, pa.DataType]]:
-    return [(name, pa.string()) for name in names]
-
-
-def _positioned(*fields: tuple[str, pa.DataType]) -> pa.DataType:
-    return pa.list_(pa.struct([("position", pa.int64()), *fields]))
-
-
-# What can be taken from a document: its Arrow type and how it follows from the elements.
-_PARTS = {
-    "well_formed": (pa.bool_(), bool),
-    "has_detail": (pa.bool_(), lambda elements: bool(elements) and elements[-1].in_detail),
-    "solutions": (pa.int64(), lambda elements: elements[-1].solution_id if elements else 0),
-    "elements": (
-        _positioned(
-            ("tag", pa.string()),
-            ("attributes", pa.list_(pa.struct(_texts(["name", "value"])))),
-            ("in_detail", pa.bool_()),
-            ("solution_id", pa.int64()),
-        ),
-        _all_elements,
-    ),
-    "entries": (_positioned(*_texts(["kind", *ENTRY_ATTRIBUTES])), _entries),
-    "sightings": (
-        _positioned(
-            ("solution_id", pa.int64()),
-            *[(tag, pa.struct(_texts(names))) for tag, names in SIGHTING_ATTRIBUTES.items()],
-        ),
-        _sightings,
-    ),
-}
+def _tokenise(bodies: Sequence[bytes | None]) -> tuple[list[str], list[dict], list[int]]:
+    """The tag and attributes of every element, and where each body's elements start and end among them."""
+    tags, attributes, bounds = [], [], [0]
+
+    def note(tag: str, given: dict[str, str]) -> None:
+        tags.append(tag)
+        attributes.append(given)
+
+    for body in bodies:
+        parser = expat.ParserCreate("utf-8")
+        parser.StartElementHandler = note
+        try:
+            parser.Parse(body or b"", True)
+        except expat.ExpatError:
+            del tags[bounds[-1] :], attributes[bounds[-1] :]
+        bounds.append(len(tags))
+    return tags, attributes, bounds
+
+
+class _Elements:
+    """The elements of some bodies, end to end. Each public method gives one value per body."""
+
+    def __init__(self, bodies: Sequence[bytes | None]):
+        tags, attributes, bounds = _tokenise(bodies)
+        self._tags = pa.array(tags, pa.string())
+        self._attributes = np.fromiter(attributes, object, len(attributes))
+        self._bounds = np.array(bounds)
+        self._index = np.arange(len(tags))
+        self._root = np.repeat(self._bounds[:-1], np.diff(self._bounds))
+        self._in_detail = self._latest(self._named(DETAIL_TAG)) >= self._root
+        self._is_solution = self._in_detail & self._named(SOLUTION_TAG)
+        so_far = np.cumsum(self._is_solution)
+        self._solution_id = so_far - so_far[self._root]
+
+    def _named(self, *tags: str) -> np.ndarray:
+        return pc.is_in(self._tags, pa.array(tags)).to_numpy(zero_copy_only=False)
+
+    def _latest(self, marked: np.ndarray) -> np.ndarray:
+        """For every element, the index of the last marked one up to it, or -1."""
+        return np.maximum.accumulate(np.where(marked, self._index, -1))
+
+    def _offsets(self, marked: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._index[marked], self._bounds)
+
+    def _lists(self, marked: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.Array:
+        """Per body, a record for each marked element: its position from 1, and the given fields."""
+        fields = {"position": (self._index - self._root + 1)[marked], **fields}
+        return pa.ListArray.from_arrays(self._offsets(marked), pa.record_batch(fields).to_struct_array())
+
+    def _values(self, chosen: np.ndarray, names: Sequence[str], absent: np.ndarray | None = None) -> pa.Array:
+        return pa.array(self._attributes[chosen], pa.struct(dict.fromkeys(names, pa.string())), mask=absent)
+
+    def well_formed(self) -> pa.Array:
+        return pa.array(np.diff(self._bounds) > 0)
+
+    def has_detail(self) -> pa.Array:
+        return pa.array(np.diff(self._offsets(self._in_detail)) > 0)
+
+    def solutions(self) -> pa.Array:
+        return pa.array(np.diff(self._offsets(self._is_solution)))
+
+    def elements(self) -> pa.Array:
+        names = pa.array(list(chain.from_iterable(self._attributes)), pa.string())
+        values = pa.array(list(chain.from_iterable(map(dict.values, self._attributes))), pa.string())
+        pairs = pa.StructArray.from_arrays([names, values], ["name", "value"])
+        return self._lists(
+            self._index >= 0,
+            tag=self._tags,
+            attributes=pa.ListArray.from_arrays(np.cumsum([0, *map(len, self._attributes)]), pairs),
+            in_detail=self._in_detail,
+            solution_id=self._solution_id,
+        )
+
+    def entries(self) -> pa.Array:
+        marked = self._named(*ENTRY_TAGS)
+        return self._lists(marked, kind=self._tags.filter(marked), given=self._values(marked, ENTRY_ATTRIBUTES))
+
+    def sightings(self) -> pa.Array:
+        """Each aircraft inside a solution, with the flight and the leg last named in that solution."""
+        marked = self._named("aircraft") & (self._solution_id > 0)
+        solution = self._latest(self._is_solution)[marked]
+        latest = {tag: self._latest(self._named(tag))[marked] for tag in SIGHTING_ATTRIBUTES}
+        carried = {tag: self._values(at, SIGHTING_ATTRIBUTES[tag], absent=at < solution) for tag, at in latest.items()}
+        return self._lists(marked, solution_id=self._solution_id[marked], **carried)
 
 
 def scan_bodies(documents: DataFrame, *lists: str) -> DataFrame:
     """Replace ``body`` by ``well_formed``, ``has_detail``, ``solutions`` and the lists asked for.
 
-    The lists are 'elements', 'entries' and 'sightings'. There is still one row per document.
+    The lists are 'elements', 'entries' and 'sightings'; they are empty for a body that isn't
+    well-formed. There is still one row per document.
     """
-    kept = documents.drop("body")
-    parts = {name: _PARTS[name] for name in ("well_formed", "has_detail", "solutions", *lists)}
-    added = from_arrow_schema(pa.schema([(name, kind) for name, (kind, _) in parts.items()]))
+    parts = {name: getattr(_Elements, name) for name in ("well_formed", "has_detail", "solutions", *lists)}
+    added = [StructField(name, from_arrow_type(take(_Elements([])).type)) for name, take in parts.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _DOCUMENTS_PER_CHUNK):
                 chunk = batch.slice(start, _DOCUMENTS_PER_CHUNK)
-                bodies = [read_elements(body) for body in chunk["body"].to_pylist()]
+                elements = _Elements(chunk["body"].to_pylist())
                 chunk = chunk.drop_columns(["body"])
-                for name, (kind, take) in parts.items():
-                    chunk = chunk.append_column(name, pa.array([take(elements) for elements in bodies], kind))
+                for name, take in parts.items():
+                    chunk = chunk.append_column(name, take(elements))
                 yield chunk
 
     as_bytes = documents.withColumn("body", F.col("body").cast("binary"))
-    return as_bytes.mapInArrow(scan, StructType(kept.schema.fields + added.fields))
+    return as_bytes.mapInArrow(scan, StructType(documents.drop("body").schema.fields + added))

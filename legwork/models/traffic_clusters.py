@@ -19,7 +19,7 @@ SEED = 1
 
 def departure_profiles(segments: DataFrame) -> DataFrame:
     """Per airport with enough departures, the share of them in each part of the local day."""
-    usable = segments.where(filled("origin") & times.instant("departure_time").isNotNull())
+    usable = segments.where(filled("origin") & times.is_zoned("departure_time"))
     departures = distinct_segments(usable.withColumn("hour", times.written_hour("departure_time")), "origin", "hour")
     shares = [(F.count_if(F.col("hour").between(*hours)) / F.count("*")).alias(part) for part, hours in DAY_PARTS.items()]
     profiles = departures.groupBy(F.col("origin").alias("airport")).agg(F.count("*").alias("segments"), *shares)

@@ -13,25 +13,29 @@ from legwork.operators.lookups import Measured
 from legwork.operators.segments import INSTANTS, cleaned, has_blank_origin
 from legwork.schemas import AIRPORT_DETAILS, COUNTRY_PAIR, ITINERARY_COLUMNS, ITINERARY_KEY, ROUTE
 
-# The columns that each stage adds. The roll-up starts a new row with the columns listed for it.
+# The columns that each stage adds. The roll-up starts a new row with its key and the columns listed for it.
 STAGE_COLUMNS = {
     "clean": [],
     **{f"{end}_airport": [f"{end}_{detail}" for detail in AIRPORT_DETAILS] for end in ROUTE},
     "carrier": ["airline_name"],
     "times": INSTANTS,
-    "rollup": [*ITINERARY_KEY, *[name for name in ITINERARY_COLUMNS if name not in COUNTRY_PAIR]],
+    "rollup": ["flight_type", *[name for name in ITINERARY_COLUMNS if name not in COUNTRY_PAIR]],
     **{name: [name] for name in COUNTRY_PAIR},
 }
 
+_ITINERARY = tuple(ITINERARY_KEY)
 
-def stage_columns(segment_columns: list[str]) -> list[tuple[str, int, list[str]]]:
-    """Each stage with the number of columns it leaves and the names of those it adds."""
-    before, stages = segment_columns, []
+
+def with_stage_columns(counts: DataFrame, segment_columns: list[str], key: Sequence[str] = _ITINERARY) -> DataFrame:
+    """Add to :func:`stage_counts` the ``column_count`` that each stage leaves, and its ``added_columns``."""
+    before, column_counts, added = segment_columns, [], []
     for stage, own in STAGE_COLUMNS.items():
-        after = own if stage == "rollup" else [*before, *own]
-        stages.append((stage, len(after), [name for name in after if name not in before]))
+        after = list(dict.fromkeys([*key, *own] if stage == "rollup" else [*before, *own]))
+        column_counts.append(len(after))
+        added.append([name for name in after if name not in before])
         before = after
-    return stages
+    per_stage = {"column_count": column_counts, "added_columns": added}
+    return counts.withColumns({name: F.element_at(F.lit(values), F.col("step")) for name, values in per_stage.items()})
 
 
 def cleaning_summary(segments: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def _traced(segments: DataFrame, dimensions: Dimensions, key: Sequence[str]) ->
     return _with_matches(itineraries, "end", dimensions.countries, "destination_country")
 
 
-def stage_counts(segments: DataFrame, dimensions: Dimensions, key: Sequence[str] = tuple(ITINERARY_KEY)) -> DataFrame:
+def stage_counts(segments: DataFrame, dimensions: Dimensions, key: Sequence[str] = _ITINERARY) -> DataFrame:
     """Rows in, out and lost at every stage of processing, from one pass over the segments."""
     is_itinerary = (F.col("times_out") > 0).cast("int")
     later_flows = _flows({"rollup": is_itinerary, **{stage: F.col(stage) for stage in COUNTRY_PAIR}})

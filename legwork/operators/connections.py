@@ -16,7 +16,7 @@ from legwork.operators.planning import single_parameters, wanted_pairs
 from legwork.operators.ranking import exact_medians
 from legwork.operators.segments import INSTANTS, timed
 from legwork.schemas import ITINERARY_KEY, ROUTE
-from legwork.session import run_together
+from legwork.session import parallelism, run_together
 from legwork.storage import checkpoint
 
 COMBINATION_MIN_ITINERARIES = 2
@@ -77,7 +77,7 @@ def layovers(segments: DataFrame) -> DataFrame:
     return (
         waits.groupBy("airport")
         .agg(*summary)
-        .join(exact_medians(waits, ["airport"], "gap"), "airport")
+        .join(exact_medians(waits, Groups(waits, ["airport"]), "gap"), "airport")
         .select("airport", "connections", "airline_changes", "min_minutes", "avg_minutes", median, "max_minutes")
     )
 
@@ -99,8 +99,10 @@ def frequent_airline_sets(segments: DataFrame) -> DataFrame:
     baskets = measure(per_itinerary.agg(F.collect_set("airline_code").alias("items")).select("items"))
     total = max(baskets.count, COMBINATION_MIN_ITINERARIES)
     least = max(COMBINATION_MIN_ITINERARIES, -(-total // COMBINATION_ONE_IN))
+    enough = baskets.rows if baskets.count >= least else baskets.rows.where(F.lit(False))
     # Half an itinerary below the threshold, so that no floating-point error can move it.
-    frequent = checkpoint(FPGrowth(minSupport=(least - 0.5) / total).fit(baskets.rows).freqItemsets)
+    growth = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=parallelism(segments.sparkSession))
+    frequent = checkpoint(growth.fit(enough).freqItemsets)
 
     support = F.col("freq") / total
     singles = frequent.where(F.size("items") == 1).select(*named(airline=F.col("items")[0], single_support=support))

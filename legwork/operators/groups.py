@@ -95,19 +95,21 @@ class Groups:
         """Do the shuffle of :meth:`fold` now, so that the steps before it share it; not if any group is hot."""
         return rows if self.hot.count else rows.repartition(*self.key)
 
-    def _ordinary(self, rows: DataFrame) -> DataFrame:
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.hot.lookup, self.key, "left_anti") if self.hot.count else rows
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hot.lookup, self.key, "left_semi")
+
     def _hot_pieces(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The distinct rows of the hot groups, with their ``_copies`` and a ``_piece`` that rises with ``order``."""
-        hot = rows.join(self.hot.lookup, self.key, "left_semi")
-        merged = hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        merged = self.hot_rows(rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
         in_order = merged.repartitionByRange(parallelism(rows.sparkSession), *self.key, *order)
         return checkpoint(in_order.withColumn("_piece", F.spark_partition_id()))
 
     def fold(self, rows: DataFrame, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
         """One row per group with a column per fold. Rows that are equal in ``order`` must be copies."""
-        ordinary = _summarise(self._ordinary(rows), self.key, order, folds)
+        ordinary = _summarise(self.ordinary_rows(rows), self.key, order, folds)
         if not self.hot.count:
             return ordinary
         needed = dict.fromkeys([*self.key, *order, *(fold.field for fold in folds.values())])
@@ -133,7 +135,7 @@ class Groups:
             return some.withColumns({"position": F.row_number().over(in_order), "next": F.lead(shown).over(in_order)})
 
         # One shuffle serves both the removal of copies and the window.
-        ordinary = within(self._ordinary(rows).repartition(*self.key).distinct(), *self.key)
+        ordinary = within(self.ordinary_rows(rows).repartition(*self.key).distinct(), *self.key)
         ordinary = ordinary.withColumn("position", F.col("position").cast("long"))
         if not self.hot.count:
             return ordinary

@@ -61,6 +61,11 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.coalesce(_written(name, kind), F.lit(NULL_WORD)).alias(name) for name, kind in rows.dtypes])
 
 
+def as_lake_rows(itineraries: DataFrame) -> DataFrame:
+    """A run's itineraries as the lake holds them, but for ``row_id``."""
+    return as_text(itineraries).select(F.col("workbook_id").cast("long"), *PUBLISHED_COLUMNS)
+
+
 def as_reporting_rows(rows: DataFrame) -> DataFrame:
     """Published rows, from the lake or fresh from a run, in the types of the reporting table.
 

@@ -16,7 +16,7 @@ from legwork.functions import times
 from legwork.functions.columns import named, or_zero, record, rows_of, single_bit
 from legwork.functions.text import filled
 from legwork.operators.itineraries import served_pairs
-from legwork.operators.links import Links
+from legwork.operators.links import Links, Step
 from legwork.operators.lookups import Measured, lookup, measure
 from legwork.operators.segments import INSTANTS, distinct_segments
 from legwork.operators.timetable import SHORTEST_TRANSFER, forward_legs
@@ -229,43 +229,54 @@ def _origin_bits(origins: DataFrame, at_most: int) -> DataFrame:
     return origins.withColumn("index", index).select("origin", *named(word=word, bit=bit))
 
 
-def _search_from_all(network: Links, seeds: DataFrame, hub: str) -> DataFrame:
-    """Breadth-first search from many origins at once, with ``hub`` open ('now') and 'closed'.
-
-    ``seeds`` holds, per word and airport, the origins that ``start`` there and those by which it is
-    ``wanted``. Sixty-four origins share a row and move by one bitwise OR (Then et al., The More the
-    Merrier, 2014). The result has, per scenario, the origins that arrive after so many ``legs``.
-    """
-    stays, wanted = F.col("stays"), F.col("wanted")
+def _search_step(network: Links, hub: str) -> Step:
+    """One level of the search. ``now_seen`` holds the origins that got here, ``now_<n>`` those that did n steps ago."""
+    stays = F.col("stays")
 
     def own(column: str) -> Column:
         return or_zero(F.bit_or(F.when(stays, F.col(column))))
 
-    # ``<scenario>_<n>`` holds the origins that first got to the airport n steps ago.
     merged = {"wanted": own("wanted")}
     for scenario, may_enter in zip(_SCENARIOS, (~stays, F.col("destination") != hub)):
         seen, incoming = own(f"{scenario}_seen"), or_zero(F.bit_or(F.when(may_enter, F.col(f"{scenario}_0"))))
         merged[f"{scenario}_seen"] = seen.bitwiseOR(incoming)
         merged[f"{scenario}_0"] = incoming.bitwiseAND(F.bitwise_not(seen))
         merged |= {f"{scenario}_{ago}": own(f"{scenario}_{ago - 1}") for ago in range(1, _SEARCH_STEPS)}
-    is_moving = F.col("now_0").bitwiseOR(F.col("closed_0")) != 0
-    is_waiting = wanted.bitwiseAND(F.bitwise_not("closed_seen")) != 0
-    step = network.step(named(**merged), is_moving, per=["word"])
+    return network.step(named(**merged), F.expr("now_0 != 0 OR closed_0 != 0"), per=["word"])
+
+
+def _arrivals(state: DataFrame, steps: int) -> DataFrame:
+    """Per scenario, the origins that got where they wanted to in the last few of so many steps, by ``legs``."""
 
-    def arrivals_after(steps: int) -> Column:
-        def arrived(ago: int) -> dict[str, Column]:
-            return {scenario: wanted.bitwiseAND(F.col(f"{scenario}_{ago}")) for scenario in _SCENARIOS}
+    def arrived(ago: int) -> Column:
+        origins = {scenario: F.expr(f"wanted & {scenario}_{ago}") for scenario in _SCENARIOS}
+        return record(legs=F.lit(steps - ago), **origins)
 
-        return rows_of(*[record(legs=F.lit(steps - ago), **arrived(ago)) for ago in range(_SEARCH_STEPS)])
+    arrivals = state.select("word", F.col("airport").alias("destination"), rows_of(*map(arrived, range(_SEARCH_STEPS))))
+    return arrivals.where("now != 0 OR closed != 0")
+
+
+def _search_from_all(network: Links, seeds: DataFrame, hub: str) -> DataFrame:
+    """Breadth-first search from many origins at once, with ``hub`` open ('now') and 'closed'.
+
+    ``seeds`` holds, per word and airport, the origins that ``start`` there and those by which it is
+    ``wanted``. Sixty-four origins share a row and move by one bitwise OR (Then et al., The More the
+    Merrier, 2014). An origin leaves the search once it has all it wants or can get no further.
+    """
+    step = _search_step(network, hub)
+    is_busy = " | ".join(f"(bit_or({scenario}_0) & bit_or(wanted & ~{scenario}_seen))" for scenario in _SCENARIOS)
+    only_busy = {f"{scenario}_0": F.expr(f"{scenario}_0 & busy") for scenario in _SCENARIOS}
+    columns = [f"{scenario}_{part}" for scenario in _SCENARIOS for part in ("seen", *range(_SEARCH_STEPS))]
 
-    state = seeds.withColumns({name: F.col("start") for name in merged if name != "wanted"}).drop("start")
-    arrivals = []
+    state, arrivals = seeds.withColumns(dict.fromkeys(columns, F.col("start"))).drop("start"), []
     while True:
-        progress = network.run(state, step, _SEARCH_STEPS, goes_on=F.bool_or(is_moving) & F.bool_or(is_waiting))
-        state = progress.rows
-        arrivals.append(state.select("word", "airport", arrivals_after((len(arrivals) + 1) * _SEARCH_STEPS)))
-        if not progress.aggregates["goes_on"]:
-            return network.result(reduce(DataFrame.union, arrivals)).where("now != 0 OR closed != 0")
+        state = network.run(state, step, _SEARCH_STEPS).rows
+        arrivals.append(_arrivals(state, (len(arrivals) + 1) * _SEARCH_STEPS))
+        busy = measure(state.groupBy("word").agg(F.expr(is_busy).alias("busy")).where("busy != 0"))
+        if not busy.count:
+            return network.result(reduce(DataFrame.union, arrivals))
+        still_needed = state.join(busy.lookup, "word").where("((now_seen | wanted) & busy) != 0")
+        state = still_needed.withColumns(only_busy).drop("busy")
 
 
 def closure_impact(segments: DataFrame, hub: str) -> DataFrame:
@@ -288,7 +299,7 @@ def closure_impact(segments: DataFrame, hub: str) -> DataFrame:
     united = named(start=F.bit_or("start"), wanted=F.bit_or("wanted"))
     seeds = checkpoint(asked.select("word", ends).groupBy("word", "airport").agg(*united))
     network = Links(links, rows_per_airport=origins // _ORIGINS_PER_WORD + 1)
-    arrivals = _search_from_all(network, seeds, hub).withColumnRenamed("airport", "destination")
+    arrivals = _search_from_all(network, seeds, hub)
 
     def legs(scenario: str) -> Column:
         return F.min(F.when(F.col(scenario).bitwiseAND(F.col("bit")) != 0, F.col("legs"))).alias(f"legs_{scenario}")

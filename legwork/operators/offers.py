@@ -7,6 +7,7 @@ from legwork.functions import geo, times
 from legwork.functions.columns import named, or_zero, record, rows_of, with_computed
 from legwork.functions.text import distinct_pieces, number, present, split_list, whole_number
 from legwork.operators import lake as lake_rows
+from legwork.operators.groups import Groups
 from legwork.operators.lookups import lookup, measure
 from legwork.operators.ranking import exact_medians, first_per_group, top_per_group, value_counts
 from legwork.operators.search import ROUTE_COLUMNS
@@ -165,13 +166,14 @@ def outlying_durations(lake: DataFrame) -> DataFrame:
     """Rows whose duration lies many median absolute deviations from their route's exact median."""
     timed = with_computed(lake.where(present(*AIRPORT_PAIR)), seconds=number("duration_dt")).dropna(subset="seconds")
     counts = value_counts(timed, AIRPORT_PAIR, "seconds")
-    medians = exact_medians(counts, AIRPORT_PAIR, "seconds").where(F.col("total_rows") >= OUTLIER_MIN_ROWS)
-    medians = medians.select(*AIRPORT_PAIR, F.col("median").alias("median_seconds"))
+    routes = Groups(counts, AIRPORT_PAIR)
+    medians = exact_medians(counts, routes, "seconds").where(F.col("total_rows") >= OUTLIER_MIN_ROWS)
+    medians = lookup(medians.select(*AIRPORT_PAIR, F.col("median").alias("median_seconds")))
 
     deviation = F.abs(F.col("seconds") - F.col("median_seconds"))
-    deviations = counts.join(lookup(medians), AIRPORT_PAIR).withColumn("deviation", deviation)
-    spreads = exact_medians(deviations, medians.columns, "deviation").where(F.col("median") > 0)
-    spreads = spreads.select(*medians.columns, F.col("median").alias("mad_seconds"))
+    deviations = counts.join(medians, AIRPORT_PAIR).withColumn("deviation", deviation)
+    spreads = exact_medians(deviations, routes, "deviation").where(F.col("median") > 0)
+    spreads = spreads.select(*AIRPORT_PAIR, F.col("median").alias("mad_seconds")).join(medians, AIRPORT_PAIR)
     return (
         timed.join(lookup(spreads), AIRPORT_PAIR)
         .where(deviation > OUTLIER_DEVIATIONS * F.col("mad_seconds"))

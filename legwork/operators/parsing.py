@@ -14,11 +14,14 @@ from legwork.functions.xml_scan import SIGHTING_ATTRIBUTES, scan_bodies
 from legwork.operators.dimensions import Entries
 from legwork.operators.lookups import measure
 from legwork.schemas import BATCH_KEY, ENTRY_COLUMNS, ITINERARY_KEY, LEG_COLUMNS
+from legwork.storage import checkpoint
 
 FILE_KEY = ["workbook_id", "file_name"]
 DOCUMENT_KEY = ["workbook_id", "doc_id"]
 
 _ENTRY_FIELDS = ["code", "name", "short_name", "country", "city", "latitude", "longitude", "width"]
+_ATTRIBUTE_NAMES = {"short_name": "shortName"}
+_POSITIONS_PER_DOCUMENT = 2**31
 
 
 def with_batch_keys(documents: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ def scan_documents(documents: DataFrame, *lists: str, only: DataFrame | None = N
         .when(~F.col("has_detail"), "no_detail")
         .otherwise("ok")
     )
-    return with_batch_keys(scan_bodies(documents.select("doc_id", *FILE_KEY, "body"), *lists)).withColumn("status", status)
+    scanned = scan_bodies(documents.select("doc_id", *FILE_KEY, "body"), *lists)
+    return with_batch_keys(scanned).withColumn("status", status)
 
 
 def scan_answers(requests: DataFrame, documents: DataFrame, *lists: str) -> DataFrame:
@@ -96,24 +100,27 @@ def request_progress(requests: DataFrame, documents: DataFrame) -> DataFrame:
 
 def element_rows(documents: DataFrame) -> DataFrame:
     """One row per element of every well-formed body."""
-    return scan_bodies(documents.select("doc_id", "body"), "elements").select("doc_id", F.inline("elements"))
+    elements = scan_bodies(documents.select("doc_id", "body"), "elements").select("doc_id", F.inline("elements"))
+    return elements.withColumn("attributes", F.sort_array("attributes"))
 
 
 def entry_rows(scanned: DataFrame) -> DataFrame:
     """One row per carrier, city, airport and aircraft element, with only the columns of its kind."""
-    entries = scanned.select("doc_id", F.inline("entries")).withColumnRenamed("shortName", "short_name")
 
     def of_own_kind(field: str) -> Column:
         kinds = [kind for kind, fields in ENTRY_COLUMNS.items() if field in fields]
-        return F.when(F.col("kind").isin(kinds), F.col(field)).alias(field)
+        return F.when(F.col("kind").isin(kinds), F.col("given")[_ATTRIBUTE_NAMES.get(field, field)]).alias(field)
 
+    entries = scanned.select("doc_id", F.inline("entries"))
     return entries.select("doc_id", "position", "kind", *map(of_own_kind, _ENTRY_FIELDS))
 
 
 def entry_tables(scanned: DataFrame) -> Entries:
-    """The documents' mentions as entry tables, ordered by document and then by position."""
-    rows = entry_rows(scanned).withColumn("entry_id", F.struct("doc_id", "position"))
-    return Entries(*(rows.where(F.col("kind") == kind).select("entry_id", *ENTRY_COLUMNS[kind]) for kind in Entries._fields))
+    """The first mention of each distinct description as entry tables, ordered by document and then by position."""
+    entry_id = F.col("doc_id").cast("decimal(19)") * _POSITIONS_PER_DOCUMENT + F.col("position")
+    rows = checkpoint(entry_rows(scanned).groupBy("kind", *_ENTRY_FIELDS).agg(F.min(entry_id).alias("entry_id")))
+    of_kind = {kind: rows.where(F.col("kind") == kind) for kind in Entries._fields}
+    return Entries(**{kind: own.select("entry_id", *ENTRY_COLUMNS[kind]) for kind, own in of_kind.items()})
 
 
 def _segment(sighting: Column) -> Column:
@@ -170,13 +177,32 @@ def unusable_documents(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("status").isin("bad_name", "malformed")).select("doc_id", *FILE_KEY, "status")
 
 
-def parse_counts(scanned: DataFrame) -> DataFrame:
-    """Per document: its status and its numbers of solutions, valid segments and rejected ones."""
+def parse_counts(scanned: DataFrame, *extra: str) -> DataFrame:
+    """Per document: its status, its numbers of solutions, valid and rejected segments, and any ``extra`` columns."""
     valid = F.size(F.filter("sightings", lambda sighting: _segment(sighting)["reason"].isNull()))
-    counts = {"solutions": F.col("solutions"), "segments": F.col("valid"), "rejected": F.size("sightings") - F.col("valid")}
+    rejected = F.size("sightings") - F.col("valid")
+    counts = {"solutions": F.col("solutions"), "segments": F.col("valid"), "rejected": rejected}
     return scanned.withColumn("valid", valid).select(
         "doc_id",
         "workbook_id",
         "status",
         *[F.when(F.col("status") == "ok", n).otherwise(0).cast("long").alias(name) for name, n in counts.items()],
+        *extra,
     )
+
+
+def search_yield(requests: DataFrame, scanned_answers: DataFrame) -> DataFrame:
+    """Per flight type and query type: the requests, how their answers turned out, and what those held.
+
+    ``scanned_answers`` is the result of :func:`scan_answers`, with sightings.
+    """
+    kind, status = ["flight_type", "query_type"], F.col("status")
+    answers = parse_counts(scanned_answers, *kind).drop(*DOCUMENT_KEY)
+    outcomes = named(
+        requests=F.count_if(status.isNull()),
+        answered=F.count_if(status == "ok"),
+        answered_empty=F.count_if((status == "ok") & (F.col("solutions") == 0)),
+        unusable=F.count_if(status != "ok"),
+        **{name: or_zero(F.sum(name)) for name in ("solutions", "segments", "rejected")},
+    )
+    return answers.unionByName(requests.select(*kind), allowMissingColumns=True).groupBy(*kind).agg(*outcomes)

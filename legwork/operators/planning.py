@@ -6,13 +6,14 @@ whole list of codes, so lists are gathered per workbook and nothing is gathered
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.flight_types import DEFAULT_TYPES, is_known_type
 from legwork.functions import xml_text
 from legwork.functions.columns import record, rows_of
-from legwork.schemas import BATCH_KEY
+from legwork.schemas import BATCH_KEY, ROUTE
+from legwork.session import parallelism
 
 MARK = "X"
 BATCH_SIZE = 15
@@ -22,6 +23,10 @@ ATTRIBUTE_ELEMENTS = ["search", "searchControl"]
 SLICE_PARAMETERS = ["minConnectionTime", "maxStopCount", "daysAfter"]
 SINGLE_PARAMETERS = [*SLICE_PARAMETERS, "summarizer"]
 
+_ROLES = ["both", "origin_only", "destination_only"]
+_AIRPORTS_PER_SHARD = 256
+_BATCHES_PER_SHARD = 16
+
 
 @dataclass(frozen=True)
 class ControlSheets:
@@ -139,8 +144,7 @@ def _codes_by_role(role_sheet: DataFrame) -> DataFrame:
         listed = F.collect_list(F.when(F.col("role") == role, F.struct("row_id", "iata_code")))
         return F.sort_array(listed)["iata_code"].alias(role)
 
-    lists = [codes(role) for role in ("both", "origin_only", "destination_only")]
-    return searched_airports(role_sheet).groupBy("workbook_id").agg(*lists)
+    return searched_airports(role_sheet).groupBy("workbook_id").agg(*map(codes, _ROLES))
 
 
 def _attribute_text(parameter_sheet: DataFrame) -> DataFrame:
@@ -167,23 +171,42 @@ def _valid_workbooks(sheets: ControlSheets) -> DataFrame:
     )
 
 
-def _request_xml(search_date: str) -> Column:
-    origins = xml_text.text_elements("origin", "origins")
-    destinations = xml_text.text_elements("destination", "destinations")
-    batched_first = F.when(F.col("query_type") == "ORIGIN", F.concat(origins, destinations))
-    journey = xml_text.element(
+def _code_elements(codes: str, *, are_batched: bool) -> Column:
+    are_origins = (F.col("query_type") == "ORIGIN") == are_batched
+    origins, destinations = (xml_text.text_elements(tag, codes) for tag in ROUTE)
+    return F.when(are_origins, origins).otherwise(destinations)
+
+
+def _slice_xml(search_date: str) -> Column:
+    return xml_text.element(
         "slice",
         xml_text.text_element("date", F.lit(search_date)),
         *[xml_text.text_element(name, f"{name}.value") for name in SLICE_PARAMETERS],
-        batched_first.otherwise(F.concat(destinations, origins)),
+        _code_elements("batched", are_batched=True),
+        "whole_xml",
     )
+
+
+def _request_xml() -> Column:
     service_type = xml_text.text_element("permittedServiceType", "flight_type")
-    control = xml_text.element("searchControl", service_type, journey, attributes="searchControl")
+    control = xml_text.element("searchControl", service_type, "slice_xml", attributes="searchControl")
     summarizer = xml_text.text_element("summarizer", "summarizer.value")
     search = xml_text.element("search", xml_text.element("inputs", control), summarizer, attributes="search")
     return F.concat(F.lit(xml_text.DECLARATION), search)
 
 
+def _in_batches(sides: DataFrame, size: int) -> DataFrame:
+    """Cut ``batched`` into numbered batches; first into shards of many, so that a long list is spread over tasks."""
+
+    def cut(rows: DataFrame, length: int, number: str) -> DataFrame:
+        numbered = rows.withColumn(number, F.explode(F.sequence(F.lit(0), F.ceil(F.size("batched") / length) - 1)))
+        return numbered.withColumn("batched", F.slice("batched", (F.col(number) * length + 1).cast("int"), length))
+
+    shards = cut(sides.where(F.size("batched") > 0), size * _BATCHES_PER_SHARD, "shard")
+    batches = cut(shards.repartition(parallelism(sides.sparkSession), "workbook_id", "shard"), size, "in_shard")
+    return batches.withColumn("batch_number", F.col("shard") * _BATCHES_PER_SHARD + F.col("in_shard") + 1)
+
+
 def plan_requests(sheets: ControlSheets, search_date: str, batch_size: int | None = BATCH_SIZE) -> DataFrame:
     """One request per valid workbook, flight type, query type and batch of codes.
 
@@ -201,47 +224,44 @@ def plan_requests(sheets: ControlSheets, search_date: str, batch_size: int | Non
         batched = F.concat(codes("both"), codes(own_role))
         return record(query_type=F.lit(query_type), batched=batched, whole=codes(other_role))
 
-    sides = _valid_workbooks(sheets).select(
-        "*",
-        rows_of(side("ORIGIN", "origin_only", "destination_only"), side("DESTINATION", "destination_only", "origin_only")),
+    both_sides = rows_of(
+        side("ORIGIN", "origin_only", "destination_only"),
+        side("DESTINATION", "destination_only", "origin_only"),
     )
-    if batch_size is None:
-        batches = sides.withColumn("batch_number", F.lit(1).cast("long"))
-    else:
-        start = ((F.col("batch_number") - 1) * batch_size + 1).cast("int")
-        batches = (
-            sides.where(F.size("batched") > 0)
-            .withColumn("batch_number", F.explode(F.sequence(F.lit(1), F.ceil(F.size("batched") / batch_size))))
-            .withColumn("batched", F.slice("batched", start, batch_size))
-        )
+    # Each part of the XML is written before the rows that share it are multiplied.
+    sides = _valid_workbooks(sheets).select("*", both_sides)
+    sides = sides.withColumn("whole_xml", _code_elements("whole", are_batched=False))
+    batches = _in_batches(sides, batch_size) if batch_size else sides.withColumn("batch_number", F.lit(1).cast("long"))
     from_origins = F.col("query_type") == "ORIGIN"
     return (
-        batches.withColumn("flight_type", F.explode(F.coalesce("types", F.lit(DEFAULT_TYPES))))
+        batches.withColumn("slice_xml", _slice_xml(search_date))
+        .withColumn("flight_type", F.explode(F.coalesce("types", F.lit(DEFAULT_TYPES))))
         .withColumn("origins", F.when(from_origins, F.col("batched")).otherwise(F.col("whole")))
         .withColumn("destinations", F.when(from_origins, F.col("whole")).otherwise(F.col("batched")))
-        .select(*BATCH_KEY, "origins", "destinations", _request_xml(search_date).alias("request_xml"))
+        .select(*BATCH_KEY, "origins", "destinations", _request_xml().alias("request_xml"))
     )
 
 
 def wanted_pairs(role_sheet: DataFrame) -> DataFrame:
     """Each airport pair that a workbook wants, with the number of query types that ask for it.
 
-    Pairs of two-way airports are asked for by neither, and pairs of one-way airports by both.
+    Pairs of two-way airports are asked for by neither, and pairs of one-way airports by both. The
+    pairs are the result, so they can't be avoided, but a large workbook's origins are dealt into
+    shards that are paired up in different tasks.
     """
-    airports = searched_airports(role_sheet)
-
-    def ends(end: str) -> DataFrame:
-        one_way = F.col("role") == f"{end}_only"
-        return (
-            airports.where(one_way | (F.col("role") == "both"))
-            .groupBy("workbook_id", F.col("iata_code").alias(end))
-            .agg(F.max(one_way.cast("int")).alias(f"{end}_only"))
-        )
+    roles = [F.max((F.col("role") == role).cast("int")).alias(role) for role in _ROLES]
+    shards = F.ceil(F.count("*").over(Window.partitionBy("workbook_id")) / _AIRPORTS_PER_SHARD)
+    listed = searched_airports(role_sheet).groupBy("workbook_id", "iata_code").agg(*roles).withColumn("shards", shards)
+
+    def ends(end: str, shard: Column) -> DataFrame:
+        serving = listed.where(F.col("both") + F.col(f"{end}_only") > 0)
+        dealt = serving.select("workbook_id", shard.alias("shard"), F.col("iata_code").alias(end), f"{end}_only")
+        return dealt.repartition(parallelism(role_sheet.sparkSession), "workbook_id", "shard")
 
     times_requested = F.col("origin_only") + F.col("destination_only")
     return (
-        ends("origin")
-        .join(ends("destination"), "workbook_id")
+        ends("origin", F.pmod(F.xxhash64("iata_code"), "shards"))
+        .join(ends("destination", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))), ["workbook_id", "shard"])
         .where(F.col("origin") != F.col("destination"))
-        .select("workbook_id", "origin", "destination", times_requested.alias("times_requested"))
+        .select("workbook_id", *ROUTE, times_requested.alias("times_requested"))
     )

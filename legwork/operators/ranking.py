@@ -11,12 +11,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.functions.columns import ColumnOrName, whole_quotient
+from legwork.functions.columns import ColumnOrName, named, whole_quotient
+from legwork.operators.groups import Groups
 from legwork.operators.lookups import lookup
 from legwork.session import parallelism
 from legwork.storage import checkpoint
 
 _SLICES_PER_TASK = 4
+_WITNESSES_PER_SLICE = 50
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], **aggregates) -> DataFrame:
@@ -37,9 +39,13 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 
 
 def with_slices(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``slice``, which rises with the non-null numeric ``column`` and holds a task's worth of rows at most."""
+    """Add ``slice``, which rises with the non-null numeric ``column`` and holds a task's worth of rows at most.
+
+    The cuts are placed from a few rows per slice, so that finding them costs the same at any size.
+    """
     count = _SLICES_PER_TASK * parallelism(rows.sparkSession)
-    quantiles = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
+    witnesses = rows.select(column).sample(min(1.0, _WITNESSES_PER_SLICE * count / (rows.count() or 1)), seed=0)
+    quantiles = witnesses.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
     cuts = sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)}) or [0.0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="slice")
     return slicer.transform(rows).withColumn("slice", F.col("slice").cast("int"))
@@ -80,18 +86,26 @@ def with_ranks(
     )
 
 
-def value_counts(rows: DataFrame, group: Sequence[str], column: str, weight: str | None = None) -> DataFrame:
+def value_counts(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """One checkpointed row per group and value, with its ``frequency``."""
-    frequency = F.sum(weight) if weight else F.count("*")
-    return checkpoint(rows.groupBy(*group, column).agg(frequency.alias("frequency")))
+    return checkpoint(rows.groupBy(*group, column).agg(F.count("*").alias("frequency")))
 
 
-def exact_medians(counts: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """The ``median`` and ``total_rows`` of each group in the result of :func:`value_counts`.
+def exact_medians(counts: DataFrame, groups: Groups, column: str) -> DataFrame:
+    """The ``total_rows`` and ``median`` of each group in the result of :func:`value_counts`.
 
-    Spark's own exact median keeps all of a group's values in one task's memory; this sorts only the
-    one or two slices that hold the middle.
+    Spark's own exact median keeps all of a group's values in one task's memory, so it serves the
+    ordinary groups alone.
     """
+    summary = named(total_rows=F.sum("frequency"), median=F.percentile(column, 0.5, F.col("frequency")))
+    ordinary = groups.ordinary_rows(counts).groupBy(*groups.key).agg(*summary)
+    if not groups.hot.count:
+        return ordinary
+    return ordinary.unionByName(_sliced_medians(groups.hot_rows(counts), groups.key, column))
+
+
+def _sliced_medians(counts: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Sorts only the one or two slices that hold a group's middle."""
     lower = whole_quotient(F.col("total_rows") + 1, 2)
     upper = whole_quotient("total_rows", 2) + 1
     sliced = with_slices(counts.select(*group, column, "frequency"), column)

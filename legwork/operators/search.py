@@ -85,7 +85,8 @@ def _rows_on_page(lake: DataFrame, search: Search) -> DataFrame:
     if search.page <= _LAST_SHALLOW_PAGE:
         return found.orderBy("row_id").offset((search.page - 1) * PAGE_SIZE).limit(PAGE_SIZE)
     sliced = with_slices(found, "row_id")
-    spans = slice_spans(sliced, []).where(F.lit(search.page).between(page_of_rank("first_rank"), page_of_rank("last_rank")))
+    holds_page = F.lit(search.page).between(page_of_rank("first_rank"), page_of_rank("last_rank"))
+    spans = slice_spans(sliced, []).where(holds_page)
     on_page = with_ranks(sliced, spans, [], "row_id").where(page_of_rank("rank") == search.page)
     return on_page.orderBy("row_id").limit(PAGE_SIZE)
 
@@ -95,6 +96,11 @@ def result_page(lake: DataFrame, search: Search) -> DataFrame:
     return _rows_on_page(lake, search).select("row_id", *named(**_result_columns()))
 
 
+def page_after(lake: DataFrame, search: Search, row_id: int) -> DataFrame:
+    """The page that follows the one ending at ``row_id``. The scan skips what lies before, however deep it is."""
+    return result_page(lake.where(F.col("row_id") > row_id), Search(search.filters))
+
+
 def all_pages(lake: DataFrame, search: Search) -> DataFrame:
     """Every match with its page and its position on it, numbered without a single-task sort."""
     sliced = with_slices(matching(lake, search), "row_id")
@@ -103,7 +109,14 @@ def all_pages(lake: DataFrame, search: Search) -> DataFrame:
         position=((F.col("rank") - 1) % PAGE_SIZE + 1).cast("int"),
         total_pages=page_count("total_rows"),
     )
-    return with_ranks(sliced, slice_spans(sliced, []), [], "row_id").select("row_id", *paging, *named(**_result_columns()))
+    ranked = with_ranks(sliced, slice_spans(sliced, []), [], "row_id")
+    return ranked.select("row_id", *paging, *named(**_result_columns()))
+
+
+def page_index(lake: DataFrame, search: Search) -> DataFrame:
+    """Each page's size and first and last ``row_id``; the last is what :func:`page_after` takes for the next."""
+    bounds = named(matches=F.count("*"), first_row_id=F.min("row_id"), last_row_id=F.max("row_id"))
+    return all_pages(lake, search).groupBy("page").agg(*bounds)
 
 
 def response(lake: DataFrame, search: Search) -> DataFrame:

@@ -8,6 +8,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ from legwork.schemas import PUBLISHED_COLUMNS
 from legwork.session import run_together
 from legwork.storage import checkpoint
 
+FAULTS = {
+    "malformed": "The parameters must be a JSON object of strings",
+    "bad_page": "The page must be a positive integer",
+    "unknown_filter": "A filter names no published column",
+}
+
 _WANTED_PAGE = ["search_id", "page"]
 
 
@@ -31,14 +38,19 @@ def call_members(params: str) -> Column:
 
 
 def _column_for(name: Column) -> Column:
-    spelled = F.lower(name)
+    spelled = F.translate(name, ascii_uppercase, ascii_lowercase)
     for written, meant in HEADING_SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(written), F.lit(meant))
     return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*SHORT_NAMES.items()))), name), spelled)
 
 
+def _distinct(calls: DataFrame) -> DataFrame:
+    """A call without ``params`` is one with the empty object."""
+    return calls.fillna("{}", "params").distinct()
+
+
 def decoded_params(calls: DataFrame) -> DataFrame:
-    """Each distinct ``params`` with its ``page``, its sorted ``filters``, and the ``fault`` that makes it bad, if any."""
+    """Each distinct ``params`` with its ``page``, its sorted ``filters``, and its ``fault`` if it is bad."""
     members = F.col("members")
     page = F.when(F.map_contains_key(members, PAGE), whole_number(members[PAGE])).otherwise(1)
     filters = F.transform(
@@ -50,14 +62,18 @@ def decoded_params(calls: DataFrame) -> DataFrame:
         .when(or_zero("page") < 1, "bad_page")
         .when(F.size(F.array_except("filters.column", F.lit(PUBLISHED_COLUMNS))) > 0, "unknown_filter")
     )
-    parsed = with_computed(calls.select("params").distinct(), members=call_members("params"))
+    parsed = with_computed(_distinct(calls.select("params")), members=call_members("params"))
     decoded = with_computed(parsed, filters=F.sort_array(F.array_distinct(filters)), page=page)
     return with_computed(decoded, fault=fault).drop("members")
 
 
-def distinct_calls(calls: DataFrame) -> DataFrame:
-    """Each call once; one without ``params`` has the empty object."""
-    return calls.fillna("{}", "params").distinct()
+def rejected_calls(calls: DataFrame) -> DataFrame:
+    """Each bad call with its ``fault``, and the JSON ``body`` of the error response that it gets."""
+    faults = lookup(decoded_params(calls).select("params", "fault").dropna())
+    message = F.create_map(*map(F.lit, chain(*FAULTS.items())))[F.col("fault")]
+    body = F.to_json(record(error=message, query_params=F.try_parse_json("params")), {"ignoreNullFields": "false"})
+    rejected = _distinct(calls.join(faults, "params"))
+    return rejected.select("call_id", "called_at", "params", "fault", body.alias("body"))
 
 
 def _bit(column: str) -> int:
@@ -122,7 +138,7 @@ def answer_calls(calls: DataFrame, lake: DataFrame) -> DataFrame:
     page somebody asked for are then shuffled and sorted.
     """
     calls = calls.select("call_id", "params")
-    good = decoded_params(calls.fillna("{}", "params")).where(F.col("fault").isNull())
+    good = decoded_params(calls).where(F.col("fault").isNull())
     good = good.withColumn("search_id", F.substring(F.sha2(F.to_json("filters"), 256), 1, 32))
     # Folded into one number, the columns that any call filters on can be taken in the same pass.
     bits = F.create_map(*chain(*[(F.lit(name), F.lit(_bit(name)).cast("long")) for name in PUBLISHED_COLUMNS]))
@@ -156,5 +172,5 @@ def answer_calls(calls: DataFrame, lake: DataFrame) -> DataFrame:
         .withColumn("total_pages", page_count("total_rows"))
     )
     status = F.when(F.col("page").isNull(), "error").otherwise("ok")
-    answered = distinct_calls(calls).join(lookup(answers), "params", "left")
+    answered = _distinct(calls).join(lookup(answers), "params", "left")
     return answered.select("call_id", status.alias("status"), "page", "total_rows", "total_pages", "row_ids")

@@ -5,6 +5,9 @@ Its output folder holds ``csv/run_day=<date>``, the data set ``latest``, and for
 """
 
 import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,13 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.operators import lake, parsing, statistics
+from legwork.operators import accounting, dimensions, lake, parsing, statistics
 from legwork.operators.planning import BATCH_SIZE, ControlSheets
 from legwork.plans.planning import prepare_requests
 from legwork.plans.processing import process
 from legwork.schemas import PLACEHOLDER_COLUMNS
 from legwork.session import run_together
-from legwork.sinks import reporting_table
+from legwork.sinks import lake_files, reporting_table
 from legwork.sinks.csv_files import write_dated_csv
 from legwork.sinks.reporting_table import Load, ReportingTable
 from legwork.sinks.reports import write_findings, write_report
@@ -38,13 +41,20 @@ RUN_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 @dataclass(frozen=True)
 class RunOptions:
-    """The switches of a run. ``run_time``, in UTC, is given rather than read from a clock, so a rerun repeats it."""
+    """The switches of a run. ``run_time``, in UTC, is given rather than read from a clock, so a rerun repeats it.
+
+    ``pooled`` chooses the older roll-up by solution number alone. ``all_reports`` adds the reports
+    that a run can do without. With ``lake_dir`` the run is added to the lake in that folder.
+    """
 
     run_time: str
     batching: bool = True
     refresh_table: bool = True
     write_files: bool = True
     clean_up: bool = True
+    pooled: bool = False
+    all_reports: bool = False
+    lake_dir: str | None = None
 
     def __post_init__(self):
         if datetime.strptime(self.run_time, RUN_TIME_FORMAT).strftime(RUN_TIME_FORMAT) != self.run_time:
@@ -61,35 +71,66 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class RunResult:
-    """The published rows, how the table's refresh ended, and the work folder if it was kept."""
+    """The published rows, how the table's refresh ended, the work folder if it was kept, and the time taken."""
 
     itineraries: DataFrame
     table_load: Load | None
     work_folder: str | None
+    phase_seconds: dict[str, float]
+
+
+@contextmanager
+def _phase(name: str, seconds: dict[str, float]) -> Iterator[None]:
+    start = time.monotonic()
+    yield
+    seconds[name] = time.monotonic() - start
+    log.info("Phase '%s' took %.1f s", name, seconds[name])
 
 
 def _fetched(requests: DataFrame, service: SearchService, folder: str, reports: str) -> DataFrame:
     outcomes = fetch_answers(requests, service, folder)
     failed = write_findings(outcomes.where(F.col("status") == "failed"), f"{reports}/failed_requests")
-    if failed == outcomes.count():
+    sent, mean_seconds = outcomes.agg(F.count("*"), F.avg("seconds")).first()
+    if failed == sent:
         # Going on would replace the published data by nothing.
-        raise RuntimeError(f"The search service answered none of {failed} requests; see {reports}/failed_requests")
+        raise RuntimeError(f"The search service answered none of {sent} requests; see {reports}/failed_requests")
+    log.info("Sent %d requests, which took %.2f s on average", sent, mean_seconds)
     return read_result_files(requests.sparkSession, folder)
 
 
+def _further_reports(
+    requests: DataFrame, scanned: DataFrame, segments: DataFrame, country_sheet: DataFrame, itineraries: DataFrame
+) -> dict[str, DataFrame]:
+    published = lake.as_lake_rows(itineraries)
+    return {
+        "search_yield": parsing.search_yield(requests, scanned),
+        "parse_counts": parsing.parse_counts(scanned, "file_name"),
+        "table_sizes": dimensions.table_sizes(parsing.entry_rows(scanned), country_sheet),
+        "batch_distribution": statistics.batch_sizes(segments),
+        "top_routes": statistics.busiest_routes(segments),
+        "segment_profile": statistics.profile(segments),
+        "cleaning": accounting.cleaning_summary(segments),
+        "stops": lake.stop_shares(published),
+        "durations": lake.run_durations(published),
+    }
+
+
 def _publish(itineraries: DataFrame, folder: str, options: RunOptions, table: ReportingTable | None) -> Load | None:
     spark = itineraries.sparkSession
 
     def refresh() -> Load | None:
-        if options.refresh_table:
-            return reporting_table.refresh(table or reporting_table.configured_table(spark), lake.as_reporting_rows(itineraries))
-        return None
+        if not options.refresh_table:
+            return None
+        target = table or reporting_table.configured_table(spark)
+        return reporting_table.refresh(target, lake.as_reporting_rows(itineraries))
 
-    files = [
-        partial(write_dated_csv, itineraries, f"{folder}/csv"),
-        partial(DataSet(spark, f"{folder}/latest").replace, lake.as_text(itineraries)),
-    ]
-    return run_together(spark, refresh, *(files if options.write_files else []))[0]
+    writes = []
+    if options.write_files:
+        writes.append(partial(write_dated_csv, itineraries, f"{folder}/csv"))
+        writes.append(lambda: DataSet(spark, f"{folder}/latest").replace(lake.as_text(itineraries)))
+    if options.lake_dir:
+        writes.append(partial(lake_files.add_run, itineraries, options.lake_dir, options.run_name))
+    return run_together(spark, refresh, *writes)[0]
 
 
 def run_daily(
@@ -104,31 +145,40 @@ def run_daily(
 
     Every output replaces its earlier self, so the way to recover from a stop is to run again.
     """
-    spark = country_sheet.sparkSession
+    spark, seconds = country_sheet.sparkSession, {}
     work = WorkFolder(spark, "daily-run")
     run = f"{folder}/runs/{options.run_name}"
     reports = f"{run}/reports"
 
-    batch_size = BATCH_SIZE if options.batching else None
-    requests = prepare_requests(sheets, options.run_day, batch_size, f"{work.uri}/requests", reports)
+    with _phase("plan", seconds):
+        batch_size = BATCH_SIZE if options.batching else None
+        requests = prepare_requests(sheets, options.run_day, batch_size, f"{work.uri}/requests", reports)
     if isinstance(answers, SearchService):
-        answers = _fetched(requests, answers, f"{work.uri}/results", reports)
-
-    scanned = store(parsing.scan_answers(requests, answers, "sightings", "entries"), f"{work.uri}/scanned")
-    segments = parsing.valid_segments(scanned).drop("doc_id").withColumnRenamed("position", "segment_id")
-    itineraries, *_ = run_together(
-        spark,
-        lambda: process(segments, parsing.entry_tables(scanned), country_sheet, options.run_time, run),
-        lambda: Staging(spark, f"{work.uri}/staging", f"{run}/quarantine").stage(scanned),
-        lambda: write_report(statistics.flight_statistics(segments), f"{reports}/flight_statistics"),
-    )
-    table_load = _publish(itineraries, folder, options, table)
+        with _phase("fetch", seconds):
+            answers = _fetched(requests, answers, f"{work.uri}/results", reports)
+    with _phase("parse", seconds):
+        scanned = store(parsing.scan_answers(requests, answers, "sightings", "entries"), f"{work.uri}/scanned")
+        staging = Staging(spark, f"{work.uri}/staging", f"{run}/quarantine")
+        entries, _ = run_together(spark, partial(parsing.entry_tables, scanned), partial(staging.stage, scanned))
+        segments = staging.segments.read().drop("doc_id").withColumnRenamed("position", "segment_id")
+    with _phase("process", seconds):
+        itineraries, _ = run_together(
+            spark,
+            lambda: process(segments, entries, country_sheet, options.run_time, run, options.pooled),
+            lambda: write_report(statistics.flight_statistics(segments), f"{reports}/flight_statistics"),
+        )
+    with _phase("publish", seconds):
+        table_load = _publish(itineraries, folder, options, table)
+    if options.all_reports:
+        with _phase("report", seconds):
+            further = _further_reports(requests, scanned, segments, country_sheet, itineraries)
+            run_together(spark, *[partial(write_report, rows, f"{reports}/{name}") for name, rows in further.items()])
 
     if options.clean_up:
         work.remove()
     else:
         log.info("Kept the request and staging files in %s", work.uri)
-    return RunResult(itineraries, table_load, None if options.clean_up else work.uri)
+    return RunResult(itineraries, table_load, None if options.clean_up else work.uri, seconds)
 
 
 def daily_flight_run(
@@ -136,21 +186,31 @@ def daily_flight_run(
     data_dir: str,
     output_dir: str | None = None,
     run_time: str = RUN_TIME,
+    *,
     online: bool = False,
+    xml_dir: str | None = None,
     batching: bool = True,
     refresh_table: bool = True,
     write_files: bool = True,
     clean_up: bool = True,
+    pooled: bool = False,
+    all_reports: bool = False,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """The daily job: from control sheets and search answers to itineraries in CSV, Parquet and a table.
 
-    With ``online`` the configured search service is asked; otherwise the saved answers are used.
+    With ``online`` the configured search service is asked. Otherwise saved answers are used: the XML
+    files below ``xml_dir`` if that is given, else the table ``result_documents``.
     """
+    if online:
+        answers = SearchService.configured(spark)
+    else:
+        answers = read_result_files(spark, xml_dir) if xml_dir else read_documents(spark, data_dir)
     result = run_daily(
         read_control_sheets(spark, data_dir),
         read_table(spark, data_dir, "country_sheet"),
-        SearchService.configured(spark) if online else read_documents(spark, data_dir),
+        answers,
         output_folder(spark, output_dir, "published"),
-        RunOptions(run_time, batching, refresh_table, write_files, clean_up),
+        RunOptions(run_time, batching, refresh_table, write_files, clean_up, pooled, all_reports, lake_dir),
     )
     return result.itineraries.drop(*PLACEHOLDER_COLUMNS)

@@ -65,7 +65,14 @@ def selected_flight_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.type_selection(read_control_sheets(spark, data_dir))
 
 
-def prepare_requests(sheets: ControlSheets, search_date: str, batch_size: int | None, files: str, reports: str) -> DataFrame:
+def control_sheet_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each workbook's owner should mend: wrong parameter counts, unknown types and unusable attribute names."""
+    return planning.sheet_problems(read_control_sheets(spark, data_dir))
+
+
+def prepare_requests(
+    sheets: ControlSheets, search_date: str, batch_size: int | None, files: str, reports: str
+) -> DataFrame:
     """Plan the requests, write one file each into ``files`` and the sheets' problems into ``reports``."""
 
     def plan() -> DataFrame:
@@ -118,3 +125,10 @@ def resume_stopped_run(
     folder = f"{output_folder(spark, output_dir, 'resume')}/requests"
     log.info("Wrote %d requests that must be sent again to %s", write_request_files(unanswered, folder), folder)
     return progress
+
+
+def search_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of search: the requests planned, how their answers turned out, and what those held."""
+    requests = planning.plan_requests(read_control_sheets(spark, data_dir), SEARCH_DATE)
+    planned = checkpoint(requests.select(*BATCH_KEY))
+    return parsing.search_yield(planned, parsing.scan_answers(planned, read_documents(spark, data_dir), "sightings"))

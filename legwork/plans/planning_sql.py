@@ -48,6 +48,15 @@ UNION ALL SELECT workbook_id, unnest(['F', 'H', 'J', 'L']), 'default' FROM {_WOR
 WHERE workbook_id NOT IN (SELECT workbook_id FROM marked WHERE status = 'selected')
 """
 
+CONTROL_SHEET_PROBLEMS_SQL = rf"""
+SELECT workbook_id, 'workbook_rejected' AS problem, element_name AS item, value_count AS count
+FROM ({PARAMETER_VALUE_CHECK_SQL}) WHERE NOT is_valid
+UNION ALL SELECT workbook_id, 'unknown_flight_type', code, count(*) FROM type_sheet
+WHERE selected = 'X' AND NOT {known_type("code")} GROUP BY workbook_id, code
+UNION ALL SELECT workbook_id, 'attribute_left_out', attribute_name, definitions FROM ({PARAMETER_MAPS_SQL})
+WHERE attribute_name = 'xmlns' OR NOT regexp_full_match(attribute_name, '[\pL_][\pL0-9_.-]*')
+"""
+
 UNBATCHED_REQUESTS_SQL = f"""
 WITH planned AS (SELECT workbook_id FROM ({PARAMETER_VALUE_CHECK_SQL}) GROUP BY ALL HAVING bool_and(is_valid)),
 codes AS (

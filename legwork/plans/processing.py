@@ -38,7 +38,12 @@ def duplicate_dictionary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's local times as instants, with their offsets kept; null where they cannot be read."""
-    return segment_steps.time_details(read_segments(spark, data_dir))
+    return segment_steps.time_details(read_segments(spark, data_dir, spread_by=["segment_id"]))
+
+
+def unreadable_time_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean segments that enrichment sets aside, with the first time that cannot be read as ``reason``."""
+    return segment_steps.untimed(segment_steps.cleaned(read_segments(spark, data_dir)))
 
 
 def _quarantine_untimed(segments: DataFrame, folder: str) -> None:
@@ -58,12 +63,12 @@ def enriched_segments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def itinerary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itineraries from the staged legs alone, so that unknown airports and carriers cost none of them."""
-    return itineraries.roll_up(read_segments(spark, data_dir))
+    return itineraries.roll_up(read_segments(spark, data_dir, spread_by=ITINERARY_KEY))
 
 
 def pooled_solution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older roll-up by solution number alone, with how many unrelated itineraries each row merges."""
-    return itineraries.roll_up_pooled(read_segments(spark, data_dir))
+    return itineraries.roll_up_pooled(read_segments(spark, data_dir, spread_by=POOLED_KEY))
 
 
 def process(
@@ -87,7 +92,8 @@ def process(
         output.replace(itineraries.with_placeholders(itineraries.publishable(segments, groups, tables, run_time)))
 
     def write_stages() -> None:
-        write_report(accounting.stage_counts(segments, tables, groups.key), f"{folder}/reports/stages")
+        counts = accounting.stage_counts(segments, tables, groups.key)
+        write_report(accounting.with_stage_columns(counts, segments.columns, groups.key), f"{folder}/reports/stages")
 
     run_together(spark, write_itineraries, write_stages)
     return output.read()
@@ -98,7 +104,7 @@ def process_staged_segments(
 ) -> DataFrame:
     """The processing phase: clean and enrich the staged segments, roll them up, add countries and durations."""
     written = process(
-        read_segments(spark, data_dir),
+        read_segments(spark, data_dir, spread_by=ITINERARY_KEY),
         read_entries(spark, data_dir),
         read_table(spark, data_dir, "country_sheet"),
         run_time,

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`legwork.plans.processing` return, in DuckDB SQL."""
 
-from legwork.plans.sql_forms import ITINERARY, SEGMENTS, TIMED_SEGMENTS, hours, offset, seconds, standard_text
+from legwork.plans.sql_forms import ITINERARY, SEGMENTS, TIMED_SEGMENTS, hours, in_utc, offset, seconds, standard_text
 from legwork.schemas import AIRPORT_DETAILS
 
 
@@ -57,6 +57,12 @@ SELECT DISTINCT segment_id,
 FROM {SEGMENTS}
 """
 
+UNREADABLE_TIME_SEGMENTS_SQL = f"""
+SELECT * EXCLUDE (departure_at, arrival_at) REPLACE ({in_utc("staged_at")} AS staged_at),
+    CASE WHEN departure_at IS NULL THEN 'departure_time' ELSE 'arrival_time' END AS reason
+FROM {SEGMENTS} WHERE origin IS DISTINCT FROM '' AND (departure_at IS NULL OR arrival_at IS NULL)
+"""
+
 ENRICHED_SEGMENTS_SQL = f"""
 SELECT s.* EXCLUDE (staged_at),
     o.name AS origin_airport_name, o.country AS origin_iso_country_code,

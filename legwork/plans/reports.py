@@ -1,13 +1,12 @@
 """Statistics and data-quality reports on staged segments and published runs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import accounting, connections, itineraries, lake, statistics
+from legwork.schemas import ITINERARY_KEY
+from legwork.sinks.versions import DataSet
 from legwork.sources.tables import read_dimensions, read_entries, read_lake, read_segments, read_table
-
-log = logging.getLogger(__name__)
+from legwork.storage import output_folder
 
 
 def flight_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +39,19 @@ def unknown_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.unresolved_codes(read_segments(spark, data_dir), read_entries(spark, data_dir))
 
 
-def processing_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows lost and multiplied at each stage of processing; the columns that each adds go to the log."""
-    segments = read_segments(spark, data_dir)
-    for stage, column_count, added in accounting.stage_columns(segments.columns):
-        log.info("Stage %s leaves %d columns, adding %s", stage, column_count, ", ".join(added) or "none")
-    return accounting.stage_counts(segments, read_dimensions(spark, data_dir))
+def processing_stage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rows lost and multiplied at each stage of processing. The stored report has each stage's columns too."""
+    segments = read_segments(spark, data_dir, spread_by=ITINERARY_KEY)
+    counts = accounting.stage_counts(segments, read_dimensions(spark, data_dir))
+    report = DataSet(spark, output_folder(spark, output_dir, "stages"))
+    report.replace(accounting.with_stage_columns(counts, segments.columns))
+    return report.read().select(*counts.columns)
 
 
 def transformation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each workbook's enriched segments turn into published itineraries."""
-    return accounting.transformation_summary(read_segments(spark, data_dir), read_dimensions(spark, data_dir))
+    segments = read_segments(spark, data_dir, spread_by=ITINERARY_KEY)
+    return accounting.transformation_summary(segments, read_dimensions(spark, data_dir))
 
 
 def twice_found_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def requested_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itinerary_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itineraries with too many stops, too short a connection, or legs that don't join up."""
-    return connections.rule_violations(read_segments(spark, data_dir), read_table(spark, data_dir, "parameter_sheet"))
+    segments = read_segments(spark, data_dir, spread_by=ITINERARY_KEY)
+    return connections.rule_violations(segments, read_table(spark, data_dir, "parameter_sheet"))
 
 
 def stops_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

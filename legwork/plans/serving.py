@@ -45,9 +45,15 @@ def airline_duration_stats(spark: SparkSession, data_dir: str, more_than: int =
     return offers.airline_durations(read_lake(spark, data_dir), more_than)
 
 
-def search_flights(spark: SparkSession, data_dir: str, params: Mapping[str, str] = NARROW_CALL) -> DataFrame:
-    """One page of the itineraries whose columns equal the given values; ``params`` may hold ``page`` too."""
-    return search.result_page(read_lake(spark, data_dir), Search.from_params(params))
+def search_flights(
+    spark: SparkSession, data_dir: str, params: Mapping[str, str] = NARROW_CALL, after: int | None = None
+) -> DataFrame:
+    """One page of the itineraries whose columns equal the given values.
+
+    The page is the one that ``params`` names, or the one that follows the row id ``after``.
+    """
+    rows, call = read_lake(spark, data_dir), Search.from_params(params)
+    return search.result_page(rows, call) if after is None else search.page_after(rows, call, after)
 
 
 def search_response_json(spark: SparkSession, data_dir: str, params: Mapping[str, str] = BROAD_CALL) -> DataFrame:
@@ -60,6 +66,16 @@ def search_all_pages(spark: SparkSession, data_dir: str, params: Mapping[str, st
     return search.all_pages(read_lake(spark, data_dir), Search.from_params(params))
 
 
+def search_page_index(spark: SparkSession, data_dir: str, params: Mapping[str, str] = BROAD_CALL) -> DataFrame:
+    """The first and last row id on each page of a search, so that any page can be served without counting up to it."""
+    return search.page_index(read_lake(spark, data_dir), Search.from_params(params))
+
+
+def rejected_search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged calls that the endpoint refuses, each with the cause and its JSON error response."""
+    return search_log.rejected_calls(read_table(spark, data_dir, "search_calls"))
+
+
 def answer_search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged call, each with its own filters and page; a bad call fails alone."""
     return search_log.answer_calls(read_table(spark, data_dir, "search_calls"), read_lake(spark, data_dir))

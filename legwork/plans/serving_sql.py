@@ -65,15 +65,23 @@ SELECT row_id, earlier // 100 + 1 AS page, CAST(earlier % 100 + 1 AS INTEGER) AS
 FROM (SELECT *, row_number() OVER (ORDER BY row_id) - 1 AS earlier FROM lake_itineraries WHERE flight_type = 'J')
 """
 
-ANSWER_SEARCH_CALLS_SQL = f"""
-WITH calls AS (SELECT DISTINCT call_id, coalesce(params, '{{}}') AS params FROM search_calls),
+SEARCH_PAGE_INDEX_SQL = f"""
+SELECT page, count(*) AS matches, min(row_id) AS first_row_id, max(row_id) AS last_row_id
+FROM ({SEARCH_ALL_PAGES_SQL}) GROUP BY page
+"""
+
+_CALLS_AND_MEMBERS = """
+calls AS (SELECT DISTINCT call_id, coalesce(params, '{}') AS params FROM search_calls),
 objects AS MATERIALIZED (
     SELECT DISTINCT params FROM calls WHERE CASE WHEN json_valid(params) THEN json_type(params) = 'OBJECT' END),
 members AS (
     SELECT params, m.key AS name, CASE WHEN m.type = 'VARCHAR' THEN m.value ->> '$' END AS wanted,
         CASE WHEN m.key IN ('origin', 'destination') THEN m.key || '_country'
             ELSE translate(replace(lower(m.key), '%', 'pct'), ' ()', '_') END AS column_name
-    FROM objects, json_each(params) m),
+    FROM objects, json_each(params) m)"""
+
+ANSWER_SEARCH_CALLS_SQL = f"""
+WITH {_CALLS_AND_MEMBERS},
 good AS (
     SELECT params, coalesce(max({whole("wanted")}) FILTER (name = 'page'), 1) AS page,
         count(name) FILTER (name <> 'page') AS filters

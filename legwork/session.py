@@ -3,9 +3,11 @@
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; they only make the jobs faster or tidier.
@@ -15,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs have many steps in common; these let them share the generated code, and what the JVM learned about it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _LOOP_ROWS_PER_TASK = 100_000
@@ -46,7 +53,9 @@ def session_for_loops(spark: SparkSession, rows: int) -> SparkSession:
     }
     session = spark.newSession()
     for name, value in (spark.conf.getAll | tuned).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Settings of the whole application refuse to be set, and apply to the copy anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
     return session
 
 

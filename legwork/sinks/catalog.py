@@ -1,10 +1,11 @@
 """Registering a folder of published files as a table that SQL can query by name."""
 
 import logging
+import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -81,14 +82,14 @@ def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
         added = found
         spark.catalog.createTable(str(name), path=folder, source="parquet", mergeSchema="true")
 
-    columns = spark.catalog.listColumns(str(name))
-    if any(column.isPartition for column in columns):
+    newest_file = _newest_file(spark, folder)
+    partition_columns = re.findall(r"/([^/=]+)=[^/]*(?=/)", newest_file.removeprefix(folder).lower())
+    if partition_columns:
         spark.catalog.recoverPartitions(str(name))
     spark.catalog.refreshTable(str(name))
 
-    newest = {field.name for field in _lower_case(spark.read.parquet(glob_literal(_newest_file(spark, folder))).schema)}
-    in_files = [column.name.lower() for column in columns if not column.isPartition]
-    vanished = [column for column in in_files if column not in newest]
+    still_written = {*partition_columns, *map(str.lower, spark.read.parquet(glob_literal(newest_file)).columns)}
+    vanished = [column for column in map(str.lower, spark.table(str(name)).columns) if column not in still_written]
     if vanished:
         log.warning("The newest file of %s no longer has: %s", name, ", ".join(vanished))
     return Crawl([field.name for field in added], vanished)
@@ -96,8 +97,10 @@ def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
 
 def describe(table: DataFrame) -> DataFrame:
     """Each column with its type, the table's rows and the column's non-null values, in one pass."""
-    columns = [
-        record(column_name=F.lit(name.lower()), data_type=F.lit(kind), row_count=F.count("*"), non_null_count=F.count(quoted(name)))
-        for name, kind in table.dtypes
-    ]
+
+    def column(name: str, kind: str) -> Column:
+        counts = {"row_count": F.count("*"), "non_null_count": F.count(quoted(name))}
+        return record(column_name=F.lit(name.lower()), data_type=F.lit(kind), **counts)
+
+    columns = [column(name, kind) for name, kind in table.dtypes]
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -25,10 +25,12 @@ ROWS_PER_FILE = 500_000
 
 
 def write_dated_csv(itineraries: DataFrame, folder: str) -> None:
-    """Write each run day to ``run_day=<date>``, replacing the days written and leaving all others."""
+    """Write each run day to ``run_day=<date>``, replacing the days written and leaving all others.
+
+    Rows come run by run, so a task holds few days and they are written where they are, without a shuffle.
+    """
     (
         itineraries.select("*", run_day())
-        .hint("rebalance", "run_day")
         .write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="dynamic")
         .partitionBy("run_day")
         .mode("overwrite")

@@ -23,6 +23,11 @@ class TaskFolder:
         else:
             self._files, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+    def size_if_newer(self, name: str, than: str) -> int | None:
+        """The size of a file that was written after the file ``than``; None for any other."""
+        file, other = self._files.get_file_info([posixpath.join(self._root, path) for path in (name, than)])
+        return file.size if file.is_file and file.mtime_ns > other.mtime_ns else None
+
     def write(self, name: str, content: bytes) -> None:
         """Write under a hidden name and then rename, so that a lost or repeated task leaves no partial file."""
         target = posixpath.join(self._root, name)

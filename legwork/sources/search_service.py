@@ -4,8 +4,10 @@ import http.client
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +27,14 @@ CONNECTIONS_SETTING = "spark.legwork.search.connections"
 TRANSIENT_STATUSES = frozenset([408, 425, 429, 500, 502, 503, 504])
 
 _OUTCOME = pa.schema(
-    [("status", pa.string()), ("attempts", pa.int32()), ("http_status", pa.int32()), ("body_bytes", pa.int64()), ("error", pa.string())]
+    {
+        "status": pa.string(),
+        "attempts": pa.int32(),
+        "http_status": pa.int32(),
+        "body_bytes": pa.int64(),
+        "error": pa.string(),
+        "seconds": pa.float64(),
+    }
 )
 
 
@@ -82,25 +91,33 @@ class SearchService:
         return attempt, reply, error
 
 
+def _fetch_one(service: SearchService, target: TaskFolder, start_mark: str, path: str, request: str) -> dict:
+    size = target.size_if_newer(path, start_mark)
+    if size is not None:
+        return {"status": "saved", "attempts": 0, "body_bytes": size, "seconds": 0.0}
+    start = time.monotonic()
+    attempts, reply, error = service.ask(request.encode())
+    call = {"attempts": attempts, "http_status": reply and reply.status, "seconds": time.monotonic() - start}
+    if error:
+        return {"status": "failed", "error": error, **call}
+    target.write(path, reply.body)
+    return {"status": "saved", "body_bytes": len(reply.body), **call}
+
+
 def fetch_answers(requests: DataFrame, service: SearchService, folder: str) -> DataFrame:
     """Send every request and save each answer under its result name; return what became of each.
 
-    A request that fails is reported with status 'failed' and doesn't stop the others. The outcome is
-    stored before it is returned, so that reading it never sends anything again.
+    A request that fails is reported with status 'failed' and doesn't stop the others. A task that is
+    repeated because its executor was lost doesn't ask again for answers saved since this call began;
+    they count no attempts. The outcome is stored, so that reading it never sends anything.
     """
-    uri = Location(requests.sparkSession, folder).uri
+    location, start_mark = Location(requests.sparkSession, folder), f"_started-{uuid.uuid4().hex}"
+    (location / start_mark).write_text("")
+    uri = location.uri
     to_send = requests.select(*BATCH_KEY, in_workbook_folder(result_name()).alias("path"), "request_xml")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = TaskFolder(uri)
-
-        def outcome(path: str, request: str) -> tuple:
-            attempts, reply, error = service.ask(request.encode())
-            if error:
-                return "failed", attempts, reply and reply.status, None, error
-            target.write(path, reply.body)
-            return "saved", attempts, reply.status, len(reply.body), None
-
+        outcome = partial(_fetch_one, service, TaskFolder(uri), start_mark)
         for batch in batches:
             outcomes = list(map(outcome, batch["path"].to_pylist(), batch["request_xml"].to_pylist()))
             sent = batch.drop_columns(["request_xml"])

@@ -43,6 +43,11 @@ class Location:
         wanted = self.spark._jvm.org.apache.hadoop.fs.Path(f"{glob_literal(self.uri)}/{pattern}")
         return [status.getPath().toString() for status in self._files.globStatus(wanted) or []]
 
+    def rename(self, target: "Location") -> None:
+        """Give this path a name that isn't taken."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.uri} to {target.uri}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

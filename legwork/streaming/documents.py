@@ -38,7 +38,8 @@ class CurrentSegments:
         """Bodies never enter the state: ``files`` holds only which copy is current, and is written last."""
         work = WorkFolder(self.spark, "landed")
         newer = store(self._newer_copies(documents), f"{work.uri}/copies")
-        scanned = store(parsing.scan_documents(spread(documents), "sightings", only=newer), f"{work.uri}/scanned")
+        documents = spread(documents, ["doc_id"])
+        scanned = store(parsing.scan_documents(documents, "sightings", only=newer), f"{work.uri}/scanned")
         run_together(
             self.spark,
             lambda: self.segments.upsert(parsing.valid_segments(scanned, "file_name"), clear=newer, revision=batch),

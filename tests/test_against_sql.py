@@ -1,13 +1,15 @@
 """Every job that SQL can state returns what its SQL does."""
 
 import importlib
+import json
 import pkgutil
 
 import pytest
 
 from legwork import plans
 from legwork.operators.groups import GROUP_LIMIT_SETTING
-from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings
+from legwork.schemas import PUBLISHED_COLUMNS
+from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings, write_tables
 
 
 def stated_jobs() -> dict:
@@ -55,6 +57,7 @@ def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, mes
 @pytest.mark.parametrize(
     "name",
     [
+        "duration_outliers",
         "itinerary_rollup",
         "itinerary_rule_violations",
         "layover_stats",
@@ -65,7 +68,32 @@ def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, mes
         "twice_found_itineraries",
     ],
 )
-def test_job_gives_the_same_when_long_itineraries_are_cut_into_pieces(spark, messy_dir, name):
+def test_job_gives_the_same_when_large_groups_are_cut_into_pieces(spark, messy_dir, name):
     job, sql = STATED[name]
     with settings(spark, {GROUP_LIMIT_SETTING: "2", "spark.sql.shuffle.partitions": "40"}):
         assert_same_rows(job(spark, messy_dir), run_sql(messy_dir, sql))
+
+
+def _many_roles() -> list[dict]:
+    marks = [{"origin_mark": "X"}] * 28 + [{"destination_mark": "X"}, {"origin_mark": "X", "destination_mark": "X"}]
+    return [{"iata_code": f"A{n % 700}", **marks[n % 30]} for n in range(800)]
+
+
+def _a_call_per_column() -> dict[str, list[dict]]:
+    calls = [{"params": json.dumps({name: "a", "flights": "a"})} for name in PUBLISHED_COLUMNS]
+    lake = [dict.fromkeys(PUBLISHED_COLUMNS[:filled], "a") for filled in range(len(PUBLISHED_COLUMNS))]
+    return {"search_calls": calls, "lake_itineraries": lake}
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        pytest.param("airline_combinations", {"staged_segments": [{"airline_code": c} for c in "AB"]}, id="one basket"),
+        pytest.param("requested_pair_coverage", {"role_sheet": _many_roles()}, id="a workbook of several shards"),
+        pytest.param("answer_search_calls", _a_call_per_column(), id="filters on every column"),
+    ],
+)
+def test_job_matches_its_sql_at_the_extremes(spark, tmp_path, name, tables):
+    job, sql = STATED[name]
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql))

@@ -1,10 +1,11 @@
 """The whole daily job."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from legwork.plans import daily
+from legwork.plans import daily, serving, streams
 from legwork.plans.daily import RUN_TIME, RunOptions, run_daily
 from legwork.plans.processing import PROCESSING_TIME
 from legwork.plans.processing_sql import PROCESS_STAGED_SEGMENTS_SQL
@@ -45,15 +46,25 @@ def run(spark, data_dir, folder, answers=None, table=None, **switches):
     return run_daily(sheets, countries, answers, str(folder), RunOptions(RUN_TIME, **switches), table)
 
 
+def report(spark, folder, name):
+    return DataSet(spark, f"{folder}/runs/2026-03-16T230000/reports/{name}").read()
+
+
 def test_itineraries_and_reports(spark, any_dir, empty_dir, tmp_path):
     tables = parsed_by_hand(any_dir)
     expected = run_sql(any_dir, ITINERARIES_SQL, **tables)
     assert expected.num_rows or any_dir == empty_dir
     assert_same_rows(daily.daily_flight_run(spark, any_dir, str(tmp_path)), expected)
 
-    reports = {"stages": PROCESSING_STAGE_REPORT_SQL, "flight_statistics": FLIGHT_STATISTICS_REPORT_SQL, "unknown_codes": UNKNOWN_JOIN_KEYS_SQL}
+    reports = {"flight_statistics": FLIGHT_STATISTICS_REPORT_SQL, "unknown_codes": UNKNOWN_JOIN_KEYS_SQL}
     for name, sql in reports.items():
-        assert_same_rows(DataSet(spark, f"{tmp_path}/runs/2026-03-16T230000/reports/{name}").read(), run_sql(any_dir, sql, **tables))
+        assert_same_rows(report(spark, tmp_path, name), run_sql(any_dir, sql, **tables))
+    stages = report(spark, tmp_path, "stages")
+    counts = stages.drop("column_count", "added_columns")
+    assert_same_rows(counts, run_sql(any_dir, PROCESSING_STAGE_REPORT_SQL, **tables))
+    shapes = values_of(stages, "step", "column_count", "added_columns")
+    assert [count for _, count, _ in shapes] == [14, 18, 22, 23, 25, 30, 31, 32]
+    assert [shapes[step][2] for step in (0, 3, 7)] == [[], ["airline_name"], ["destination_country"]]
 
 
 def test_the_result_needs_no_broadcast(spark, messy_dir):
@@ -104,6 +115,32 @@ def test_an_online_run_with_every_switch_off(spark, small_dir, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["runs"]
 
 
+def test_runs_from_xml_files_feed_a_lake_that_can_be_searched(spark, small_dir, tmp_path):
+    answered = by_hand.requests(small_dir)
+    for workbook, name in map(by_hand.answer_file, answered):
+        saved = tmp_path / "xml" / f"workbook_id={workbook}" / name
+        saved.parent.mkdir(parents=True, exist_ok=True)
+        saved.write_bytes(ANSWER)
+    folders = {"xml_dir": f"{tmp_path}/xml", "lake_dir": f"{tmp_path}/lake_itineraries.parquet"}
+
+    def run_at(run_time, **switches):
+        switches |= {"refresh_table": False, "write_files": False}
+        return daily.daily_flight_run(spark, small_dir, str(tmp_path), run_time, **folders, **switches)
+
+    run_at(RUN_TIME, all_reports=True)
+    pooled = run_at("2026-03-17 23:00:00", pooled=True)
+    per_workbook = sorted(Counter(request["workbook_id"] for request in answered).items())
+    assert values_of(pooled, "workbook_id", "num_stops") == per_workbook
+    assert values_of(report(spark, tmp_path, "durations"), "workbook_id", "with_duration") == per_workbook
+    assert values_of(report(spark, tmp_path, "cleaning"), "workbook_id", "rows_after") == per_workbook
+
+    found = values_of(serving.search_all_pages(spark, str(tmp_path), {"origin": "Italy"}), "row_id", "duration_hours")
+    assert len(set(found)) == len(answered) + len(per_workbook)
+    assert {hours for _, hours in found} == {415.92}
+    newest = values_of(streams.stream_lake_discovery(spark, str(tmp_path)), "updated", "route_count")
+    assert newest == [("2026-03-17 23:00:00", 1)] * len(per_workbook)
+
+
 def test_an_online_run_without_any_answer_keeps_what_was_published(spark, small_dir, tmp_path):
     with pytest.raises(RuntimeError, match="answered none"):
         run(spark, small_dir, tmp_path, SearchService(lambda request: Reply(403, b"")))

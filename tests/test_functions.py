@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions import geo, text, times
 from legwork.operators import dimensions, ranking
+from legwork.operators.groups import GROUP_LIMIT_SETTING, Groups
 from legwork.operators.lookups import BROADCAST_LIMIT_SETTING, measure
 from legwork.storage import shared_folder
 from tests.by_hand import zoned
@@ -60,11 +61,17 @@ def test_distances(spark):
     assert [km for (km,) in found] == pytest.approx(list(trips.values()), abs=0.001)
 
 
+groups_with_ties = st.lists(st.integers(-3, 3).map(float) | st.floats(-1e12, 1e12), min_size=1, max_size=60)
+
+
+@pytest.mark.parametrize("hot_above", ["1", "1000"])
 @few_examples
-@given(st.lists(st.lists(st.integers(-3, 3).map(float) | st.floats(-1e12, 1e12), min_size=1, max_size=60), min_size=8, max_size=12))
-def test_medians_are_exact(spark, groups):
-    rows = spark.createDataFrame([(n, value) for n, values in enumerate(groups) for value in values], "g long, v double")
-    found = values_of(ranking.exact_medians(ranking.value_counts(rows, ["g"], "v"), ["g"], "v"), "g", "total_rows", "median")
+@given(groups=st.lists(groups_with_ties, min_size=8, max_size=12))
+def test_medians_are_exact(spark, hot_above, groups):
+    rows = [(n, value) for n, values in enumerate(groups) for value in values]
+    counts = ranking.value_counts(spark.createDataFrame(rows, "g long, v double"), ["g"], "v")
+    with settings(spark, {GROUP_LIMIT_SETTING: hot_above}):
+        found = values_of(ranking.exact_medians(counts, Groups(counts, ["g"]), "v"), "g", "total_rows", "median")
     assert found == [(n, len(values), statistics.median(values)) for n, values in enumerate(groups)]
 
 

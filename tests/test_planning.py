@@ -1,5 +1,6 @@
 """Planning requests, writing them, and resuming a stopped run."""
 
+from collections import Counter, defaultdict
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -51,12 +52,16 @@ def test_requests_and_their_files(spark, any_dir, tmp_path):
         ]
 
 
-@pytest.mark.parametrize(("codes", "sizes"), [(0, []), (1, [1]), (15, [15]), (16, [15, 1]), (30, [15, 15])])
+@pytest.mark.parametrize(
+    ("codes", "sizes"), [(0, []), (1, [1]), (15, [15]), (16, [15, 1]), (30, [15, 15]), (481, [15] * 32 + [1])]
+)
 def test_batch_boundaries(spark, tmp_path, codes, sizes):
     roles = [{"iata_code": f"C{n}", "origin_mark": "X"} for n in range(codes)]
     data_dir = write_tables(tmp_path, role_sheet=roles, parameter_sheet=SINGLES, type_sheet=[{"code": "J", "selected": "X"}])
     planned = values_of(planning.plan_search_requests(spark, data_dir), "batch_number", "origins")
     assert [len(origins) for _, origins in planned] == sizes
+    assert [code for _, origins in planned for code in origins] == [role["iata_code"] for role in roles]
+    assert [number for number, _ in planned] == list(range(1, len(sizes) + 1))
 
 
 def test_sheet_problems_are_reported_and_cannot_break_the_xml(spark, tmp_path):
@@ -92,6 +97,23 @@ def test_resume(spark, any_dir, tmp_path):
     assert set(files_in(tmp_path / "requests")) == {request_path(row) for row in expected if row["status"] != "done"}
 
 
+def test_search_yield(spark, any_dir):
+    copies, totals = by_hand.copies_by_file(table_rows(any_dir, "result_documents")), defaultdict(Counter)
+    for request in by_hand.requests(any_dir):
+        total = totals[request["flight_type"], request["query_type"]]
+        total["requests"] += 1
+        for answer in copies.get(by_hand.answer_file(request), [])[-1:]:
+            if by_hand.status(answer) != "ok":
+                total["unusable"] += 1
+                continue
+            solutions = len(by_hand.solution_starts(answer))
+            total.update(answered=1, answered_empty=int(not solutions), solutions=solutions)
+            total.update("rejected" if segment["reason"] else "segments" for segment in by_hand.segments(answer))
+    report = planning.search_yield_report(spark, any_dir)
+    expected = [(*kind, *(total[name] for name in report.columns[2:])) for kind, total in totals.items()]
+    assert values_of(report, "*") == sorted(expected)
+
+
 def test_a_spreadsheet_export_loads_by_column_name(spark, tmp_path):
     (tmp_path / "countries.csv").write_bytes('\ufeffname,region,code,row_id\r\n"Two\nlines",x,NA,1\r\n,y,02,2\r\n'.encode())
     loaded = load_sheet(spark, str(tmp_path / "countries.csv"), "country_sheet")

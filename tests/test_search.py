@@ -7,9 +7,11 @@ import pytest
 
 from legwork.operators.headings import from_headings
 from legwork.operators.search import ROUTE_COLUMNS, BadSearch, Search
+from legwork.operators.search_log import FAULTS
 from legwork.plans import serving
+from legwork.plans.serving_sql import ANSWER_SEARCH_CALLS_SQL
 from legwork.sources.tables import read_lake
-from tests.support import assert_same_rows, rows_of, settings, table_rows, values_of, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, settings, table_rows, values_of, write_tables
 
 
 def test_the_response_holds_the_second_page_as_text(spark, any_dir):
@@ -33,6 +35,30 @@ def test_shallow_and_deep_pages(spark, sample_dir, page):
     assert [row.row_id for row in found] == row_ids[(page - 1) * 100 : page * 100]
 
 
+def test_the_index_leads_to_the_same_pages_as_counting(spark, sample_dir):
+    last_row_ids = dict(values_of(serving.search_page_index(spark, sample_dir), "page", "last_row_id"))
+    for page in (1, 12, len(last_row_ids)):
+        following = serving.search_flights(spark, sample_dir, {"flight_type": "J"}, after=last_row_ids[page])
+        counted = serving.search_flights(spark, sample_dir, {"flight_type": "J", "page": str(page + 1)})
+        assert following.collect() == counted.collect()
+
+
+def test_rejected_calls_are_those_that_get_no_answer(spark, any_dir):
+    answers = rows_of(run_sql(any_dir, ANSWER_SEARCH_CALLS_SQL))
+    expected = sorted((row["call_id"],) for row in answers if row["status"] == "error")
+    assert values_of(serving.rejected_search_calls(spark, any_dir), "call_id") == expected
+
+
+def test_an_error_response_names_the_fault_and_repeats_the_call(spark, tmp_path):
+    faults = {'{"sort": "x"}': "unknown_filter", '{"page": "0", "sort": "x"}': "bad_page", '{"page": 1}': "malformed"}
+    data_dir = write_tables(tmp_path, search_calls=[{"params": params} for params in (*faults, "{cut", None)])
+    bodies = values_of(serving.rejected_search_calls(spark, data_dir), "call_id", "body")
+    assert [json.loads(body) for _, body in bodies] == [
+        *({"error": FAULTS[fault], "query_params": json.loads(params)} for params, fault in faults.items()),
+        {"error": FAULTS["malformed"], "query_params": None},
+    ]
+
+
 def test_filter_names_have_several_spellings():
     call = {"origin": "a", "Airline Name(s)": "b", "freighter_capacity_%_change": "c", "page": "03"}
     assert Search.from_params(call) == Search((("origin_country", "a"), ("airline_names", "b"), ("freighter_capacity_pct_change", "c")), 3)

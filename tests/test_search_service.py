@@ -59,6 +59,25 @@ def test_each_request_is_sent_once_and_only_answers_are_saved(spark, messy_dir,
             assert (outcome["status"], outcome["body_bytes"]) == ("saved", len(saved.read_bytes()))
 
 
+def test_a_repeated_task_asks_only_for_what_is_still_unanswered(spark, messy_dir, tmp_path):
+    calls, requests = tmp_path / "calls", len(by_hand.requests(messy_dir))
+
+    def answer_until_lost(request: bytes) -> Reply:
+        with calls.open("a") as tally:
+            tally.write("x")
+        if len(calls.read_text()) == 10:
+            raise RuntimeError("the executor is gone")
+        return Reply(200, b"<r/>")
+
+    def fetch():
+        service = SearchService(answer_until_lost, connections=1)
+        return rows_of(planning.fetch_search_results(spark, messy_dir, str(tmp_path), service=service))
+
+    assert sorted(outcome["attempts"] for outcome in fetch()) == [0] * 9 + [1] * (requests - 9)
+    assert len(calls.read_text()) == requests + 1
+    assert {outcome["attempts"] for outcome in fetch()} == {1}, "a new call must not reuse old answers"
+
+
 def test_a_post_carries_the_xml_and_a_refusal_becomes_a_reply(monkeypatch):
     def refuse(request, timeout):
         assert (request.get_method(), request.data, timeout) == ("POST", b"<search/>", 5)

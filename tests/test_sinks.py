@@ -16,10 +16,12 @@ from legwork.schemas import TABLES
 from legwork.sinks import catalog, reporting_table
 from legwork.sinks.csv_files import read_dated_csv, write_dated_csv
 from legwork.sinks.history_table import HistoryTable
+from legwork.sinks.lake_files import add_run
 from legwork.sinks.versions import DataSet, KeyedTable
 from legwork.sources.tables import read_lake
+from legwork.storage import store
 from tests.messy_tables import ODD_TEXT
-from tests.support import assert_same_rows, frame, run_sql, settings, values_of
+from tests.support import assert_same_rows, frame, land, run_sql, settings, values_of
 
 
 def failing_midway(spark):
@@ -151,6 +153,21 @@ def test_the_lake_can_be_queried_by_name(spark, messy_dir):
     assert_same_rows(spark.sql("SELECT * FROM published.itineraries"), read_lake(spark, messy_dir))
 
 
+def test_a_run_is_added_to_the_lake_once_and_only_whole(spark, small_dir, tmp_path):
+    folder, rows = f"{tmp_path}/lake_itineraries.parquet", store(read_lake(spark, small_dir).repartition(3))
+    with pytest.raises(Exception, match="stopped"):
+        add_run(rows.withColumn("flights", F.raise_error("stopped")), folder, "first")
+    for name in ("first", "second", "first"):
+        add_run(rows, folder, name)
+    lake = read_lake(spark, str(tmp_path))
+    assert lake.schema == TABLES["lake_itineraries"]
+    assert lake.count() == lake.select("row_id").distinct().count() == 2 * rows.count()
+
+    land(tmp_path, "lake_itineraries", [])
+    with pytest.raises(ValueError, match="outside any run folder"):
+        add_run(rows, folder, "third")
+
+
 def test_history_is_the_same_for_any_order_repeats_and_stops(spark, messy_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped by the test")
