@@ -1,6 +1,7 @@
 """The body width that serves a leg, from its length, service, route and airline."""
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +52,12 @@ def predict_widths(segments: DataFrame, train_before: str) -> DataFrame:
     an aggregation and prediction a few lookups, however many routes and airlines there are.
     """
     examples = checkpoint(_examples(segments, train_before))
-    training = examples.where(F.col("split") == "train")
+    inputs = dict.fromkeys(chain(*CONTEXTS))
+    legs = {**{width: F.count_if(F.col("actual_width") == width) for width in WIDTHS}, "all": F.count("*")}
+    training = checkpoint(examples.where(F.col("split") == "train").groupBy(*inputs).agg(*named(**legs)))
 
     def evidence(context: list[str]) -> DataFrame:
-        counts = record(**{width: F.count_if(F.col("actual_width") == width) for width in WIDTHS}, all=F.count("*"))
-        return lookup(training.groupBy(*context).agg(counts.alias("seen")))
+        return lookup(training.groupBy(*context).agg(record(**{name: F.sum(name) for name in legs}).alias("seen")))
 
     tables = run_together(segments.sparkSession, *[partial(evidence, context) for context in CONTEXTS])
     believed = examples.withColumns({f"belief_{width}": F.lit(1 / len(WIDTHS)) for width in WIDTHS})

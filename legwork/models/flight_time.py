@@ -55,11 +55,12 @@ def predict_flight_times(segments: DataFrame, airport_entries: DataFrame, train_
     plane = examples.aggregates["plane"]
     general = on_plane(UNTRAINED_PLANE if plane["level"] is None else plane, "km", "km_east")
 
+    own_fit = fitted_plane("unexplained", "km", "km_east", stiffness=AIRCRAFT_STIFFNESS)
     corrections = (
         examples.rows.where(is_training)
         .withColumn("unexplained", F.col("actual_minutes") - general)
         .groupBy("aircraft")
-        .agg(*named(plane=fitted_plane("unexplained", "km", "km_east", stiffness=AIRCRAFT_STIFFNESS), legs=F.count("*")))
+        .agg(*named(plane=own_fit, legs=F.count("*")))
         .where(F.col("legs") >= AIRCRAFT_MIN_LEGS)
     )
     predicted = general + or_zero(on_plane(F.col("plane"), "km", "km_east"))

@@ -16,7 +16,7 @@ def fitted_plane(target: ColumnOrName, first: ColumnOrName, second: ColumnOrName
     with the rows, so it holds back only the groups whose inputs hardly vary.
     """
     penalty = F.try_divide(F.lit(stiffness), F.count(target)) + _JITTER
-    first_spread, second_spread = F.var_pop(first) * (1 + _JITTER) + penalty, F.var_pop(second) * (1 + _JITTER) + penalty
+    first_spread, second_spread = (F.var_pop(values) * (1 + _JITTER) + penalty for values in (first, second))
     overlap = F.covar_pop(first, second)
     first_pull, second_pull = F.covar_pop(target, first), F.covar_pop(target, second)
     determinant = first_spread * second_spread - overlap * overlap
@@ -28,4 +28,4 @@ def fitted_plane(target: ColumnOrName, first: ColumnOrName, second: ColumnOrName
 
 def on_plane(plane: Column | Row, first: str, second: str) -> Column:
     """The prediction of a :func:`fitted_plane`, given as a column or as a collected row."""
-    return F.lit(plane["level"]) + F.lit(plane["first_slope"]) * F.col(first) + F.lit(plane["second_slope"]) * F.col(second)
+    return F.col(first) * plane["first_slope"] + F.col(second) * plane["second_slope"] + plane["level"]

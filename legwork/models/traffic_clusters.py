@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import times
+from legwork.functions.columns import named
 from legwork.functions.text import filled
 from legwork.operators.lookups import measure
 from legwork.operators.segments import distinct_segments
@@ -21,7 +22,7 @@ def departure_profiles(segments: DataFrame) -> DataFrame:
     """Per airport with enough departures, the share of them in each part of the local day."""
     usable = segments.where(filled("origin") & times.is_zoned("departure_time"))
     departures = distinct_segments(usable.withColumn("hour", times.written_hour("departure_time")), "origin", "hour")
-    shares = [(F.count_if(F.col("hour").between(*hours)) / F.count("*")).alias(part) for part, hours in DAY_PARTS.items()]
+    shares = named(**{part: F.avg(F.col("hour").between(*hours).cast("int")) for part, hours in DAY_PARTS.items()})
     profiles = departures.groupBy(F.col("origin").alias("airport")).agg(F.count("*").alias("segments"), *shares)
     return profiles.where(F.col("segments") >= MIN_SEGMENTS)
 

@@ -8,6 +8,7 @@ from legwork.functions.columns import named, or_zero, record, with_computed
 from legwork.functions.text import distinct_pieces, list_length, number
 from legwork.models.regression import fitted_plane, on_plane
 from legwork.operators.lookups import measure
+from legwork.operators.sketches import in_few_tasks
 from legwork.schemas import STOPS
 
 REVIEW_SCORE = 5.0
@@ -31,8 +32,8 @@ def _described(lake: DataFrame) -> DataFrame:
         via_km=geo.distance_km("origin", "via") + geo.distance_km("via", "destination"),
         duration_hours=number("duration"),
     )
-    detour = F.when(F.col("direct_km") >= 1, F.col("via_km") / F.col("direct_km"))
-    return measured.select("row_id", "workbook_id", "legs", "airlines", "direct_km", detour.alias("detour"), "duration_hours")
+    detour = F.when(F.col("direct_km") >= 1, F.col("via_km") / F.col("direct_km")).alias("detour")
+    return measured.select("row_id", "workbook_id", "legs", "airlines", "direct_km", detour, "duration_hours")
 
 
 def _deviations(trait: Column, quantiles: list[float] | None) -> Column:
@@ -69,7 +70,8 @@ def score_itineraries(lake: DataFrame) -> DataFrame:
         "detour": F.log("detour"),
         "duration": F.col("log_hours") - expected,
     }
-    usual = described.rows.agg(*[F.percentile_approx(trait, _CENTRAL_QUANTILES).alias(name) for name, trait in traits.items()])
+    centres = {name: F.percentile_approx(trait, _CENTRAL_QUANTILES) for name, trait in traits.items()}
+    usual = in_few_tasks(described.rows).agg(*named(**centres))
     deviations = {name: _deviations(traits[name], quantiles) for name, quantiles in usual.first().asDict().items()}
     strongest = F.greatest(*[record(size=size, trait=F.lit(name)) for name, size in deviations.items()])
     scores = named(expected_hours=F.exp(expected), score=F.sqrt(sum(size**2 for size in deviations.values())))

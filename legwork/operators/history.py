@@ -124,7 +124,8 @@ def revised_history(stored: DataFrame | None, lake: DataFrame, newest: DataFrame
         merged = merged.join(known, HISTORY_KEY, "full").withColumns(
             {"runs": F.sort_array(all_runs), "latest": F.greatest("latest", "known.latest")}
         )
-    marked = merged.join(lookup(newest), "workbook_id").withColumn("is_current", F.col("latest.updated") == F.col("updated"))
+    is_current = F.col("latest.updated") == F.col("updated")
+    marked = merged.join(lookup(newest), "workbook_id").withColumn("is_current", is_current)
     if stored is not None:
         marked = marked.where(~F.struct(*state).eqNullSafe(F.col("known")))
     return marked.select(*HISTORY_KEY, *state)

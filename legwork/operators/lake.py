@@ -114,7 +114,8 @@ def typed_view(lake: DataFrame) -> DataFrame:
 
 def stop_shares(lake: DataFrame) -> DataFrame:
     """Per run, the itineraries with each number of legs and their share of the run."""
-    counted = lake.groupBy(*RUN_KEY, whole_number("num_stops").alias("num_stops")).agg(F.count("*").alias("itineraries"))
+    stops = whole_number("num_stops").alias("num_stops")
+    counted = lake.groupBy(*RUN_KEY, stops).agg(F.count("*").alias("itineraries"))
     return counted.withColumn("pct", percent("itineraries", F.sum("itineraries").over(Window.partitionBy(*RUN_KEY))))
 
 
@@ -134,9 +135,10 @@ def inconsistencies(lake: DataFrame) -> DataFrame:
     """One row per published row and ``problem``: 'stops', 'lists', 'times', 'duration' or 'country'."""
     legs, seconds = F.col("legs"), times.seconds_between("departure_at", "arrival_at")
     duration_agrees = F.abs(number("duration") - seconds / times.HOUR) <= DURATION_TOLERANCE_HOURS
+    other_lists = ["airline_codes", "airline_names", "aircrafts", "widths"]
     is_sound = {
         "stops": whole_number("num_stops") == legs,
-        "lists": F.least(*[list_length(name) == legs for name in ("airline_codes", "airline_names", "aircrafts", "widths")]),
+        "lists": F.least(*[list_length(name) == legs for name in other_lists]),
         "times": seconds > 0,
         "duration": seconds.isNull() | duration_agrees,
         "country": present(*COUNTRY_PAIR),

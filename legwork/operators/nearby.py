@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import geo
-from legwork.functions.columns import named, or_zero, with_computed
+from legwork.functions.columns import or_zero, with_computed
 from legwork.operators.ranking import first_per_group, top_per_group
 from legwork.storage import checkpoint
 
@@ -19,8 +19,9 @@ _FINEST_LEVEL = 15
 def airport_positions(airport_entries: DataFrame) -> DataFrame:
     """Each code's ``position``: the first valid one that was mentioned."""
     described = airport_entries.groupBy("code", "latitude", "longitude").agg(F.min("entry_id").alias("entry_id"))
-    placed = with_computed(described, position=geo.position("latitude", "longitude")).dropna(subset=["code", "position"])
-    return first_per_group(placed.select("code", "entry_id", "position"), ["code"], ["entry_id"]).drop("entry_id")
+    placed = with_computed(described, position=geo.position("latitude", "longitude"))
+    usable = placed.select("code", "entry_id", "position").dropna()
+    return first_per_group(usable, ["code"], ["entry_id"]).drop("entry_id")
 
 
 def _with_cell(sites: DataFrame, radius_km: float) -> DataFrame:

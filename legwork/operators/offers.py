@@ -30,7 +30,9 @@ def route_counts(lake: DataFrame) -> DataFrame:
 def first_details(lake: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows by ``row_id``, with duration and times typed."""
     typed = named(
-        duration_hours=number("duration"), departure_dt=times.instant("departure_dt"), arrival_dt=times.instant("arrival_dt")
+        duration_hours=number("duration"),
+        departure_dt=times.instant("departure_dt"),
+        arrival_dt=times.instant("arrival_dt"),
     )
     return lake.orderBy("row_id").limit(count).select("row_id", *ROUTE_COLUMNS, *typed)
 
@@ -119,7 +121,8 @@ def undominated_options(lake: DataFrame) -> DataFrame:
     days, so a busy route is spread over many tasks.
     """
     option = [*TYPED_ROUTE, "departure_at", "arrival_at", "num_stops"]
-    typed = lake_rows.with_instants(lake.where(present(*TYPED_ROUTE))).withColumn("num_stops", whole_number("num_stops"))
+    routed = lake.where(present(*TYPED_ROUTE))
+    typed = lake_rows.with_instants(routed).withColumn("num_stops", whole_number("num_stops"))
     usable = typed.where(F.col("num_stops").isNotNull() & (F.col("arrival_at") > F.col("departure_at")))
     counted = usable.groupBy(*option).agg(*named(itineraries=F.count("*"), row_id=F.min("row_id")))
     earliest = first_per_group(counted, [*TYPED_ROUTE, "departure_at", "num_stops"], ["arrival_at"])

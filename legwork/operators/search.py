@@ -131,4 +131,5 @@ def response(lake: DataFrame, search: Search) -> DataFrame:
     )
     page, size = F.lit(search.page), F.lit(PAGE_SIZE)
     body = F.to_json(record(page=page, pageSize=size, data="listed.result", totalPages="total_pages"))
-    return answer.select(*named(page=page, page_size=size, total_pages="total_pages", row_ids="listed.row_id", body=body))
+    paging = named(page=page, page_size=size, total_pages="total_pages")
+    return answer.select(*paging, *named(row_ids="listed.row_id", body=body))

@@ -20,7 +20,7 @@ HEAVY_ONE_IN = 1000
 WEEK_DAYS = 7
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
+def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Every task hands on a summary per group, so a task per file split would swamp the one that merges them."""
     return rows.coalesce(2 * parallelism(rows.sparkSession))
 
@@ -38,7 +38,7 @@ def _merged_estimate(sketch: Column) -> Column:
 def distinct_estimates(segments: DataFrame) -> DataFrame:
     """Distinct itineraries, flights and routes per flight type, and overall with ``flight_type`` null."""
     counted = {"itineraries": ITINERARY_KEY, "flights": [*FLIGHT, "departure_time"], "routes": ROUTE}
-    sketches = _in_few_tasks(segments).groupBy("flight_type").agg(
+    sketches = in_few_tasks(segments).groupBy("flight_type").agg(
         F.count("*").alias("segments"), *[_distinct_sketch(columns).alias(name) for name, columns in counted.items()]
     )
     even_if_empty = segments.sparkSession.range(0, 1, 1, 1).select(F.col("id").alias("segments"))
@@ -54,7 +54,7 @@ def duration_quantiles(lake: DataFrame) -> DataFrame:
     """Median and tail travel times for each pair of countries."""
     quantiles = F.percentile_approx("hours", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        with_computed(_in_few_tasks(lake).where(present(*COUNTRY_PAIR)), hours=number("duration"))
+        with_computed(in_few_tasks(lake).where(present(*COUNTRY_PAIR)), hours=number("duration"))
         .where(F.col("hours") > 0)
         .groupBy(*COUNTRY_PAIR)
         .agg(F.count("*").alias("itineraries"), *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)])
@@ -68,7 +68,7 @@ def heavy_flights(segments: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     out of. A second broadcasts those candidates, which are never more than that, and counts just them.
     """
     flown = segments.where(filled(*FLIGHT)).select(*FLIGHT, F.xxhash64(*FLIGHT).alias("flight"))
-    counters = _in_few_tasks(flown).freqItems(["flight"], support=0.5 / one_in)
+    counters = in_few_tasks(flown).freqItems(["flight"], support=0.5 / one_in)
     candidates = counters.select(F.explode(counters.columns[0]).alias("flight"), F.lit(True).alias("is_candidate"))
     # All other flights are counted as one group, so that the total comes from the same pass.
     counts = (
@@ -86,7 +86,7 @@ def heavy_flights(segments: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
 
 def daily_offer_sketches(lake: DataFrame) -> DataFrame:
     """One ``sketch`` of the distinct offers per destination country and run day."""
-    usable = _in_few_tasks(lake).where(present("destination_country", *OFFER_KEY))
+    usable = in_few_tasks(lake).where(present("destination_country", *OFFER_KEY))
     return usable.groupBy("destination_country", run_day()).agg(_distinct_sketch(OFFER_KEY).alias("sketch"))
 
 

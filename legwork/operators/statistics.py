@@ -45,7 +45,9 @@ def flight_statistics(segments: DataFrame) -> DataFrame:
         .agg(*named(segments=F.sum("count"), itineraries=F.count("*")))
         .select(_levels(), "segments", "itineraries")
     )
-    cells = [record(measure=F.lit(name), value=F.col(column).cast("string")) for name, column in _DISTINCT_COUNTS.items()]
+    cells = [
+        record(measure=F.lit(name), value=F.col(column).cast("string")) for name, column in _DISTINCT_COUNTS.items()
+    ]
     values = segments.select(*SEARCH_KIND, rows_of(*cells)).distinct().select(_levels(), "measure", "value").distinct()
     even_if_empty = segments.sparkSession.range(0, 1, 1, 1).select(F.lit("overall").alias("level"))
     totals = (

@@ -43,8 +43,9 @@ def timetable(segments: DataFrame) -> DataFrame:
         sightings=F.sum(F.when(F.col("arrival_at").isNotNull(), F.col("count"))),
         workbooks=F.count("workbook_id"),
     )
-    sightings = timed(distinct_segments(segments.where(filled(*FLIGHT)), *FLIGHT, *TIME_TEXTS, "aircraft", "workbook_id"))
-    return sightings.select(*flight, rows_of(*ballots)).groupBy(*flight, *questions).count().groupBy(*flight).agg(*outcome)
+    sightings = distinct_segments(segments.where(filled(*FLIGHT)), *FLIGHT, *TIME_TEXTS, "aircraft", "workbook_id")
+    votes = timed(sightings).select(*flight, rows_of(*ballots)).groupBy(*flight, *questions).count()
+    return votes.groupBy(*flight).agg(*outcome)
 
 
 def daily_movements(segments: DataFrame) -> DataFrame:
@@ -102,11 +103,11 @@ def _departure_boards(flights: DataFrame) -> DataFrame:
     departs = F.unix_seconds("departure_at")
     ready = F.unix_seconds("arrival_at") + SHORTEST_TRANSFER
     days = F.sequence(times.day_number(departs - (LONGEST_TRANSFER - SHORTEST_TRANSFER)), times.day_number(departs))
-    leaving = named(airport="origin", other="destination", day=F.explode(days), second=departs, departs=F.lit(True))
-    waiting = named(airport="destination", other="origin", day=times.day_number(ready), second=ready, departs=F.lit(False))
+    leaving = named(airport="origin", other="destination", day=F.explode(days), second=departs)
+    waiting = named(airport="destination", other="origin", day=times.day_number(ready), second=ready)
     return (
-        flights.select(*leaving)
-        .unionByName(flights.select(*waiting))
+        flights.select(*leaving, F.lit(True).alias("departs"))
+        .unionByName(flights.select(*waiting, F.lit(False).alias("departs")))
         .groupBy("airport", "other", "day", "second")
         .agg(*named(departures=F.count_if("departs"), is_asked=F.bool_or(~F.col("departs"))))
     )
@@ -164,7 +165,8 @@ def _reach_per_airport(boards: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("airport", "day").orderBy(F.desc("second"))
     from_now = backwards.rowsBetween(Window.unboundedPreceding, 0)
     afterwards = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    goes_elsewhere = (F.col("then.lowest") != F.col("leaving.lowest")) | (F.col("then.highest") != F.col("leaving.lowest"))
+    bound_for = F.col("leaving.lowest")
+    goes_elsewhere = (F.col("then.lowest") != bound_for) | (F.col("then.highest") != bound_for)
     reach = named(
         flights=F.sum("flights").over(from_now),
         destinations=F.sum("destinations").over(from_now),

@@ -32,7 +32,8 @@ def approx_weekly_itineraries(spark: SparkSession, data_dir: str, output_dir: st
 
     Days stored by earlier calls still count, so the lake needs to hold only the new ones.
     """
-    summaries = KeyedTable(spark, output_folder(spark, output_dir, "offer-sketches"), ["destination_country", "run_day"])
+    folder = output_folder(spark, output_dir, "offer-sketches")
+    summaries = KeyedTable(spark, folder, ["destination_country", "run_day"])
     summaries.upsert(sketches.daily_offer_sketches(read_lake(spark, data_dir)))
     return sketches.weekly_offers(summaries.read())
 
@@ -48,7 +49,9 @@ def aircraft_width_model(spark: SparkSession, data_dir: str, train_before: str =
     return aircraft_width.predict_widths(read_segments(spark, data_dir), train_before)
 
 
-def airport_traffic_clusters(spark: SparkSession, data_dir: str, clusters: int = traffic_clusters.CLUSTERS) -> DataFrame:
+def airport_traffic_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = traffic_clusters.CLUSTERS
+) -> DataFrame:
     """Airports grouped by the time of day at which their flights leave."""
     return traffic_clusters.cluster_airports(read_segments(spark, data_dir), clusters)
 

@@ -48,7 +48,9 @@ def capacity_change_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.capacity_changes(read_lake(spark, data_dir))
 
 
-def itinerary_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
+def itinerary_history_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Merge the lake, in ``loads`` spans of whole run days, into the table of every itinerary ever published."""
     table = HistoryTable(spark, output_folder(spark, output_dir, "history"))
     for days in lake.in_day_spans(read_lake(spark, data_dir), loads):

@@ -31,7 +31,8 @@ def load_control_sheets(spark: SparkSession, data_dir: str, output_dir: str | No
         control_sheets.export_sheet(read_table(spark, data_dir, name), f"{folder}/{name}")
         return control_sheets.sheet_cells(control_sheets.load_sheet(spark, f"{folder}/{name}", name), name)
 
-    return reduce(DataFrame.union, run_together(spark, *[partial(reloaded_cells, name) for name in control_sheets.SHEETS]))
+    sheets = run_together(spark, *[partial(reloaded_cells, name) for name in control_sheets.SHEETS])
+    return reduce(DataFrame.union, sheets)
 
 
 def import_control_sheets(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def import_control_sheets(spark: SparkSession, data_dir: str, exports_dir: str |
 
 def airport_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the role sheet with the role that its marks give it; no search uses those with 'none'."""
-    return planning.with_roles(read_table(spark, data_dir, "role_sheet")).select("row_id", "workbook_id", "iata_code", "role")
+    return planning.with_roles(read_table(spark, data_dir, "role_sheet")).drop("origin_mark", "destination_mark")
 
 
 def parameter_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def plan_search_requests(
 
 def unbatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports of each request when batching is off: one request per flight type and query type."""
-    return planning.plan_requests(read_control_sheets(spark, data_dir), SEARCH_DATE, batch_size=None).drop("request_xml")
+    requests = planning.plan_requests(read_control_sheets(spark, data_dir), SEARCH_DATE, batch_size=None)
+    return requests.drop("request_xml")
 
 
 def fetch_search_results(

@@ -23,7 +23,7 @@ def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct description of an airport, with the country of its city."""
-    return dimensions.airports(read_table(spark, data_dir, "airport_entries"), read_table(spark, data_dir, "city_entries"))
+    return dimensions.airports(*(read_table(spark, data_dir, name) for name in ("airport_entries", "city_entries")))
 
 
 def carrier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def publish_latest_parquet(spark: SparkSession, data_dir: str, output_dir: str |
     latest = DataSet(spark, output_folder(spark, output_dir, "latest"))
     latest.replace(lake.as_text(lake.newest_runs(read_lake(spark, data_dir))))
     places = ["origin_iata", "origin_country", "via_iata", "destination_iata", "destination_country"]
-    return latest.read().select(*_IDENTITY, *_FLIGHTS, *places, *_JOURNEY, "duration_dt", "duration", "message", "updated")
+    shown = [*_IDENTITY, *_FLIGHTS, *places, *_JOURNEY, "duration_dt", "duration", "message", "updated"]
+    return latest.read().select(*shown)
 
 
 def refresh_database_table(spark: SparkSession, data_dir: str) -> DataFrame:

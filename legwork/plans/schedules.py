@@ -37,7 +37,9 @@ def airline_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.frequent_airline_sets(read_segments(spark, data_dir))
 
 
-def nearest_alternate_airports(spark: SparkSession, data_dir: str, count: int = 3, radius_km: float = 300.0) -> DataFrame:
+def nearest_alternate_airports(
+    spark: SparkSession, data_dir: str, count: int = 3, radius_km: float = 300.0
+) -> DataFrame:
     """For each airport, the nearest others within the radius that have departures."""
     entries = read_table(spark, data_dir, "airport_entries")
     return nearby.nearest_alternates(entries, read_segments(spark, data_dir), count, radius_km)

@@ -34,7 +34,11 @@ def routes_between_countries(
 
 
 def flight_details_between_countries(
-    spark: SparkSession, data_dir: str, origin: str = SAMPLE_ORIGIN, destination: str = SAMPLE_DESTINATION, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    origin: str = SAMPLE_ORIGIN,
+    destination: str = SAMPLE_DESTINATION,
+    count: int = 10,
 ) -> DataFrame:
     """The first few published itineraries from one country to another, with typed duration and times."""
     return offers.first_details(offers.between_countries(read_lake(spark, data_dir), origin, destination), count)

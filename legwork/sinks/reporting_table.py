@@ -65,8 +65,11 @@ ReportingTable = CatalogTable | JdbcTable
 def configured_table(spark: SparkSession) -> ReportingTable:
     """The table that the session's settings name; without any, one in a new database in shared storage."""
     name = spark.conf.get(NAME_SETTING, None)
-    settings = spark.conf.getAll
-    jdbc = {key.removeprefix(JDBC_SETTING_PREFIX): settings[key] for key in settings if key.startswith(JDBC_SETTING_PREFIX)}
+    jdbc = {
+        key.removeprefix(JDBC_SETTING_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(JDBC_SETTING_PREFIX)
+    }
     if jdbc:
         return JdbcTable(name or DEFAULT_TABLE, jdbc)
     return CatalogTable(TableName.parse(name) if name else TableName.in_new_database(spark, DEFAULT_TABLE))

@@ -116,7 +116,8 @@ class KeyedTable(DataSet):
             return
         changes = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
-            changes = changes.unionByName(clear.select(*self.key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
+            cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
+            changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._commit(changes, revision, is_whole=False)
         if len(self._in_force()) > self.CHANGES_BEFORE_FOLDING:
             self._commit(self.read(), revision, is_whole=True)
@@ -133,6 +134,7 @@ class KeyedTable(DataSet):
             (self._read(version).select("*", key, F.lit(version.revision).alias("_revision")) for version in later),
         )
         newest = changes.groupBy("_key").agg(F.max("_revision").alias("_newest"))
-        everything = rows.select("*", key, F.lit(False).alias("_cleared")).unionByName(changes, allowMissingColumns=True)
+        base = rows.select("*", key, F.lit(False).alias("_cleared"))
+        everything = base.unionByName(changes, allowMissingColumns=True)
         stands = F.col("_revision").eqNullSafe(F.col("_newest")) & ~F.col("_cleared")
         return everything.join(newest, "_key", "left").where(stands).select(*rows.columns)

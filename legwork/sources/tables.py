@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators.dimensions import Dimensions, Entries
 from legwork.schemas import TABLES
-from legwork.storage import glob_literal
+from legwork.storage import Location, glob_literal
 
 BATCH_BYTES_SETTING = "spark.legwork.stream.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
@@ -53,6 +53,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as they land, a bounded number of bytes per micro-batch."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    # Subfolders are partitions only if they are named for the table's own columns.
+    partitions = Location(spark, f"{data_dir}/{name}.parquet").glob(f"{{{','.join(TABLES[name].names)}}}=*")
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    if partitions:
+        return reader.parquet(f"{data_dir}/{name}.parquet")
     # The file source accepts a single file only when it is named by a pattern, hence the braces.
-    pattern = f"{glob_literal(str(data_dir))}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(f"{glob_literal(str(data_dir))}/{{{name}.parquet}}", recursiveFileLookup=True)

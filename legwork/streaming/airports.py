@@ -37,8 +37,9 @@ def follow_airports(airport_entries: DataFrame, city_entries: DataFrame, folder:
         revised = checkpoint(revised)
         descriptions.upsert(revised)
         touched = descriptions.read().join(revised.select("city"), "city", "left_semi")
-        city_mentions = touched.where(~F.col("is_airport")).select(*named(entry_id="first_entry_id", code="city"), "country", "name")
-        airports = dimensions.with_country(touched.where("is_airport").drop("country"), dimensions.cities(city_mentions))
+        as_entries = named(entry_id="first_entry_id", code="city", country="country", name="name")
+        cities = dimensions.cities(touched.where(~F.col("is_airport")).select(*as_entries))
+        airports = dimensions.with_country(touched.where("is_airport").drop("country"), cities)
         table.upsert(airports.select(*AIRPORT_KEY, "country", "mentions", "first_entry_id"))
 
     catch_up(condensed, folder, apply)

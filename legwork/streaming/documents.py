@@ -32,7 +32,8 @@ class CurrentSegments:
             return copies
         age = F.struct("fetched_at", "doc_id")
         known = self.files.read().select(*FILE_KEY, age.alias("known"))
-        return copies.join(known, FILE_KEY, "left").where(F.col("known").isNull() | (age > F.col("known"))).drop("known")
+        is_newer = F.col("known").isNull() | (age > F.col("known"))
+        return copies.join(known, FILE_KEY, "left").where(is_newer).drop("known")
 
     def _apply(self, documents: DataFrame, batch: int) -> None:
         """Bodies never enter the state: ``files`` holds only which copy is current, and is written last."""

@@ -9,7 +9,9 @@ from legwork.storage import Location
 # Rows count however late they come, so state is never expired. RocksDB keeps it off the heap and
 # saves only each micro-batch's changes. A session's own choice of these settings is respected.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

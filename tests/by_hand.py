@@ -87,8 +87,14 @@ def segments(document: dict) -> list[dict]:
             continue
         before = all_elements[begun[-1] : index]
         carrier, number = _last_values(before, "flight", "carrier", "number")
-        origin, destination, departure, arrival = _last_values(before, "leg", "origin", "destination", "departure", "arrival")
-        sound = {"flight": carrier, "leg": origin and destination, "aircraft": {"name", "width"} <= set(aircraft.attrib)}
+        origin, destination, departure, arrival = _last_values(
+            before, "leg", "origin", "destination", "departure", "arrival"
+        )
+        sound = {
+            "flight": carrier,
+            "leg": origin and destination,
+            "aircraft": {"name", "width"} <= set(aircraft.attrib),
+        }
         found.append(
             {
                 "doc_id": document["doc_id"],
@@ -121,7 +127,10 @@ def entries(documents: list[dict]) -> list[dict]:
     columns |= {name: name for name in ("country", "city", "latitude", "longitude", "width")}
     return [
         {"doc_id": document["doc_id"], "position": position, "kind": element.tag}
-        | {column: element.get(name) if name in ENTRY_ATTRIBUTES[element.tag] else None for column, name in columns.items()}
+        | {
+            column: element.get(name) if name in ENTRY_ATTRIBUTES[element.tag] else None
+            for column, name in columns.items()
+        }
         for document in sorted(documents, key=lambda d: d["doc_id"])
         for position, element in enumerate(elements(document), 1)
         if element.tag in ENTRY_ATTRIBUTES

@@ -16,11 +16,48 @@ CARRIERS = ["AA", "BB", "CC", "DD", "E5"]
 COUNTRIES = ["IT", "KE", "NA"]
 ODD_CODES = [None, "", " ", "aaa", "AAA ", "ZZZ"]
 MISSING = [None, "", "None", "nan", "NaT"]
-ODD_TEXT = [*MISSING, " ", "NA", "02", "1.10", 'say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', "#1", "l'é", " pad "]
+ODD_TEXT = [
+    *MISSING,
+    " ",
+    "NA",
+    "02",
+    "1.10",
+    'say "hi"',
+    '"',
+    '""',
+    "a,b",
+    "back\\slash\\",
+    '\\"',
+    "#1",
+    "l'é",
+    " pad ",
+]
 ODD_TEXT += ["two\nlines", "dos\r\nlines", "mac\rlines", "\n", "tab\tbed", "<&>", "a|b", "日本語", "\U0001f6eb", "﻿mark"]
-ODD_NUMBERS = [*MISSING, "1,5", "1e3", " 2", "2\n", "+2", ".5", "5.", "-0", "0", "-3.25", "2.0", "Infinity", "٣", "1234567890"]
+ODD_NUMBERS = [
+    *MISSING,
+    "1,5",
+    "1e3",
+    " 2",
+    "2\n",
+    "+2",
+    ".5",
+    "5.",
+    "-0",
+    "0",
+    "-3.25",
+    "2.0",
+    "Infinity",
+    "٣",
+    "1234567890",
+]
 ODD_TIMES = [*MISSING, "TBA", "2026-03-16T10:00", "2026-02-30T10:00Z", "2026-03-16T24:00Z", "2026-03-16T10:00+18:01"]
-ODD_TIMES += ["2026-03-16T10:00:60Z", " 2026-03-16T10:00Z", "2026-03-16T10:00Z\n", "2026-03-16T10:00:00.5Z", "2026-3-16T10:00Z"]
+ODD_TIMES += [
+    "2026-03-16T10:00:60Z",
+    " 2026-03-16T10:00Z",
+    "2026-03-16T10:00Z\n",
+    "2026-03-16T10:00:00.5Z",
+    "2026-3-16T10:00Z",
+]
 
 
 class _Maker(random.Random):
@@ -36,7 +73,9 @@ class _Maker(random.Random):
 
     def zoned(self, at: datetime) -> str | None:
         zone = timezone(timedelta(minutes=self.choice([0, 0, 60, -210, 345, 1080, -30])))
-        text = at.astimezone(zone).isoformat(self.choice("T "), "seconds" if at.second else self.choice(["minutes", "seconds"]))
+        text = at.astimezone(zone).isoformat(
+            self.choice("T "), "seconds" if at.second else self.choice(["minutes", "seconds"])
+        )
         return self.mostly(text.replace("+00:00", self.choice(["Z", "+00:00", "-00:00"])), ODD_TIMES, 0.05)
 
     def coordinate(self, usual: float) -> str | None:
@@ -45,7 +84,9 @@ class _Maker(random.Random):
     def legs(self) -> list[dict]:
         legs, place, at = [], self.airport(), self.moment()
         for _ in range(self.choice([1, 1, 2, 2, 3, 4])):
-            lands = at + timedelta(hours=self.mostly(self.choice([1, 2, 5]), [0, -1, 30]), seconds=self.mostly(0, [18, 54]))
+            lands = at + timedelta(
+                hours=self.mostly(self.choice([1, 2, 5]), [0, -1, 30]), seconds=self.mostly(0, [18, 54])
+            )
             carrier, to = self.mostly(self.choice(CARRIERS), ODD_CODES), self.airport()
             legs.append(
                 {
@@ -95,7 +136,11 @@ class _Maker(random.Random):
 
     def city_entry(self) -> dict:
         country = self.mostly(self.choice(COUNTRIES), [None, "XX", "it"], 0.15)
-        return {"code": self.mostly(self.choice(AIRPORTS), [None, ""]), "country": country, "name": self.choice(ODD_TEXT)}
+        return {
+            "code": self.mostly(self.choice(AIRPORTS), [None, ""]),
+            "country": country,
+            "name": self.choice(ODD_TEXT),
+        }
 
     def carrier_entry(self) -> dict:
         code = self.choice(CARRIERS)
@@ -112,22 +157,41 @@ class _Maker(random.Random):
             flight = self.element("flight", carrier=leg["airline_code"], number=self.mostly("007", [None, ""]))
             aircraft = self.element("aircraft", code="J", name=leg["aircraft"], width=leg["width"], city="stray")
             times = {"departure": leg["departure_time"], "arrival": leg["arrival_time"]}
-            flown = self.element("leg", aircraft * self.mostly(1, [0, 2]), origin=leg["origin"], destination=leg["destination"], **times)
-            parts += [self.mostly(flight, [""]), flown, self.mostly("", ["<!-- <leg/> -->", "<![CDATA[<solution/>]]>", "<legroom/>"])]
+            flown = self.element(
+                "leg", aircraft * self.mostly(1, [0, 2]), origin=leg["origin"], destination=leg["destination"], **times
+            )
+            parts += [
+                self.mostly(flight, [""]),
+                flown,
+                self.mostly("", ["<!-- <leg/> -->", "<![CDATA[<solution/>]]>", "<legroom/>"]),
+            ]
         return self.element("solution", "".join(parts))
 
     def body(self) -> str | None:
         carrier = self.carrier_entry()
         mentions = self.element("carrier", code=carrier["code"], name=carrier["name"], shortName=carrier["short_name"])
-        mentions += "".join(self.element("city", **self.city_entry()) + self.element("airport", **self.airport_entry()) for _ in "12")
+        mentions += "".join(
+            self.element("city", **self.city_entry()) + self.element("airport", **self.airport_entry()) for _ in "12"
+        )
         solutions = "".join(self.solution() for _ in range(self.randrange(5)))
-        early, late = self.mostly("", [self.solution()], 0.3), self.mostly("", ["<aircraft name='Spare' width='N'/>"], 0.3)
+        early = self.mostly("", [self.solution()], 0.3)
+        late = self.mostly("", ["<aircraft name='Spare' width='N'/>"], 0.3)
         body = f"<r><data>{mentions}</data>{early}<itineraryFullDetail>{solutions}</itineraryFullDetail>{late}</r>"
-        return self.mostly(body, [None, "", "timeout", "<error/>", body[:-2], body + "<r/>", "<r>&nbsp;</r>", f"<r>{solutions}</r>"], 0.15)
+        return self.mostly(
+            body,
+            [None, "", "timeout", "<error/>", body[:-2], body + "<r/>", "<r>&nbsp;</r>", f"<r>{solutions}</r>"],
+            0.15,
+        )
 
     def document(self) -> dict:
         name = f"results{self.choice(['ORIGIN', 'DESTINATION'])}-{self.choice('JJFH')}-batch{self.choice('1112')}.xml"
-        odd_names = [name + ".tmp", name + "\n", name.lower(), name.replace("batch", "batch0"), "resultsORIGIN-I-batch1.xml"]
+        odd_names = [
+            name + ".tmp",
+            name + "\n",
+            name.lower(),
+            name.replace("batch", "batch0"),
+            "resultsORIGIN-I-batch1.xml",
+        ]
         return {
             "workbook_id": self.randint(1, 8),
             "file_name": self.mostly(name, odd_names),
@@ -137,15 +201,22 @@ class _Maker(random.Random):
 
     def parameters(self) -> list[dict]:
         rows = []
+        singles = {"minConnectionTime": "60", "maxStopCount": "1", "daysAfter": "02", "summarizer": "all"}
         for workbook in range(1, 11):
-            for name, value in {"minConnectionTime": "60", "maxStopCount": "1", "daysAfter": "02", "summarizer": "all"}.items():
+            for name, usual in singles.items():
                 for _ in range(self.mostly(1, [0, 2], 0.07)):
-                    rows.append({"workbook_id": workbook, "element_name": name, "param_value": self.mostly(value, ODD_TEXT, 0.3)})
+                    value = self.mostly(usual, ODD_TEXT, 0.3)
+                    rows.append({"workbook_id": workbook, "element_name": name, "param_value": value})
             for _ in range(self.randrange(9)):
                 element = self.choice(["search", "searchControl", "search", "Search", None])
                 attribute = self.choice(["key", "Key", "max-size", None])
                 rows.append(
-                    {"workbook_id": workbook, "element_name": element, "attribute_name": attribute, "param_value": self.choice(ODD_TEXT)}
+                    {
+                        "workbook_id": workbook,
+                        "element_name": element,
+                        "attribute_name": attribute,
+                        "param_value": self.choice(ODD_TEXT),
+                    }
                 )
         return [*rows, {"element_name": "maxStopCount", "attribute_name": "unit", "param_value": "0"}]
 
@@ -165,18 +236,24 @@ class _Maker(random.Random):
             **dict.fromkeys(PLACEHOLDER_COLUMNS, self.choice([None, "None"])),
         }
         for name in ("airline_codes", "airline_names", "aircrafts", "widths"):
-            row[name] = "|".join(self.mostly(self.choice(CARRIERS), ["", "None", " AA"]) for _ in range(self.mostly(legs, [2], 0.03)))
+            row[name] = "|".join(
+                self.mostly(self.choice(CARRIERS), ["", "None", " AA"]) for _ in range(self.mostly(legs, [2], 0.03))
+            )
         for stop in STOPS:
             place = self.randrange(3)
             row[f"{stop}_iata"], row[f"{stop}_airport_name"] = AIRPORTS[place], self.choice(ODD_TEXT)
             row[f"{stop}_iso_country_code"] = COUNTRIES[place]
-            row[f"{stop}_latitude"], row[f"{stop}_longitude"] = self.coordinate(31 * place - 20), self.coordinate(170 - 160 * place)
+            row[f"{stop}_latitude"] = self.coordinate(31 * place - 20)
+            row[f"{stop}_longitude"] = self.coordinate(170 - 160 * place)
         return row
 
     def lake(self) -> list[dict]:
         offers = [self.offer() for _ in range(250)]
         runs = [
-            {"workbook_id": self.randint(1, 4), "updated": f"2026-03-{self.randint(1, 12):02d} {self.choice(['00:00:00', '23:59:59'])}"}
+            {
+                "workbook_id": self.randint(1, 4),
+                "updated": f"2026-03-{self.randint(1, 12):02d} {self.choice(['00:00:00', '23:59:59'])}",
+            }
             for _ in range(25)
         ]
         rows = []
@@ -184,20 +261,42 @@ class _Maker(random.Random):
             offer = self.choice(self.mostly(offers, [offers[:6]], 0.4))
             blanked = {name: self.choice(MISSING) for name in offer if self.random() < 0.02}
             retimed = self.mostly({}, [{"arrival_dt": self.zoned(self.moment(3))}], 0.15)
-            rows.append({"row_id": self.mostly(row_id, [2**62 + row_id]), **offer, **retimed, **blanked, **self.choice(runs)})
+            rows.append(
+                {"row_id": self.mostly(row_id, [2**62 + row_id]), **offer, **retimed, **blanked, **self.choice(runs)}
+            )
         return [*rows, {"row_id": 6000, "workbook_id": 1, "updated": "2026-03-06 12:00:00"}]
 
     def calls(self) -> list[dict]:
         filters = [("origin", "Italy"), ("origin", "Côte d'Ivoire"), ("origin", ""), ("origin_country", "ITALY")]
-        filters += [("destination", "Kenya"), ("destination", "x' OR '1'='1"), ("destination", "Namibia"), ("Origin Country", "Italy")]
-        filters += [("Flight Type", "J"), ("airline_name(s)", "AA"), ("Freighter Capacity % Change", "None"), ("via_iata", "")]
+        filters += [
+            ("destination", "Kenya"),
+            ("destination", "x' OR '1'='1"),
+            ("destination", "Namibia"),
+            ("Origin Country", "Italy"),
+        ]
+        filters += [
+            ("Flight Type", "J"),
+            ("airline_name(s)", "AA"),
+            ("Freighter Capacity % Change", "None"),
+            ("via_iata", ""),
+        ]
         filters += [("page", page) for page in ("1", "2", "03", "7", "999999999")]
-        bad = [("page", "0"), ("page", "-1"), ("page", " 1"), ("page", 2), ("Page", "1"), ("Origin", "Italy"), ("row_id", "1")]
+        bad = [
+            ("page", "0"),
+            ("page", "-1"),
+            ("page", " 1"),
+            ("page", 2),
+            ("Page", "1"),
+            ("Origin", "Italy"),
+            ("row_id", "1"),
+        ]
         bad += [("origin", None), ("origin", 5), ("destination", ["Kenya"]), ("", "")]
         rows = []
         for call_id in range(300):
             members = dict(self.mostly(self.choice(filters), bad) for _ in range(self.randrange(5)))
-            params = self.mostly(json.dumps(members), [None, "", "[]", "null", '"origin"', '{"origin": "Italy"', "{'page': '1'}"])
+            params = self.mostly(
+                json.dumps(members), [None, "", "[]", "null", '"origin"', '{"origin": "Italy"', "{'page': '1'}"]
+            )
             rows.append({"call_id": call_id, "called_at": self.moment(3), "params": params})
         return rows + self.choices(rows, k=30)
 
@@ -218,11 +317,17 @@ def generate(seed: int) -> dict[str, list[dict]]:
             for _ in range(260)
         ],
         "type_sheet": [
-            {"workbook_id": make.randint(3, 12), "code": make.choice([*"JJFHINjY", None, "", "J "]), "selected": make.choice(marks)}
+            {
+                "workbook_id": make.randint(3, 12),
+                "code": make.choice([*"JJFHINjY", None, "", "J "]),
+                "selected": make.choice(marks),
+            }
             for _ in range(70)
         ],
         "parameter_sheet": make.parameters(),
-        "country_sheet": [{"code": code, "name": name} for code, name in [*countries, *[("??", text) for text in ODD_TEXT]]],
+        "country_sheet": [
+            {"code": code, "name": name} for code, name in [*countries, *[("??", text) for text in ODD_TEXT]]
+        ],
         "result_documents": [make.document() for _ in range(150)],
         "staged_segments": make.segments(),
         "airport_entries": [make.airport_entry() for _ in range(120)],

@@ -19,7 +19,13 @@ NOON = datetime(2026, 3, 15, 12, tzinfo=UTC)
 NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Values for the columns that are never null, where a test doesn't care about them.
-_DEFAULTS = {"workbook_id": 1, "fetched_at": NOON, "staged_at": NOON, "called_at": NOON, "updated": "2026-03-01 00:00:00"}
+_DEFAULTS = {
+    "workbook_id": 1,
+    "fetched_at": NOON,
+    "staged_at": NOON,
+    "called_at": NOON,
+    "updated": "2026-03-01 00:00:00",
+}
 _TABLE_DEFAULTS = {
     "staged_segments": {"flight_type": "J", "query_type": "ORIGIN", "batch_number": 1, "solution_id": 1},
     "result_documents": {"file_name": "resultsORIGIN-J-batch1.xml"},
@@ -59,7 +65,9 @@ def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in ``data_dir``, or over those given in their place."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.register(name, replaced[name] if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet"))
+            connection.register(
+                name, replaced[name] if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
+            )
         return pa.table(connection.sql(sql))
 
 

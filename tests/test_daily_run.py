@@ -34,7 +34,9 @@ def parsed_by_hand(data_dir: str) -> dict:
     """The segment and entry tables that the planned requests' current answers stand for."""
     copies = by_hand.copies_by_file(table_rows(data_dir, "result_documents"))
     chosen = [copies[name][-1] for name in map(by_hand.answer_file, by_hand.requests(data_dir)) if name in copies]
-    rows = {"staged_segments": [segment | {"segment_id": segment["position"]} for segment in by_hand.valid_segments(chosen)]}
+    rows = {
+        "staged_segments": [segment | {"segment_id": segment["position"]} for segment in by_hand.valid_segments(chosen)]
+    }
     for kind in ("airport", "city", "carrier"):
         rows[f"{kind}_entries"] = [entry for entry in by_hand.entries(chosen) if entry["kind"] == kind]
     return {name: arrow_table(name, table) for name, table in rows.items()}
@@ -85,11 +87,14 @@ def test_a_rerun_after_a_stop_leaves_every_output_whole_and_single(spark, small_
     result = run(spark, small_dir, tmp_path, table=table)
 
     itineraries, latest = result.itineraries, DataSet(spark, f"{tmp_path}/latest").read()
-    assert_same_rows(read_dated_csv(spark, f"{tmp_path}/csv", itineraries.schema).drop("run_day"), itineraries.replace("", None))
+    assert_same_rows(
+        read_dated_csv(spark, f"{tmp_path}/csv", itineraries.schema).drop("run_day"), itineraries.replace("", None)
+    )
     assert itineraries.count() == latest.count() == table.count(spark) == result.table_load.row_count > 0
     assert set(PUBLISHED_COLUMNS) <= {name for name, kind in latest.dtypes if kind == "string"} == set(latest.columns)
     assert set(values_of(latest, *PLACEHOLDER_COLUMNS)) == {("None",) * 21}
-    assert {("num_stops", "int"), ("via_latitude", "double"), ("duration_dt", "string")} <= set(table.read(spark).dtypes)
+    declared = {("num_stops", "int"), ("via_latitude", "double"), ("duration_dt", "string")}
+    assert declared <= set(table.read(spark).dtypes)
 
 
 def test_a_failed_table_load_is_reported_and_the_files_are_still_written(spark, small_dir, tmp_path, monkeypatch):
@@ -109,7 +114,9 @@ def test_an_online_run_with_every_switch_off(spark, small_dir, tmp_path):
 
     work = Path(result.work_folder.removeprefix("file:"))
     requests = list(work.glob("requests/*/query*.xml"))
-    assert values_of(result.itineraries, "batch_number", "origin_country", "duration") == [(1, "Italy", 415.92)] * len(requests)
+    found = values_of(result.itineraries, "batch_number", "origin_country", "duration")
+    assert found == [(1, "Italy", 415.92)] * len(requests)
+    assert list(result.phase_seconds) == ["plan", "fetch", "parse", "process", "publish"]
     assert requests and list(work.glob("staging/segments/*/flight_type=*"))
     assert result.table_load is None
     assert [path.name for path in tmp_path.iterdir()] == ["runs"]

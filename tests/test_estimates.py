@@ -41,7 +41,11 @@ def many_segments(spark):
 
 def test_distinct_estimates(spark, any_dir):
     segments = table_rows(any_dir, "staged_segments")
-    counted = {"itineraries": ITINERARY_KEY, "flights": ["flight_no", "origin", "destination", "departure_time"], "routes": ["origin", "destination"]}
+    counted = {
+        "itineraries": ITINERARY_KEY,
+        "flights": ["flight_no", "origin", "destination", "departure_time"],
+        "routes": ["origin", "destination"],
+    }
     found = rows_of(estimates.approx_flight_statistics(spark, any_dir))
     assert Counter(row["flight_type"] for row in found) == Counter({None, *(row["flight_type"] for row in segments)})
     for row in found:
@@ -65,7 +69,10 @@ def test_full_sketches_stay_accurate_and_ignore_repeats_and_order(many_segments)
 def test_duration_quantiles(spark, any_dir):
     sql = f"""SELECT origin_country, destination_country, list({number("duration")}) FROM lake_itineraries
         WHERE {present("origin_country", "destination_country")} AND {number("duration")} > 0 GROUP BY ALL"""
-    durations = {(origin, destination): np.array(hours) for origin, destination, hours in map(dict.values, rows_of(run_sql(any_dir, sql)))}
+    durations = {
+        (origin, destination): np.array(hours)
+        for origin, destination, hours in map(dict.values, rows_of(run_sql(any_dir, sql)))
+    }
     found = values_of(estimates.approx_duration_quantiles(spark, any_dir), "*")
     assert [row[:3] for row in found] == sorted((*pair, len(hours)) for pair, hours in durations.items())
     for row in found:
@@ -83,7 +90,8 @@ def test_heavy_flights(spark, any_dir):
 
 
 def test_a_flight_on_the_threshold_survives_a_flood_of_rare_ones(many_segments):
-    assert values_of(sketches.heavy_flights(many_segments), "flight_no", "segments") == [("HOT", 100_000), ("JUST", 300)]
+    heavy = sketches.heavy_flights(many_segments)
+    assert values_of(heavy, "flight_no", "segments") == [("HOT", 100_000), ("JUST", 300)]
 
 
 def test_weekly_offers(spark, any_dir):
@@ -94,7 +102,9 @@ def test_weekly_offers(spark, any_dir):
         offers[row["destination_country"], day].add((row["flight_type"], row["flights"], row["departure_dt"]))
 
     def week(country, last_day):
-        return set().union(*(seen for (name, day), seen in offers.items() if name == country and 0 <= (last_day - day).days < 7))
+        return set().union(
+            *(seen for (name, day), seen in offers.items() if name == country and 0 <= (last_day - day).days < 7)
+        )
 
     expected = [(*key, about(len(offers[key])), about(len(week(*key)))) for key in sorted(offers)]
     assert values_of(estimates.approx_weekly_itineraries(spark, any_dir), "*") == expected
@@ -103,19 +113,24 @@ def test_weekly_offers(spark, any_dir):
 def test_weekly_offers_need_only_the_stored_summaries_of_earlier_days(spark, messy_dir, tmp_path):
     lake = table_rows(messy_dir, "lake_itineraries")
     for is_late in (False, True):
-        part = write_tables(tmp_path / str(is_late), lake_itineraries=[row for row in lake if (row["updated"] > "2026-03-06") == is_late])
+        part = write_tables(
+            tmp_path / str(is_late),
+            lake_itineraries=[row for row in lake if (row["updated"] > "2026-03-06") == is_late],
+        )
         stepwise = estimates.approx_weekly_itineraries(spark, part, str(tmp_path / "sketches"))
     assert_same_rows(stepwise, estimates.approx_weekly_itineraries(spark, messy_dir))
 
 
 def test_flight_times_are_labelled_and_predicted_for_every_placed_leg(spark, any_dir):
-    placed_sql = f"SELECT code FROM airport_entries WHERE abs({number('latitude')}) <= 90 AND abs({number('longitude')}) <= 180"
+    is_placed = f"abs({number('latitude')}) <= 90 AND abs({number('longitude')}) <= 180"
+    placed_sql = f"SELECT code FROM airport_entries WHERE {is_placed}"
     placed, expected = set(run_sql(any_dir, placed_sql)["code"].to_pylist()) - {None}, []
     for segment_id, segment in sorted(distinct_segments(any_dir).items()):
         leaves, lands = zoned(segment["departure_time"]), zoned(segment["arrival_time"])
         if leaves and {segment["origin"], segment["destination"]} <= placed:
             minutes = (lands - leaves).total_seconds() / 60 if lands else 0
-            label = ("train" if leaves < TRAIN_BEFORE else "test", minutes) if 0 < minutes < 1440 else ("unlabelled", None)
+            split = "train" if leaves < TRAIN_BEFORE else "test"
+            label = (split, minutes) if 0 < minutes < 1440 else ("unlabelled", None)
             expected.append((segment_id, *label))
     found = values_of(estimates.flight_time_model(spark, any_dir), "*")
     assert [row[:3] for row in found] == expected
@@ -138,7 +153,9 @@ def test_widths_are_labelled_and_predicted_for_every_leg(spark, any_dir):
         return "train" if leaves and leaves < TRAIN_BEFORE else "test", segment["width"]
 
     found = values_of(estimates.aircraft_width_model(spark, any_dir), "*")
-    assert [row[:3] for row in found] == [(key, *label(segment)) for key, segment in sorted(distinct_segments(any_dir).items())]
+    assert [row[:3] for row in found] == [
+        (key, *label(segment)) for key, segment in sorted(distinct_segments(any_dir).items())
+    ]
     assert {row[3] for row in found} <= {"W", "N", "R"}
 
 
@@ -146,17 +163,21 @@ def test_widths_are_labelled_and_predicted_for_every_leg(spark, any_dir):
 def test_widths_beat_the_commonest_on_held_out_legs(spark, request, tables):
     found = estimates.aircraft_width_model(spark, request.getfixturevalue(tables)).toPandas()
     train, test = found[found.split == "train"], found[found.split == "test"]
-    assert (test.predicted_width != test.actual_width).mean() <= 0.6 * (test.actual_width != train.actual_width.mode()[0]).mean()
+    commonest = train.actual_width.mode()[0]
+    assert (test.predicted_width != test.actual_width).mean() <= 0.6 * (test.actual_width != commonest).mean()
 
 
 def test_held_out_answers_have_no_effect_on_predictions(spark, small_dir):
     segments, entries = read_segments(spark, small_dir), read_table(spark, small_dir, "airport_entries")
 
     def hiding(*names):
-        return segments.withColumns({name: F.when(F.col("departure_time") < "2026-03-21", F.col(name)) for name in names})
+        return segments.withColumns(
+            {name: F.when(F.col("departure_time") < "2026-03-21", F.col(name)) for name in names}
+        )
 
     def minutes(rows):
-        return flight_time.predict_flight_times(rows, entries, estimates.TRAIN_BEFORE).select("segment_id", "predicted_minutes")
+        predicted = flight_time.predict_flight_times(rows, entries, estimates.TRAIN_BEFORE)
+        return predicted.select("segment_id", "predicted_minutes")
 
     def widths(rows):
         return aircraft_width.predict_widths(rows, estimates.TRAIN_BEFORE).select("segment_id", "predicted_width")
@@ -167,8 +188,10 @@ def test_held_out_answers_have_no_effect_on_predictions(spark, small_dir):
 
 def test_models_predict_even_with_nothing_to_learn_from(spark, messy_dir):
     long_ago = "2000-01-01 00:00Z"
-    assert all(0 < minutes < np.inf for (minutes,) in values_of(estimates.flight_time_model(spark, messy_dir, long_ago), "predicted_minutes"))
-    assert all(width in "WNR" for (width,) in values_of(estimates.aircraft_width_model(spark, messy_dir, long_ago), "predicted_width"))
+    all_minutes = values_of(estimates.flight_time_model(spark, messy_dir, long_ago), "predicted_minutes")
+    all_widths = values_of(estimates.aircraft_width_model(spark, messy_dir, long_ago), "predicted_width")
+    assert all(0 < minutes < np.inf for (minutes,) in all_minutes)
+    assert all(width in "WNR" for (width,) in all_widths)
 
 
 def test_departure_profiles(spark, any_dir):
@@ -176,7 +199,9 @@ def test_departure_profiles(spark, any_dir):
     for segment in distinct_segments(any_dir).values():
         if segment["origin"] and (leaves := zoned(segment["departure_time"])):
             parts[segment["origin"]].append(leaves.hour // 6)
-    expected = [(code, len(own), *[own.count(n) / len(own) for n in range(4)]) for code, own in parts.items() if len(own) >= 5]
+    expected = [
+        (code, len(own), *[own.count(n) / len(own) for n in range(4)]) for code, own in parts.items() if len(own) >= 5
+    ]
     assert values_of(estimates.airport_traffic_clusters(spark, any_dir).drop("cluster"), "*") == sorted(expected)
 
 
@@ -208,7 +233,10 @@ def test_planted_oddities_are_sent_to_review_for_the_right_reason(spark, sample_
     ]
     rows = [usual | change | {"row_id": -1 - n} for n, (change, _) in enumerate(planted)]
     lake = [*table_rows(sample_dir, "lake_itineraries"), usual | {"row_id": 0}, *rows]
-    found = {row["row_id"]: row for row in rows_of(estimates.unusual_itineraries(spark, write_tables(tmp_path, lake_itineraries=lake)))}
+    found = {
+        row["row_id"]: row
+        for row in rows_of(estimates.unusual_itineraries(spark, write_tables(tmp_path, lake_itineraries=lake)))
+    }
     assert [(found[row["row_id"]]["needs_review"], found[row["row_id"]]["main_reason"]) for row in rows] == [
         (True, reason) for _, reason in planted
     ]

@@ -24,11 +24,22 @@ few_examples = hypothesis_settings(max_examples=6, deadline=None, derandomize=Tr
 
 
 def evaluate(spark, kind: str, values: list, *expressions) -> list[tuple]:
-    return [tuple(row) for row in spark.createDataFrame([(value,) for value in values], f"v {kind}").select(*expressions).collect()]
+    rows = spark.createDataFrame([(value,) for value in values], f"v {kind}")
+    return [tuple(row) for row in rows.select(*expressions).collect()]
 
 
 def test_zoned_times(spark):
-    dates = ["2026-03-16", "2024-02-29", "2026-02-29", "2026-04-31", "2026-13-01", "1582-10-10", "0001-01-01", "0000-01-01", "9999-12-31"]
+    dates = [
+        "2026-03-16",
+        "2024-02-29",
+        "2026-02-29",
+        "2026-04-31",
+        "2026-13-01",
+        "1582-10-10",
+        "0001-01-01",
+        "0000-01-01",
+        "9999-12-31",
+    ]
     clocks = ["T00:00", " 23:59:59", "T24:00", "T12:60", "T12:00:60", "  12:00", "t12:00", "T1:00"]
     offsets = ["Z", "z", "", "+00:00", "-00:00", "-00:30", "+05:45", "-18:00", "+18:01", "+01:60", "+0100", "+01"]
     texts = [*ODD_TIMES, *(day + clock + offset for day in dates for clock in clocks for offset in offsets)]
@@ -49,15 +60,30 @@ def test_halves_of_a_hundredth_go_away_from_zero(spark):
 
 
 def test_numbers_are_read_strictly(spark):
-    read = {"7": (7.0, 7), "007": (7.0, 7), "-2.50": (-2.5, None), "2.0": (2.0, None), "1234567890": (1234567890.0, None)}
-    read |= dict.fromkeys([None, "", "nan", "Infinity", "1e3", "1,5", " 1", "1\n", "+1", ".5", "5.", "1d", "٣"], (None, None))
+    read = {
+        "7": (7.0, 7),
+        "007": (7.0, 7),
+        "-2.50": (-2.5, None),
+        "2.0": (2.0, None),
+        "1234567890": (1234567890.0, None),
+    }
+    read |= dict.fromkeys(
+        [None, "", "nan", "Infinity", "1e3", "1,5", " 1", "1\n", "+1", ".5", "5.", "1d", "٣"], (None, None)
+    )
     assert evaluate(spark, "string", list(read), text.number("v"), text.whole_number("v")) == list(read.values())
 
 
 def test_distances(spark):
-    trips = {("0", "179.5", "0", "-179.5"): 111.195, ("90", "0", "-90", "0"): 20015.087, ("1", "2", "1", "2"): 0, ("91", "0", "0", "0"): None}
+    trips = {
+        ("0", "179.5", "0", "-179.5"): 111.195,
+        ("90", "0", "-90", "0"): 20015.087,
+        ("1", "2", "1", "2"): 0,
+        ("91", "0", "0", "0"): None,
+    }
     v = F.col("v")
-    found = evaluate(spark, "array<string>", list(trips), geo.distance_km(geo.position(v[0], v[1]), geo.position(v[2], v[3])))
+    found = evaluate(
+        spark, "array<string>", list(trips), geo.distance_km(geo.position(v[0], v[1]), geo.position(v[2], v[3]))
+    )
     assert [km for (km,) in found] == pytest.approx(list(trips.values()), abs=0.001)
 
 
@@ -98,8 +124,11 @@ def test_bytes_decide_a_broadcast_not_rows(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(conf):
-        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: conf.get("set")))
+        return SimpleNamespace(
+            conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: conf.get("set"))
+        )
 
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared", "set": "hdfs:///shared/1"})) == "hdfs:///shared"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared", "set": "hdfs:///shared/1"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

@@ -30,11 +30,17 @@ def sparse_dir(tmp_path_factory):
     stops = [HUB, *random.Random(1).sample([f"S{n:02}" for n in range(24)], 24)]
     ring = random.Random(2).sample([f"R{n:03}" for n in range(300)], 300)
     legs = [leg(a, b, 2 * n, 2 * n + 1) for n, (a, b) in enumerate(pairwise(stops))]
-    legs += [leg(HUB, stops[5], 0, 9), leg(stops[2], HUB, 5, 6), leg(stops[1], "MISSED", 1.99, 3), leg(HUB, "GONE", -0.01, 1)]
+    legs += [
+        leg(HUB, stops[5], 0, 9),
+        leg(stops[2], HUB, 5, 6),
+        leg(stops[1], "MISSED", 1.99, 3),
+        leg(HUB, "GONE", -0.01, 1),
+    ]
     legs += [leg(HUB, stops[8], 0, 20), leg(stops[8], "END", 21, 22)]
     legs += [leg(a, b, flight_type="F") for a, b in pairwise([*ring, ring[0]])]
     rows = [row | {"solution_id": n} for n, row in enumerate(legs)]
-    for n, (start, end) in enumerate([(stops[1], stops[-1]), (stops[2], "END"), (stops[9], stops[3]), (stops[2], "GONE")]):
+    far_apart = [(stops[1], stops[-1]), (stops[2], "END"), (stops[9], stops[3]), (stops[2], "GONE")]
+    for n, (start, end) in enumerate(far_apart):
         rows += [leg(start, "", solution_id=-1 - n), leg("", end, solution_id=-1 - n)]
     return write_tables(tmp_path_factory.mktemp("sparse"), staged_segments=rows)
 
@@ -51,7 +57,10 @@ def linking(data_dir: str) -> list[dict]:
 
 
 def flights(data_dir: str) -> list[tuple]:
-    timed = [(zoned(row["departure_time"]), zoned(row["arrival_time"]), row["origin"], row["destination"]) for row in linking(data_dir)]
+    timed = [
+        (zoned(row["departure_time"]), zoned(row["arrival_time"]), row["origin"], row["destination"])
+        for row in linking(data_dir)
+    ]
     return sorted({flight for flight in timed if flight[0] and flight[1] and flight[1] > flight[0]})
 
 
@@ -77,7 +86,9 @@ def dijkstra(graph: dict, start: str) -> dict[str, int]:
 def test_reach(spark, graph_dir):
     links = [(a, b, int((lands - leaves).total_seconds())) for leaves, lands, a, b in flights(graph_dir)]
     legs, seconds = dijkstra(neighbours((a, b, 1) for a, b, _ in links), HUB), dijkstra(neighbours(links), HUB)
-    assert values_of(network.reach_from_hub(spark, graph_dir), "*") == [(code, legs[code], seconds[code]) for code in sorted(legs)]
+    assert values_of(network.reach_from_hub(spark, graph_dir), "*") == [
+        (code, legs[code], seconds[code]) for code in sorted(legs)
+    ]
 
 
 def test_earliest_arrivals(spark, graph_dir):
@@ -93,7 +104,9 @@ def test_earliest_arrivals(spark, graph_dir):
 
 
 def test_components(spark, graph_dir):
-    ends = [((row["flight_type"], row["origin"]), (row["flight_type"], row["destination"])) for row in linking(graph_dir)]
+    ends = [
+        ((row["flight_type"], row["origin"]), (row["flight_type"], row["destination"])) for row in linking(graph_dir)
+    ]
     graph, expected = neighbours(link for a, b in ends for link in ((a, b, 1), (b, a, 1))), {}
     for lowest in sorted(graph):
         if lowest not in expected:
@@ -114,7 +127,9 @@ def test_importance_is_within_a_thousandth_of_the_exact_solution(spark, graph_di
             flow[index[destination], index[origin]] = weight
         assert [out for _, _, out in found] == flow.sum(axis=0).tolist()
         flow[:, flow.sum(axis=0) == 0] = 1
-        exact = np.linalg.solve(np.eye(len(index)) - 0.85 * flow / flow.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+        exact = np.linalg.solve(
+            np.eye(len(index)) - 0.85 * flow / flow.sum(axis=0), np.full(len(index), 0.15 / len(index))
+        )
         assert [score for _, score, _ in found] == pytest.approx(exact, rel=0.001)
         assert sum(score for _, score, _ in found) == pytest.approx(1, abs=1e-9)
 

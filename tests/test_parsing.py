@@ -89,7 +89,9 @@ def test_table_sizes(spark, any_dir, documents):
         return [tuple(entry[name] for name in names) for entry in entries if entry["kind"] == kind]
 
     cities = {code for (code,) in described("city", "code")} - {None}
-    airports = {row for row in described("airport", "city", "code", "name", "latitude", "longitude") if row[0] in cities}
+    airports = {
+        row for row in described("airport", "city", "code", "name", "latitude", "longitude") if row[0] in cities
+    }
     assert values_of(parsing.reference_table_sizes(spark, any_dir), "*") == [
         ("aircraft", len(described("aircraft")), 3),
         ("airport", len(airports), 6),
@@ -105,8 +107,12 @@ def test_table_sizes(spark, any_dir, documents):
         pytest.param(answer(SOLUTION, before=SOLUTION), [1], [], id="solutions before the detail don't count"),
         pytest.param(answer(SOLUTION, after=AIRCRAFT), [1, 1], [], id="the last solution never ends"),
         pytest.param(answer(f"{FLIGHT}{LEG}{AIRCRAFT}<solution/>{SOLUTION}"), [2], [], id="empty solutions count"),
-        pytest.param(answer(f"{SOLUTION}<solution>{LEG}{AIRCRAFT}</solution>"), [1], [(2, "flight")], id="no carry-over"),
-        pytest.param(answer(f"{SOLUTION}<leg origin='AMS'/>{AIRCRAFT}"), [1], [(1, "leg")], id="a bad leg hides a good one"),
+        pytest.param(
+            answer(f"{SOLUTION}<solution>{LEG}{AIRCRAFT}</solution>"), [1], [(2, "flight")], id="no carry-over"
+        ),
+        pytest.param(
+            answer(f"{SOLUTION}<leg origin='AMS'/>{AIRCRAFT}"), [1], [(1, "leg")], id="a bad leg hides a good one"
+        ),
         pytest.param(answer(SOLUTION.replace(' width="W"', "")), [], [(1, "aircraft")], id="aircraft without width"),
         pytest.param(answer(SOLUTION.replace("2026-03-27T14:55+01:00", "")), [1], [], id="an empty time is kept"),
         pytest.param(answer(f"<!--{SOLUTION}--><![CDATA[{SOLUTION}]]>"), [], [], id="comments and CDATA are no markup"),
@@ -124,7 +130,9 @@ def test_segment_rules(spark, body, valid, rejected):
 def test_staging_again_replaces_only_those_documents(spark, tmp_path):
     def stage(name, *documents):
         data_dir = write_tables(tmp_path / name, result_documents=documents)
-        return values_of(parsing.parse_and_stage_segments(spark, data_dir, str(tmp_path / "out")), "doc_id", "solution_id")
+        return values_of(
+            parsing.parse_and_stage_segments(spark, data_dir, str(tmp_path / "out")), "doc_id", "solution_id"
+        )
 
     first = [{"body": answer(SOLUTION * 2)}, {"body": answer(SOLUTION)}, {"body": answer(SOLUTION)}, {"body": "<cut"}]
     assert stage("first", *first) == stage("same", *first) == [(1, 1), (1, 2), (2, 1), (3, 1)]
@@ -150,11 +158,16 @@ def test_a_folder_of_xml_files_is_staged(spark, tmp_path):
         path.write_bytes(content)
 
     for _ in range(2):
-        staged = parsing.parse_and_stage_segments(spark, "", str(tmp_path / "out"), xml_dir=str(tmp_path / "saved answers"))
+        staged = parsing.parse_and_stage_segments(
+            spark, "", str(tmp_path / "out"), xml_dir=str(tmp_path / "saved answers")
+        )
     assert values_of(staged, "workbook_id", "flight_type", "query_type", "batch_number", "solution_id") == [
         (0, "J", "DESTINATION", 10, 1),
         (7, "F", "ORIGIN", 2, 1),
         (7, "F", "ORIGIN", 2, 2),
     ]
     set_aside = Staging(spark, str(tmp_path / "out")).unusable_documents.read()
-    assert values_of(set_aside, "file_name", "status") == [("notes (1).xml", "bad_name"), ("resultsORIGIN-F-batch3.xml", "malformed")]
+    assert values_of(set_aside, "file_name", "status") == [
+        ("notes (1).xml", "bad_name"),
+        ("resultsORIGIN-F-batch3.xml", "malformed"),
+    ]

@@ -13,7 +13,10 @@ from legwork.sources.control_sheets import MissingColumns, load_sheet
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, values_of, write_tables
 
-SINGLES = [{"element_name": name, "param_value": "1"} for name in ("minConnectionTime", "maxStopCount", "daysAfter", "summarizer")]
+SINGLES = [
+    {"element_name": name, "param_value": "1"}
+    for name in ("minConnectionTime", "maxStopCount", "daysAfter", "summarizer")
+]
 
 
 def request_path(request: dict) -> str:
@@ -29,16 +32,24 @@ def test_requests_and_their_files(spark, any_dir, tmp_path):
     assert_same_rows(planned.drop("request_xml"), by_hand.requests(any_dir))
 
     requests = rows_of(planned)
-    assert files_in(tmp_path / "requests") == {request_path(request): request["request_xml"].encode() for request in requests}
+    assert files_in(tmp_path / "requests") == {
+        request_path(request): request["request_xml"].encode() for request in requests
+    }
 
-    attributes, singles = rows_of(run_sql(any_dir, PARAMETER_MAPS_SQL)), rows_of(run_sql(any_dir, PARAMETER_VALUE_CHECK_SQL))
+    attributes = rows_of(run_sql(any_dir, PARAMETER_MAPS_SQL))
+    singles = rows_of(run_sql(any_dir, PARAMETER_VALUE_CHECK_SQL))
     for request in requests:
         own_attributes = [row for row in attributes if row["workbook_id"] == request["workbook_id"]]
-        values = {row["element_name"]: row["param_value"] or "" for row in singles if row["workbook_id"] == request["workbook_id"]}
+        values = {
+            row["element_name"]: row["param_value"] or ""
+            for row in singles
+            if row["workbook_id"] == request["workbook_id"]
+        }
         search = ElementTree.fromstring(request["request_xml"].encode())
         [control], summarizer = search
         service_type, journey = control
-        assert [element.tag for element in (search, search[0], control, journey)] == ["search", "inputs", "searchControl", "slice"]
+        nesting = [element.tag for element in (search, search[0], control, journey)]
+        assert nesting == ["search", "inputs", "searchControl", "slice"]
         for element in (search, control):
             given = [row for row in own_attributes if row["element_name"] == element.tag]
             assert element.attrib == {row["attribute_name"]: row["param_value"] or "" for row in given}
@@ -57,7 +68,9 @@ def test_requests_and_their_files(spark, any_dir, tmp_path):
 )
 def test_batch_boundaries(spark, tmp_path, codes, sizes):
     roles = [{"iata_code": f"C{n}", "origin_mark": "X"} for n in range(codes)]
-    data_dir = write_tables(tmp_path, role_sheet=roles, parameter_sheet=SINGLES, type_sheet=[{"code": "J", "selected": "X"}])
+    data_dir = write_tables(
+        tmp_path, role_sheet=roles, parameter_sheet=SINGLES, type_sheet=[{"code": "J", "selected": "X"}]
+    )
     planned = values_of(planning.plan_search_requests(spark, data_dir), "batch_number", "origins")
     assert [len(origins) for _, origins in planned] == sizes
     assert [code for _, origins in planned for code in origins] == [role["iata_code"] for role in roles]
@@ -92,7 +105,9 @@ def test_resume(spark, any_dir, tmp_path):
         saved = copies.get(by_hand.answer_file(request), [])
         del request["origins"], request["destinations"]
         status = by_hand.status(saved[-1]).replace("ok", "done") if saved else "absent"
-        expected.append(request | {"attempts": len(saved), "doc_id": saved[-1]["doc_id"] if saved else None, "status": status})
+        expected.append(
+            request | {"attempts": len(saved), "doc_id": saved[-1]["doc_id"] if saved else None, "status": status}
+        )
     assert_same_rows(planning.resume_stopped_run(spark, any_dir, str(tmp_path)), expected)
     assert set(files_in(tmp_path / "requests")) == {request_path(row) for row in expected if row["status"] != "done"}
 
@@ -115,7 +130,9 @@ def test_search_yield(spark, any_dir):
 
 
 def test_a_spreadsheet_export_loads_by_column_name(spark, tmp_path):
-    (tmp_path / "countries.csv").write_bytes('\ufeffname,region,code,row_id\r\n"Two\nlines",x,NA,1\r\n,y,02,2\r\n'.encode())
+    (tmp_path / "countries.csv").write_bytes(
+        '\ufeffname,region,code,row_id\r\n"Two\nlines",x,NA,1\r\n,y,02,2\r\n'.encode()
+    )
     loaded = load_sheet(spark, str(tmp_path / "countries.csv"), "country_sheet")
     assert values_of(loaded, "*") == [(1, "NA", "Two\nlines"), (2, "02", None)]
 

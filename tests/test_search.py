@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, rows_of, run_sql, settings, table_ro
 
 
 def test_the_response_holds_the_second_page_as_text(spark, any_dir):
-    matches = sorted((row for row in table_rows(any_dir, "lake_itineraries") if row["flight_type"] == "J"), key=lambda row: row["row_id"])
+    lake = sorted(table_rows(any_dir, "lake_itineraries"), key=lambda row: row["row_id"])
+    matches = [row for row in lake if row["flight_type"] == "J"]
     listed, pages = matches[100:200], max(1, -(-len(matches) // 100))
 
     def member(row):
@@ -24,7 +25,12 @@ def test_the_response_holds_the_second_page_as_text(spark, any_dir):
         return stored | {"airlines": row["airline_names"] or "", "duration_hours": hours}
 
     [answer] = rows_of(serving.search_response_json(spark, any_dir))
-    assert json.loads(answer.pop("body")) == {"page": 2, "pageSize": 100, "totalPages": pages, "data": list(map(member, listed))}
+    assert json.loads(answer.pop("body")) == {
+        "page": 2,
+        "pageSize": 100,
+        "totalPages": pages,
+        "data": list(map(member, listed)),
+    }
     assert answer == {"page": 2, "page_size": 100, "total_pages": pages, "row_ids": [row["row_id"] for row in listed]}
 
 
@@ -61,13 +67,21 @@ def test_an_error_response_names_the_fault_and_repeats_the_call(spark, tmp_path)
 
 def test_filter_names_have_several_spellings():
     call = {"origin": "a", "Airline Name(s)": "b", "freighter_capacity_%_change": "c", "page": "03"}
-    assert Search.from_params(call) == Search((("origin_country", "a"), ("airline_names", "b"), ("freighter_capacity_pct_change", "c")), 3)
+    assert Search.from_params(call) == Search(
+        (("origin_country", "a"), ("airline_names", "b"), ("freighter_capacity_pct_change", "c")), 3
+    )
     assert Search.from_params(None) == Search()
 
 
 @pytest.mark.parametrize(
     "params",
-    [{"sort": "x"}, {"Origin": "Italy"}, {"row_id": "1"}, {"origin": None}, *({"page": page} for page in ("0", "-1", "1.5", "", "٣", "1\n"))],
+    [
+        {"sort": "x"},
+        {"Origin": "Italy"},
+        {"row_id": "1"},
+        {"origin": None},
+        *({"page": page} for page in ("0", "-1", "1.5", "", "٣", "1\n")),
+    ],
 )
 def test_bad_calls_are_rejected(params):
     with pytest.raises(BadSearch):

@@ -47,7 +47,9 @@ def test_each_request_is_sent_once_and_only_answers_are_saved(spark, messy_dir,
             tally.write("x")
         return Reply(403, b"") if b"<permittedServiceType>F<" in request else Reply(200, request)
 
-    fetched = planning.fetch_search_results(spark, messy_dir, str(tmp_path), service=SearchService(echo_unless_cargo, connections=3))
+    fetched = planning.fetch_search_results(
+        spark, messy_dir, str(tmp_path), service=SearchService(echo_unless_cargo, connections=3)
+    )
     outcomes = rows_of(fetched)
     assert len(outcomes) == fetched.count() == len(calls.read_text()) == len(by_hand.requests(messy_dir))
     assert {outcome["status"] for outcome in outcomes} == {"saved", "failed"}

@@ -25,7 +25,9 @@ from tests.support import assert_same_rows, frame, land, run_sql, settings, valu
 
 
 def failing_midway(spark):
-    return spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped")).alias("id"))
+    return spark.range(0, 100, 1, 4).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")
+    )
 
 
 def test_a_stopped_write_leaves_the_earlier_version_in_force(spark, tmp_path):
@@ -64,8 +66,13 @@ def test_a_numbered_upsert_is_applied_once(spark, tmp_path):
 
 def test_any_text_survives_csv(spark, tmp_path):
     choose = random.Random(9)
-    texts = [*ODD_TEXT, *("".join(choose.choices('",\\\n\r \t#\'a\0é\u2028\ufeff', k=choose.randint(1, 6))) for _ in range(3000))]
-    rows = frame(spark, "lake_itineraries", [{"flights": text, "dummy_column_6": text} for text in [*texts, "x" * 2_000_000]])
+    texts = [
+        *ODD_TEXT,
+        *("".join(choose.choices('",\\\n\r \t#\'a\0é\u2028\ufeff', k=choose.randint(1, 6))) for _ in range(3000)),
+    ]
+    rows = frame(
+        spark, "lake_itineraries", [{"flights": text, "dummy_column_6": text} for text in [*texts, "x" * 2_000_000]]
+    )
     write_dated_csv(rows, str(tmp_path))
     assert_same_rows(read_dated_csv(spark, str(tmp_path), rows.schema).drop("run_day"), rows.replace("", None))
 
@@ -76,7 +83,9 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_writing_a_day_again_replaces_only_that_day(spark, tmp_path):
     def write(**flights_by_day):
-        rows = [{"updated": f"2026-03-0{day[-1]} 23:30:00", "flights": flights} for day, flights in flights_by_day.items()]
+        rows = [
+            {"updated": f"2026-03-0{day[-1]} 23:30:00", "flights": flights} for day, flights in flights_by_day.items()
+        ]
         write_dated_csv(frame(spark, "lake_itineraries", rows), str(tmp_path))
 
     write(day1="kept", day2="old")
@@ -87,8 +96,13 @@ def test_writing_a_day_again_replaces_only_that_day(spark, tmp_path):
 
 def test_the_latest_data_set_is_replaced_whole_by_snappy_text(spark, small_dir, messy_dir, tmp_path):
     publishing.publish_latest_parquet(spark, small_dir, str(tmp_path))
-    assert_same_rows(publishing.publish_latest_parquet(spark, messy_dir, str(tmp_path)), run_sql(messy_dir, PUBLISH_LATEST_PARQUET_SQL))
-    written = pq.ParquetFile(next(Path(DataSet(spark, str(tmp_path)).current_folder().removeprefix("file:")).glob("*.parquet")))
+    assert_same_rows(
+        publishing.publish_latest_parquet(spark, messy_dir, str(tmp_path)),
+        run_sql(messy_dir, PUBLISH_LATEST_PARQUET_SQL),
+    )
+    written = pq.ParquetFile(
+        next(Path(DataSet(spark, str(tmp_path)).current_folder().removeprefix("file:")).glob("*.parquet"))
+    )
     assert written.schema_arrow.names == TABLES["lake_itineraries"].names
     assert set(map(str, written.schema_arrow.types)) == {"string"}
     assert written.metadata.row_group(0).column(0).compression == "SNAPPY"
@@ -114,7 +128,9 @@ def test_a_refresh_over_jdbc(spark, small_dir, messy_dir, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     with settings(spark, {f"{reporting_table.JDBC_SETTING_PREFIX}url": "jdbc:derby:memory:reporting;create=true"}):
         publishing.refresh_database_table(spark, small_dir)
-        assert_same_rows(publishing.refresh_database_table(spark, messy_dir), run_sql(messy_dir, REFRESH_DATABASE_TABLE_SQL))
+        assert_same_rows(
+            publishing.refresh_database_table(spark, messy_dir), run_sql(messy_dir, REFRESH_DATABASE_TABLE_SQL)
+        )
 
 
 def test_a_failed_load_is_reported_as_failed(spark, messy_dir):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from legwork.operators import parsing
 from legwork.plans import streams, streams_sql
 from legwork.sinks.versions import KeyedTable
-from legwork.sources.tables import BATCH_BYTES_SETTING
+from legwork.sources.tables import BATCH_BYTES_SETTING, read_segments
 from legwork.streaming.documents import CurrentSegments
 from legwork.streaming.runner import STATE_SETTINGS
 from tests import by_hand
@@ -35,7 +35,9 @@ def at_rest(name: str, data_dir: str):
 
 
 def test_documents_in_one_piece(spark, any_dir, tmp_path):
-    assert_same_rows(streams.stream_result_documents(spark, any_dir, str(tmp_path)), at_rest("stream_result_documents", any_dir))
+    assert_same_rows(
+        streams.stream_result_documents(spark, any_dir, str(tmp_path)), at_rest("stream_result_documents", any_dir)
+    )
     statuses = [(document["doc_id"], by_hand.status(document)) for document in current_documents(any_dir)]
     set_aside = values_of(CurrentSegments(spark, str(tmp_path)).unusable_documents.read(), "doc_id", "status")
     assert set_aside == sorted(row for row in statuses if row[1] in ("malformed", "bad_name"))
@@ -82,3 +84,9 @@ def test_a_start_without_new_documents_parses_nothing(spark, small_dir, tmp_path
     first = streams.stream_result_documents(spark, small_dir, str(tmp_path))
     monkeypatch.delattr(parsing, "scan_documents")
     assert_same_rows(streams.stream_result_documents(spark, small_dir, str(tmp_path)), first)
+
+
+def test_a_table_may_be_partitioned_by_its_columns(spark, messy_dir, tmp_path):
+    read_segments(spark, messy_dir).write.partitionBy("flight_type").parquet(f"{tmp_path}/staged_segments.parquet")
+    counted = streams.stream_segment_windows(spark, str(tmp_path))
+    assert_same_rows(counted, at_rest("stream_segment_windows", messy_dir))
