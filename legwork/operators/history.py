@@ -100,7 +100,7 @@ def capacity_changes(lake: DataFrame) -> DataFrame:
 
 def newest_updates(rows: DataFrame) -> DataFrame:
     """Per workbook, the greatest ``updated``."""
-    return rows.select(*RUN_KEY).distinct().groupBy("workbook_id").agg(F.max("updated").alias("updated"))
+    return rows.groupBy("workbook_id").agg(F.max("updated").alias("updated"))
 
 
 def revised_history(stored: DataFrame | None, lake: DataFrame, newest: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from legwork.functions import times
 from legwork.functions.columns import named, percent, with_computed
 from legwork.functions.text import NULL_WORD, list_length, null_if_missing, number, present, split_list, whole_number
 from legwork.operators.lookups import lookup
-from legwork.schemas import COUNTRY_PAIR, PUBLISHED_COLUMNS, REPORTING_FLOATS, REPORTING_INTEGERS, RUN_KEY
+from legwork.schemas import COUNTRY_PAIR, PUBLISHED_COLUMNS, REPORTING_TYPES, RUN_KEY
 
 DURATION_TOLERANCE_HOURS = 0.015
 
 
 def _last_runs(lake: DataFrame, *per: Column) -> DataFrame:
     """Runs are chosen from two narrow columns, so the wide rows of a large workbook stay spread out."""
-    runs = lake.select(*RUN_KEY).distinct().groupBy("workbook_id", *per).agg(F.max("updated").alias("updated"))
+    runs = lake.groupBy("workbook_id", *per).agg(F.max("updated").alias("updated"))
     return lake.join(lookup(runs.select(*RUN_KEY)), RUN_KEY, "left_semi").select(*lake.columns)
 
 
@@ -71,13 +71,14 @@ def as_reporting_rows(rows: DataFrame) -> DataFrame:
 
     Ids and other columns that aren't published stay as they are.
     """
-    kinds = dict(rows.dtypes)
-
-    def typed(name: str) -> Column:
-        read = whole_number if name in REPORTING_INTEGERS else number if name in REPORTING_FLOATS else null_if_missing
-        return read(_written(name, kinds[name]))
-
-    return rows.withColumns({name: typed(name) for name in PUBLISHED_COLUMNS})
+    written = {name: _written(name, kind) for name, kind in rows.dtypes if name in REPORTING_TYPES}
+    readers = {"int": whole_number, "double": number}
+    numbers = {name: readers[kind](written[name]) for name, kind in REPORTING_TYPES.items() if kind in readers}
+    texts = [name for name in REPORTING_TYPES if name not in numbers]
+    # One loop over the text cells: an expression for each makes a method too long for the JVM to compile.
+    cells = F.transform(F.array(*[written[name] for name in texts]), null_if_missing)
+    typed = {**numbers, **{name: F.col("_cells")[index] for index, name in enumerate(texts)}}
+    return rows.withColumn("_cells", cells).withColumns(typed).drop("_cells")
 
 
 def with_instants(lake: DataFrame) -> DataFrame:

@@ -8,11 +8,9 @@ from legwork.functions.columns import named, or_zero, record, rows_of, with_comp
 from legwork.functions.text import filled
 from legwork.operators.segments import INSTANTS, TIME_TEXTS, distinct_segments, timed, with_instants
 from legwork.schemas import ROUTE
-from legwork.storage import checkpoint
 
 FLIGHT = ["flight_no", *ROUTE]
 SHORTEST_TRANSFER = times.HOUR
-LONGEST_TRANSFER = times.DAY
 
 
 def forward_legs(segments: DataFrame, *codes: str) -> DataFrame:
@@ -92,121 +90,3 @@ def route_shares(segments: DataFrame) -> DataFrame:
         .withColumn("share", F.col("flights") / F.sum("flights").over(on_route))
         .withColumn("concentration", F.sum(F.col("share") ** 2).over(on_route))
     )
-
-
-def _departure_boards(flights: DataFrame) -> DataFrame:
-    """Departures and ready passengers per ``airport``, ``other`` airport, ``day`` and ``second``.
-
-    A passenger is ready once the shortest transfer has passed; ``other`` is where they came from.
-    A departure is on the board of every day on which somebody ready could wait for it, two at most.
-    """
-    departs = F.unix_seconds("departure_at")
-    ready = F.unix_seconds("arrival_at") + SHORTEST_TRANSFER
-    days = F.sequence(times.day_number(departs - (LONGEST_TRANSFER - SHORTEST_TRANSFER)), times.day_number(departs))
-    leaving = named(airport="origin", other="destination", day=F.explode(days), second=departs)
-    waiting = named(airport="destination", other="origin", day=times.day_number(ready), second=ready)
-    return (
-        flights.select(*leaving, F.lit(True).alias("departs"))
-        .unionByName(flights.select(*waiting, F.lit(False).alias("departs")))
-        .groupBy("airport", "other", "day", "second")
-        .agg(*named(departures=F.count_if("departs"), is_asked=F.bool_or(~F.col("departs"))))
-    )
-
-
-def _out_of_reach() -> Column:
-    """The last second at which a departure is still too far off to wait for."""
-    return F.col("second") - (LONGEST_TRANSFER - SHORTEST_TRANSFER) - 1
-
-
-def _with_reach_per_route(boards: DataFrame) -> DataFrame:
-    """Add the departures to ``other`` that are ``in_reach``, and the ``previous`` departure there."""
-    backwards = Window.partitionBy("airport", "other", "day").orderBy(F.desc("second"))
-    forwards = Window.partitionBy("airport", "other", "day").orderBy("second")
-
-    def departing_after(seconds: int) -> Column:
-        return or_zero(F.sum("departures").over(backwards.rangeBetween(Window.unboundedPreceding, -seconds)))
-
-    departure = F.when(F.col("departures") > 0, F.col("second"))
-    return boards.withColumns(
-        {
-            "in_reach": departing_after(0) - departing_after(LONGEST_TRANSFER - SHORTEST_TRANSFER + 1),
-            "previous": F.max(departure).over(forwards.rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
-
-
-def _reach_per_airport(boards: DataFrame) -> DataFrame:
-    """For each second at which somebody is ready: the flights and destinations in reach, and what leaves next.
-
-    Sweeping backwards in time, a departure comes into reach at its own second and later drops out
-    again. It stands for its destination until then, or until an earlier departure there takes over.
-    """
-    nothing, count = F.lit(0).cast("long"), F.col("departures")
-    departs = (count > 0).cast("long")
-
-    def change(second: Column, flights: Column, destinations: Column, is_own_second: bool = False) -> Column:
-        bound_for = F.when((count > 0) & F.lit(is_own_second), F.col("other"))
-        is_asked = F.col("is_asked") & F.lit(is_own_second)
-        return record(second=second, flights=flights, destinations=destinations, bound_for=bound_for, is_asked=is_asked)
-
-    changes = rows_of(
-        change(F.col("second"), count, departs, is_own_second=True),
-        change(_out_of_reach(), -count, nothing),
-        change(F.greatest(_out_of_reach(), "previous"), nothing, -departs),
-    )
-    # The lowest and highest destination are equal just when all that leaves in a second goes to one place.
-    leaving = record(second="second", lowest=F.min("bound_for"), highest=F.max("bound_for"))
-    per_second = named(
-        flights=F.sum("flights"),
-        destinations=F.sum("destinations"),
-        leaving=F.when(F.count("bound_for") > 0, leaving),
-        is_asked=F.bool_or("is_asked"),
-    )
-    backwards = Window.partitionBy("airport", "day").orderBy(F.desc("second"))
-    from_now = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    afterwards = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    bound_for = F.col("leaving.lowest")
-    goes_elsewhere = (F.col("then.lowest") != bound_for) | (F.col("then.highest") != bound_for)
-    reach = named(
-        flights=F.sum("flights").over(from_now),
-        destinations=F.sum("destinations").over(from_now),
-        next=F.coalesce("leaving", "then"),
-        next_elsewhere=F.min(F.when(goes_elsewhere, F.col("then.second"))).over(from_now),
-    )
-    return (
-        boards.select("airport", "day", changes)
-        .where(F.col("is_asked") | (F.col("flights") != 0) | (F.col("destinations") != 0))
-        .groupBy("airport", "day", "second")
-        .agg(*per_second)
-        .withColumn("then", F.last("leaving", ignorenulls=True).over(afterwards))
-        .select("airport", "second", "is_asked", *reach)
-        .where("is_asked")
-        .drop("is_asked")
-    )
-
-
-def onward_options(segments: DataFrame) -> DataFrame:
-    """Per flight, the flights that can be caught after landing, leaving out those that go straight back.
-
-    Arrivals are never paired with departures, which at a hub would be quadratic. Running counts give
-    what is in reach at the airport, and what is in reach back to the origin is subtracted.
-    """
-    flights = checkpoint(forward_legs(segments, *FLIGHT).distinct())
-    boards = checkpoint(_with_reach_per_route(_departure_boards(flights)))
-    returning = boards.where("is_asked").select("airport", "other", "second", "in_reach")
-
-    count = F.col("flights") - F.col("in_reach")
-    next_goes_back = (F.col("next.lowest") == F.col("origin")) & (F.col("next.highest") == F.col("origin"))
-    first = F.when(next_goes_back, F.col("next_elsewhere")).otherwise(F.col("next.second"))
-    onward = named(
-        onward_flights=count,
-        onward_destinations=F.col("destinations") - (F.col("in_reach") > 0).cast("long"),
-        first_onward_at=F.when(count > 0, F.timestamp_seconds(first)),
-    )
-    ready = named(airport="destination", other="origin", second=F.unix_seconds("arrival_at") + SHORTEST_TRANSFER)
-    return (
-        flights.select("*", *ready)
-        .join(returning, ["airport", "other", "second"])
-        .join(_reach_per_airport(boards), ["airport", "second"])
-        .select(*FLIGHT, *INSTANTS, *onward)
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators import network
+from legwork.network import closure, components, importance, paths
 from legwork.sources.tables import read_segments
 
 MAIN_HUB = "QXH"
@@ -11,24 +11,24 @@ READY_AT = "2026-03-16 00:00Z"
 
 def reach_from_hub(spark: SparkSession, data_dir: str, hub: str = MAIN_HUB) -> DataFrame:
     """Every airport that can be reached from the hub, with the fewest legs and the least flying time."""
-    return network.reach(read_segments(spark, data_dir), hub)
+    return paths.reach(read_segments(spark, data_dir), hub)
 
 
 def earliest_arrivals(spark: SparkSession, data_dir: str, hub: str = MAIN_HUB, ready_at: str = READY_AT) -> DataFrame:
     """How soon a shipment that is ready at the hub can be at each airport, with an hour for each transfer."""
-    return network.earliest_arrivals(read_segments(spark, data_dir), hub, ready_at)
+    return paths.earliest_arrivals(read_segments(spark, data_dir), hub, ready_at)
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight type's network split into the groups of airports that are linked at all."""
-    return network.components(read_segments(spark, data_dir))
+    return components.connected_airports(read_segments(spark, data_dir))
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports scored by PageRank, each link weighing as much as it has segments."""
-    return network.page_rank(read_segments(spark, data_dir))
+    return importance.page_rank(read_segments(spark, data_dir))
 
 
 def hub_closure_impact(spark: SparkSession, data_dir: str, hub: str = MAIN_HUB) -> DataFrame:
     """The legs that each served airport pair needs now, and would need if the hub closed."""
-    return network.closure_impact(read_segments(spark, data_dir), hub)
+    return closure.closure_impact(read_segments(spark, data_dir), hub)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators import connections, nearby, timetable
+from legwork.operators import connections, nearby, onward, timetable
 from legwork.schemas import ITINERARY_KEY, ROUTE
 from legwork.sources.tables import read_segments, read_table
 
@@ -19,7 +19,7 @@ def layover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onward_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flight, the flights and destinations that can be caught from an hour to a day after landing."""
-    return timetable.onward_options(read_segments(spark, data_dir, spread_by=timetable.FLIGHT))
+    return onward.onward_options(read_segments(spark, data_dir, spread_by=timetable.FLIGHT))
 
 
 def airport_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,9 +69,12 @@ PLACEHOLDER_COLUMNS = [
 
 PUBLISHED_COLUMNS = ["flight_type", *ITINERARY_COLUMNS, *PLACEHOLDER_COLUMNS, "updated"]
 
-# The published columns that the reporting table holds as numbers; the others are text.
-REPORTING_INTEGERS = ["num_stops"]
-REPORTING_FLOATS = [*COORDINATE_COLUMNS, "duration"]
+# The type of every published column in the reporting table.
+REPORTING_TYPES = {
+    **dict.fromkeys(PUBLISHED_COLUMNS, "string"),
+    **dict.fromkeys([*COORDINATE_COLUMNS, "duration"], "double"),
+    "num_stops": "int",
+}
 
 _NOT_TEXT: dict[str, DataType] = {
     **dict.fromkeys(["row_id", "doc_id", "segment_id", "entry_id", "call_id"], LongType()),

@@ -35,7 +35,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide step should be cut into."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = before_coalescing or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def session_for_loops(spark: SparkSession, rows: int) -> SparkSession:

@@ -7,8 +7,7 @@ from legwork.functions.columns import named
 from legwork.operators import dimensions
 from legwork.schemas import ENTRY_COLUMNS
 from legwork.sinks.versions import KeyedTable
-from legwork.storage import checkpoint
-from legwork.streaming.runner import catch_up
+from legwork.streaming.runner import catch_up_revisions
 
 AIRPORT_KEY = ENTRY_COLUMNS["airport"]
 _MENTION_KEY = ["is_airport", *AIRPORT_KEY, "country"]
@@ -33,14 +32,13 @@ def follow_airports(airport_entries: DataFrame, city_entries: DataFrame, folder:
     descriptions = KeyedTable(spark, f"{folder}/descriptions", _MENTION_KEY)
     table = KeyedTable(spark, f"{folder}/table", AIRPORT_KEY)
 
-    def apply(revised: DataFrame, _: int) -> None:
-        revised = checkpoint(revised)
-        descriptions.upsert(revised)
+    def apply(revised: DataFrame) -> None:
+        descriptions.upsert(revised.hint("rebalance"))
         touched = descriptions.read().join(revised.select("city"), "city", "left_semi")
         as_entries = named(entry_id="first_entry_id", code="city", country="country", name="name")
         cities = dimensions.cities(touched.where(~F.col("is_airport")).select(*as_entries))
         airports = dimensions.with_country(touched.where("is_airport").drop("country"), cities)
         table.upsert(airports.select(*AIRPORT_KEY, "country", "mentions", "first_entry_id"))
 
-    catch_up(condensed, folder, apply)
+    catch_up_revisions(condensed, folder, apply)
     return table.read()

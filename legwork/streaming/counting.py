@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from legwork.functions.columns import single_bit
 from legwork.operators.lookups import lookup
 from legwork.sinks.versions import KeyedTable
-from legwork.storage import checkpoint
-from legwork.streaming.runner import catch_up
+from legwork.streaming.runner import catch_up_revisions
 
 
 def follow_distinct_counts(
@@ -34,13 +33,12 @@ def follow_distinct_counts(
     words = KeyedTable(stream.sparkSession, f"{folder}/words", [*key, "word"])
     table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
 
-    def apply(revised: DataFrame, _: int) -> None:
-        revised = checkpoint(revised)
+    def apply(revised: DataFrame) -> None:
         words.upsert(revised.hint("rebalance"))
         touched = words.read()
         if table.exists():
             touched = touched.join(lookup(revised.select(*key).distinct()), list(key), "left_semi")
         table.upsert(finish(touched.groupBy(*key).agg(*[F.sum(F.bit_count(name)).alias(name) for name in counts])))
 
-    catch_up(marked, folder, apply)
+    catch_up_revisions(marked, folder, apply)
     return table.read()

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from legwork.storage import Location
+from legwork.session import in_session
+from legwork.storage import Location, checkpoint
 
 # Rows count however late they come, so state is never expired. RocksDB keeps it off the heap and
 # saves only each micro-batch's changes. A session's own choice of these settings is respected.
@@ -44,3 +45,11 @@ def catch_up(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, i
         query.stop()
     if not Location(spark, folder).glob("progress/commits/[0-9]*"):
         apply_batch(spark.createDataFrame([], stream.schema), 0)
+
+
+def catch_up_revisions(aggregate: DataFrame, folder: str, apply_revised: Callable[[DataFrame], None]) -> None:
+    """Like :func:`catch_up` for a streaming aggregate, whose revised rows may then be read any number of times.
+
+    They are handed over in the caller's session, as a stateful stream's own has no adaptive execution.
+    """
+    catch_up(aggregate, folder, lambda rows, _: apply_revised(in_session(aggregate.sparkSession, checkpoint(rows))))

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
+from legwork.network.links import Links
 from legwork.operators import itineraries
-from legwork.operators.links import Links
 from legwork.operators.lookups import measure
 from legwork.plans import offers, processing, reports, schedules, serving
 from legwork.session import in_session, session_for_loops
