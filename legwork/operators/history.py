@@ -103,6 +103,15 @@ def newest_updates(rows: DataFrame) -> DataFrame:
     return rows.groupBy("workbook_id").agg(F.max("updated").alias("updated"))
 
 
+def open_to_change(stored: DataFrame, lake: DataFrame) -> DataFrame:
+    """The history rows that merging ``lake`` could change: current ones, and those that depart within its span.
+
+    Most of a long history has departed, and this keeps it out of the merge's shuffle.
+    """
+    earliest, latest = lake.where(present(*OFFER_KEY)).agg(F.min("departure_dt"), F.max("departure_dt")).first()
+    return stored.where(F.col("is_current") | F.col("departure_dt").between(earliest, latest))
+
+
 def revised_history(stored: DataFrame | None, lake: DataFrame, newest: DataFrame) -> DataFrame:
     """The history rows that merging ``lake`` into ``stored`` inserts or changes.
 

@@ -23,7 +23,7 @@ class HistoryTable:
         if self.newest_runs.exists():
             runs = runs.unionByName(self.newest_runs.read())
         self.newest_runs.replace(history.newest_updates(runs))
-        stored = self.offers.read() if self.offers.exists() else None
+        stored = history.open_to_change(self.offers.read(), lake) if self.offers.exists() else None
         self.offers.upsert(history.revised_history(stored, lake, self.newest_runs.read()))
 
     def read(self) -> DataFrame:
