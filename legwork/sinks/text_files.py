@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,14 +29,22 @@ class TaskFolder:
         file, other = self._files.get_file_info([posixpath.join(self._root, path) for path in (name, than)])
         return file.size if file.is_file and file.mtime_ns > other.mtime_ns else None
 
+    def open(self, name: str) -> pa.NativeFile:
+        return self._files.open_input_file(posixpath.join(self._root, name))
+
     def write(self, name: str, content: bytes) -> None:
+        with self.create(name) as stream:
+            stream.write(content)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write under a hidden name and then rename, so that a lost or repeated task leaves no partial file."""
         target = posixpath.join(self._root, name)
         folder = posixpath.dirname(target)
         draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
         self._files.create_dir(folder)
         with self._files.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            yield stream
         self._files.move(draft, target)
 
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +66,10 @@ class Location:
 
 
 class WorkFolder(Location):
-    """A new, uniquely named folder in shared storage. It is the only kind of path that can be removed."""
+    """A new, uniquely named folder in shared storage. It is the only kind of path that can be removed.
+
+    Used in a ``with`` block, it is removed at the end of the block.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, f"{shared_folder(spark)}/legwork/{label}-{uuid.uuid4().hex}")
@@ -73,6 +77,16 @@ class WorkFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` as a table for as long as this folder exists."""
+        return store(rows, f"{self.uri}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
 
 def glob_literal(path: str) -> str:
     """Escape the characters that a Hadoop path pattern would treat as wildcards."""
