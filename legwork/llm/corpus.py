@@ -18,7 +18,11 @@ from legwork.storage import WorkFolder
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\v\f\r"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -83,8 +87,8 @@ def with_text_results(
 
 
 class Scratch(WorkFolder):
-    """An operator's intermediate tables. Once a table is written, the shuffle files behind it are freed."""
+    """An operator's intermediate tables. Each is computed in small batches, and its shuffle files are then freed."""
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with settings(self.spark, _FREE_SHUFFLE_FILES):
+        with settings(self.spark, _FRUGAL_SETTINGS):
             return super().store(rows)

@@ -21,7 +21,7 @@ from legwork.llm.automata import PhraseAutomaton
 from legwork.llm.corpus import WHITE_SPACE, Scratch, one_per_id, spare_name, utf8, words
 from legwork.llm.postings import Census, take_census, unpack
 from legwork.llm.ragged import Ragged, runs, scramble
-from legwork.operators.lookups import lookup, measure
+from legwork.operators.lookups import lookup
 from legwork.operators.salting import Lanes
 from legwork.session import parallelism
 
@@ -33,7 +33,7 @@ def window_prints(texts: list[bytes], width: int) -> Ragged:
 
 
 def _sightings(texts: DataFrame, census: Census) -> DataFrame:
-    """Every occurrence of a fingerprint that occurs more than once.
+    """Every occurrence of a fingerprint that is hot or occurs in several documents.
 
     ``home`` names the stretch of text in which the fingerprint was first seen. Neighbouring windows mostly share
     it, so sharding by it keeps a passage in one piece and sends a document to few shards.
@@ -43,7 +43,8 @@ def _sightings(texts: DataFrame, census: Census) -> DataFrame:
         doc_ids, prints, positions = unpack(postings, 2)
         order = np.argsort(prints)
         starts, counts = runs(prints[order])
-        order = order[np.repeat((counts > 1) | census.find_hot(prints[order[starts]])[0], counts)]
+        is_shared = Ragged(order, counts).sums(doc_ids[order] != np.repeat(doc_ids[order[starts]], counts)) > 0
+        order = order[np.repeat(is_shared | census.find_hot(prints[order[starts]])[0], counts)]
         order = order[np.lexsort((positions[order], doc_ids[order], prints[order]))]
 
         starts, counts = runs(prints[order])
@@ -53,7 +54,7 @@ def _sightings(texts: DataFrame, census: Census) -> DataFrame:
         homes = np.repeat(scramble(seen_in).view(np.int64) + seen_at // _WINDOWS_PER_HOME, counts)
         return pa.table({"print": prints[order], "doc_id": doc_ids[order], "start": positions[order], "home": homes})
 
-    buckets = census.postings(texts, with_positions=True).groupBy("bucket")
+    buckets = census.postings(texts, with_positions=True)
     return buckets.applyInArrow(recurring, "print long, doc_id long, start long, home long")
 
 
@@ -126,12 +127,12 @@ def recurring_spans(
     with Scratch(spark, "passages") as scratch:
         census, _ = take_census(texts, partial(window_prints, width=width), scratch)
         sightings = scratch.store(_sightings(texts, census))
-        passages = measure(scratch.store(_passages(sightings, width)), words=or_zero(F.sum(length)))
-        shards = max(parallelism(spark), passages.aggregates["words"] // shard_words)
+        passages = scratch.store(_passages(sightings, width))
+        shards = max(parallelism(spark), passages.agg(or_zero(F.sum(length))).first()[0] // shard_words)
         shard = F.pmod(F.xxhash64("home"), F.lit(shards)).alias("shard")
 
         visits = sightings.groupBy("doc_id", shard).agg(*named(start=F.min("start"), stop=F.max("start") + width))
-        stretches = passages.rows.select("doc_id", shard, "start", "stop", F.lit(True).alias("is_passage"))
+        stretches = passages.select("doc_id", shard, "start", "stop", F.lit(True).alias("is_passage"))
         cuts = scratch.store(_cut(texts, stretches.unionByName(visits.withColumn("is_passage", F.lit(False)))))
 
         lanes = Lanes(cuts.where("not is_passage"), "shard", length, 4 * shard_words)
@@ -162,7 +163,7 @@ def without_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
 
 def _trim(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     kept, n_words, n_removed = [], [], []
-    for text, spans in zip(texts.to_pylist(), span_lists):
+    for text, spans in zip((text.as_py() for text in texts), span_lists):
         rest, removed = without_spans(text, spans.as_py()) if spans.is_valid else (None, 0)
         kept.append(rest)
         n_words.append(len(text.split()))

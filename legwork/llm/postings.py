@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import named, or_zero
@@ -20,11 +20,13 @@ from legwork.session import parallelism
 
 Fingerprinter = Callable[[list[bytes]], Ragged]
 
-PACKED = "bucket long, postings binary"
-POSTINGS_PER_BUCKET = 1 << 20
+PACKED = "bucket int, postings binary"
+POSTINGS_PER_BUCKET = 1 << 19
 MAX_HOT_FINGERPRINTS = 1 << 22
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_BUCKETS_PER_TASK = 2
+_MAX_TASKS = 1 << 20
 _HOT_PER_BUCKET = 32
 
 
@@ -44,18 +46,19 @@ def pack(buckets: np.ndarray, doc_ids: np.ndarray, *fields: np.ndarray) -> pa.Ta
     for chosen in Ragged(order, lengths).rows():
         values = np.stack([np.diff(doc_ids[chosen], prepend=0), *(field[chosen].view(np.int64) for field in fields)])
         rows.append(values.view(np.uint8).reshape(len(values), -1, 8).transpose(0, 2, 1).copy().tobytes())
-    return pa.table({"bucket": buckets[order[starts]].astype(np.int64), "postings": pa.array(rows, pa.binary())})
+    return pa.table({"bucket": buckets[order[starts]].astype(np.int32), "postings": pa.array(rows, pa.binary())})
 
 
 def unpack(packed: pa.Table, fields: int) -> np.ndarray:
     """The document ids and then each field of the postings in packed rows, as signed integers."""
-    parts = [np.empty((1 + fields, 0), np.int64)]
-    for row in packed["postings"]:
-        planes = np.frombuffer(row.as_buffer(), np.uint8).reshape(1 + fields, 8, -1)
-        values = np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(np.int64)[..., 0]
-        values[0] = np.cumsum(values[0])
-        parts.append(values)
-    return np.concatenate(parts, axis=1)
+    rows = [np.frombuffer(row.as_buffer(), np.uint8).reshape(1 + fields, 8, -1) for row in packed["postings"]]
+    values, start = np.empty((1 + fields, sum(planes.shape[2] for planes in rows)), np.int64), 0
+    for planes in rows:
+        part = values[:, start : start + planes.shape[2]]
+        part[:] = np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(np.int64)[..., 0]
+        part[0] = np.cumsum(part[0])
+        start += planes.shape[2]
+    return values
 
 
 def _fingerprinted(batches: Iterator[pa.RecordBatch], prints_of: Fingerprinter) -> Iterator[tuple[np.ndarray, Ragged]]:
@@ -82,8 +85,13 @@ class Census:
         is_hot[is_hot] = self.hot[places[is_hot]] == fingerprints[is_hot]
         return is_hot, places[is_hot]
 
-    def postings(self, texts: DataFrame, with_positions: bool = False) -> DataFrame:
-        """Packed postings of a document id, a fingerprint and, if wanted, its position in the document."""
+    def by_bucket(self, packed: DataFrame) -> GroupedData:
+        """Group packed rows so that every task gets the same few buckets, however large the corpus is."""
+        tasks = max(parallelism(packed.sparkSession), min(self.buckets // _BUCKETS_PER_TASK, _MAX_TASKS))
+        return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    def postings(self, texts: DataFrame, with_positions: bool = False) -> GroupedData:
+        """The buckets of postings of a document id, a fingerprint and, if wanted, its position in the document."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, prints in _fingerprinted(batches, self.prints_of):
@@ -93,7 +101,7 @@ class Census:
                 fields = [values, prints.positions()] if with_positions else [values]
                 yield from pack(buckets, doc_ids, *fields).to_batches()
 
-        return texts.mapInArrow(send, PACKED)
+        return self.by_bucket(texts.mapInArrow(send, PACKED))
 
 
 def take_census(texts: DataFrame, prints_of: Fingerprinter, scratch: Scratch) -> tuple[Census, DataFrame]:
