@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from legwork.llm.corpus import uniform
 from legwork.llm.mixing import Level, mix
+from legwork.session import settings
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing
-from tests.support import NO_BROADCAST, settings, values_of
+from tests.support import NO_BROADCAST, values_of
 
 SUPPLY = {("a", "en", "big"): 5000, ("a", "en", "small"): 50, ("a", "de", "only"): 400, ("b", "en", "big"): 5000}
 LEVELS = [Level("domain", {"a": 3, "b": 1, "c": 0}), Level("lang", {"en": 9, ("a", "en"): 2}), Level("source")]

@@ -5,8 +5,9 @@ import pytest
 
 from legwork.llm.multi_index import Codebooks
 from legwork.llm.neighbours import build_index, search
+from legwork.session import settings
 from tests.llm.samples import with_clashing
-from tests.support import NO_BROADCAST, settings, values_of
+from tests.support import NO_BROADCAST, values_of
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 

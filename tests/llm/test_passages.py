@@ -8,9 +8,10 @@ import pytest
 from legwork.llm import passages
 from legwork.llm.automata import PhraseAutomaton
 from legwork.llm.ragged import Ragged
+from legwork.session import settings
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, with_clashing
-from tests.support import NO_BROADCAST, settings, values_of
+from tests.support import NO_BROADCAST, values_of
 
 
 def assert_like_brute_force(spark, all_texts: list, width: int, **search):

@@ -11,8 +11,9 @@ from pyspark.errors import PythonException
 
 from legwork.llm.warc import read_archives, write_archives
 from legwork.llm.warc_records import compress_record, read_records
+from legwork.session import settings
 from tests.llm.samples import ODD_TEXTS, with_clashing
-from tests.support import NO_BROADCAST, settings, values_of
+from tests.support import NO_BROADCAST, values_of
 
 PAGES = "page_id long, url string, html string"
 
