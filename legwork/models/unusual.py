@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import geo
-from legwork.functions.columns import named, or_zero, record, with_computed
+from legwork.functions.columns import named, or_zero, record, rows_of, with_computed
 from legwork.functions.text import distinct_pieces, list_length, number
 from legwork.models.regression import fitted_plane, on_plane
 from legwork.operators.lookups import measure
-from legwork.operators.sketches import in_few_tasks
 from legwork.schemas import STOPS
 
 REVIEW_SCORE = 5.0
@@ -46,6 +45,13 @@ def _deviations(trait: Column, quantiles: list[float] | None) -> Column:
     return or_zero(F.greatest((median - trait) / below, (trait - median) / above))
 
 
+def _central_quantiles(rows: DataFrame, traits: dict[str, Column]) -> dict[str, list[float] | None]:
+    """Traits are logarithms, so rounded to a thousandth they take few values, which are counted before any is sorted."""
+    values = rows_of(*[record(trait=F.lit(name), value=F.rint(trait * 1000) / 1000) for name, trait in traits.items()])
+    counted = rows.select(values).groupBy("trait", "value").count()
+    return dict(counted.groupBy("trait").agg(F.percentile("value", _CENTRAL_QUANTILES, F.col("count"))).collect())
+
+
 def score_itineraries(lake: DataFrame) -> DataFrame:
     """Every published row with its ``score``, the trait that adds most to it, and whether it needs review.
 
@@ -70,9 +76,8 @@ def score_itineraries(lake: DataFrame) -> DataFrame:
         "detour": F.log("detour"),
         "duration": F.col("log_hours") - expected,
     }
-    centres = {name: F.percentile_approx(trait, _CENTRAL_QUANTILES) for name, trait in traits.items()}
-    usual = in_few_tasks(described.rows).agg(*named(**centres))
-    deviations = {name: _deviations(traits[name], quantiles) for name, quantiles in usual.first().asDict().items()}
+    usual = _central_quantiles(described.rows, traits)
+    deviations = {name: _deviations(trait, usual.get(name)) for name, trait in traits.items()}
     strongest = F.greatest(*[record(size=size, trait=F.lit(name)) for name, size in deviations.items()])
     scores = named(expected_hours=F.exp(expected), score=F.sqrt(sum(size**2 for size in deviations.values())))
     return (

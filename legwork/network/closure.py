@@ -71,11 +71,11 @@ def _search_from_all(network: Links, seeds: DataFrame, hub: str) -> DataFrame:
 
     state, arrivals = seeds.withColumns(dict.fromkeys(columns, F.col("start"))).drop("start"), []
     while True:
-        state = network.run(state, step, _SEARCH_STEPS).rows
-        arrivals.append(_arrivals(state, (len(arrivals) + 1) * _SEARCH_STEPS))
+        state, _ = network.run(state, step, _SEARCH_STEPS)
+        arrivals.append(checkpoint(_arrivals(state, (len(arrivals) + 1) * _SEARCH_STEPS)))
         busy = measure(state.groupBy("word").agg(F.expr(is_busy).alias("busy")).where("busy != 0"))
         if not busy.count:
-            return network.result(reduce(DataFrame.union, arrivals))
+            return reduce(DataFrame.union, arrivals)
         still_needed = state.join(busy.lookup, "word").where("((now_seen | wanted) & busy) != 0")
         state = still_needed.withColumns(only_busy).drop("busy")
 
@@ -84,10 +84,10 @@ def closure_impact(segments: DataFrame, hub: str) -> DataFrame:
     """For each served airport pair, the fewest legs now and with ``hub`` closed; null if there is no path."""
     served = linking(served_pairs(segments)).where((F.col("origin") != hub) & (F.col("destination") != hub))
     counted = served.groupBy(*ROUTE).agg(F.count("*").alias("itineraries"))
-    pairs, links = run_together(
+    pairs, network = run_together(
         segments.sparkSession,
         lambda: measure(counted, origins=F.approx_count_distinct("origin")),
-        lambda: measure(linking(segments).select(*ROUTE).distinct()),
+        lambda: Links(linking(segments).select(*ROUTE).distinct()),
     )
     origins = pairs.aggregates["origins"]
     asked = pairs.rows.join(lookup(_origin_bits(pairs.rows.select("origin").distinct(), origins)), "origin")
@@ -99,7 +99,6 @@ def closure_impact(segments: DataFrame, hub: str) -> DataFrame:
     )
     united = named(start=F.bit_or("start"), wanted=F.bit_or("wanted"))
     seeds = checkpoint(asked.select("word", ends).groupBy("word", "airport").agg(*united))
-    network = Links(links, rows_per_airport=origins // _ORIGINS_PER_WORD + 1)
     arrivals = _search_from_all(network, seeds, hub)
 
     def legs(scenario: str) -> Column:

@@ -1,71 +1,17 @@
 """The groups of airports that are linked at all."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.columns import named, record, rows_of
 from legwork.network.links import linking
-from legwork.operators.lookups import Measured, lookup, measure
+from legwork.network.stars import connected_components
+from legwork.operators.salting import with_totals
 from legwork.schemas import ROUTE
-from legwork.session import in_session, session_for_loops
-
-
-def _lowest_neighbours(links: DataFrame, are_few: bool) -> DataFrame:
-    """Add ``lowest``, the lowest code among a link's ``airport`` and all that airport's neighbours.
-
-    A window puts all of a hub's links into one task, so it serves only while there are few in all.
-    """
-    airport = ["flight_type", "airport"]
-    if are_few:
-        return links.withColumn("lowest", F.least(F.min("neighbour").over(Window.partitionBy(*airport)), "airport"))
-    lowest = links.groupBy(*airport).agg(F.least(F.min("neighbour"), "airport").alias("lowest"))
-    return links.join(lookup(lowest), airport)
-
-
-def _towards_stars(links: Measured) -> DataFrame:
-    """One large-star and one small-star step on links that lead from ``airport`` to a lower ``neighbour``.
-
-    ``moved`` marks the links that either step made.
-    """
-    airport, neighbour = F.col("airport"), F.col("neighbour")
-    both_ways = rows_of(F.struct(airport, neighbour), record(airport=neighbour, neighbour=airport))
-    large = (
-        _lowest_neighbours(links.rows.select("flight_type", both_ways), links.is_small)
-        .where(neighbour > airport)
-        .select("flight_type", *named(airport=neighbour, neighbour="lowest", moved=F.col("lowest") != airport))
-    )
-    relinked = rows_of(
-        record(airport="airport", neighbour="lowest", moved="moved"),
-        record(airport="neighbour", neighbour="lowest", moved=F.lit(True)),
-    )
-    return (
-        _lowest_neighbours(large, links.is_small)
-        .select("flight_type", relinked)
-        .where(airport != neighbour)
-        .groupBy("flight_type", "airport", "neighbour")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
 
 
 def connected_airports(segments: DataFrame) -> DataFrame:
-    """Per flight type, each linked airport with the lowest code and the size of its component.
-
-    Links are rewired until every component is a star around its lowest airport, which takes a
-    number of steps logarithmic in its size, however long its chains are (Kiveris et al., Connected
-    Components in MapReduce and Beyond, 2014).
-    """
-    spark = segments.sparkSession
-    downwards = named(airport=F.greatest(*ROUTE), neighbour=F.least(*ROUTE))
-    links = measure(linking(segments).select("flight_type", *downwards).distinct(), moved=F.count("*"))
-    if links.is_small:
-        links = replace(links, rows=in_session(session_for_loops(spark, 2 * links.count), links.rows))
-    while links.aggregates["moved"]:
-        links = measure(_towards_stars(links), as_table=True, moved=F.count_if("moved"))
-
-    component = ["flight_type", "component"]
-    members = in_session(spark, links.rows).select("flight_type", "airport", F.col("neighbour").alias("component"))
-    sizes = measure(members.groupBy(*component).agg((F.count("*") + 1).alias("component_size")))
-    centres = sizes.rows.withColumn("airport", F.col("component"))
-    return members.join(sizes.lookup, component).unionByName(centres).select(*members.columns, "component_size")
+    """Per flight type, each linked airport with the lowest code and the size of its component."""
+    stars = connected_components(linking(segments), ROUTE, per=["flight_type"])
+    members = stars.withColumn("node", F.explode(F.array("node", "component"))).distinct()
+    sized = with_totals(members, ["flight_type", "component"], ["node"], component_size=F.count("*"))
+    return sized.select("flight_type", F.col("node").alias("airport"), "component", "component_size")

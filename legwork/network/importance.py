@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.columns import named, or_zero, record, rows_of
 from legwork.network.links import Links, linking
-from legwork.operators.lookups import Measured, measure
+from legwork.operators.lookups import measure
 from legwork.operators.segments import distinct_segments
 from legwork.schemas import ROUTE
 from legwork.storage import checkpoint
@@ -23,24 +23,24 @@ def _mixed(waves: list[str], weights: np.ndarray) -> Column:
     return sum(F.col(wave) * float(weight) for wave, weight in zip(waves, weights))
 
 
-def _settled(state: Measured, waves: list[str]) -> tuple[DataFrame, float, float]:
+def _settled(state: DataFrame, seen: dict, waves: list[str]) -> tuple[DataFrame, float, float]:
     """Add the waves to ``score``; return the state with its new residual, the largest of those, and the total score.
 
     Adding them as they are is plain power iteration. Weighting them so that the residual's squares
     are least (GMRES) usually saves two steps in three, and is used whenever it leaves less in all.
     """
-    products = np.array(state.aggregates["products"])
+    products = np.array(seen["products"])
     absorbed = -np.diff(np.eye(len(waves)), axis=0)
     best = np.linalg.lstsq(absorbed @ products @ absorbed.T, absorbed @ products[0], rcond=None)[0]
 
     def added(weights: np.ndarray) -> DataFrame:
         residual = F.col(waves[0]) - _mixed(waves, weights @ absorbed)
-        return state.rows.withColumns({"score": F.col("score") + _mixed(waves, weights), waves[-1]: residual})
+        return state.withColumns({"score": F.col("score") + _mixed(waves, weights), waves[-1]: residual})
 
     for weights in (best, np.ones_like(best)):
         scores, size = added(weights), F.abs(waves[-1])
         left, largest, total = scores.agg(F.sum(size), F.max(size), F.sum("score")).first()
-        if left <= state.aggregates["last_wave"]:
+        if left <= seen["last_wave"]:
             break
     return scores, largest, total
 
@@ -60,7 +60,7 @@ def page_rank(segments: DataFrame) -> DataFrame:
     if not airports.count:
         return scores
     share = (DAMPING * F.col("count") / F.col("out_segments")).alias("share")
-    network = Links(measure(weights.join(airports.lookup, "origin").select(*ROUTE, share)))
+    network = Links(weights.join(airports.lookup, "origin").select(*ROUTE, share))
 
     def own(column: str) -> Column:
         return F.max(F.when(F.col("stays"), F.col(column)))
@@ -74,6 +74,6 @@ def page_rank(segments: DataFrame) -> DataFrame:
 
     scores, largest, total = scores.withColumns(dict.fromkeys(waves, F.lit(1.0))), 1.0, 0.0
     while largest > RANK_TOLERANCE / (2 + RANK_TOLERANCE):
-        state = network.run(scores, step, _STEPS_PER_CHECK, products=products, last_wave=F.sum(F.abs(waves[-1])))
-        scores, largest, total = _settled(state, waves)
-    return network.result(scores.select("airport", (F.col("score") / total).alias("score"), "out_segments"))
+        walked = network.run(scores, step, _STEPS_PER_CHECK, products=products, last_wave=F.sum(F.abs(waves[-1])))
+        scores, largest, total = _settled(*walked, waves)
+    return scores.select("airport", (F.col("score") / total).alias("score"), "out_segments")

@@ -2,16 +2,21 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from legwork.functions.columns import named
 from legwork.functions.text import filled
-from legwork.operators.lookups import Measured, measure
+from legwork.operators.lookups import lookup
 from legwork.schemas import ROUTE
-from legwork.session import in_session, session_for_loops
+from legwork.session import settings
+from legwork.storage import WorkFolder, checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Like steps can share their generated code, and deriving constraints through all of them gains nothing.
+_LOOP_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false", "spark.sql.constraintPropagation.enabled": "false"}
+
 
 def linking(segments: DataFrame) -> DataFrame:
     """The segments that lead from one named airport to another."""
@@ -19,50 +24,39 @@ def linking(segments: DataFrame) -> DataFrame:
 
 
 class Links:
-    """Rows that lead from ``origin`` to ``destination``, and the way of joining them that suits their size.
+    """Rows that lead from ``origin`` to ``destination``, to be walked by a state that has rows per ``airport``.
 
-    Few links are broadcast, and several steps then run as one job in a session sized for them. Many
-    links stay where they are, and the state is checkpointed and measured at every step so that it can
-    be broadcast instead. Either way, what is sent to a hub is combined in the tasks that send it.
+    Every airport, and each of ``also``, gets a link to itself on which ``stays`` is true. A step is then one inner
+    join and one aggregate, so that several steps make one plan in which the links are distributed once. What is
+    sent to a hub is combined in the tasks that send it, and adaptive execution can split either side of the join.
     """
 
-    def __init__(self, links: Measured, rows_per_airport: int = 1):
-        self._are_few = links.is_small
-        self._home = links.rows.sparkSession
-        self._session = session_for_loops(self._home, links.count * rows_per_airport) if links.is_small else self._home
-        self._rows = in_session(self._session, links.rows)
+    def __init__(self, links: DataFrame, also: DataFrame | None = None):
+        links = checkpoint(links)
+        airports = links.select(F.explode(F.array(*ROUTE)).alias("airport"))
+        airports = airports.union(also.select("airport")) if also is not None else airports
+        loops = airports.distinct().select(*named(origin="airport", destination="airport", stays=F.lit(True)))
+        self._rows = lookup(links.withColumn("stays", F.lit(False)).unionByName(loops, allowMissingColumns=True))
+        self._stored_state: WorkFolder | None = None
 
-    def step(self, merged: list[Column], active: Column, usable: Column | None = None, per: Sequence[str] = ()) -> Step:
+    def step(self, merged: list[Column], moves: Column, per: Sequence[str] = ()) -> Step:
         """One move of a state that has a row per ``airport`` and value of ``per``.
 
-        Every row reaches its own airport, with ``stays`` true. An ``active`` row also reaches the far
-        end of each ``usable`` link, with that link's columns. ``merged`` aggregates what arrives.
+        Every row reaches its own airport, and the far end of each link for which ``moves`` holds, with that
+        link's columns. ``merged`` aggregates what arrives.
         """
-        stays, airport = F.col("stays"), F.col("airport")
-        usable = F.lit(True) if usable is None else usable
-        roles = F.explode(F.when(active, F.lit([True, False])).otherwise(F.lit([True]))).alias("stays")
-        leaves_by = (F.when(~stays, airport) == F.col("origin")) & usable
-        arrives = stays | F.col("destination").isNotNull()
-        place = [*per, F.coalesce("destination", airport).alias("airport")]
-
-        def move(state: DataFrame) -> DataFrame:
-            if self._are_few:
-                sent = state.select("*", roles).join(F.broadcast(self._rows), leaves_by, "left").where(arrives)
-            else:
-                stored = measure(state, as_table=True)
-                leaving = stored.lookup.where(active).withColumn("stays", F.lit(False)).join(self._rows, leaves_by)
-                sent = leaving.unionByName(stored.rows.withColumn("stays", F.lit(True)), allowMissingColumns=True)
-            return sent.groupBy(*place).agg(*merged)
+        leaves_by = (F.col("airport") == F.col("origin")) & (F.col("stays") | moves)
+        place = [*per, F.col("destination").alias("airport")]
+        return lambda state: state.join(self._rows, leaves_by).groupBy(*place).agg(*merged)
 
-        return move
-
-    def run(self, state: DataFrame, step: Step, times: int, **aggregates: Column) -> Measured:
-        """Take ``step`` several times, then checkpoint the state and measure the given aggregates of it."""
-        state = in_session(self._session, state)
+    def run(self, state: DataFrame, step: Step, times: int, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Take ``step`` several times and store the state in place of the last; returns it with its aggregates."""
         for _ in range(times):
             state = step(state)
-        return measure(state, as_table=True, **aggregates)
-
-    def result(self, rows: DataFrame) -> DataFrame:
-        """Hand rows that :meth:`run` made back to the caller's session."""
-        return in_session(self._home, rows)
+        earlier, self._stored_state = self._stored_state, WorkFolder(state.sparkSession, "walk")
+        observation = Observation()
+        with settings(state.sparkSession, _LOOP_SETTINGS):
+            stored = self._stored_state.store(state.observe(observation, *named(rows=F.count("*"), **aggregates)))
+        if earlier:
+            earlier.remove()
+        return stored, observation.get

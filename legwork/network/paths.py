@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from legwork.functions import times
 from legwork.functions.columns import named, record
 from legwork.network.links import Links, linking
-from legwork.operators.lookups import measure
 from legwork.operators.segments import INSTANTS
 from legwork.operators.timetable import SHORTEST_TRANSFER, forward_legs
 from legwork.schemas import ROUTE
@@ -28,15 +27,15 @@ def _relax(links: DataFrame, start: DataFrame, onward: dict[str, Column], usable
     before = {cost: F.min(F.when(stays, F.col(cost))) for cost in onward}
     best = {cost: F.min(F.when(stays, F.col(cost)).otherwise(offer)) for cost, offer in onward.items()}
     improved = ~record(**best).eqNullSafe(record(**before))
-    network = Links(measure(links))
-    step = network.step(named(**best, improved=improved), F.col("improved"), usable)
+    network = Links(links, also=start)
+    moves = F.col("improved") if usable is None else F.col("improved") & usable
+    step = network.step(named(**best, improved=improved), moves)
 
     costs = start.withColumn("improved", F.lit(True))
     while True:
-        state = network.run(costs, step, _STEPS_PER_CHECK, moving=F.count_if("improved"))
-        costs = state.rows
-        if not state.aggregates["moving"]:
-            return network.result(costs.drop("improved"))
+        costs, seen = network.run(costs, step, _STEPS_PER_CHECK, moving=F.count_if("improved"))
+        if not seen["moving"]:
+            return costs.drop("improved")
 
 
 def reach(segments: DataFrame, hub: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Estimates from summaries of bounded size, which tasks build locally and then merge."""
 
-from pyspark.sql import Column, DataFrame
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from legwork.functions.columns import named, with_computed
+from legwork.functions.columns import ColumnOrName, named, or_zero, with_computed
 from legwork.functions.text import filled, number, present
 from legwork.operators.lake import run_day
+from legwork.operators.lookups import measure
 from legwork.operators.timetable import FLIGHT
 from legwork.schemas import COUNTRY_PAIR, ITINERARY_KEY, OFFER_KEY, ROUTE
 from legwork.session import parallelism
@@ -13,16 +16,18 @@ from legwork.session import parallelism
 # A theta sketch keeps the 2**14 smallest hashes: 128 KB at most, exact below that many values and
 # with a standard error of 0.8% above. What it keeps doesn't depend on row order or on repeats.
 SKETCH_LOG_SIZE = 14
-# Quantiles are off by at most one in this many ranks.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is exact up to as many values, and off by under a thousandth of the ranks beyond.
+QUANTILE_SKETCH_SIZE = 4000
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 HEAVY_ONE_IN = 1000
+COUNTERS_PER_HEAVY_FLIGHT = 64
 WEEK_DAYS = 7
+DAY_KEY = ["destination_country", "run_day"]
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task hands on a summary per group, so a task per file split would swamp the one that merges them."""
-    return rows.coalesce(2 * parallelism(rows.sparkSession))
+def _first_level(rows: DataFrame, *key: ColumnOrName) -> GroupedData:
+    """Group for the first of two merges. One task could not take in a group's sketch from every file split."""
+    return rows.groupBy(*key, (F.spark_partition_id() % isqrt(4 * parallelism(rows.sparkSession))).alias("share"))
 
 
 def _distinct_sketch(columns: list[str]) -> Column:
@@ -38,7 +43,7 @@ def _merged_estimate(sketch: Column) -> Column:
 def distinct_estimates(segments: DataFrame) -> DataFrame:
     """Distinct itineraries, flights and routes per flight type, and overall with ``flight_type`` null."""
     counted = {"itineraries": ITINERARY_KEY, "flights": [*FLIGHT, "departure_time"], "routes": ROUTE}
-    sketches = in_few_tasks(segments).groupBy("flight_type").agg(
+    sketches = _first_level(segments, "flight_type").agg(
         F.count("*").alias("segments"), *[_distinct_sketch(columns).alias(name) for name, columns in counted.items()]
     )
     even_if_empty = segments.sparkSession.range(0, 1, 1, 1).select(F.col("id").alias("segments"))
@@ -52,42 +57,40 @@ def distinct_estimates(segments: DataFrame) -> DataFrame:
 
 def duration_quantiles(lake: DataFrame) -> DataFrame:
     """Median and tail travel times for each pair of countries."""
-    quantiles = F.percentile_approx("hours", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    timed = with_computed(lake.where(present(*COUNTRY_PAIR)), hours=number("duration")).where(F.col("hours") > 0)
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in QUANTILES.items()}
     return (
-        with_computed(in_few_tasks(lake).where(present(*COUNTRY_PAIR)), hours=number("duration"))
-        .where(F.col("hours") > 0)
+        _first_level(timed, *COUNTRY_PAIR)
+        .agg(F.kll_sketch_agg_double("hours", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(*COUNTRY_PAIR)
-        .agg(F.count("*").alias("itineraries"), *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)])
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(*COUNTRY_PAIR, *named(itineraries=F.kll_sketch_get_n_double("sketch"), **quantiles))
     )
 
 
 def heavy_flights(segments: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     """The flights that make up at least one in ``one_in`` segments, with their counts.
 
-    A first pass keeps ``2 * one_in`` Misra-Gries counters per task, which no heavy flight can drop
-    out of. A second broadcasts those candidates, which are never more than that, and counts just them.
+    A first pass hashes all flights onto a fixed number of counters. A heavy flight makes its counter heavy,
+    and at most ``one_in`` counters can be. A second pass broadcasts those and counts just their flights.
     """
-    flown = segments.where(filled(*FLIGHT)).select(*FLIGHT, F.xxhash64(*FLIGHT).alias("flight"))
-    counters = in_few_tasks(flown).freqItems(["flight"], support=0.5 / one_in)
-    candidates = counters.select(F.explode(counters.columns[0]).alias("flight"), F.lit(True).alias("is_candidate"))
-    # All other flights are counted as one group, so that the total comes from the same pass.
-    counts = (
-        flown.join(F.broadcast(candidates), "flight", "left")
-        .groupBy(*[F.when(F.col("is_candidate"), F.col(name)).alias(name) for name in FLIGHT])
-        .agg(F.count("*").alias("segments"))
-    )
-    return (
-        counts.agg(*named(total=F.sum("segments"), counts=F.collect_list(F.struct(*counts.columns))))
-        .select("total", F.inline("counts"))
-        .where(F.col("flight_no").isNotNull() & (F.col("segments") * one_in >= F.col("total")))
-        .drop("total")
-    )
+    counter = F.pmod(F.xxhash64(*FLIGHT), F.lit(COUNTERS_PER_HEAVY_FLIGHT * one_in)).alias("counter")
+    flown, count = segments.where(filled(*FLIGHT)).select(*FLIGHT, counter), F.count("*").alias("segments")
+    counters = measure(flown.groupBy("counter").agg(count), total=or_zero(F.sum("segments")))
+    is_heavy = F.col("segments") * one_in >= counters.aggregates["total"]
+    candidates = flown.join(F.broadcast(counters.rows.where(is_heavy)), "counter", "left_semi")
+    return candidates.groupBy(*FLIGHT).agg(count).where(is_heavy)
+
+
+def merged_daily_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per country and day. Merging the same sketch twice changes nothing."""
+    return sketches.groupBy(*DAY_KEY).agg(F.theta_union_agg("sketch", F.lit(SKETCH_LOG_SIZE)).alias("sketch"))
 
 
 def daily_offer_sketches(lake: DataFrame) -> DataFrame:
     """One ``sketch`` of the distinct offers per destination country and run day."""
-    usable = in_few_tasks(lake).where(present("destination_country", *OFFER_KEY))
-    return usable.groupBy("destination_country", run_day()).agg(_distinct_sketch(OFFER_KEY).alias("sketch"))
+    usable = _first_level(lake.where(present("destination_country", *OFFER_KEY)), "destination_country", run_day())
+    return merged_daily_sketches(usable.agg(_distinct_sketch(OFFER_KEY).alias("sketch")))
 
 
 def weekly_offers(daily_sketches: DataFrame) -> DataFrame:

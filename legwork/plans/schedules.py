@@ -3,33 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import connections, nearby, onward, timetable
-from legwork.schemas import ITINERARY_KEY, ROUTE
 from legwork.sources.tables import read_segments, read_table
 
 
 def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timetable row per flight, condensed from its sightings; disagreements are settled by majority."""
-    return timetable.timetable(read_segments(spark, data_dir, spread_by=timetable.FLIGHT))
+    return timetable.timetable(read_segments(spark, data_dir))
 
 
 def layover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long connections take at each transfer airport, and how often they change airline."""
-    return connections.layovers(read_segments(spark, data_dir, spread_by=ITINERARY_KEY))
+    return connections.layovers(read_segments(spark, data_dir))
 
 
 def onward_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flight, the flights and destinations that can be caught from an hour to a day after landing."""
-    return onward.onward_options(read_segments(spark, data_dir, spread_by=timetable.FLIGHT))
+    return onward.onward_options(read_segments(spark, data_dir))
 
 
 def airport_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per airport and UTC day, with the busiest sixty minutes."""
-    return timetable.daily_movements(read_segments(spark, data_dir, spread_by=timetable.FLIGHT))
+    return timetable.daily_movements(read_segments(spark, data_dir))
 
 
 def airline_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's share of each route and its use of wide bodies, and how concentrated the route is."""
-    return timetable.route_shares(read_segments(spark, data_dir, spread_by=ROUTE))
+    return timetable.route_shares(read_segments(spark, data_dir))
 
 
 def airline_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

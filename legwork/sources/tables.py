@@ -1,7 +1,5 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators.dimensions import Dimensions, Entries
@@ -19,19 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows if rows.columns == TABLES[name].names else rows.select(*TABLES[name].names)
 
 
-def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Ahead of heavy work per row, spread a table over the cores if its splits would leave most of them idle.
-
-    A table of real size has enough splits and is left as it is. If ``by`` is what the job groups on
-    next, this shuffle takes the place of that one.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = by and 2 * scan.select().rdd.getNumPartitions() < cores
-    return scan.repartition(cores, *by) if has_few_splits else scan
-
-
-def read_segments(spark: SparkSession, data_dir: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    return spread(read_table(spark, data_dir, "staged_segments"), spread_by)
+def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staged_segments")
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> Entries:
@@ -42,12 +29,12 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     return Dimensions.build(read_entries(spark, data_dir), read_table(spark, data_dir, "country_sheet"))
 
 
-def read_lake(spark: SparkSession, data_dir: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    return spread(read_table(spark, data_dir, "lake_itineraries"), spread_by)
+def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lake_itineraries")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "result_documents"), ["doc_id"])
+    return read_table(spark, data_dir, "result_documents")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ from legwork.operators import parsing
 from legwork.operators.parsing import FILE_KEY
 from legwork.session import run_together
 from legwork.sinks.versions import KeyedTable
-from legwork.sources.tables import spread
 from legwork.storage import WorkFolder, store
 from legwork.streaming.runner import catch_up
 
@@ -39,7 +38,6 @@ class CurrentSegments:
         """Bodies never enter the state: ``files`` holds only which copy is current, and is written last."""
         work = WorkFolder(self.spark, "landed")
         newer = store(self._newer_copies(documents), f"{work.uri}/copies")
-        documents = spread(documents, ["doc_id"])
         scanned = store(parsing.scan_documents(documents, "sightings", only=newer), f"{work.uri}/scanned")
         run_together(
             self.spark,

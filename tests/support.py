@@ -1,8 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -107,19 +106,3 @@ def assert_same_rows(actual, expected) -> None:
         assert list(got) == list(wanted), f"columns {list(got)} != {list(wanted)}"
         assert all(map(_agree, got.values(), wanted.values())), f"\n   got {got}\nwanted {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -9,7 +9,8 @@ import pytest
 from legwork import plans
 from legwork.operators.groups import GROUP_LIMIT_SETTING
 from legwork.schemas import PUBLISHED_COLUMNS
-from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings, write_tables
+from legwork.session import settings
+from tests.support import NO_BROADCAST, assert_same_rows, run_sql, write_tables
 
 
 def stated_jobs() -> dict:

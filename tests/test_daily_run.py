@@ -11,6 +11,7 @@ from legwork.plans.processing import PROCESSING_TIME
 from legwork.plans.processing_sql import PROCESS_STAGED_SEGMENTS_SQL
 from legwork.plans.reports_sql import FLIGHT_STATISTICS_REPORT_SQL, PROCESSING_STAGE_REPORT_SQL, UNKNOWN_JOIN_KEYS_SQL
 from legwork.schemas import PLACEHOLDER_COLUMNS, PUBLISHED_COLUMNS
+from legwork.session import settings
 from legwork.sinks.csv_files import read_dated_csv
 from legwork.sinks.reporting_table import JdbcTable, configured_table
 from legwork.sinks.versions import DataSet
@@ -19,7 +20,7 @@ from legwork.sources.search_service import Reply, SearchService
 from legwork.sources.tables import read_documents, read_table
 from legwork.storage import WorkFolder
 from tests import by_hand
-from tests.support import NO_BROADCAST, arrow_table, assert_same_rows, run_sql, settings, table_rows, values_of
+from tests.support import NO_BROADCAST, arrow_table, assert_same_rows, run_sql, table_rows, values_of
 
 ITINERARIES_SQL = PROCESS_STAGED_SEGMENTS_SQL.replace(PROCESSING_TIME, RUN_TIME)
 

@@ -12,8 +12,9 @@ import pytest
 
 from legwork.plans import network
 from legwork.plans.sql_forms import SERVED_PAIRS
+from legwork.session import settings
 from tests.by_hand import zoned
-from tests.support import NO_BROADCAST, rows_of, run_sql, settings, table_rows, values_of, write_tables
+from tests.support import NO_BROADCAST, rows_of, run_sql, table_rows, values_of, write_tables
 
 HUB = "QXH"
 READY = datetime(2026, 3, 16, tzinfo=UTC)

@@ -1,16 +1,17 @@
 """What makes the jobs hold up on large tables: pushed filters, few shuffles, and broadcasts only after measuring."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from legwork.network.links import Links
 from legwork.operators import itineraries
-from legwork.operators.lookups import measure
 from legwork.plans import offers, processing, reports, schedules, serving
-from legwork.session import in_session, session_for_loops
+from legwork.session import settings
 from legwork.sources.tables import read_segments
-from tests.support import NO_BROADCAST, settings
+from tests.support import NO_BROADCAST
 
 
 @pytest.fixture
@@ -59,13 +60,12 @@ def test_beyond_the_broadcast_limit_all_joins_are_partitioned_equi_joins(spark,
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
 
 
-def test_loops_inherit_the_callers_settings_and_leave_them_alone(spark):
-    with settings(spark, {"spark.legwork.example": "kept"}):
-        before = spark.conf.getAll
-        session = session_for_loops(spark, rows=10)
-        assert in_session(session, spark.range(5)).count() == 5
-        assert Links(measure(spark.range(5))).result(session.range(1)).sparkSession is spark
-        assert spark.conf.getAll == before
-    for name in ("spark.legwork.example", "spark.sql.session.timeZone"):
-        assert session.conf.get(name) == before[name]
-    assert not spark.sql("SHOW VIEWS IN global_temp LIKE 'legwork*'").collect()
+def test_a_walk_keeps_one_state_and_leaves_the_session_as_it_was(spark, tmp_path):
+    chain = spark.range(6).selectExpr("id as origin", "id + 1 as destination")
+    before, network = spark.conf.getAll, Links(chain)
+    step = network.step([F.count("*").alias("arrivals")], F.lit(True))
+    first, _ = network.run(spark.range(1).toDF("airport"), step, 2)
+    first_file = Path(first.inputFiles()[0].removeprefix("file:"))
+    second, seen = network.run(first, step, 2)
+    assert second.count() == seen["rows"] == 5 and not first_file.exists()
+    assert second.sparkSession is spark and spark.conf.getAll == before

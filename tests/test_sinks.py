@@ -13,6 +13,7 @@ from legwork.plans import publishing
 from legwork.plans.offers_sql import ITINERARY_HISTORY_UPSERT_SQL
 from legwork.plans.publishing_sql import PUBLISH_LATEST_PARQUET_SQL, REFRESH_DATABASE_TABLE_SQL
 from legwork.schemas import TABLES
+from legwork.session import settings
 from legwork.sinks import catalog, reporting_table
 from legwork.sinks.csv_files import read_dated_csv, write_dated_csv
 from legwork.sinks.history_table import HistoryTable
@@ -21,7 +22,7 @@ from legwork.sinks.versions import DataSet, KeyedTable
 from legwork.sources.tables import read_lake
 from legwork.storage import store
 from tests.messy_tables import ODD_TEXT
-from tests.support import assert_same_rows, frame, land, run_sql, settings, values_of
+from tests.support import assert_same_rows, frame, land, run_sql, values_of
 
 
 def failing_midway(spark):

@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from legwork.operators import parsing
 from legwork.plans import streams, streams_sql
+from legwork.session import settings
 from legwork.sinks.versions import KeyedTable
 from legwork.sources.tables import BATCH_BYTES_SETTING, read_segments
 from legwork.streaming.documents import CurrentSegments
 from legwork.streaming.runner import STATE_SETTINGS
 from tests import by_hand
-from tests.support import assert_same_rows, land, run_sql, settings, table_rows, values_of
+from tests.support import assert_same_rows, land, run_sql, table_rows, values_of
 
 STREAMED_TABLES = {
     "stream_result_documents": ["result_documents"],
