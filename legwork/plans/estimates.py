@@ -6,7 +6,7 @@ from legwork.models import aircraft_width, flight_time, traffic_clusters, unusua
 from legwork.operators import sketches
 from legwork.sinks.versions import KeyedTable
 from legwork.sources.tables import read_lake, read_segments, read_table
-from legwork.storage import output_folder
+from legwork.storage import checkpoint, output_folder
 
 # Models learn from the legs that leave before this time and are judged on the later ones.
 TRAIN_BEFORE = "2026-03-20 00:00Z"
@@ -30,11 +30,15 @@ def approx_heavy_flights(spark: SparkSession, data_dir: str, one_in: int = sketc
 def approx_weekly_itineraries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct offers into each country per day and past week, from stored daily sketches.
 
-    Days stored by earlier calls still count, so the lake needs to hold only the new ones.
+    What earlier calls stored still counts, also within a day, so the lake needs to hold only the new runs.
     """
     folder = output_folder(spark, output_dir, "offer-sketches")
-    summaries = KeyedTable(spark, folder, ["destination_country", "run_day"])
-    summaries.upsert(sketches.daily_offer_sketches(read_lake(spark, data_dir)))
+    summaries = KeyedTable(spark, folder, sketches.DAY_KEY, "unix_date(run_day)")
+    days = sketches.daily_offer_sketches(read_lake(spark, data_dir))
+    if summaries.exists():
+        days = checkpoint(days)
+        days = sketches.merged_daily_sketches(days.unionByName(summaries.read(near=days)))
+    summaries.upsert(days)
     return sketches.weekly_offers(summaries.read())
 
 

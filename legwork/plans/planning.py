@@ -10,6 +10,7 @@ from legwork.operators import parsing, planning
 from legwork.operators.planning import BATCH_SIZE, ControlSheets
 from legwork.schemas import BATCH_KEY
 from legwork.session import run_together
+from legwork.sinks.csv_files import replace_csv
 from legwork.sinks.reports import write_findings
 from legwork.sinks.text_files import write_request_files
 from legwork.sources import control_sheets
@@ -28,7 +29,7 @@ def load_control_sheets(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, output_dir, "sheets")
 
     def reloaded_cells(name: str) -> DataFrame:
-        control_sheets.export_sheet(read_table(spark, data_dir, name), f"{folder}/{name}")
+        replace_csv(read_table(spark, data_dir, name), folder, name)
         return control_sheets.sheet_cells(control_sheets.load_sheet(spark, f"{folder}/{name}", name), name)
 
     sheets = run_together(spark, *[partial(reloaded_cells, name) for name in control_sheets.SHEETS])

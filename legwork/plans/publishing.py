@@ -7,7 +7,7 @@ from legwork.schemas import STOPS
 from legwork.sinks import catalog, reporting_table
 from legwork.sinks.catalog import TableName
 from legwork.sinks.csv_files import read_dated_csv, write_dated_csv
-from legwork.sinks.versions import DataSet
+from legwork.sinks.latest import Latest
 from legwork.sources.tables import read_lake
 from legwork.storage import output_folder
 
@@ -28,9 +28,9 @@ def publish_dated_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def publish_latest_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the latest data set, as a whole, by each workbook's newest run with every column as text."""
-    latest = DataSet(spark, output_folder(spark, output_dir, "latest"))
-    latest.replace(lake.as_text(lake.newest_runs(read_lake(spark, data_dir))))
+    """Replace the subfolder ``latest``, as a whole, by each workbook's newest run with every column as text."""
+    latest = Latest(spark, output_folder(spark, output_dir, "published"))
+    latest.replace(lake.newest_runs(read_lake(spark, data_dir)))
     places = ["origin_iata", "origin_country", "via_iata", "destination_iata", "destination_country"]
     shown = [*_IDENTITY, *_FLIGHTS, *places, *_JOURNEY, "duration_dt", "duration", "message", "updated"]
     return latest.read().select(*shown)

@@ -14,6 +14,8 @@ from legwork.storage import Location, WorkFolder, glob_literal
 
 log = logging.getLogger(__name__)
 
+_CRAWLED_UNTIL = "legwork.crawledUntil"
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -37,6 +39,12 @@ class TableName:
         """A table that no other job uses, in shared storage."""
         return cls(f"legwork_{uuid.uuid4().hex[:12]}", table, WorkFolder(spark, "database").uri)
 
+    @classmethod
+    def for_output(cls, spark: SparkSession, output: str, table: str) -> "TableName":
+        """A table in the database that belongs to an output folder, whose name is the same in every session."""
+        uri = Location(spark, output).uri
+        return cls(f"legwork_{uuid.uuid5(uuid.NAMESPACE_URL, uri).hex[:12]}", table, f"{uri}/database")
+
     def __str__(self) -> str:
         return f"{quoted(self.database)}.{quoted(self.table)}"
 
@@ -50,7 +58,7 @@ class TableName:
 
 @dataclass(frozen=True)
 class Crawl:
-    """The columns that a crawl added to the table, and those that the newest file no longer has."""
+    """The columns that a crawl added to the table, and those that no newly found file has."""
 
     added: list[str]
     vanished: list[str]
@@ -60,17 +68,19 @@ def _lower_case(schema: StructType) -> list[StructField]:
     return [StructField(field.name.lower(), field.dataType) for field in schema]
 
 
-def _newest_file(spark: SparkSession, folder: str) -> str:
-    listing = spark.read.format("binaryFile").load(glob_literal(folder)).select("modificationTime", "path")
-    return listing.orderBy(F.desc("modificationTime"), F.desc("path")).first()["path"]
+def _new_files(spark: SparkSession, folder: str, name: TableName) -> list[str]:
+    """The files written since the table was last crawled, or the newest if there are none. Notes this crawl."""
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    files = spark.read.format("binaryFile").load(glob_literal(folder))
+    listing = files.select("path", F.unix_micros("modificationTime").alias("written"))
+    newest = listing.agg(F.max("written")).first()[0]
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_CRAWLED_UNTIL}' = '{newest}')")
+    since = min(int(properties.get(_CRAWLED_UNTIL, 0)), newest - 1)
+    return listing.where(F.col("written") > since).toArrow()["path"].to_pylist()
 
 
-def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
-    """Register the Parquet files in ``folder``, or bring their table up to date. No file is rewritten.
-
-    New columns are added. One that has vanished stays, reads as null where it is absent, and is reported.
-    """
-    folder = Location(spark, folder).uri
+def register(spark: SparkSession, folder: str, name: TableName) -> list[str]:
+    """Make the Parquet files in ``folder`` a table, or add their new columns to it; returns the columns added."""
     found = _lower_case(spark.read.option("mergeSchema", True).parquet(glob_literal(folder)).schema)
     name.create_database(spark)
     if spark.catalog.tableExists(str(name)):
@@ -81,18 +91,27 @@ def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
     else:
         added = found
         spark.catalog.createTable(str(name), path=folder, source="parquet", mergeSchema="true")
+    spark.catalog.refreshTable(str(name))
+    return [field.name for field in added]
+
+
+def crawl(spark: SparkSession, folder: str, name: TableName) -> Crawl:
+    """Register the Parquet files in ``folder``, or bring their table up to date. No file is rewritten.
 
-    newest_file = _newest_file(spark, folder)
-    partition_columns = re.findall(r"/([^/=]+)=[^/]*(?=/)", newest_file.removeprefix(folder).lower())
+    New columns are added. One that has vanished stays, reads as null where it is absent, and is reported.
+    """
+    folder = Location(spark, folder).uri
+    added, new_files = register(spark, folder, name), _new_files(spark, folder, name)
+    partition_columns = re.findall(r"/([^/=]+)=[^/]*(?=/)", new_files[0].removeprefix(folder).lower())
     if partition_columns:
         spark.catalog.recoverPartitions(str(name))
-    spark.catalog.refreshTable(str(name))
 
-    still_written = {*partition_columns, *map(str.lower, spark.read.parquet(glob_literal(newest_file)).columns)}
+    written = spark.read.option("mergeSchema", True).parquet(*map(glob_literal, new_files)).columns
+    still_written = {*partition_columns, *map(str.lower, written)}
     vanished = [column for column in map(str.lower, spark.table(str(name)).columns) if column not in still_written]
     if vanished:
-        log.warning("The newest file of %s no longer has: %s", name, ", ".join(vanished))
-    return Crawl([field.name for field in added], vanished)
+        log.warning("The new files of %s no longer have: %s", name, ", ".join(vanished))
+    return Crawl(added, vanished)
 
 
 def describe(table: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from legwork.operators.lake import run_day
+from legwork.sinks.fixed_folder import FixedFolder
 from legwork.storage import glob_literal
 
 # RFC 4180 quoting. Left to its defaults Spark trims cells, escapes with backslashes and ends a
@@ -24,6 +25,12 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 ROWS_PER_FILE = 500_000
 
 
+def replace_csv(rows: DataFrame, parent: str, name: str) -> None:
+    """Make ``rows``, even none, all that the folder ``name`` below ``parent`` holds."""
+    writer = rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
+    FixedFolder(rows.sparkSession, parent, name).fill(writer.csv)
+
+
 def write_dated_csv(itineraries: DataFrame, folder: str) -> None:
     """Write each run day to ``run_day=<date>``, replacing the days written and leaving all others.
 

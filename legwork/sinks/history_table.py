@@ -6,13 +6,16 @@ from legwork.operators import history
 from legwork.schemas import RUN_KEY
 from legwork.sinks.versions import DataSet, KeyedTable
 
+# A load revises offers that are still on sale, so the weeks that have departed are not rewritten.
+_DEPARTURE_WEEK = "unix_date(try_cast(left(departure_dt, 10) as date)) div 7"
+
 
 class HistoryTable:
     """One row per workbook and offer, merged from lake rows in any order and any number of times."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.newest_runs = DataSet(spark, f"{folder}/newest_runs")
-        self.offers = KeyedTable(spark, f"{folder}/offers", history.HISTORY_KEY)
+        self.offers = KeyedTable(spark, f"{folder}/offers", history.HISTORY_KEY, _DEPARTURE_WEEK)
 
     def merge(self, lake: DataFrame) -> None:
         """Insert new offers, update known ones and mark those that a newer run lacks as not current.

@@ -1,17 +1,13 @@
 """Adding a run to the lake, the table that searches and reports read."""
 
-import logging
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.lake import as_lake_rows
 from legwork.schemas import TABLES
+from legwork.sinks.fixed_folder import FixedFolder
 from legwork.storage import Location, glob_literal
 
-log = logging.getLogger(__name__)
-
 
 def _last_row_id(lake: Location) -> int:
     if not lake.glob("run=*"):
@@ -26,20 +22,26 @@ def _row_index(rows: DataFrame) -> Column:
     return within_partition * rows.rdd.getNumPartitions() + F.spark_partition_id()
 
 
-def add_run(itineraries: DataFrame, folder: str, run_name: str) -> None:
-    """Write a stored run as text to ``run=<run_name>``, with row ids that follow those of the earlier runs.
+def _content(rows: DataFrame) -> tuple:
+    """Equal for the same rows in any order."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
+
 
-    The folder is hidden until it is complete. The lake only grows: a run that it has is left as it is.
+def write_run(rows: DataFrame, folder: str, run_name: str) -> None:
+    """Make stored lake rows the content of ``run=<run_name>``, with row ids that follow all earlier ones.
+
+    The folder is hidden until it is complete. If it already holds the same rows it is left alone, so that they
+    keep their ids and a stream that follows the lake doesn't see them again.
     """
-    lake = Location(itineraries.sparkSession, folder)
+    lake = Location(rows.sparkSession, folder)
     if lake.glob("*.parquet"):
         # Spark would go on reading the subfolders and silently ignore these files.
         raise ValueError(f"{lake.uri} holds files outside any run folder, so no run can be added to it")
-    run = lake / f"run={run_name}"
-    if run.exists():
-        log.warning("The lake already has %s", run.uri)
-        return
-    row_id = (_last_row_id(lake) + 1 + _row_index(itineraries)).alias("row_id")
-    draft = lake / f"_draft-{uuid.uuid4().hex}"
-    as_lake_rows(itineraries).select(row_id, "*").write.parquet(draft.uri)
-    draft.rename(run)
+    run = FixedFolder(lake.spark, lake.uri, f"run={run_name}")
+    if not (run.exists() and _content(run.read().select(*rows.columns)) == _content(rows)):
+        run.replace(rows.select((_last_row_id(lake) + 1 + _row_index(rows)).alias("row_id"), "*"))
+
+
+def add_run(itineraries: DataFrame, folder: str, run_name: str) -> None:
+    """Publish a run's stored itineraries as text, in place of what an earlier attempt at it published."""
+    write_run(as_lake_rows(itineraries), folder, run_name)

@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from legwork.functions.columns import named
 from legwork.sinks.catalog import TableName
+from legwork.storage import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +22,7 @@ JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16"}
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A managed Parquet table."""
+    """A Parquet table. In a database with a location of its own, a later session finds it in the same folder."""
 
     name: TableName
 
@@ -27,11 +30,10 @@ class CatalogTable:
         spark, name = rows.sparkSession, str(self.name)
         self.name.create_database(spark)
         if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, source="parquet", schema=rows.schema.toNullable())
+            path = self.name.location and f"{self.name.location}/{self.name.table}"
+            spark.catalog.createTable(name, path, source="parquet", schema=rows.schema.toNullable())
         # Matching the columns first means that rows of the wrong shape fail before anything is lost.
-        in_table_order = rows.select(*spark.table(name).columns)
-        spark.sql(f"TRUNCATE TABLE {name}")
-        in_table_order.write.insertInto(name)
+        rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(str(self.name))
@@ -62,8 +64,8 @@ class JdbcTable:
 ReportingTable = CatalogTable | JdbcTable
 
 
-def configured_table(spark: SparkSession) -> ReportingTable:
-    """The table that the session's settings name; without any, one in a new database in shared storage."""
+def configured_table(spark: SparkSession, output: str | None = None) -> ReportingTable:
+    """The table that the session's settings name; without any, that of the folder ``output``, or else a new one."""
     name = spark.conf.get(NAME_SETTING, None)
     jdbc = {
         key.removeprefix(JDBC_SETTING_PREFIX): value
@@ -72,7 +74,9 @@ def configured_table(spark: SparkSession) -> ReportingTable:
     }
     if jdbc:
         return JdbcTable(name or DEFAULT_TABLE, jdbc)
-    return CatalogTable(TableName.parse(name) if name else TableName.in_new_database(spark, DEFAULT_TABLE))
+    if name:
+        return CatalogTable(TableName.parse(name))
+    return CatalogTable(TableName.for_output(spark, output_folder(spark, output, "reporting"), DEFAULT_TABLE))
 
 
 @dataclass(frozen=True)
@@ -87,6 +91,11 @@ class Load:
     def failed(self) -> bool:
         return self.error is not None
 
+    def as_report(self, spark: SparkSession) -> DataFrame:
+        error = F.lit(self.error and str(self.error)).cast("string")
+        outcome = named(table=F.lit(self.table), row_count=F.lit(self.row_count).cast("long"), error=error)
+        return spark.range(0, 1, 1, 1).select(*outcome)
+
 
 def refresh(table: ReportingTable, rows: DataFrame) -> Load:
     """Empty the table, keeping its definition, load ``rows`` and count what it then holds.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import parsing
 from legwork.session import run_together
-from legwork.sinks.versions import KeyedTable
+from legwork.sinks.versions import KeyedTable, by_workbooks
 
 BATCH_FOLDERS = ["flight_type", "query_type", "batch_number"]
 
@@ -14,10 +14,10 @@ class Staging:
 
     def __init__(self, spark: SparkSession, folder: str, quarantine: str | None = None):
         quarantine = quarantine or f"{folder}/quarantine"
-        self.spark = spark
-        self.segments = KeyedTable(spark, f"{folder}/segments", parsing.DOCUMENT_KEY, BATCH_FOLDERS)
-        self.rejected_segments = KeyedTable(spark, f"{quarantine}/segments", parsing.DOCUMENT_KEY)
-        self.unusable_documents = KeyedTable(spark, f"{quarantine}/documents", parsing.DOCUMENT_KEY)
+        self.spark, part = spark, by_workbooks(spark)
+        self.segments = KeyedTable(spark, f"{folder}/segments", parsing.DOCUMENT_KEY, part, BATCH_FOLDERS)
+        self.rejected_segments = KeyedTable(spark, f"{quarantine}/segments", parsing.DOCUMENT_KEY, part)
+        self.unusable_documents = KeyedTable(spark, f"{quarantine}/documents", parsing.DOCUMENT_KEY, part)
 
     def stage(self, scanned: DataFrame) -> None:
         """Store documents scanned for their sightings. They are read three times, so pass stored rows."""

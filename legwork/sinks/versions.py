@@ -7,100 +7,117 @@ names the folders that a retention policy may take.
 """
 
 import json
-import re
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import NamedTuple
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from legwork.operators.lookups import measure
 from legwork.session import parallelism
-from legwork.storage import Location, glob_literal
+from legwork.storage import Location, WorkFolder, glob_literal
+
+WORKBOOKS_PER_PART_SETTING = "spark.legwork.table.workbooksPerPart"
+DEFAULT_WORKBOOKS_PER_PART = 1024
 
 _MARKER = "_COMMITTED"
-_SCHEMA = "_schema.json"
-_FOLDER_NAME = re.compile(rf".*/((\d+)-(whole|changes)-[0-9a-f]+)/{_MARKER}")
+_MANIFEST = "_manifest.json"
 
 
-class _Version(NamedTuple):
-    revision: int
-    is_whole: bool
-    name: str
+def by_workbooks(spark: SparkSession) -> str:
+    """The part of a table whose rows arrive workbook by workbook."""
+    return f"workbook_id div {int(spark.conf.get(WORKBOOKS_PER_PART_SETTING, str(DEFAULT_WORKBOOKS_PER_PART)))}"
 
 
 class DataSet:
     """A folder whose content is replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.location = Location(spark, folder)
-        self.partition_by = list(partition_by)
 
     @property
     def revision(self) -> int:
         """The number of the last committed write, -1 if there is none."""
-        return max((version.revision for version in self._committed()), default=-1)
+        return max((int(name.partition("-")[0]) for name in self._committed()), default=-1)
 
     def exists(self) -> bool:
         return self.revision >= 0
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(rows, self.revision + 1, is_whole=True)
+        version = self._new_version(self.revision + 1)
+        rows.write.parquet((self.location / version).uri)
+        self._commit(version, rows.schema, {"all": version})
 
     def read(self) -> DataFrame:
-        return self._read(self._in_force()[0])
-
-    def current_folder(self) -> str:
-        """The plain Parquet folder of the last whole version, for readers that don't use this class."""
-        return (self.location / self._in_force()[0].name).uri
+        manifest = self._manifest()
+        return self._scan(manifest, manifest["parts"])
 
     def superseded(self) -> list[str]:
         """The committed folders that new readers no longer need."""
-        in_force = self._in_force()
-        return [(self.location / version.name).uri for version in self._committed() if version not in in_force]
+        in_force = {path.partition("/")[0] for path in self._manifest()["parts"].values()}
+        return [(self.location / name).uri for name in self._committed()[:-1] if name not in in_force]
+
+    def _committed(self) -> list[str]:
+        return sorted(posixpath.basename(posixpath.dirname(marker)) for marker in self.location.glob(f"*/{_MARKER}"))
 
-    def _committed(self) -> list[_Version]:
-        found = filter(None, map(_FOLDER_NAME.fullmatch, self.location.glob(f"*/{_MARKER}")))
-        return sorted(_Version(int(match[2]), match[3] == "whole", match[1]) for match in found)
+    def _new_version(self, revision: int) -> str:
+        return f"{revision:012d}-{uuid.uuid4().hex[:12]}"
 
-    def _in_force(self) -> list[_Version]:
-        """The last whole version and the changes since."""
+    def _commit(self, version: str, schema: StructType, parts: dict[str, str], **more) -> None:
+        manifest = {"schema": schema.jsonValue(), "parts": parts, **more}
+        (self.location / version / _MANIFEST).write_text(json.dumps(manifest))
+        (self.location / version / _MARKER).write_text("")
+
+    def _manifest(self) -> dict:
+        """The schema, and for each part the path pattern of its current rows."""
         versions = self._committed()
         if not versions:
             raise FileNotFoundError(f"Nothing has been published in {self.location.uri}")
-        return versions[max(index for index, version in enumerate(versions) if version.is_whole) :]
-
-    def _commit(self, rows: DataFrame, revision: int, *, is_whole: bool) -> None:
-        folder = self.location / f"{revision:08d}-{'whole' if is_whole else 'changes'}-{uuid.uuid4().hex[:12]}"
-        if self.partition_by:
-            # Every task gets an equal share: a few whole folders, or a part of a large one.
-            rows = rows.repartitionByRange(parallelism(self.spark), *self.partition_by, F.xxhash64(rows.columns[0]))
-        rows.write.parquet(folder.uri, partitionBy=self.partition_by, compression="snappy")
-        (folder / _SCHEMA).write_text(rows.schema.json())
-        (folder / _MARKER).write_text("")
+        return json.loads((self.location / versions[-1] / _MANIFEST).read_text())
 
-    def _read(self, version: _Version) -> DataFrame:
-        folder = self.location / version.name
-        schema = StructType.fromJson(json.loads((folder / _SCHEMA).read_text()))
-        rows = self.spark.read.schema(schema).parquet(glob_literal(folder.uri))
-        return rows.select(*schema.names) if rows.columns != schema.names else rows
+    def _scan(self, manifest: dict, parts: Iterable[str], partitioned: bool = False) -> DataFrame:
+        schema, root = StructType.fromJson(manifest["schema"]), glob_literal(self.location.uri)
+        paths = sorted(manifest["parts"][part] for part in parts if part in manifest["parts"])
+        scans = []
+        # Spark takes partition columns from folder names below one root only.
+        for version, own in groupby(paths, lambda path: partitioned and path.partition("/")[0]):
+            options = {"basePath": (self.location / version).uri} if version else {"recursiveFileLookup": True}
+            scan = self.spark.read.schema(schema).options(**options).parquet(*(f"{root}/{path}" for path in own))
+            scans.append(scan.select(*schema.names) if version else scan)
+        return reduce(DataFrame.union, scans) if scans else self.spark.createDataFrame([], schema).limit(0)
 
 
 class KeyedTable(DataSet):
-    """A data set that also takes upserts, at a cost that follows the change and not the table.
+    """A data set that takes upserts by rewriting just the parts they touch. Reading it is a plain scan.
 
-    A key may have any number of rows, which are always replaced together. Readers apply the changes
-    to the last whole version, and once there are many they are folded into a new one.
+    ``part`` is an SQL expression over the key that gives a whole number, such as a day. It should keep together what
+    arrives together, and a table keeps the one it was created with. A key may have any number of rows, which are
+    always replaced together. ``partition_by`` names columns by which the rows are also laid out in folders.
     """
 
-    CHANGES_BEFORE_FOLDING = 8
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], part: str, partition_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, folder)
+        self.key, self.partition_by = list(key), list(partition_by)
+        self.part = self._manifest()["part"] if self.exists() else f"coalesce(bigint({part}), 0)"
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], partition_by: Sequence[str] = ()):
-        super().__init__(spark, folder, partition_by)
-        self.key = list(key)
+    def replace(self, rows: DataFrame) -> None:
+        self._write(rows, self.revision + 1, {})
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the parts in which the keys of ``near`` lie."""
+        manifest = self._manifest()
+        parts = manifest["parts"] if near is None else self.parts_of(near)
+        return self._scan(manifest, map(str, parts), bool(self.partition_by))
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(F.expr(self.part))).first()[0]
 
     def upsert(self, rows: DataFrame, *, clear: DataFrame | None = None, revision: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``clear`` lose their earlier rows too.
@@ -112,29 +129,25 @@ class KeyedTable(DataSet):
         if revision <= last:
             return
         if last < 0:
-            self._commit(rows, revision, is_whole=True)
+            self._write(rows, revision, {})
             return
-        changes = rows.withColumn("_cleared", F.lit(False))
-        if clear is not None:
-            cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self._commit(changes, revision, is_whole=False)
-        if len(self._in_force()) > self.CHANGES_BEFORE_FOLDING:
-            self._commit(self.read(), revision, is_whole=True)
-
-    def read(self) -> DataFrame:
-        whole, *later = self._in_force()
-        rows = self._read(whole)
-        if not later:
-            return rows
-        # Keys are compared as one struct, in which nulls are equal.
-        key = F.struct(*self.key).alias("_key")
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._read(version).select("*", key, F.lit(version.revision).alias("_revision")) for version in later),
-        )
-        newest = changes.groupBy("_key").agg(F.max("_revision").alias("_newest"))
-        base = rows.select("*", key, F.lit(False).alias("_cleared"))
-        everything = base.unionByName(changes, allowMissingColumns=True)
-        stands = F.col("_revision").eqNullSafe(F.col("_newest")) & ~F.col("_cleared")
-        return everything.join(newest, "_key", "left").where(stands).select(*rows.columns)
+        with WorkFolder(self.spark, "upsert") as work:
+            rows, manifest = work.store(rows), self._manifest()
+            keys = reduce(DataFrame.union, (some.select(*self.key) for some in (rows, clear) if some is not None))
+            keys = measure(keys.distinct(), parts=F.collect_set(F.expr(self.part)))
+            touched = set(map(str, keys.aggregates["parts"]))
+            # Keys are compared as one struct, in which nulls are equal.
+            replaced = keys.lookup.select(F.struct(*self.key).alias("_key"))
+            earlier = self._scan(manifest, touched, bool(self.partition_by))
+            staying = earlier.join(replaced, F.struct(*self.key) == F.col("_key"), "left_anti")
+            untouched = {part: path for part, path in manifest["parts"].items() if part not in touched}
+            self._write(staying.unionByName(rows), revision, untouched)
+
+    def _write(self, rows: DataFrame, revision: int, untouched: dict[str, str]) -> None:
+        version, folders = self._new_version(revision), [*self.partition_by, "part"]
+        laid_out = rows.withColumn("part", F.expr(self.part)).hint("rebalance", *folders)
+        laid_out.write.parquet((self.location / version).uri, partitionBy=folders)
+        above = "*/" * len(self.partition_by)
+        written = {path.rpartition("=")[2] for path in (self.location / version).glob(f"{above}part=*")}
+        parts = untouched | {part: f"{version}/{above}part={part}" for part in written}
+        self._commit(version, rows.schema, parts, part=self.part)

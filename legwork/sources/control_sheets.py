@@ -10,7 +10,7 @@ from legwork.functions.columns import named
 from legwork.functions.file_names import WORKBOOK_FOLDER_PREFIX, workbook_of_path
 from legwork.operators.planning import ControlSheets
 from legwork.schemas import TABLES
-from legwork.sinks.csv_files import READ_OPTIONS, ROWS_PER_FILE, WRITE_OPTIONS
+from legwork.sinks.csv_files import READ_OPTIONS
 from legwork.sources.tables import read_table
 from legwork.storage import glob_literal
 
@@ -34,11 +34,6 @@ def read_control_sheets(spark: SparkSession, data_dir: str) -> ControlSheets:
     return ControlSheets(*(read_table(spark, data_dir, name) for name in WORKBOOK_SHEETS))
 
 
-def export_sheet(sheet: DataFrame, folder: str) -> None:
-    """Write a sheet as CSV with a header, to a folder that doesn't exist yet."""
-    sheet.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
-
-
 def _load_text(spark: SparkSession, pattern: str, sheet: str, required: Iterable[str]) -> DataFrame:
     """No type is inferred, so '02' keeps its zero and 'NA' stays Namibia. Only blank cells are null."""
     header = spark.read.options(**READ_OPTIONS).csv(pattern).columns

@@ -46,6 +46,7 @@ class Location:
 
     def rename(self, target: "Location") -> None:
         """Give this path a name that isn't taken."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.uri} to {target.uri}")
 
@@ -71,8 +72,9 @@ class WorkFolder(Location):
     Used in a ``with`` block, it is removed at the end of the block.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, f"{shared_folder(spark)}/legwork/{label}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, label: str, below: Location | None = None):
+        parent = below.uri if below else f"{shared_folder(spark)}/legwork"
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -11,6 +11,7 @@ from legwork.streaming.runner import catch_up_revisions
 
 AIRPORT_KEY = ENTRY_COLUMNS["airport"]
 _MENTION_KEY = ["is_airport", *AIRPORT_KEY, "country"]
+_CITY_PART = "pmod(xxhash64(city), 8)"
 
 
 def follow_airports(airport_entries: DataFrame, city_entries: DataFrame, folder: str) -> DataFrame:
@@ -29,12 +30,12 @@ def follow_airports(airport_entries: DataFrame, city_entries: DataFrame, folder:
         .groupBy(*_MENTION_KEY)
         .agg(*named(mentions=F.count("*"), first_entry_id=F.min("entry_id")))
     )
-    descriptions = KeyedTable(spark, f"{folder}/descriptions", _MENTION_KEY)
-    table = KeyedTable(spark, f"{folder}/table", AIRPORT_KEY)
+    descriptions = KeyedTable(spark, f"{folder}/descriptions", _MENTION_KEY, _CITY_PART)
+    table = KeyedTable(spark, f"{folder}/table", AIRPORT_KEY, _CITY_PART)
 
     def apply(revised: DataFrame) -> None:
-        descriptions.upsert(revised.hint("rebalance"))
-        touched = descriptions.read().join(revised.select("city"), "city", "left_semi")
+        descriptions.upsert(revised)
+        touched = descriptions.read(near=revised).join(revised.select("city"), "city", "left_semi")
         as_entries = named(entry_id="first_entry_id", code="city", country="country", name="name")
         cities = dimensions.cities(touched.where(~F.col("is_airport")).select(*as_entries))
         airports = dimensions.with_country(touched.where("is_airport").drop("country"), cities)

@@ -1,44 +1,41 @@
 """Exact counts of distinct ids in a stream whose rows may come late and any number of times."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import single_bit
-from legwork.operators.lookups import lookup
 from legwork.sinks.versions import KeyedTable
-from legwork.streaming.runner import catch_up_revisions
+from legwork.storage import WorkFolder
+from legwork.streaming.runner import catch_up
 
 
 def follow_distinct_counts(
-    stream: DataFrame,
-    folder: str,
-    key: Sequence[str],
-    id_column: str,
-    counts: Mapping[str, Column],
-    finish: Callable[[DataFrame], DataFrame] = lambda counted: counted,
+    stream: DataFrame, folder: str, key: Sequence[str], part: str, id_column: str, counts: Mapping[str, Column]
 ) -> DataFrame:
     """Keep a table of how many distinct ids per ``key`` meet each condition in ``counts``, and return it.
 
     No watermark may forget an id, so the state is kept small instead: one bit per id, sixty-four
     consecutive ids to a ``word``. Bits are merged before the shuffle, so a flood of copies costs one
-    row per task, and a busy key is spread over as many tasks as it has words. ``finish`` can add
-    columns to the counts before they are stored. The key must have no nulls.
+    row per task, and a busy key is spread over as many tasks as it has words. The words are the only
+    state. They are stored by ``part``, a span of time, and a micro-batch reads and writes just the parts
+    it has rows for. Setting a bit twice changes nothing, so a micro-batch may be repeated.
     """
-    bit = single_bit(F.pmod(id_column, 64))
-    marked = stream.groupBy(*key, F.shiftright(id_column, 6).alias("word")).agg(
-        *[F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in counts.items()]
-    )
-    words = KeyedTable(stream.sparkSession, f"{folder}/words", [*key, "word"])
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
-
-    def apply(revised: DataFrame) -> None:
-        words.upsert(revised.hint("rebalance"))
-        touched = words.read()
-        if table.exists():
-            touched = touched.join(lookup(revised.select(*key).distinct()), list(key), "left_semi")
-        table.upsert(finish(touched.groupBy(*key).agg(*[F.sum(F.bit_count(name)).alias(name) for name in counts])))
-
-    catch_up_revisions(marked, folder, apply)
+    spark, bit = stream.sparkSession, single_bit(F.pmod(id_column, 64))
+    words = KeyedTable(spark, f"{folder}/words", [*key, "word"], part)
+    table = KeyedTable(spark, f"{folder}/table", key, part)
+
+    def united(marks: DataFrame) -> DataFrame:
+        return marks.groupBy(*words.key).agg(*[F.bit_or(name).alias(name) for name in counts])
+
+    def apply(marks: DataFrame, _: int) -> None:
+        with WorkFolder(spark, "marks") as work:
+            landed = work.store(united(marks))
+            words.upsert(united(landed.unionByName(words.read(near=landed))) if words.exists() else landed)
+            totals = [F.sum(F.bit_count(name)).alias(name) for name in counts]
+            table.upsert(words.read(near=landed).groupBy(*key).agg(*totals))
+
+    bits = [F.when(holds, bit).otherwise(0).alias(name) for name, holds in counts.items()]
+    catch_up(stream.select(*key, F.shiftright(id_column, 6).alias("word"), *bits), folder, apply)
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from legwork.operators import parsing
 from legwork.operators.parsing import FILE_KEY
 from legwork.session import run_together
-from legwork.sinks.versions import KeyedTable
+from legwork.sinks.versions import KeyedTable, by_workbooks
 from legwork.storage import WorkFolder, store
 from legwork.streaming.runner import catch_up
 
@@ -15,10 +15,10 @@ class CurrentSegments:
     """The segments of the newest copy of every answer file, and what was set aside of those copies."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.files = KeyedTable(spark, f"{folder}/files", FILE_KEY)
-        self.segments = KeyedTable(spark, f"{folder}/segments", FILE_KEY)
-        self.unusable_documents = KeyedTable(spark, f"{folder}/quarantine/documents", FILE_KEY)
+        self.spark, self.folder, part = spark, folder, by_workbooks(spark)
+        self.files = KeyedTable(spark, f"{folder}/files", FILE_KEY, part)
+        self.segments = KeyedTable(spark, f"{folder}/segments", FILE_KEY, part)
+        self.unusable_documents = KeyedTable(spark, f"{folder}/quarantine/documents", FILE_KEY, part)
 
     def follow(self, documents: DataFrame) -> DataFrame:
         """Take in the documents that the stream hasn't delivered yet; return the segments."""

@@ -11,7 +11,7 @@ from legwork.operators.offers import route_counts
 from legwork.operators.search import SHORT_NAMES
 from legwork.operators.search_log import call_members
 from legwork.schemas import COUNTRY_PAIR
-from legwork.sinks.versions import KeyedTable
+from legwork.sinks.versions import DataSet, KeyedTable, by_workbooks
 from legwork.storage import checkpoint
 from legwork.streaming.counting import follow_distinct_counts
 from legwork.streaming.runner import catch_up
@@ -26,12 +26,13 @@ def follow_route_counts(lake: DataFrame, folder: str) -> DataFrame:
     them, which is why each micro-batch is applied under its own number, exactly once.
     """
     counted = ["workbook_id", *COUNTRY_PAIR, "updated"]
-    table = KeyedTable(lake.sparkSession, f"{folder}/table", ["workbook_id"])
+    table = KeyedTable(lake.sparkSession, f"{folder}/table", ["workbook_id"], by_workbooks(lake.sparkSession))
 
     def apply(rows: DataFrame, batch: int) -> None:
         counts = checkpoint(rows.groupBy(*counted).agg(F.count("*").alias("route_count")))
         if table.exists():
-            earlier = table.read().join(lookup(counts.select("workbook_id").distinct()), "workbook_id", "left_semi")
+            workbooks = lookup(counts.select("workbook_id").distinct())
+            earlier = table.read(near=counts).join(workbooks, "workbook_id", "left_semi")
             counts = counts.unionByName(earlier).groupBy(*counted).agg(F.sum("route_count").alias("route_count"))
         table.upsert(newest_runs(counts), revision=batch)
 
@@ -40,17 +41,19 @@ def follow_route_counts(lake: DataFrame, folder: str) -> DataFrame:
 
 
 def follow_search_demand(calls: DataFrame, lake: DataFrame, folder: str) -> DataFrame:
-    """Keep the calls per UTC day and country pair counted, beside the itineraries that ``lake`` has for it."""
+    """Keep the calls per UTC day and country pair counted, beside the itineraries that ``lake`` has for it.
+
+    The lake changes while nobody calls, so the itineraries of all days are counted anew at every start.
+    """
     asked = [F.try_element_at("members", F.lit(name)).alias(column) for name, column in SHORT_NAMES.items()]
     demand = (
         with_computed(calls, members=call_members("params"))
         .select("call_id", times.utc_day("called_at").alias("call_day"), *asked)
         .dropna(subset=COUNTRY_PAIR)
     )
-    supply = lookup(route_counts(lake))
-
-    def with_supply(counted: DataFrame) -> DataFrame:
-        met = counted.join(supply, COUNTRY_PAIR, "left")
-        return met.select(*DEMAND_KEY, "calls", or_zero("route_count").alias("itineraries"))
-
-    return follow_distinct_counts(demand, folder, DEMAND_KEY, "call_id", {"calls": F.lit(True)}, with_supply)
+    every_call = {"calls": F.lit(True)}
+    counted = follow_distinct_counts(demand, folder, DEMAND_KEY, "unix_date(call_day)", "call_id", every_call)
+    met = counted.join(lookup(route_counts(lake)), COUNTRY_PAIR, "left")
+    report = DataSet(calls.sparkSession, f"{folder}/with_supply")
+    report.replace(met.select(*DEMAND_KEY, "calls", or_zero("route_count").alias("itineraries")))
+    return report.read()

@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from legwork.functions.text import filled
 from legwork.operators.groups import Groups
 from legwork.operators.itineraries import summarise_legs
-from legwork.operators.lookups import measure
+from legwork.operators.lookups import lookup
 from legwork.operators.segments import INSTANTS, cleaned, has_readable_times, timed
 from legwork.schemas import ITINERARY_KEY, ROUTE
-from legwork.sinks.versions import KeyedTable
-from legwork.storage import glob_literal
+from legwork.sinks.versions import KeyedTable, by_workbooks
+from legwork.storage import Location, glob_literal
 from legwork.streaming.counting import follow_distinct_counts
 from legwork.streaming.runner import catch_up
 
 HOUR_KEY = ["window_start", "flight_type", "query_type"]
+_QUARTER_DAY = "unix_seconds(window_start) div 21600"
 
 
 def follow_hourly_counts(segments: DataFrame, folder: str) -> DataFrame:
     """Keep the segments, and the unusable ones, counted per UTC hour of staging and kind of search."""
     hourly = segments.withColumn("window_start", F.window("staged_at", "1 hour")["start"])
     counts = {"segments": F.lit(True), "empty_origins": ~filled("origin"), "unreadable_times": ~has_readable_times()}
-    return follow_distinct_counts(hourly, folder, HOUR_KEY, "segment_id", counts)
+    return follow_distinct_counts(hourly, folder, HOUR_KEY, _QUARTER_DAY, "segment_id", counts)
 
 
 def follow_itineraries(segments: DataFrame, folder: str) -> DataFrame:
@@ -29,21 +30,22 @@ def follow_itineraries(segments: DataFrame, folder: str) -> DataFrame:
 
     Legs are appended to a table, not held as streaming state, where an itinerary would be one value
     of unlimited size. The itineraries that a micro-batch touches are rolled up again from their
-    distinct legs, so neither a leg delivered twice nor a repeated micro-batch changes them.
+    distinct legs, so neither a leg delivered twice nor a repeated micro-batch changes them. Legs and
+    itineraries lie in the same parts by workbook, and only the parts that got new legs are opened.
     """
     spark = segments.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", ITINERARY_KEY)
+    table = KeyedTable(spark, f"{folder}/table", ITINERARY_KEY, by_workbooks(spark))
+    stored = Location(spark, f"{folder}/legs")
     columns = ["legs", "flights", "origin_iata", "destination_iata", *INSTANTS]
 
     def apply(landed: DataFrame, _: int) -> None:
         usable = timed(cleaned(landed)).select(*ITINERARY_KEY, "segment_id", *ROUTE, "flight_no", *INSTANTS)
-        usable.write.parquet(f"{folder}/legs", mode="append")
-        legs = spark.read.schema(usable.schema).parquet(glob_literal(f"{folder}/legs"))
+        usable.withColumn("part", F.expr(table.part)).write.parquet(stored.uri, "append", partitionBy="part")
+        parts = [stored / f"part={part}" for part in table.parts_of(landed)]
+        paths = [glob_literal(part.uri) for part in parts if part.exists()]
+        legs = spark.read.schema(usable.schema).parquet(*paths, recursiveFileLookup=True)
         if table.exists():
-            span = F.array(F.min("workbook_id"), F.max("workbook_id"))
-            touched = measure(landed.select(*ITINERARY_KEY).distinct(), span=span)
-            legs = legs.where(F.col("workbook_id").between(*touched.aggregates["span"]))
-            legs = legs.join(touched.lookup, ITINERARY_KEY, "left_semi")
+            legs = legs.join(lookup(landed.select(*ITINERARY_KEY).distinct()), ITINERARY_KEY, "left_semi")
         groups = Groups(legs, ITINERARY_KEY)
         table.upsert(summarise_legs(groups.colocated(legs).distinct(), groups, columns))
 

@@ -121,6 +121,17 @@ def test_weekly_offers_need_only_the_stored_summaries_of_earlier_days(spark, mes
     assert_same_rows(stepwise, estimates.approx_weekly_itineraries(spark, messy_dir))
 
 
+def test_a_late_run_adds_to_the_stored_summary_of_its_day(spark, tmp_path):
+    def offers(numbers: range) -> list[dict]:
+        alike = {"destination_country": "Kenya", "flight_type": "J", "departure_dt": "soon"}
+        return [{"flights": f"XX{number}", **alike} for number in numbers]
+
+    for load, (numbers, total) in enumerate([(range(100), 100), (range(98, 105), 105), (range(98, 105), 105)]):
+        data_dir = write_tables(tmp_path / str(load), lake_itineraries=offers(numbers))
+        weeks = estimates.approx_weekly_itineraries(spark, data_dir, str(tmp_path / "out"))
+        assert values_of(weeks, "day_offers", "week_offers") == [(total, total)]
+
+
 def test_flight_times_are_labelled_and_predicted_for_every_placed_leg(spark, any_dir):
     is_placed = f"abs({number('latitude')}) <= 90 AND abs({number('longitude')}) <= 180"
     placed_sql = f"SELECT code FROM airport_entries WHERE {is_placed}"

@@ -18,9 +18,10 @@ from legwork.sinks import catalog, reporting_table
 from legwork.sinks.csv_files import read_dated_csv, write_dated_csv
 from legwork.sinks.history_table import HistoryTable
 from legwork.sinks.lake_files import add_run
+from legwork.sinks.latest import Latest
 from legwork.sinks.versions import DataSet, KeyedTable
 from legwork.sources.tables import read_lake
-from legwork.storage import store
+from legwork.storage import Location, store
 from tests.messy_tables import ODD_TEXT
 from tests.support import assert_same_rows, frame, land, run_sql, values_of
 
@@ -36,7 +37,7 @@ def test_a_stopped_write_leaves_the_earlier_version_in_force(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         data.read()
     data.replace(spark.range(3))
-    reader_in_mid_query, first_folder = data.read(), data.current_folder()
+    reader_in_mid_query, first_folder = data.read(), data.location.glob("0*")[0]
     with pytest.raises(Exception, match="stopped"):
         data.replace(failing_midway(spark))
     assert data.read().count() == 3
@@ -45,21 +46,34 @@ def test_a_stopped_write_leaves_the_earlier_version_in_force(spark, tmp_path):
     assert (data.read().count(), reader_in_mid_query.count(), data.superseded()) == (5, 3, [first_folder])
 
 
-def test_upserts_behave_like_a_dictionary_through_folding(spark, tmp_path):
-    table, expected, choose = KeyedTable(spark, str(tmp_path), ["a", "b"], ["kind"]), {}, random.Random(5)
+def test_upserts_behave_like_a_dictionary(spark, tmp_path):
+    table, expected, choose = KeyedTable(spark, str(tmp_path), ["a", "b"], "a", ["kind"]), {}, random.Random(5)
     keys = [(a, b) for a in (None, 1, 2) for b in (None, "", "x")]
-    for step in range(KeyedTable.CHANGES_BEFORE_FOLDING + 3):
+    for step in range(11):
         written = {key: [(*key, choose.choice("FJ"), step)] * choose.randint(1, 2) for key in choose.sample(keys, 3)}
         cleared = choose.sample(keys, 2)
         rows = spark.createDataFrame(sum(written.values(), []), "a long, b string, kind string, step long")
         table.upsert(rows, clear=spark.createDataFrame(cleared, "a long, b string"))
         expected |= dict.fromkeys(cleared, []) | written
         assert sorted(values_of(table.read(), "*"), key=repr) == sorted(sum(expected.values(), []), key=repr)
-    assert len(table.superseded()) == KeyedTable.CHANGES_BEFORE_FOLDING + 1
+    assert len(table.superseded()) >= 11 - 3
+    assert not any(Path(folder).name in file for folder in table.superseded() for file in table.read().inputFiles())
+
+
+def test_an_upsert_reads_and_writes_only_the_parts_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id div 100")
+    for load in range(20):
+        late_and_new = spark.range(max(100 * load - 5, 0), 100 * load + 100)
+        table.upsert(late_and_new)
+        assert pq.read_table(max(tmp_path.iterdir())).num_rows == table.read(near=late_and_new).count() <= 200
+        # A part that is opened again would now fail the job.
+        for file in tmp_path.glob(f"*/part={load - 1}/*.parquet"):
+            file.write_bytes(b"unreadable")
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_numbered_upsert_is_applied_once(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id % 2")
     for revision, rows in [(1, 2), (1, 9), (4, 3), (2, 9)]:
         table.upsert(spark.range(rows), revision=revision)
     assert table.read().count() == 3
@@ -101,14 +115,45 @@ def test_the_latest_data_set_is_replaced_whole_by_snappy_text(spark, small_dir,
         publishing.publish_latest_parquet(spark, messy_dir, str(tmp_path)),
         run_sql(messy_dir, PUBLISH_LATEST_PARQUET_SQL),
     )
-    written = pq.ParquetFile(
-        next(Path(DataSet(spark, str(tmp_path)).current_folder().removeprefix("file:")).glob("*.parquet"))
-    )
+    written = pq.ParquetFile(next(tmp_path.glob("latest/*.parquet")))
     assert written.schema_arrow.names == TABLES["lake_itineraries"].names
     assert set(map(str, written.schema_arrow.types)) == {"string"}
     assert written.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_plain_readers_and_sql_find_the_latest_rows_at_one_address(spark, tmp_path):
+    def seen() -> set[int]:
+        recursive = spark.read.parquet(f"{tmp_path}/latest", recursiveFileLookup=True)
+        return {pq.read_table(tmp_path / "latest").num_rows, recursive.count(), spark.table(str(latest.table)).count()}
+
+    Latest(spark, str(tmp_path)).replace(spark.range(3))
+    latest = Latest(spark, str(tmp_path))
+    latest.register()
+    with pytest.raises(Exception, match="stopped"):
+        latest.replace(failing_midway(spark))
+    assert seen() == {3}
+    for count in (5, 0):
+        latest.replace(spark.range(count))
+        assert seen() == {count}
+    assert [pq.read_table(folder).num_rows for folder in tmp_path.glob("_superseded/*")] == [3]
+    assert not list(tmp_path.glob("_draft*"))
+
+
+def test_a_stop_between_the_renames_is_made_good(spark, tmp_path, monkeypatch):
+    Latest(spark, str(tmp_path)).replace(spark.range(3))
+    rename = Location.rename
+
+    def stop_short_of_the_address(source: Location, target: Location):
+        if target.uri == f"file:{tmp_path}/latest":
+            raise OSError("stopped by the test")
+        rename(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Location, "rename", stop_short_of_the_address)
+        Latest(spark, str(tmp_path)).replace(spark.range(5))
+    assert Latest(spark, str(tmp_path)).read().count() == 5
+
+
 def test_numbers_are_published_without_exponents(spark):
     rows = spark.createDataFrame([(44400.0,), (31536000.0,), (-0.01,), (None,)], "duration_dt double")
     assert values_of(lake_rows.as_text(rows), "*") == [("-0.01",), ("31536000.0",), ("44400.0",), ("None",)]
@@ -163,6 +208,10 @@ def test_crawling_merges_columns_without_rewriting_files(spark, tmp_path, partit
     assert ("new (%)", "string", 2, 1) in values_of(catalog.describe(table), "*")
     assert all(path.stat().st_mtime_ns == modified for path, modified in written.items())
 
+    in_the_old_layout = spark.createDataFrame([(3, "b", 3)], "ID long, old string, day int")
+    in_the_old_layout.write.parquet(str(tmp_path), "append", partition_by)
+    assert land_and_crawl((4, "", 4), "ID long, `New (%)` string, day int") == catalog.Crawl([], [])
+
 
 def test_the_lake_can_be_queried_by_name(spark, messy_dir):
     described = publishing.register_lake(spark, messy_dir, "published.itineraries")

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from legwork.operators import parsing
 from legwork.plans import streams, streams_sql
 from legwork.session import settings
-from legwork.sinks.versions import KeyedTable
+from legwork.sinks.versions import WORKBOOKS_PER_PART_SETTING, KeyedTable
 from legwork.sources.tables import BATCH_BYTES_SETTING, read_segments
 from legwork.streaming.documents import CurrentSegments
 from legwork.streaming.runner import STATE_SETTINGS
@@ -87,6 +87,25 @@ def test_a_start_without_new_documents_parses_nothing(spark, small_dir, tmp_path
     assert_same_rows(streams.stream_result_documents(spark, small_dir, str(tmp_path)), first)
 
 
+def test_unmet_demand_clears_once_rows_are_published(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", search_calls=[{"params": '{"origin": "Italy", "destination": "Kenya"}'}])
+    for published in (0, 1):
+        demand = streams.stream_search_demand(spark, data_dir, str(tmp_path / "out"))
+        assert values_of(demand, "calls", "itineraries") == [(1, published)]
+        land(tmp_path / "in", "lake_itineraries", [{"origin_country": "Italy", "destination_country": "Kenya"}])
+
+
+def test_assembly_opens_only_the_legs_of_workbooks_with_new_ones(spark, tmp_path):
+    leg = {"departure_time": "2026-03-15T10:00Z", "arrival_time": "2026-03-15T11:00Z"}
+    with settings(spark, {WORKBOOKS_PER_PART_SETTING: "1"}):
+        for workbook in (1, 2):
+            land(tmp_path / "in", "staged_segments", [{"workbook_id": workbook, **leg}])
+            assembled = streams.stream_itinerary_assembly(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+            for file in tmp_path.glob("out/legs/*/*.parquet"):
+                file.write_bytes(b"unreadable")
+    assert values_of(assembled, "workbook_id", "legs") == [(1, 1), (2, 1)]
+
+
 def test_a_table_may_be_partitioned_by_its_columns(spark, messy_dir, tmp_path):
     read_segments(spark, messy_dir).write.partitionBy("flight_type").parquet(f"{tmp_path}/staged_segments.parquet")
     counted = streams.stream_segment_windows(spark, str(tmp_path))
