@@ -1,5 +1,9 @@
 """Expressions that write well-formed XML from arbitrary text."""
 
+from functools import cache
+from itertools import groupby
+from xml.parsers import expat
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +15,6 @@ DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
 # White space is escaped too, because readers would otherwise normalise it.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-_NAME = r"(?!xmlns\z)[\p{L}_][\p{L}0-9_.\-]*"
 
 
 def escaped(text: ColumnOrName) -> Column:
@@ -22,9 +25,24 @@ def escaped(text: ColumnOrName) -> Column:
     return result
 
 
+@cache
+def _name_characters(before: str) -> str:
+    """A pattern for the characters that the parser takes in a name after ``before``, other than the colon."""
+
+    def is_taken(code: int) -> bool:
+        try:
+            return chr(code) not in ": \t\r\n" and bool(expat.ParserCreate().Parse(f"<{before}{chr(code)}/>", True))
+        except expat.ExpatError:
+            return False
+
+    spans = [list(codes) for taken, codes in groupby(range(0xD800), is_taken) if taken]
+    return "[" + "".join(f"\\u{span[0]:04X}-\\u{span[-1]:04X}" for span in spans) + "]"
+
+
 def is_name(text: ColumnOrName) -> Column:
-    """Whether the text can name an attribute in a document without namespaces."""
-    return matches(text, _NAME)
+    """Whether the text can name an attribute, with or without a namespace prefix."""
+    part = f"{_name_characters('')}{_name_characters('a')}*"
+    return matches(text, f"{part}(?::{part})?")
 
 
 def attribute(name: ColumnOrName, value: ColumnOrName) -> Column:

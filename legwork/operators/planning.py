@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from legwork.flight_types import DEFAULT_TYPES, is_known_type
 from legwork.functions import xml_text
 from legwork.functions.columns import record, rows_of
+from legwork.functions.text import filled, matches
 from legwork.schemas import BATCH_KEY, ROUTE
 from legwork.session import parallelism
 
@@ -68,9 +69,20 @@ def request_attributes(parameter_sheet: DataFrame) -> DataFrame:
     )
 
 
+def _checked_attributes(parameter_sheet: DataFrame) -> DataFrame:
+    """Add ``is_writable``. A prefix must be declared on the same element or on the one around it."""
+    name = F.col("attribute_name")
+    prefix, local_name = F.substring_index(name, ":", 1), F.substring_index(name, ":", -1)
+    declares = matches(name, "xmlns:[^:]+") & ~local_name.isin("xml", "xmlns") & filled("param_value")
+    depth = F.array_position(F.lit(ATTRIBUTE_ELEMENTS), F.col("element_name"))
+    declared = F.collect_set(F.when(declares, local_name)).over(Window.partitionBy("workbook_id").orderBy(depth))
+    is_bound = ~name.contains(":") | (prefix == "xml") | declares | F.array_contains(declared, prefix)
+    return request_attributes(parameter_sheet).withColumn("is_writable", xml_text.is_name(name) & is_bound)
+
+
 def unwritable_attributes(parameter_sheet: DataFrame) -> DataFrame:
     """The attributes that requests leave out, because their names would break the XML."""
-    return request_attributes(parameter_sheet).where(~xml_text.is_name("attribute_name"))
+    return _checked_attributes(parameter_sheet).where("not is_writable").drop("is_writable")
 
 
 def single_parameters(parameter_sheet: DataFrame) -> DataFrame:
@@ -154,7 +166,7 @@ def _attribute_text(parameter_sheet: DataFrame) -> DataFrame:
         written = F.when(F.col("element_name") == element, xml_text.attribute("attribute_name", "param_value"))
         return F.array_join(F.sort_array(F.collect_list(written)), "").alias(element)
 
-    writable = request_attributes(parameter_sheet).where(xml_text.is_name("attribute_name"))
+    writable = _checked_attributes(parameter_sheet).where("is_writable")
     return writable.groupBy("workbook_id").agg(*map(text, ATTRIBUTE_ELEMENTS))
 
 

@@ -157,3 +157,20 @@ def test_a_sheet_without_a_required_column_fails_clearly(spark, tmp_path):
     (tmp_path / "countries.csv").write_text("row_id,name\n1,Kenya\n")
     with pytest.raises(MissingColumns, match="country_sheet .* lacks the columns code"):
         load_sheet(spark, str(tmp_path / "countries.csv"), "country_sheet")
+
+
+def test_requests_carry_the_attribute_names_that_a_parser_takes(spark, tmp_path):
+    names = ["xml:lang", "xmlns", "xmlns:a", "a:declared", "größe", "a·b", "nº", "b:undeclared", "1st", "a:b:c"]
+    data_dir = write_tables(
+        tmp_path,
+        role_sheet=[{"iata_code": "FRA", "origin_mark": "X"}],
+        parameter_sheet=SINGLES + [{"element_name": "search", "attribute_name": n, "param_value": "u"} for n in names],
+    )
+    search = ElementTree.fromstring(planning.plan_search_requests(spark, data_dir).first()["request_xml"])
+    assert search.tag == "{u}search"
+    assert set(search.attrib) == {"{http://www.w3.org/XML/1998/namespace}lang", "{u}declared", "größe", "a·b"}
+
+
+def test_sheets_can_be_exported_to_the_same_folder_again(spark, small_dir, empty_dir, tmp_path):
+    assert planning.load_control_sheets(spark, small_dir, str(tmp_path)).count() > 0
+    assert planning.load_control_sheets(spark, empty_dir, str(tmp_path)).count() == 0
