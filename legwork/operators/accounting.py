@@ -1,17 +1,19 @@
 """Where rows are lost and multiplied between staged segments and published itineraries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from legwork.functions import times
 from legwork.functions.columns import named, or_zero, percent, record, rows_of, with_computed
 from legwork.functions.text import filled
 from legwork.operators.dimensions import Dimensions, Entries
+from legwork.operators.groups import Groups, witness_share
 from legwork.operators.lookups import Measured
-from legwork.operators.segments import INSTANTS, cleaned, has_blank_origin
+from legwork.operators.segments import INSTANTS, TIME_TEXTS, cleaned, has_blank_origin
 from legwork.schemas import AIRPORT_DETAILS, COUNTRY_PAIR, ITINERARY_COLUMNS, ITINERARY_KEY, ROUTE
+from legwork.storage import WorkFolder
 
 # The columns that each stage adds. The roll-up starts a new row with its key and the columns listed for it.
 STAGE_COLUMNS = {
@@ -24,6 +26,7 @@ STAGE_COLUMNS = {
 }
 
 _ITINERARY = tuple(ITINERARY_KEY)
+_LOOKUPS = ("origin_airport", "destination_airport", "carrier")
 
 
 def with_stage_columns(counts: DataFrame, segment_columns: list[str], key: Sequence[str] = _ITINERARY) -> DataFrame:
@@ -94,7 +97,7 @@ def unresolved_codes(segments: DataFrame, entries: Entries) -> DataFrame:
 def _with_matches(rows: DataFrame, code: str, table: Measured, name: str, **more: Column) -> DataFrame:
     """Add ``name``, the number of rows of ``table`` that a join on ``code`` would find, and more aggregates of them."""
     matches = table.rows.groupBy(F.col("code").alias(code)).agg(F.count("*").alias(name), *named(**more))
-    return rows.join(F.broadcast(matches) if table.is_small else matches, code, "left").withColumn(name, or_zero(name))
+    return rows.join(table.as_lookup(matches), code, "left").withColumn(name, or_zero(name))
 
 
 def _flows(copies_per_stage: dict[str, Column]) -> dict[str, Column]:
@@ -106,11 +109,10 @@ def _flows(copies_per_stage: dict[str, Column]) -> dict[str, Column]:
     return flows
 
 
-def _traced(segments: DataFrame, dimensions: Dimensions, key: Sequence[str]) -> DataFrame:
-    """Per itinerary: its ``staged`` rows, their flows up to the roll-up, and the matches of both its countries.
+def _matched(segments: DataFrame, dimensions: Dimensions) -> tuple[DataFrame, dict[str, Column]]:
+    """The segments with what each lookup would find for them, and their flows up to the roll-up.
 
-    The stages aren't run one by one. Each row is given the number of copies that every stage would
-    make of it, and of all that the roll-up gathers only the first and last country are followed.
+    The stages aren't run one by one: each row is given the number of copies that every stage would make of it.
     """
     # The copies of a leg are rolled up in the order of their airports' names.
     named_country = F.when(F.col("country").isNotNull(), F.struct("name", "country"))
@@ -120,42 +122,119 @@ def _traced(segments: DataFrame, dimensions: Dimensions, key: Sequence[str]) ->
     matched = _with_matches(matched, "origin", dimensions.airports, "origin_airport", start=start)
     matched = _with_matches(matched, "destination", dimensions.airports, "destination_airport", end=end)
     matched = _with_matches(matched, "airline_code", dimensions.carriers, "carrier")
-    flows = _flows(
-        {
-            "clean": (~has_blank_origin()).cast("int"),
-            **{stage: F.col(stage) for stage in ("origin_airport", "destination_airport", "carrier")},
-            "times": F.col("departure_at").isNotNull().cast("int"),
-        }
-    )
+    copies = {
+        "clean": (~has_blank_origin()).cast("int"),
+        **{stage: F.col(stage) for stage in _LOOKUPS},
+        "times": F.col("departure_at").isNotNull().cast("int"),
+    }
+    return matched, _flows(copies)
 
-    def in_travel_order(country: str) -> Column:
-        is_rolled_up = (flows["times_out"] > 0) & F.col(country).isNotNull()
-        return F.when(is_rolled_up, F.struct("departure_at", "segment_id", country))
 
-    itineraries = matched.groupBy(*key).agg(
-        *named(staged=F.count("*"), **{name: F.sum(rows) for name, rows in flows.items()}),
-        *named(start=F.min(in_travel_order("start"))["start"], end=F.max(in_travel_order("end"))["end"]),
-    )
+def _at_end(end: Callable[[Column], Column], field: str) -> Column:
+    """The first (``min``) or last (``max``) value of a field among the legs that are rolled up, in travel order."""
+    is_rolled_up = (F.col("copies") > 0) & F.col(field).isNotNull()
+    return end(F.when(is_rolled_up, F.struct("departure_at", "segment_id", field)))[field]
+
+
+def _traced(segments: DataFrame, dimensions: Dimensions, key: Sequence[str], **more: Column) -> DataFrame:
+    """Per itinerary: its ``staged`` rows, their flows up to the roll-up, and the matches of both its countries.
+
+    Of all that the roll-up gathers only the first and last country are followed, and the aggregates in ``more``.
+    """
+    matched, flows = _matched(segments, dimensions)
+    totals = {name: F.sum(rows) for name, rows in flows.items()}
+    summary = named(staged=F.count("*"), **totals, start=_at_end(F.min, "start"), end=_at_end(F.max, "end"), **more)
+    itineraries = matched.withColumn("copies", flows["times_out"]).groupBy(*key).agg(*summary)
     itineraries = _with_matches(itineraries, "start", dimensions.countries, "origin_country")
     return _with_matches(itineraries, "end", dimensions.countries, "destination_country")
 
 
-def stage_counts(segments: DataFrame, dimensions: Dimensions, key: Sequence[str] = _ITINERARY) -> DataFrame:
-    """Rows in, out and lost at every stage of processing, from one pass over the segments."""
-    is_itinerary = (F.col("times_out") > 0).cast("int")
-    later_flows = _flows({"rollup": is_itinerary, **{stage: F.col(stage) for stage in COUNTRY_PAIR}})
-    traced = _traced(segments, dimensions, key).withColumns({**later_flows, "rollup_lost": F.lit(0)})
-
+def _stage_report(flows: DataFrame) -> DataFrame:
     stages, arriving = [], "staged"
     for step, stage in enumerate(STAGE_COLUMNS, 1):
         summed = {"rows_in": arriving, "rows_out": f"{stage}_out", "rows_lost": f"{stage}_lost"}
         totals = {name: or_zero(F.sum(column)) for name, column in summed.items()}
         stages.append(record(step=F.lit(step), stage=F.lit(stage), **totals))
         arriving = f"{stage}_out"
-    report = traced.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    report = flows.withColumn("rollup_lost", F.lit(0)).agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
     return report.withColumn("pct_change", percent(F.col("rows_out") - F.col("rows_in"), "rows_in"))
 
 
+def stage_counts(segments: DataFrame, dimensions: Dimensions, key: Sequence[str] = _ITINERARY) -> DataFrame:
+    """Rows in, out and lost at every stage of processing, from one pass that builds no itineraries."""
+    is_itinerary = (F.col("times_out") > 0).cast("int")
+    later_flows = _flows({"rollup": is_itinerary, **{stage: F.col(stage) for stage in COUNTRY_PAIR}})
+    return _stage_report(_traced(segments, dimensions, key).withColumns(later_flows))
+
+
+class Audit:
+    """Accounts for a run while it is processed, at the price of one more pass over the segments and no shuffle.
+
+    That pass counts the flows up to the roll-up. It keeps only the ``lost`` segments, from which the findings are
+    made, and the sample that tells the hot ``groups``, weighted by the copies that enrichment will make.
+    """
+
+    def __init__(self, segments: DataFrame, dimensions: Dimensions, key: Sequence[str], work: WorkFolder):
+        self._dimensions, self._of_segments, self._of_itineraries = dimensions, Observation(), Observation()
+        matched, flows = _matched(segments, dimensions)
+        totals = named(staged=F.count("*"), **{name: F.sum(rows) for name, rows in flows.items()})
+        witnesses = F.floor(F.rand(0) + flows["times_out"] * witness_share(segments))
+        marked = matched.observe(self._of_segments, *totals).select(
+            *segments.columns, *named(is_lost=flows["times_out"] == 0, witnesses=witnesses)
+        )
+        kept = work.store(marked.where("is_lost or witnesses > 0"))
+        self.lost = kept.where("is_lost").select(*segments.columns)
+        self.groups = Groups(kept, key, witnesses="witnesses")
+
+    def with_country_names(self, itineraries: DataFrame) -> DataFrame:
+        """Add both countries' names as inner joins would, counting the rows on their way when the result is written."""
+        countries = self._dimensions.countries
+        numbered = countries.rows.withColumn("nth", F.row_number().over(Window.partitionBy("code").orderBy("name")))
+        for end in ROUTE:
+            names = numbered.toDF(f"{end}_iso_country_code", f"{end}_country", f"nth_{end}")
+            itineraries = itineraries.join(countries.as_lookup(names), f"{end}_iso_country_code", "left")
+        has_origin, has_destination = (F.col(f"nth_{end}").isNotNull() for end in ROUTE)
+        once_per_origin, once_per_destination = (or_zero(f"nth_{end}") <= 1 for end in ROUTE)
+        flows = {
+            "rollup_out": once_per_origin & once_per_destination,
+            "origin_country_lost": ~has_origin & once_per_destination,
+            "origin_country_out": has_origin & once_per_destination,
+            "destination_country_lost": has_origin & ~has_destination,
+            "destination_country_out": has_origin & has_destination,
+        }
+        counted = itineraries.observe(self._of_itineraries, *[F.count_if(flow).alias(n) for n, flow in flows.items()])
+        return counted.where(has_origin & has_destination)
+
+    def stage_counts(self) -> DataFrame:
+        """The same as :func:`stage_counts`, once the result of :meth:`with_country_names` has been written."""
+        seen = {name: F.lit(rows or 0) for name, rows in (self._of_segments.get | self._of_itineraries.get).items()}
+        return _stage_report(self.lost.sparkSession.range(0, 1, 1, 1).select(*named(**seen)))
+
+
+def damaged_itineraries(segments: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The itineraries that lose legs, gain copies of legs, or are not published exactly once.
+
+    Repeated deliveries are counted first and every later step is an aggregate, so no itinerary is ever gathered.
+    """
+    needed = [*ITINERARY_KEY, "segment_id", *ROUTE, "airline_code", *TIME_TEXTS]
+    copies = F.col("copies")
+    legs = {
+        "found_legs": F.count("*"),
+        "lost_legs": F.count_if(copies == 0),
+        "extra_legs": F.sum(F.greatest(copies * F.col("count") - 1, F.lit(0))),
+    }
+    ends = {"origin": F.min, "destination": F.max}
+    found = {f"found_{name}": end(F.struct("segment_id", name))[name] for name, end in ends.items()}
+    published = {f"published_{name}": _at_end(end, name) for name, end in ends.items()}
+    rows = F.col("origin_country") * F.col("destination_country")
+    return (
+        _traced(segments.groupBy(*needed).count(), dimensions, ITINERARY_KEY, **legs, **found, **published)
+        .withColumns({"published_rows": rows, **{name: F.when(rows > 0, F.col(name)) for name in published}})
+        .where("lost_legs > 0 or extra_legs > 0 or published_rows != 1")
+        .select(*ITINERARY_KEY, *legs, "published_rows", *found, *published)
+    )
+
+
 def transformation_summary(segments: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per workbook, its enriched segments and its itineraries before and after countries are added."""
     summary = named(

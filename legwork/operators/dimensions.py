@@ -31,11 +31,21 @@ def versions(entries: DataFrame, kind: str) -> DataFrame:
     return entries.groupBy(*ENTRY_COLUMNS[kind]).agg(*named(mentions=F.count("*"), first_entry_id=F.min("entry_id")))
 
 
+def condensed(entries: Entries) -> Entries:
+    """Just the first mention of each description, checkpointed, so that the many mentions are read only once."""
+
+    def first_mentions(kind: str, mentions: DataFrame) -> DataFrame:
+        return checkpoint(mentions.groupBy(*ENTRY_COLUMNS[kind]).agg(F.min("entry_id").alias("entry_id")))
+
+    spark = entries.airport.sparkSession
+    return Entries(*run_together(spark, *[partial(first_mentions, *table) for table in entries._asdict().items()]))
+
+
 def cities(city_entries: DataFrame) -> DataFrame:
     """One row per city code, as it was first mentioned."""
     listed = city_entries.where(F.col("code").isNotNull())
-    condensed = listed.groupBy(*ENTRY_COLUMNS["city"]).agg(F.min("entry_id").alias("entry_id"))
-    return first_per_group(condensed, ["code"], ["entry_id"]).select("code", "entry_id", "country", "name")
+    described = listed.groupBy(*ENTRY_COLUMNS["city"]).agg(F.min("entry_id").alias("entry_id"))
+    return first_per_group(described, ["code"], ["entry_id"]).select("code", "entry_id", "country", "name")
 
 
 def require_unique(rows: DataFrame, key: str) -> DataFrame:

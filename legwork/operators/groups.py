@@ -81,15 +81,27 @@ def _summarise(rows: DataFrame, key: Sequence[str], order: Sequence[str], folds:
     return gathered.select(*key, *summaries)
 
 
+def _group_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def witness_share(rows: DataFrame) -> float:
+    """The share of rows that is sampled to find hot groups."""
+    return min(1.0, _WITNESSES / _group_limit(rows))
+
+
 class Groups:
-    """The groups that a key without nulls forms in ``rows``, and in anything derived from them."""
+    """The groups that a key without nulls forms in ``rows``, and in anything derived from them.
+
+    If ``rows`` are a sample already, ``witnesses`` names the column that says how often each was drawn.
+    """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
-        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-        share = min(1.0, _WITNESSES / limit)
-        sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
+    def __init__(self, rows: DataFrame, key: Sequence[str], witnesses: str | None = None):
+        share = witness_share(rows)
+        drawn = rows if witnesses else rows.select(*key).sample(share, seed=0)
+        sizes = drawn.groupBy(*key).agg(F.sum(witnesses or F.lit(1)).alias("count"))
         self.key = list(key)
-        self.hot = measure(sizes.where(F.col("count") > share * limit).select(*key))
+        self.hot = measure(sizes.where(F.col("count") > share * _group_limit(rows)).select(*key))
 
     def colocated(self, rows: DataFrame) -> DataFrame:
         """Do the shuffle of :meth:`fold` now, so that the steps before it share it; not if any group is hot."""

@@ -88,7 +88,7 @@ def roll_up(segments: DataFrame) -> DataFrame:
 
 def roll_up_pooled(segments: DataFrame) -> DataFrame:
     """One row per workbook and solution number, which merges the unrelated itineraries of all batches."""
-    legs = timed(cleaned(segments)).withColumn("batch", F.xxhash64(*BATCH_KEY))
+    legs = timed(cleaned(segments)).withColumn("batch", F.to_json(F.struct(*BATCH_KEY)))
     columns = ["merged_itineraries", "flight_type", "num_stops", "flights", *ENDS, "duration"]
     return summarise_legs(legs, Groups(segments, POOLED_KEY), columns)
 
@@ -114,11 +114,15 @@ def with_country_names(itineraries: DataFrame, dimensions: Dimensions) -> DataFr
     return itineraries
 
 
+def stamped(itineraries: DataFrame, key: Sequence[str], run_time: str) -> DataFrame:
+    """Itineraries with country names in their published order of columns, updated at ``run_time``."""
+    identity = dict.fromkeys([*key, "flight_type"])
+    return itineraries.select(*identity, *ITINERARY_COLUMNS, F.lit(run_time).alias("updated"))
+
+
 def publishable(segments: DataFrame, groups: Groups, dimensions: Dimensions, run_time: str) -> DataFrame:
     """The whole processing phase, from staged segments to itineraries stamped with ``run_time``."""
-    itineraries = with_country_names(roll_up_enriched(segments, groups, dimensions), dimensions)
-    identity = dict.fromkeys([*groups.key, "flight_type"])
-    return itineraries.select(*identity, *ITINERARY_COLUMNS, F.lit(run_time).alias("updated"))
+    return stamped(with_country_names(roll_up_enriched(segments, groups, dimensions), dimensions), groups.key, run_time)
 
 
 def with_placeholders(itineraries: DataFrame) -> DataFrame:

@@ -37,7 +37,11 @@ class Measured:
     @property
     def lookup(self) -> DataFrame:
         """The rows as a join side: broadcast if they are small enough."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        return self.as_lookup(self.rows)
+
+    def as_lookup(self, derived: DataFrame) -> DataFrame:
+        """The same for rows that are derived from these and are no more of them."""
+        return F.broadcast(derived) if self.is_small else derived
 
 
 def measure(rows: DataFrame, *, as_table: bool = False, **aggregates: Column) -> Measured:

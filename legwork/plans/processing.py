@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import accounting, dimensions, itineraries
 from legwork.operators import segments as segment_steps
+from legwork.operators.accounting import Audit
 from legwork.operators.dimensions import Dimensions, Entries
 from legwork.operators.groups import Groups
 from legwork.schemas import ITINERARY_KEY, PLACEHOLDER_COLUMNS, POOLED_KEY
@@ -11,7 +12,7 @@ from legwork.session import run_together
 from legwork.sinks.reports import write_findings, write_report
 from legwork.sinks.versions import DataSet
 from legwork.sources.tables import read_dimensions, read_entries, read_segments, read_table
-from legwork.storage import output_folder
+from legwork.storage import WorkFolder, output_folder
 
 PROCESSING_TIME = "2026-03-15 23:00:00"
 
@@ -76,26 +77,27 @@ def process(
 ) -> DataFrame:
     """Write the itineraries, with placeholders, and the account of what was lost; return them as written.
 
-    With ``pooled``, all legs of a workbook that share a solution number make one row.
+    The segments are read twice, for the audit and for the roll-up, and shuffled once. With ``pooled``,
+    all legs of a workbook that share a solution number make one row.
     """
-    spark = segments.sparkSession
-    tables, groups, *_ = run_together(
-        spark,
-        lambda: Dimensions.build(entries, country_sheet),
-        lambda: Groups(segments, POOLED_KEY if pooled else ITINERARY_KEY),
-        lambda: write_findings(accounting.unresolved_codes(segments, entries), f"{folder}/reports/unknown_codes"),
-        lambda: _quarantine_untimed(segments, folder),
-    )
-    output = DataSet(spark, f"{folder}/itineraries")
-
-    def write_itineraries() -> None:
-        output.replace(itineraries.with_placeholders(itineraries.publishable(segments, groups, tables, run_time)))
-
-    def write_stages() -> None:
-        counts = accounting.stage_counts(segments, tables, groups.key)
-        write_report(accounting.with_stage_columns(counts, segments.columns, groups.key), f"{folder}/reports/stages")
-
-    run_together(spark, write_itineraries, write_stages)
+    spark, key = segments.sparkSession, POOLED_KEY if pooled else ITINERARY_KEY
+    entries, output = dimensions.condensed(entries), DataSet(spark, f"{folder}/itineraries")
+    tables = Dimensions.build(entries, country_sheet)
+
+    def write_itineraries(audit: Audit) -> None:
+        named = audit.with_country_names(itineraries.roll_up_enriched(segments, audit.groups, tables))
+        output.replace(itineraries.with_placeholders(itineraries.stamped(named, key, run_time)))
+        stages = accounting.with_stage_columns(audit.stage_counts(), segments.columns, key)
+        write_report(stages, f"{folder}/reports/stages")
+
+    with WorkFolder(spark, "audit") as work:
+        audit = Audit(segments, tables, key, work)
+        run_together(
+            spark,
+            lambda: write_itineraries(audit),
+            lambda: write_findings(accounting.unresolved_codes(audit.lost, entries), f"{folder}/reports/unknown_codes"),
+            lambda: _quarantine_untimed(audit.lost, folder),
+        )
     return output.read()
 
 

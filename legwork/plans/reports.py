@@ -53,6 +53,11 @@ def transformation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.transformation_summary(segments, read_dimensions(spark, data_dir))
 
 
+def damaged_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The found itineraries that processing silently drops, doubles or turns into another trip."""
+    return accounting.damaged_itineraries(read_segments(spark, data_dir), read_dimensions(spark, data_dir))
+
+
 def twice_found_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itineraries that a workbook found more than once, as when both query types ask for the same pair."""
     return itineraries.repeated_itineraries(read_segments(spark, data_dir))

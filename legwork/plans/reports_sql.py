@@ -189,3 +189,21 @@ UNION ALL SELECT row_id, workbook_id, 'duration' FROM lake
     WHERE seconds IS NOT NULL AND coalesce(abs({number("duration")} - seconds / 3600) > 0.015, true)
 UNION ALL SELECT row_id, workbook_id, 'country' FROM lake WHERE NOT {present("origin_country", "destination_country")}
 """
+
+DAMAGED_ITINERARIES_SQL = f"""
+WITH found AS (
+    SELECT {ITINERARY}, count(DISTINCT segment_id) AS found_legs,
+        first(origin ORDER BY segment_id) AS found_origin, last(destination ORDER BY segment_id) AS found_destination
+    FROM staged_segments GROUP BY {ITINERARY}),
+enriched AS (
+    SELECT {ITINERARY}, count(*) AS copies, count(DISTINCT segment_id) AS legs
+    FROM ({ENRICHED_SEGMENTS_SQL}) GROUP BY {ITINERARY}),
+published AS (
+    SELECT {ITINERARY}, count(*) AS n, min(origin_iata) AS published_origin,
+        min(destination_iata) AS published_destination
+    FROM ({PROCESS_STAGED_SEGMENTS_SQL}) GROUP BY {ITINERARY})
+SELECT {ITINERARY}, found_legs, found_legs - coalesce(legs, 0) AS lost_legs, coalesce(copies - legs, 0) AS extra_legs,
+    coalesce(n, 0) AS published_rows, found_origin, found_destination, published_origin, published_destination
+FROM found LEFT JOIN enriched USING ({ITINERARY}) LEFT JOIN published USING ({ITINERARY})
+WHERE lost_legs > 0 OR extra_legs > 0 OR published_rows <> 1
+"""
