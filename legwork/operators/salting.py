@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import named
-from legwork.operators.lookups import lookup
+from legwork.operators.groups import Groups
+from legwork.operators.lookups import Measured, lookup
 from legwork.session import parallelism
 
 
@@ -25,6 +26,26 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str],
     return salted.join(totals.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
+def salted_sides(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``salt``: rows of hot keys are spread over all salts, and their partners copied."""
+    hot, is_hot = Groups(rows, keys).hot.lookup.withColumn("salt", F.lit(True)), F.col("salt").isNotNull()
+    last_salt = F.when(is_hot, parallelism(rows.sparkSession) - 1).otherwise(0)
+    spread = rows.join(hot, list(keys), "left").withColumn("salt", F.when(is_hot, salt(rows, spread_by)).otherwise(0))
+    return spread, other.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def join_evenly(
+    rows: DataFrame, other: Measured, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that sends no hot key of ``rows`` to one task, whether or not ``other`` is broadcast."""
+    if other.is_small:
+        return rows.join(other.lookup, list(keys), how)
+    spread, copied = salted_sides(rows, other.rows, keys, spread_by)
+    return spread.join(copied, [*keys, "salt"], how).drop("salt")
+
+
 class Lanes:
     """Splits the work on each ``key`` into lanes that carry about ``capacity`` of ``load`` each.
 

@@ -17,10 +17,10 @@ from legwork.functions.columns import named, or_zero, record, with_computed
 from legwork.functions.text import whole_number
 from legwork.operators.lookups import Measured, lookup, measure
 from legwork.operators.ranking import slice_spans, with_ranks, with_slices
+from legwork.operators.salting import join_evenly
 from legwork.operators.search import HEADING_SPELLINGS, PAGE, SHORT_NAMES, page_count, page_of_rank
 from legwork.schemas import PUBLISHED_COLUMNS
-from legwork.session import run_together
-from legwork.storage import checkpoint
+from legwork.storage import WorkFolder, checkpoint
 
 FAULTS = {
     "malformed": "The parameters must be a JSON object of strings",
@@ -119,36 +119,20 @@ def _matches(sliced_lake: DataFrame, searches: Measured, columns: list[str]) ->
     hashes = F.array(*[_cell_hash(name, F.col(name)) for name in columns], F.lit(0).cast("long"))
     in_mask = [F.when(F.col("mask").bitwiseAND(_bit(name)) != 0, cells[index]) for index, name in enumerate(columns)]
     equal = [F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name)) for name in columns]
-    meets = (F.col("offered") == F.col("fingerprint")) & (F.col("tried") == F.col("mask"))
-    masks = searches.rows.select("anchor", "mask").distinct()
-    return (
-        sliced_lake.withColumn("cells", hashes)
-        .withColumn("anchor", F.explode_outer(cells))
-        .join(F.broadcast(masks) if searches.is_small else lookup(masks), "anchor")
-        .select("row_id", "slice", *columns, *named(tried="mask", offered=_fingerprint(in_mask)))
-        .join(searches.lookup, reduce(operator.and_, equal, meets))
-        .select("search_id", "row_id", "slice")
-    )
+    anchored = sliced_lake.withColumn("cells", hashes).withColumn("anchor", F.explode_outer(cells))
+    masks = measure(searches.rows.select("anchor", "mask").distinct())
+    tried = join_evenly(anchored.dropna(subset="anchor"), masks, ["anchor"], ["row_id"])
+    offered = tried.select("row_id", "slice", *columns, "mask", _fingerprint(in_mask).alias("fingerprint"))
+    met = join_evenly(offered, searches, ["mask", "fingerprint"], ["row_id"])
+    return met.where(reduce(operator.and_, equal, F.lit(True))).select("search_id", "row_id", "slice")
 
 
-def answer_calls(calls: DataFrame, lake: DataFrame) -> DataFrame:
-    """Per call: its status, its number of matches and pages, and the ``row_ids`` on its page.
+def _answers(questions: Measured, found: DataFrame) -> DataFrame:
+    """The totals and the page of each distinct ``params``.
 
     Matches are first only counted, per search and slice of the lake. Just the slices that hold a
     page somebody asked for are then shuffled and sorted.
     """
-    calls = calls.select("call_id", "params")
-    good = decoded_params(calls).where(F.col("fault").isNull())
-    good = good.withColumn("search_id", F.substring(F.sha2(F.to_json("filters"), 256), 1, 32))
-    # Folded into one number, the columns that any call filters on can be taken in the same pass.
-    bits = F.create_map(*chain(*[(F.lit(name), F.lit(_bit(name)).cast("long")) for name in PUBLISHED_COLUMNS]))
-    mask = F.aggregate("filters.column", F.lit(0).cast("long"), lambda so_far, name: so_far.bitwiseOR(bits[name]))
-    questions, sliced_lake = run_together(
-        lake.sparkSession, lambda: measure(good, in_use=or_zero(F.bit_or(mask))), lambda: with_slices(lake, "row_id")
-    )
-    columns = [name for name in PUBLISHED_COLUMNS if questions.aggregates["in_use"] & _bit(name)]
-    found = _matches(sliced_lake, measure(_searches(questions.rows, columns)), columns)
-
     wanted = questions.lookup.select(*_WANTED_PAGE)
     spans = checkpoint(slice_spans(found, ["search_id"]))
     spans_in_demand = (
@@ -165,12 +149,31 @@ def answer_calls(calls: DataFrame, lake: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("row_id")).alias("row_ids"))
     )
     totals = spans.where(F.col("first_rank") == 1).select("search_id", "total_rows")
-    answers = (
+    return (
         questions.rows.join(totals, "search_id", "left")
         .join(pages, _WANTED_PAGE, "left")
         .select("params", "page", *named(total_rows=or_zero("total_rows"), row_ids=F.coalesce("row_ids", F.array())))
         .withColumn("total_pages", page_count("total_rows"))
     )
+
+
+def answer_calls(calls: DataFrame, lake: DataFrame) -> DataFrame:
+    """Per call: its status, its number of matches and pages, and the ``row_ids`` on its page.
+
+    The lake is read once, for the columns that calls filter on, and matched once, into a table of ids.
+    """
+    calls = calls.select("call_id", "params")
+    good = decoded_params(calls).where(F.col("fault").isNull())
+    good = good.withColumn("search_id", F.substring(F.sha2(F.to_json("filters"), 256), 1, 32))
+    # Folded into one number, the columns that any call filters on can be taken in the same pass.
+    bits = F.create_map(*chain(*[(F.lit(name), F.lit(_bit(name)).cast("long")) for name in PUBLISHED_COLUMNS]))
+    mask = F.aggregate("filters.column", F.lit(0).cast("long"), lambda so_far, name: so_far.bitwiseOR(bits[name]))
+    questions = measure(good, in_use=or_zero(F.bit_or(mask)))
+    columns = [name for name in PUBLISHED_COLUMNS if questions.aggregates["in_use"] & _bit(name)]
+    with WorkFolder(lake.sparkSession, "matches") as work:
+        sliced_lake = with_slices(work.store(lake.select("row_id", *columns)), "row_id")
+        found = work.store(_matches(sliced_lake, measure(_searches(questions.rows, columns)), columns))
+        answers = measure(_answers(questions, found))
     status = F.when(F.col("page").isNull(), "error").otherwise("ok")
-    answered = _distinct(calls).join(lookup(answers), "params", "left")
+    answered = join_evenly(_distinct(calls), answers, ["params"], ["call_id"], "left")
     return answered.select("call_id", status.alias("status"), "page", "total_rows", "total_pages", "row_ids")

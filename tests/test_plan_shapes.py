@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from legwork.network.links import Links
 from legwork.operators import itineraries
+from legwork.operators.groups import GROUP_LIMIT_SETTING
+from legwork.operators.salting import salted_sides
+from legwork.operators.search_log import answer_calls
 from legwork.plans import offers, processing, reports, schedules, serving
-from legwork.session import settings
-from legwork.sources.tables import read_segments
+from legwork.session import parallelism, settings
+from legwork.sources.tables import read_entries, read_lake, read_segments, read_table
 from tests.support import NO_BROADCAST
 
 
@@ -69,3 +72,36 @@ def test_a_walk_keeps_one_state_and_leaves_the_session_as_it_was(spark, tmp_path
     second, seen = network.run(first, step, 2)
     assert second.count() == seen["rows"] == 5 and not first_file.exists()
     assert second.sparkSession is spark and spark.conf.getAll == before
+
+
+def rows_read(spark, rows):
+    """The same rows, and an accumulator of how many of them any job has read."""
+    total = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            total.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), total
+
+
+def test_processing_reads_the_segments_twice(spark, small_dir, tmp_path):
+    segments, read = rows_read(spark, read_segments(spark, small_dir))
+    entries, countries = read_entries(spark, small_dir), read_table(spark, small_dir, "country_sheet")
+    processing.process(segments, entries, countries, processing.PROCESSING_TIME, str(tmp_path))
+    assert read.value == 2 * read_segments(spark, small_dir).count()
+
+
+def test_a_call_log_reads_the_lake_once(spark, small_dir):
+    lake, read = rows_read(spark, read_lake(spark, small_dir))
+    answer_calls(read_table(spark, small_dir, "search_calls"), lake).collect()
+    assert read.value == read_lake(spark, small_dir).count()
+
+
+def test_a_hot_key_is_spread_over_all_salts(spark):
+    rows, other = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) as key"), spark.range(9000).toDF("key")
+    with settings(spark, {GROUP_LIMIT_SETTING: "500"}):
+        spread, copied = salted_sides(rows, other, ["key"], ["id"])
+    loads = [row["count"] for row in spread.join(copied, ["key", "salt"]).groupBy("key", "salt").count().collect()]
+    assert sum(loads) == 9000 and max(loads) < 1.5 * 3000 / parallelism(spark)
