@@ -3,10 +3,13 @@
 Older data sets and the SQL written for them use these.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.schemas import PUBLISHED_COLUMNS
+from legwork.session import settings
 
 # A heading is the column's words, capitalised, but for these words and these whole names.
 _WORDS = {
@@ -26,6 +29,9 @@ HEADINGS = {
     name: _WHOLE_NAMES.get(name) or " ".join(_WORDS.get(word, word.capitalize()) for word in name.split("_"))
     for name in PUBLISHED_COLUMNS
 }
+COLUMN_OF_HEADING = {heading.lower(): name for name, heading in HEADINGS.items()}
+
+_STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
 
 def with_headings(published: DataFrame) -> DataFrame:
@@ -33,6 +39,19 @@ def with_headings(published: DataFrame) -> DataFrame:
     return published.withColumnsRenamed(HEADINGS)
 
 
+def query_by_headings(published: DataFrame, sql: str, table: str) -> DataFrame:
+    """Run SQL that calls the published rows ``table`` and writes their headings in double quotes.
+
+    By default Spark would take those for strings and silently match nothing. The rows stay registered as a temporary
+    view, in whose name an underscore stands for the dot of ``database.table``.
+    """
+    view = table.replace(".", "_")
+    with_headings(published).createOrReplaceTempView(view)
+    sql = re.sub(rf"\b(FROM|JOIN)\s+{re.escape(table)}\b", rf"\1 {view}", sql, flags=re.IGNORECASE)
+    with settings(published.sparkSession, _STANDARD_QUOTING):
+        return published.sparkSession.sql(sql)
+
+
 def from_headings(headed: DataFrame) -> DataFrame:
     """The published columns of a data set with headings, in whatever case; those it lacks are null."""
     held = {name.lower(): name for name in headed.columns}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.columns import ColumnOrName, as_column, named, or_zero, record, whole_quotient
 from legwork.functions.text import NUMBER, WHOLE_NUMBER, matches, number
+from legwork.operators.headings import COLUMN_OF_HEADING
 from legwork.operators.ranking import slice_spans, with_ranks, with_slices
 from legwork.schemas import PUBLISHED_COLUMNS
 
@@ -29,7 +30,8 @@ class BadSearch(ValueError):
 
 
 def _column_for(name: str) -> str:
-    column = SHORT_NAMES.get(name) or name.lower().translate(str.maketrans(HEADING_SPELLINGS))
+    spelled = name.lower().translate(str.maketrans(HEADING_SPELLINGS))
+    column = SHORT_NAMES.get(name) or COLUMN_OF_HEADING.get(name.lower(), spelled)
     if column not in PUBLISHED_COLUMNS:
         raise BadSearch(f"Unknown filter {name!r}")
     return column

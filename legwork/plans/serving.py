@@ -21,9 +21,11 @@ def typed_lake_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.typed_view(read_lake(spark, data_dir))
 
 
-def headed_lake_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake under its dashboard headings, such as "Origin Country", for SQL that was written against those."""
-    return headings.with_headings(read_lake(spark, data_dir))
+def headed_lake_view(
+    spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM headed_lake", table: str = "headed_lake"
+) -> DataFrame:
+    """Register the lake under its dashboard headings, and run SQL that quotes them, as in "Origin Country"."""
+    return headings.query_by_headings(read_lake(spark, data_dir), sql, table)
 
 
 def routes_between_countries(

@@ -98,10 +98,9 @@ def test_filter_values_are_data(spark, tmp_path):
 
 def test_sql_written_against_headings_runs_on_the_headed_view(spark, messy_dir):
     sql = """SELECT "origin country" AS origin_country, "destination country" AS destination_country,
-        count(*) AS route_count FROM {lake} WHERE ("origin country", "destination country") = ('Italy', 'Kenya')
-        GROUP BY ALL"""
-    with settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
-        counted = spark.sql(sql, lake=serving.headed_lake_view(spark, messy_dir))
+        count(*) AS route_count FROM flights.published
+        WHERE ("origin country", "destination country") = ('Italy', 'Kenya') GROUP BY ALL"""
+    counted = serving.headed_lake_view(spark, messy_dir, sql, table="flights.published")
     assert_same_rows(counted, serving.routes_between_countries(spark, messy_dir))
 
 
