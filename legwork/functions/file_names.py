@@ -34,9 +34,9 @@ def in_workbook_folder(file_name: Column) -> Column:
     return F.concat(F.lit(WORKBOOK_FOLDER_PREFIX), "workbook_id", F.lit("/"), file_name)
 
 
-def workbook_of_path(path: str) -> Column:
-    """The workbook whose folder holds the file; null for any other folder."""
-    return F.regexp_extract(path, f"/{WORKBOOK_FOLDER_PREFIX}(-?[0-9]+)/[^/]*$", 1).try_cast("long")
+def workbook_of_path(path: Column | str) -> Column:
+    """The workbook of the nearest workbook folder above a file; null if there is none."""
+    return F.regexp_extract(path, f".*/{WORKBOOK_FOLDER_PREFIX}(-?[0-9]+)/", 1).try_cast("long")
 
 
 def result_name_keys(file_name: str) -> dict[str, Column]:

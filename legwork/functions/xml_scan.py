@@ -32,7 +32,7 @@ SIGHTING_ATTRIBUTES = {
 _DOCUMENTS_PER_CHUNK = 64
 
 
-def _tokenise(bodies: Sequence[bytes | None]) -> tuple[list[str], list[dict], list[int]]:
+def _tokenise(bodies: Sequence[bytes | None], encoding: str | None) -> tuple[list[str], list[dict], list[int]]:
     """The tag and attributes of every element, and where each body's elements start and end among them."""
     tags, attributes, bounds = [], [], [0]
 
@@ -41,11 +41,11 @@ def _tokenise(bodies: Sequence[bytes | None]) -> tuple[list[str], list[dict], li
         attributes.append(given)
 
     for body in bodies:
-        parser = expat.ParserCreate("utf-8")
+        parser = expat.ParserCreate(encoding)
         parser.StartElementHandler = note
         try:
             parser.Parse(body or b"", True)
-        except expat.ExpatError:
+        except (expat.ExpatError, LookupError, ValueError):
             del tags[bounds[-1] :], attributes[bounds[-1] :]
         bounds.append(len(tags))
     return tags, attributes, bounds
@@ -54,8 +54,8 @@ def _tokenise(bodies: Sequence[bytes | None]) -> tuple[list[str], list[dict], li
 class _Elements:
     """The elements of some bodies, end to end. Each public method gives one value per body."""
 
-    def __init__(self, bodies: Sequence[bytes | None]):
-        tags, attributes, bounds = _tokenise(bodies)
+    def __init__(self, bodies: Sequence[bytes | None], encoding: str | None = None):
+        tags, attributes, bounds = _tokenise(bodies, encoding)
         self._tags = pa.array(tags, pa.string())
         self._attributes = np.fromiter(attributes, object, len(attributes))
         self._bounds = np.array(bounds)
@@ -122,8 +122,10 @@ def scan_bodies(documents: DataFrame, *lists: str) -> DataFrame:
     """Replace ``body`` by ``well_formed``, ``has_detail``, ``solutions`` and the lists asked for.
 
     The lists are 'elements', 'entries' and 'sightings'; they are empty for a body that isn't
-    well-formed. There is still one row per document.
+    well-formed. There is still one row per document. Bytes are read in the encoding that they declare;
+    text has been decoded already, whatever it declares.
     """
+    encoding = "utf-8" if dict(documents.dtypes)["body"] == "string" else None
     parts = {name: getattr(_Elements, name) for name in ("well_formed", "has_detail", "solutions", *lists)}
     added = [StructField(name, from_arrow_type(take(_Elements([])).type)) for name, take in parts.items()]
 
@@ -131,7 +133,7 @@ def scan_bodies(documents: DataFrame, *lists: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _DOCUMENTS_PER_CHUNK):
                 chunk = batch.slice(start, _DOCUMENTS_PER_CHUNK)
-                elements = _Elements(chunk["body"].to_pylist())
+                elements = _Elements(chunk["body"].to_pylist(), encoding)
                 chunk = chunk.drop_columns(["body"])
                 for name, take in parts.items():
                     chunk = chunk.append_column(name, take(elements))

@@ -4,6 +4,8 @@ Steps that take ``scanned`` documents expect the result of :func:`scan_documents
 shuffles: a document's rows are made in the task that read it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ DOCUMENT_KEY = ["workbook_id", "doc_id"]
 
 _ENTRY_FIELDS = ["code", "name", "short_name", "country", "city", "latitude", "longitude", "width"]
 _ATTRIBUTE_NAMES = {"short_name": "shortName"}
-_POSITIONS_PER_DOCUMENT = 2**31
 
 
 def with_batch_keys(documents: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def scan_answers(requests: DataFrame, documents: DataFrame, *lists: str) -> Data
 
 def request_progress(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Each request with its saved ``attempts`` and the ``status`` of the last: 'done' needs no resend."""
-    statuses = scan_documents(documents).select(*DOCUMENT_KEY, "status")
+    statuses = scan_answers(requests, documents).select(*DOCUMENT_KEY, "status")
     status = F.when(F.col("status") == "ok", "done").otherwise(F.coalesce("status", F.lit("absent")))
     return (
         _with_current_copy(requests, documents, "left")
@@ -98,27 +99,32 @@ def request_progress(requests: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def unanswered(requests: DataFrame, documents: DataFrame) -> DataFrame:
+    """The requests whose current answer, if they have one, is not usable."""
+    return requests.join(scan_answers(requests, documents).where(F.col("status") == "ok"), BATCH_KEY, "left_anti")
+
+
 def element_rows(documents: DataFrame) -> DataFrame:
     """One row per element of every well-formed body."""
     elements = scan_bodies(documents.select("doc_id", "body"), "elements").select("doc_id", F.inline("elements"))
     return elements.withColumn("attributes", F.sort_array("attributes"))
 
 
-def entry_rows(scanned: DataFrame) -> DataFrame:
+def entry_rows(scanned: DataFrame, document: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per carrier, city, airport and aircraft element, with only the columns of its kind."""
 
     def of_own_kind(field: str) -> Column:
         kinds = [kind for kind, fields in ENTRY_COLUMNS.items() if field in fields]
         return F.when(F.col("kind").isin(kinds), F.col("given")[_ATTRIBUTE_NAMES.get(field, field)]).alias(field)
 
-    entries = scanned.select("doc_id", F.inline("entries"))
-    return entries.select("doc_id", "position", "kind", *map(of_own_kind, _ENTRY_FIELDS))
+    entries = scanned.select(*document, F.inline("entries"))
+    return entries.select(*document, "position", "kind", *map(of_own_kind, _ENTRY_FIELDS))
 
 
-def entry_tables(scanned: DataFrame) -> Entries:
-    """The first mention of each distinct description as entry tables, ordered by document and then by position."""
-    entry_id = F.col("doc_id").cast("decimal(19)") * _POSITIONS_PER_DOCUMENT + F.col("position")
-    rows = checkpoint(entry_rows(scanned).groupBy("kind", *_ENTRY_FIELDS).agg(F.min(entry_id).alias("entry_id")))
+def entry_tables(scanned: DataFrame, order: Sequence[str] = ("doc_id",)) -> Entries:
+    """The first mention of each distinct description as entry tables, by the documents' ``order`` and by position."""
+    first = F.min(F.struct(*order, "position")).alias("entry_id")
+    rows = checkpoint(entry_rows(scanned, order).groupBy("kind", *_ENTRY_FIELDS).agg(first))
     of_kind = {kind: rows.where(F.col("kind") == kind) for kind in Entries._fields}
     return Entries(**{kind: own.select("entry_id", *ENTRY_COLUMNS[kind]) for kind, own in of_kind.items()})
 

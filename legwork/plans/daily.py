@@ -1,7 +1,7 @@
 """The whole daily job, from control sheets to published itineraries.
 
-Its output folder holds ``csv/run_day=<date>``, the data set ``latest``, and for every run a folder
-``runs/<run time>`` with its itineraries, reports and quarantine.
+Its output folder holds ``csv/run_day=<date>``, the Parquet folder ``latest``, and for every run a folder
+``runs/<run time>`` with its itineraries, reports, quarantine and the answers that it fetched.
 """
 
 import logging
@@ -22,21 +22,22 @@ from legwork.plans.processing import process
 from legwork.schemas import PLACEHOLDER_COLUMNS
 from legwork.session import run_together
 from legwork.sinks import lake_files, reporting_table
-from legwork.sinks.csv_files import write_dated_csv
+from legwork.sinks.csv_files import replace_csv
+from legwork.sinks.latest import Latest
 from legwork.sinks.reporting_table import Load, ReportingTable
 from legwork.sinks.reports import write_findings, write_report
 from legwork.sinks.staging import Staging
-from legwork.sinks.versions import DataSet
 from legwork.sources.control_sheets import read_control_sheets
-from legwork.sources.result_files import read_result_files
-from legwork.sources.search_service import SearchService, fetch_answers
-from legwork.sources.tables import read_documents, read_table
-from legwork.storage import WorkFolder, output_folder, store
+from legwork.sources.result_files import read_answers, read_result_files
+from legwork.sources.search_service import AnswerSource, SearchService
+from legwork.sources.tables import read_table
+from legwork.storage import Location, WorkFolder, output_folder
 
 log = logging.getLogger(__name__)
 
 RUN_TIME = "2026-03-16 23:00:00"
 RUN_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
+MAX_FAILED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ class RunOptions:
     """The switches of a run. ``run_time``, in UTC, is given rather than read from a clock, so a rerun repeats it.
 
     ``pooled`` chooses the older roll-up by solution number alone. ``all_reports`` adds the reports
-    that a run can do without. With ``lake_dir`` the run is added to the lake in that folder.
+    that a run can do without. With ``lake_dir`` the run is added to the lake in that folder. An online
+    run publishes nothing if more than ``max_failed_share`` of its requests are left without an answer.
     """
 
     run_time: str
@@ -55,6 +57,7 @@ class RunOptions:
     pooled: bool = False
     all_reports: bool = False
     lake_dir: str | None = None
+    max_failed_share: float = MAX_FAILED_SHARE
 
     def __post_init__(self):
         if datetime.strptime(self.run_time, RUN_TIME_FORMAT).strftime(RUN_TIME_FORMAT) != self.run_time:
@@ -87,15 +90,19 @@ def _phase(name: str, seconds: dict[str, float]) -> Iterator[None]:
     log.info("Phase '%s' took %.1f s", name, seconds[name])
 
 
-def _fetched(requests: DataFrame, service: SearchService, folder: str, reports: str) -> DataFrame:
-    outcomes = fetch_answers(requests, service, folder)
-    failed = write_findings(outcomes.where(F.col("status") == "failed"), f"{reports}/failed_requests")
+def _fetched(requests: DataFrame, service: AnswerSource, run: str, max_failed_share: float) -> DataFrame:
+    """Send the requests that no earlier attempt at this run got a usable answer for; returns all saved answers."""
+    spark, folder, report = requests.sparkSession, f"{run}/results", f"{run}/reports/failed_requests"
+    is_rerun = Location(spark, folder).exists()
+    to_send = parsing.unanswered(requests, read_result_files(spark, folder)) if is_rerun else requests
+    outcomes = service.fetch(to_send, folder)
+    failed, planned = write_findings(outcomes.where(F.col("status") == "failed"), report), requests.count()
+    if failed > max_failed_share * planned:
+        # Going on would replace the published data by a fraction of it.
+        raise RuntimeError(f"The search service left {failed} of {planned} requests unanswered; see {report}")
     sent, mean_seconds = outcomes.agg(F.count("*"), F.avg("seconds")).first()
-    if failed == sent:
-        # Going on would replace the published data by nothing.
-        raise RuntimeError(f"The search service answered none of {sent} requests; see {reports}/failed_requests")
-    log.info("Sent %d requests, which took %.2f s on average", sent, mean_seconds)
-    return read_result_files(requests.sparkSession, folder)
+    log.info("Sent %d of %d requests, which took %.2f s on average", sent, planned, mean_seconds or 0)
+    return read_result_files(spark, folder)
 
 
 def _further_reports(
@@ -121,13 +128,19 @@ def _publish(itineraries: DataFrame, folder: str, options: RunOptions, table: Re
     def refresh() -> Load | None:
         if not options.refresh_table:
             return None
-        target = table or reporting_table.configured_table(spark)
-        return reporting_table.refresh(target, lake.as_reporting_rows(itineraries))
+        target = table or reporting_table.configured_table(spark, folder)
+        load = reporting_table.refresh(target, lake.as_reporting_rows(itineraries))
+        write_report(load.as_report(spark), f"{folder}/runs/{options.run_name}/reports/table_load")
+        return load
+
+    def replace_latest() -> None:
+        latest = Latest(spark, folder)
+        latest.replace(itineraries)
+        latest.register()
 
     writes = []
     if options.write_files:
-        writes.append(partial(write_dated_csv, itineraries, f"{folder}/csv"))
-        writes.append(lambda: DataSet(spark, f"{folder}/latest").replace(lake.as_text(itineraries)))
+        writes += [partial(replace_csv, itineraries, f"{folder}/csv", f"run_day={options.run_day}"), replace_latest]
     if options.lake_dir:
         writes.append(partial(lake_files.add_run, itineraries, options.lake_dir, options.run_name))
     return run_together(spark, refresh, *writes)[0]
@@ -136,7 +149,7 @@ def _publish(itineraries: DataFrame, folder: str, options: RunOptions, table: Re
 def run_daily(
     sheets: ControlSheets,
     country_sheet: DataFrame,
-    answers: DataFrame | SearchService,
+    answers: DataFrame | AnswerSource,
     folder: str,
     options: RunOptions,
     table: ReportingTable | None = None,
@@ -152,12 +165,12 @@ def run_daily(
 
     with _phase("plan", seconds):
         batch_size = BATCH_SIZE if options.batching else None
-        requests = prepare_requests(sheets, options.run_day, batch_size, f"{work.uri}/requests", reports)
-    if isinstance(answers, SearchService):
+        requests = prepare_requests(sheets, options.run_day, batch_size, f"{work.uri}/requests", reports, work)
+    if isinstance(answers, AnswerSource):
         with _phase("fetch", seconds):
-            answers = _fetched(requests, answers, f"{work.uri}/results", reports)
+            answers = _fetched(requests, answers, run, options.max_failed_share)
     with _phase("parse", seconds):
-        scanned = store(parsing.scan_answers(requests, answers, "sightings", "entries"), f"{work.uri}/scanned")
+        scanned = work.store(parsing.scan_answers(requests, answers, "sightings", "entries"))
         staging = Staging(spark, f"{work.uri}/staging", f"{run}/quarantine")
         entries, _ = run_together(spark, partial(parsing.entry_tables, scanned), partial(staging.stage, scanned))
         segments = staging.segments.read().drop("doc_id").withColumnRenamed("position", "segment_id")
@@ -189,6 +202,7 @@ def daily_flight_run(
     *,
     online: bool = False,
     xml_dir: str | None = None,
+    workbook_id: int | None = None,
     batching: bool = True,
     refresh_table: bool = True,
     write_files: bool = True,
@@ -196,21 +210,21 @@ def daily_flight_run(
     pooled: bool = False,
     all_reports: bool = False,
     lake_dir: str | None = None,
+    max_failed_share: float = MAX_FAILED_SHARE,
 ) -> DataFrame:
     """The daily job: from control sheets and search answers to itineraries in CSV, Parquet and a table.
 
     With ``online`` the configured search service is asked. Otherwise saved answers are used: the XML
-    files below ``xml_dir`` if that is given, else the table ``result_documents``.
+    files below ``xml_dir`` if that is given, else the table ``result_documents``. Files that aren't in
+    folders ``workbook_id=<id>`` need ``workbook_id``.
     """
-    if online:
-        answers = SearchService.configured(spark)
-    else:
-        answers = read_result_files(spark, xml_dir) if xml_dir else read_documents(spark, data_dir)
+    answers = SearchService.configured(spark) if online else read_answers(spark, data_dir, xml_dir, workbook_id)
+    switches = batching, refresh_table, write_files, clean_up, pooled, all_reports
     result = run_daily(
         read_control_sheets(spark, data_dir),
         read_table(spark, data_dir, "country_sheet"),
         answers,
         output_folder(spark, output_dir, "published"),
-        RunOptions(run_time, batching, refresh_table, write_files, clean_up, pooled, all_reports, lake_dir),
+        RunOptions(run_time, *switches, lake_dir, max_failed_share),
     )
     return result.itineraries.drop(*PLACEHOLDER_COLUMNS)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import dimensions, parsing
 from legwork.sinks.staging import Staging
-from legwork.sources.result_files import read_result_files
+from legwork.sources.result_files import read_answers
 from legwork.sources.tables import read_documents, read_table
-from legwork.storage import WorkFolder, output_folder, store
+from legwork.storage import WorkFolder, output_folder
 
 
 def result_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +35,17 @@ def document_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_and_stage_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, xml_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, xml_dir: str | None = None, workbook_id: int = 0
 ) -> DataFrame:
     """Parse the saved answers, stage their valid segments by batch, quarantine the rest, and read them back.
 
     The answers are the table ``result_documents``, or the XML files below ``xml_dir`` if that is given.
+    Files outside any workbook's folder are staged under ``workbook_id``.
     """
-    documents = read_result_files(spark, xml_dir) if xml_dir else read_documents(spark, data_dir)
+    documents = read_answers(spark, data_dir, xml_dir, workbook_id)
     staging = Staging(spark, output_folder(spark, output_dir, "staging"))
-    scanned = WorkFolder(spark, "scanned")
-    staging.stage(store(parsing.scan_documents(documents, "sightings"), scanned.uri))
-    scanned.remove()
+    with WorkFolder(spark, "scanned") as work:
+        staging.stage(work.store(parsing.scan_documents(documents, "sightings")))
     return staging.segments.read()
 
 

@@ -15,9 +15,10 @@ from legwork.sinks.reports import write_findings
 from legwork.sinks.text_files import write_request_files
 from legwork.sources import control_sheets
 from legwork.sources.control_sheets import read_control_sheets
-from legwork.sources.search_service import SearchService, fetch_answers
+from legwork.sources.result_files import read_answers
+from legwork.sources.search_service import AnswerSource, configured_source
 from legwork.sources.tables import read_documents, read_table
-from legwork.storage import checkpoint, output_folder, store
+from legwork.storage import WorkFolder, checkpoint, output_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -73,12 +74,12 @@ def control_sheet_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_requests(
-    sheets: ControlSheets, search_date: str, batch_size: int | None, files: str, reports: str
+    sheets: ControlSheets, search_date: str, batch_size: int | None, files: str, reports: str, work: WorkFolder
 ) -> DataFrame:
     """Plan the requests, write one file each into ``files`` and the sheets' problems into ``reports``."""
 
     def plan() -> DataFrame:
-        requests = checkpoint(planning.plan_requests(sheets, search_date, batch_size))
+        requests = work.store(planning.plan_requests(sheets, search_date, batch_size))
         log.info("Wrote %d requests to %s", write_request_files(requests, files), files)
         return requests
 
@@ -95,8 +96,8 @@ def plan_search_requests(
 ) -> DataFrame:
     """Turn the control sheets into batched XML requests, one file each, and report what is wrong with them."""
     folder = output_folder(spark, output_dir, "plan")
-    sheets = read_control_sheets(spark, data_dir)
-    return prepare_requests(sheets, search_date, batch_size, f"{folder}/requests", f"{folder}/reports")
+    sheets, work = read_control_sheets(spark, data_dir), WorkFolder(spark, "requests")
+    return prepare_requests(sheets, search_date, batch_size, f"{folder}/requests", f"{folder}/reports", work)
 
 
 def unbatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +111,31 @@ def fetch_search_results(
     data_dir: str,
     output_dir: str | None = None,
     search_date: str = SEARCH_DATE,
-    service: SearchService | None = None,
+    service: AnswerSource | None = None,
 ) -> DataFrame:
-    """Send every planned request to the search service, save the answers, and say how each request fared."""
-    service = service or SearchService.configured(spark)
+    """Send every planned request to the search service, save the answers, and say how each request fared.
+
+    If no address is set, the recording in ``service_replies`` is replayed; ``answered_by`` tells which it was.
+    """
+    service = service or configured_source(spark, data_dir)
     requests = planning.plan_requests(read_control_sheets(spark, data_dir), search_date)
-    return fetch_answers(requests, service, f"{output_folder(spark, output_dir, 'fetch')}/results")
+    return service.fetch(requests, f"{output_folder(spark, output_dir, 'fetch')}/results")
 
 
 def resume_stopped_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, search_date: str = SEARCH_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search_date: str = SEARCH_DATE,
+    xml_dir: str | None = None,
+    workbook_id: int | None = None,
 ) -> DataFrame:
-    """Say which planned requests have a usable saved answer, and write request files for the others."""
+    """Say which planned requests have a usable saved answer, and write request files for the others.
+
+    The answers are the table ``result_documents``, or the files below ``xml_dir`` as a fetch has left them.
+    """
     requests = checkpoint(planning.plan_requests(read_control_sheets(spark, data_dir), search_date))
-    progress = checkpoint(parsing.request_progress(requests, read_documents(spark, data_dir)))
+    progress = checkpoint(parsing.request_progress(requests, read_answers(spark, data_dir, xml_dir, workbook_id)))
     unanswered = requests.join(progress.where(F.col("status") != "done"), BATCH_KEY, "left_semi")
     folder = f"{output_folder(spark, output_dir, 'resume')}/requests"
     log.info("Wrote %d requests that must be sent again to %s", write_request_files(unanswered, folder), folder)

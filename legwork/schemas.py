@@ -1,6 +1,15 @@
 """Column lists and table schemas shared by all jobs."""
 
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 BATCH_KEY = ["workbook_id", "flight_type", "query_type", "batch_number"]
 # Solution numbers restart in every answer, so they identify an itinerary only within its batch.
@@ -77,9 +86,11 @@ REPORTING_TYPES = {
 }
 
 _NOT_TEXT: dict[str, DataType] = {
-    **dict.fromkeys(["row_id", "doc_id", "segment_id", "entry_id", "call_id"], LongType()),
-    **dict.fromkeys(["workbook_id", "batch_number", "solution_id"], LongType()),
+    **dict.fromkeys(["row_id", "doc_id", "segment_id", "entry_id", "call_id", "reply_id"], LongType()),
+    **dict.fromkeys(["workbook_id", "batch_number", "solution_id", "elapsed_ms"], LongType()),
     **dict.fromkeys(["fetched_at", "staged_at", "called_at"], TimestampType()),
+    **dict.fromkeys(["origins", "destinations"], ArrayType(StringType())),
+    "http_status": IntegerType(),
 }
 
 
@@ -99,4 +110,7 @@ TABLES = {
     "carrier_entries": _schema("entry_id", *ENTRY_COLUMNS["carrier"]),
     "lake_itineraries": _schema("row_id", "workbook_id", *PUBLISHED_COLUMNS),
     "search_calls": _schema("call_id", "called_at", "params"),
+    "service_replies": _schema(
+        "reply_id", "workbook_id", "flight_type", "origins", "destinations", "http_status", "elapsed_ms", "body"
+    ),
 }

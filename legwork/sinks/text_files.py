@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -29,6 +30,16 @@ class TaskFolder:
         file, other = self._files.get_file_info([posixpath.join(self._root, path) for path in (name, than)])
         return file.size if file.is_file and file.mtime_ns > other.mtime_ns else None
 
+    def walk(self, share: int, shares: int) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The relative path and the details of each file that isn't hidden, in one share of the top entries."""
+        for top in self._files.get_file_info(fs.FileSelector(self._root)):
+            if zlib.crc32(top.base_name.encode()) % shares == share:
+                below = [top] if top.is_file else self._files.get_file_info(fs.FileSelector(top.path, recursive=True))
+                for file in below:
+                    path = posixpath.relpath(file.path, self._root)
+                    if file.is_file and not any(name.startswith((".", "_")) for name in path.split("/")):
+                        yield path, file
+
     def open(self, name: str) -> pa.NativeFile:
         return self._files.open_input_file(posixpath.join(self._root, name))
 

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import named
-from legwork.functions.file_names import workbook_of_path
-from legwork.storage import Location, glob_literal
+from legwork.sources.tables import read_documents
+from legwork.sources.whole_files import read_whole_files
 
 
-def read_result_files(spark: SparkSession, folder: str, workbook_id: int = 0) -> DataFrame:
+def read_result_files(spark: SparkSession, folder: str, workbook_id: int | None = None) -> DataFrame:
     """The files below ``folder`` with the columns of ``result_documents``, ``body`` being bytes.
 
-    A file belongs to the workbook that its folder ``workbook_id=<id>`` names, else to the one given.
     ``doc_id`` is a hash of the path below ``folder``, so a file that is saved again keeps its id.
-    Spark lists neither hidden nor empty files.
     """
-    root = Location(spark, folder).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_literal(root))
     columns = named(
-        doc_id=F.xxhash64(F.substr("path", F.lit(len(root) + 1))),
-        workbook_id=F.coalesce(workbook_of_path("path"), F.lit(workbook_id)),
+        doc_id=F.xxhash64("path"),
+        workbook_id="workbook_id",
         file_name=F.substring_index("path", "/", -1),
-        fetched_at="modificationTime",
+        fetched_at="modified",
         body="content",
     )
-    return files.select(*columns)
+    return read_whole_files(spark, folder, workbook_id).select(*columns)
+
+
+def read_answers(spark: SparkSession, data_dir: str, xml_dir: str | None, workbook_id: int | None) -> DataFrame:
+    """The XML files below ``xml_dir`` if that is given, else the table ``result_documents``."""
+    return read_result_files(spark, xml_dir, workbook_id) if xml_dir else read_documents(spark, data_dir)

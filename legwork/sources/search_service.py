@@ -11,20 +11,25 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from legwork.functions.columns import named, or_zero
 from legwork.functions.file_names import in_workbook_folder, result_name
 from legwork.schemas import BATCH_KEY
-from legwork.sinks.text_files import TaskFolder
-from legwork.storage import Location, store
+from legwork.sinks.text_files import TaskFolder, write_text_files
+from legwork.sources.tables import read_table
+from legwork.storage import Location, WorkFolder, store
 
 URL_SETTING = "spark.legwork.search.url"
 CONNECTIONS_SETTING = "spark.legwork.search.connections"
 
+ATTEMPTS = 3
+OK = 200
 # Statuses that say "not now" rather than "no".
-TRANSIENT_STATUSES = frozenset([408, 425, 429, 500, 502, 503, 504])
+TRANSIENT_STATUSES = frozenset([408, 425, 429, *range(500, 600)])
 
 _OUTCOME = pa.schema(
     {
@@ -65,7 +70,7 @@ class SearchService:
 
     send: Callable[[bytes], Reply]
     connections: int = 16
-    attempts: int = 4
+    attempts: int = ATTEMPTS
     first_pause_seconds: float = 1.0
 
     @classmethod
@@ -85,11 +90,70 @@ class SearchService:
             except (OSError, http.client.HTTPException) as failure:
                 reply, error = None, f"{type(failure).__name__}: {failure}"
                 continue
-            error = None if 200 <= reply.status < 300 else f"HTTP {reply.status}"
+            error = None if reply.status == OK else f"HTTP {reply.status}"
             if reply.status not in TRANSIENT_STATUSES:
                 break
         return attempt, reply, error
 
+    def fetch(self, requests: DataFrame, folder: str) -> DataFrame:
+        return fetch_answers(requests, self, folder).withColumn("answered_by", F.lit("service"))
+
+
+@dataclass(frozen=True)
+class Recording:
+    """The service as it was recorded in the table ``service_replies``, a row per attempt. Replaying it is a join."""
+
+    replies: DataFrame
+    attempts: int = ATTEMPTS
+
+    def _last_replies(self, asks: list[str]) -> DataFrame:
+        """Per recorded request, the reply at which the rules for retrying stop."""
+        in_order, status = Window.partitionBy(*asks).orderBy("reply_id"), F.col("http_status")
+        ends = F.when(~status.isin(*TRANSIENT_STATUSES), F.col("attempts"))
+        last = F.coalesce(*(end.over(Window.partitionBy(*asks)) for end in (F.min(ends), F.max("attempts"))))
+        return (
+            self.replies.withColumn("attempts", F.row_number().over(in_order))
+            .where(F.col("attempts") <= self.attempts)
+            .withColumns({"seconds": F.sum("elapsed_ms").over(in_order) / 1000, "last": last})
+            .where("attempts = last")
+        )
+
+    def fetch(self, requests: DataFrame, folder: str) -> DataFrame:
+        """Like :func:`fetch_answers`. A request that was never recorded fails without any attempt."""
+        asks, status = ["workbook_id", "flight_type", "origins", "destinations"], F.col("http_status")
+        is_saved, content = status.eqNullSafe(OK), F.coalesce("body", F.lit(""))
+        failure = F.when(F.col("attempts").isNull(), "not recorded").when(status.isNull(), "no reply")
+        outcome = named(
+            path=in_workbook_folder(result_name()),
+            status=F.when(is_saved, "saved").otherwise("failed"),
+            attempts=or_zero("attempts"),
+            http_status=status,
+            body_bytes=F.when(is_saved, F.octet_length(content).cast("long")),
+            error=failure.when(~is_saved, F.format_string("HTTP %d", status)),
+            seconds="seconds",
+            answered_by=F.lit("recording"),
+            content=F.when(is_saved, content),
+        )
+        (Location(requests.sparkSession, folder) / _start_mark()).write_text("")
+        with WorkFolder(requests.sparkSession, "replay") as work:
+            replayed = work.store(requests.join(self._last_replies(asks), asks, "left").select(*BATCH_KEY, *outcome))
+            write_text_files(replayed.dropna(subset="content"), folder)
+            return store(replayed.drop("content"))
+
+
+AnswerSource = SearchService | Recording
+
+
+def configured_source(spark: SparkSession, data_dir: str) -> AnswerSource:
+    """The service whose address is set, or else its recording if ``data_dir`` has one."""
+    if not spark.conf.get(URL_SETTING, None) and Location(spark, f"{data_dir}/service_replies.parquet").exists():
+        return Recording(read_table(spark, data_dir, "service_replies"))
+    return SearchService.configured(spark)
+
+
+def _start_mark() -> str:
+    return f"_started-{uuid.uuid4().hex}"
+
 
 def _fetch_one(service: SearchService, target: TaskFolder, start_mark: str, path: str, request: str) -> dict:
     size = target.size_if_newer(path, start_mark)
@@ -111,7 +175,7 @@ def fetch_answers(requests: DataFrame, service: SearchService, folder: str) -> D
     repeated because its executor was lost doesn't ask again for answers saved since this call began;
     they count no attempts. The outcome is stored, so that reading it never sends anything.
     """
-    location, start_mark = Location(requests.sparkSession, folder), f"_started-{uuid.uuid4().hex}"
+    location, start_mark = Location(requests.sparkSession, folder), _start_mark()
     (location / start_mark).write_text("")
     uri = location.uri
     to_send = requests.select(*BATCH_KEY, in_workbook_folder(result_name()).alias("path"), "request_xml")

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from legwork.plans import daily, serving, streams
@@ -18,7 +19,7 @@ from legwork.sinks.versions import DataSet
 from legwork.sources.control_sheets import read_control_sheets
 from legwork.sources.search_service import Reply, SearchService
 from legwork.sources.tables import read_documents, read_table
-from legwork.storage import WorkFolder
+from legwork.storage import WorkFolder, shared_folder
 from tests import by_hand
 from tests.support import NO_BROADCAST, arrow_table, assert_same_rows, run_sql, table_rows, values_of
 
@@ -82,12 +83,12 @@ def test_a_rerun_after_a_stop_leaves_every_output_whole_and_single(spark, small_
 
     table = configured_table(spark)
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(daily, "write_dated_csv", stop)
+        patched.setattr(daily, "replace_csv", stop)
         run(spark, small_dir, tmp_path, table=table)
     run(spark, small_dir, tmp_path, table=table)
     result = run(spark, small_dir, tmp_path, table=table)
 
-    itineraries, latest = result.itineraries, DataSet(spark, f"{tmp_path}/latest").read()
+    itineraries, latest = result.itineraries, spark.read.parquet(f"{tmp_path}/latest")
     assert_same_rows(
         read_dated_csv(spark, f"{tmp_path}/csv", itineraries.schema).drop("run_day"), itineraries.replace("", None)
     )
@@ -102,8 +103,8 @@ def test_a_failed_table_load_is_reported_and_the_files_are_still_written(spark,
     work = WorkFolder(spark, "watched")
     monkeypatch.setattr(daily, "WorkFolder", lambda *_: work)
     result = run(spark, small_dir, tmp_path, table=JdbcTable("itineraries", {"url": "jdbc:nothing:here"}))
-    assert result.table_load.failed
-    assert DataSet(spark, f"{tmp_path}/latest").read().count() == result.itineraries.count() > 0
+    assert result.table_load.failed and report(spark, tmp_path, "table_load").first()["error"]
+    assert spark.read.parquet(f"{tmp_path}/latest").count() == result.itineraries.count() > 0
     assert list(tmp_path.glob("csv/run_day=2026-03-16/*.csv"))
     assert not work.exists()
 
@@ -149,10 +150,47 @@ def test_runs_from_xml_files_feed_a_lake_that_can_be_searched(spark, small_dir,
     assert newest == [("2026-03-17 23:00:00", 1)] * len(per_workbook)
 
 
-def test_an_online_run_without_any_answer_keeps_what_was_published(spark, small_dir, tmp_path):
-    with pytest.raises(RuntimeError, match="answered none"):
-        run(spark, small_dir, tmp_path, SearchService(lambda request: Reply(403, b"")))
-    assert not DataSet(spark, f"{tmp_path}/latest").exists()
+def test_a_mostly_failed_fetch_publishes_nothing_and_its_rerun_asks_only_for_the_rest(spark, small_dir, tmp_path):
+    requests, calls = by_hand.requests(small_dir), tmp_path / "calls"
+    unanswered = sum(request["flight_type"] != "F" for request in requests)
+
+    def only_cargo(request: bytes) -> Reply:
+        return Reply(200 if b"<permittedServiceType>F<" in request else 403, ANSWER)
+
+    def refuse(request: bytes) -> Reply:
+        with calls.open("a") as tally:
+            tally.write("x")
+        return Reply(403, b"")
+
+    for send in (only_cargo, refuse):
+        with pytest.raises(RuntimeError, match=f"left {unanswered} of {len(requests)} requests unanswered"):
+            run(spark, small_dir, tmp_path, SearchService(send))
+    assert len(calls.read_text()) == unanswered < len(requests) and not (tmp_path / "latest").exists()
+
+
+def test_a_flat_folder_is_published_and_a_rerun_without_rows_empties_every_output(
+    spark, small_dir, empty_dir, tmp_path
+):
+    workbook, name = by_hand.answer_file(by_hand.requests(small_dir)[0])
+    (tmp_path / "xml").mkdir()
+    (tmp_path / "xml" / name).write_bytes(ANSWER)
+    out, lake_dir = str(tmp_path / "out"), f"{tmp_path}/lake_itineraries.parquet"
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier_files = set(shared.rglob("*.parquet"))
+
+    def row_counts() -> list[int]:
+        outputs = [spark.read.csv(f"{out}/csv", header=True), spark.read.parquet(f"{out}/latest")]
+        outputs += [configured_table(spark, out).read(spark), spark.read.parquet(lake_dir)]
+        return [rows.count() for rows in outputs]
+
+    daily.daily_flight_run(spark, small_dir, out, xml_dir=f"{tmp_path}/xml", workbook_id=workbook, lake_dir=lake_dir)
+    assert row_counts() == [1, 1, 1, 1]
+    left_behind = set(shared.rglob("*.parquet")) - earlier_files
+    assert all("request_xml" not in pq.read_schema(file).names for file in left_behind)
+    with pytest.raises(Exception, match="no workbook_id was given"):
+        daily.daily_flight_run(spark, small_dir, out, xml_dir=f"{tmp_path}/xml")
+    run(spark, empty_dir, out, SearchService(lambda request: Reply(403, b"")), lake_dir=lake_dir)
+    assert row_counts() == [0, 0, 0, 0]
 
 
 @pytest.mark.parametrize("run_time", ["2026-03-16", "2026-3-16 23:00:00", "2026-02-30 00:00:00"])

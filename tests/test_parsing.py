@@ -141,7 +141,7 @@ def test_staging_again_replaces_only_those_documents(spark, tmp_path):
 
     staging = Staging(spark, str(tmp_path / "out"))
     assert values_of(staging.unusable_documents.read(), "doc_id", "status") == [(2, "malformed")]
-    assert list(tmp_path.glob("out/segments/*/flight_type=J/query_type=ORIGIN/batch_number=1/*.parquet"))
+    assert list(tmp_path.glob("out/segments/*/flight_type=J/query_type=ORIGIN/batch_number=1/part=0/*.parquet"))
 
 
 def test_a_folder_of_xml_files_is_staged(spark, tmp_path):
@@ -171,3 +171,16 @@ def test_a_folder_of_xml_files_is_staged(spark, tmp_path):
         ("notes (1).xml", "bad_name"),
         ("resultsORIGIN-F-batch3.xml", "malformed"),
     ]
+
+
+def test_a_declared_encoding_is_honoured_and_an_emptied_file_is_set_aside(spark, tmp_path):
+    declared = '<?xml version="1.0" encoding="ISO-8859-1"?>' + answer(SOLUTION.replace("Jet", "Jét"))
+    file, out = tmp_path / "xml" / "resultsORIGIN-F-batch1.xml", str(tmp_path / "out")
+    file.parent.mkdir()
+    for content, aircraft in [(declared.encode("latin-1"), [("Jét & Co",)]), (b"", [])]:
+        file.write_bytes(content)
+        assert values_of(parsing.parse_and_stage_segments(spark, "", out, str(file.parent)), "aircraft") == aircraft
+    assert values_of(Staging(spark, out).unusable_documents.read(), "file_name", "status") == [(file.name, "malformed")]
+
+    as_text = steps.scan_documents(frame(spark, "result_documents", [{"body": declared}]), "sightings")
+    assert values_of(steps.valid_segments(as_text), "aircraft") == [("Jét & Co",)]

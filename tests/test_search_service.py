@@ -7,7 +7,8 @@ import urllib.request
 import pytest
 
 from legwork.plans import planning
-from legwork.sources.search_service import HttpPost, Reply, SearchService
+from legwork.session import settings
+from legwork.sources.search_service import URL_SETTING, HttpPost, Reply, SearchService, configured_source
 from tests import by_hand
 from tests.support import rows_of
 
@@ -90,6 +91,11 @@ def test_a_post_carries_the_xml_and_a_refusal_becomes_a_reply(monkeypatch):
     assert HttpPost("https://search.example/flights", timeout_seconds=5)(b"<search/>") == Reply(429, b"")
 
 
-def test_fetching_needs_an_address(spark, empty_dir):
+def test_fetching_needs_an_address_or_a_recording(spark, tmp_path):
     with pytest.raises(ValueError, match="spark.legwork.search.url"):
-        planning.fetch_search_results(spark, empty_dir)
+        planning.fetch_search_results(spark, str(tmp_path))
+
+
+def test_a_configured_service_comes_before_the_recording(spark, empty_dir):
+    with settings(spark, {URL_SETTING: "https://search.example/flights"}):
+        assert configured_source(spark, empty_dir).send == HttpPost("https://search.example/flights")

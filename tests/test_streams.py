@@ -13,7 +13,7 @@ from legwork.sources.tables import BATCH_BYTES_SETTING, read_segments
 from legwork.streaming.documents import CurrentSegments
 from legwork.streaming.runner import STATE_SETTINGS
 from tests import by_hand
-from tests.support import assert_same_rows, land, run_sql, table_rows, values_of
+from tests.support import assert_same_rows, land, run_sql, table_rows, values_of, write_tables
 
 STREAMED_TABLES = {
     "stream_result_documents": ["result_documents"],
