@@ -75,7 +75,7 @@ class ChainCrf:
             expected = feature_counts(singles[:, 1], pairs)
             return partition - point @ observed + penalty * point @ point / 2, expected - observed + penalty * point
 
-        best = minimise(loss, len(observed), steps=80)
+        best = minimise(loss, len(observed), steps=60)
         return cls(dict(zip(number_of, best.tolist())), best[len(number_of) :].reshape(link_kinds, 2, 2).tolist())
 
     def decode(self, chain: Chain) -> list[bool]:

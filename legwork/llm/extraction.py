@@ -23,6 +23,8 @@ _SAME_CONTAINER, _NEXT_CONTAINER, _FAR_CONTAINER = _LINK_KINDS = range(3)
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 _LONGEST_CUE_BLOCK = 240
 _UNINFORMATIVE = frozenset({"in:html", "in:body", "in:div"})
+_CONTENT_MARKS = frozenset({"in:article", "in:main", "within:content"})
+_ASIDE_MARKS = frozenset({"in:aside", "within:comments"})
 
 
 def _outer(container: Element) -> Element:
@@ -36,7 +38,7 @@ def _link_kind(earlier: Element, later: Element) -> int:
 
 
 def _is_marked_aside(block: Block) -> bool:
-    return block.element.zone not in (None, "content") or "within:comments" in block.element.ancestry
+    return block.element.zone not in (None, "content") or not _ASIDE_MARKS.isdisjoint(block.element.ancestry)
 
 
 def block_chain(blocks: list[Block]) -> Chain:
@@ -52,14 +54,17 @@ def block_chain(blocks: list[Block]) -> Chain:
     headlines = [n for n, block in enumerate(blocks) if block.element.block.tag == "h1" and block.link_share < 0.5]
     headline = containers[headlines[-1]] if headlines else None
     landmarks = {name for block in blocks if not _is_marked_aside(block) for name in block.element.ancestry}
+    # What surrounds every block, such as a form around the whole page, tells none from another.
+    around_all = frozenset.intersection(*(block.element.ancestry for block in blocks)) if blocks else frozenset()
+    ignored = _UNINFORMATIVE | around_all - _CONTENT_MARKS
 
     features = []
     for n, (block, container) in enumerate(zip(blocks, containers)):
         element, length = block.element, min(len(block.text).bit_length(), 10)
         names = [
             "bias",
-            *sorted(element.ancestry - _UNINFORMATIVE),
-            *(f"outside:{name}" for name in ("in:article", "within:content") if name in landmarks - element.ancestry),
+            *sorted(element.ancestry - ignored),
+            *(f"outside:{name}" for name in sorted(landmarks & _CONTENT_MARKS - element.ancestry)),
             f"tag:{element.block.tag}",
             f"zone:{element.zone}",
             f"length:{length}",
@@ -68,6 +73,8 @@ def block_chain(blocks: list[Block]) -> Chain:
             f"prose:{min(int(prose[container] / all_prose * 32), 31).bit_length()}",
             f"core:{0 if container is core else 1 if _outer(container) is core else 2}",
         ]
+        if len(prose) == 1:
+            names.append("only_container")
         if headline:
             names += [f"headline:{_link_kind(headline, container)}", f"after_headline:{n >= headlines[0]}"]
         if len(block.text) <= _LONGEST_CUE_BLOCK and CUES.search(block.text.lower()):

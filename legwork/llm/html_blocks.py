@@ -37,7 +37,7 @@ ZONE_WORDS = {
     "form": "form login newsletter search signup subscribe",
     "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "advert": "ad ads adsbygoogle adslot advert advertisement advertising adverts promo sponsor sponsored",
-    "comments": "comment commentlist comments discussion replies reply respond responses",
+    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
 }
 
 _ZONE_OF_TAG = {tag: zone for zone, tags in ZONE_TAGS.items() for tag in tags.split()}
@@ -71,6 +71,8 @@ class Element:
         if parent is None:
             return
         zone = _named_zone(tag, attributes) if attributes else _ZONE_OF_TAG.get(tag)
+        if tag == "article" and "in:article" in parent.ancestry:
+            zone = "comments"
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         self.depth, self.zone = parent.depth + 1, zone or parent.zone
         self.block = self if tag in BLOCK_TAGS else parent.block
