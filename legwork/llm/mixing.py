@@ -18,8 +18,6 @@ from legwork.llm.corpus import spare_name, uniform, words
 from legwork.operators.lookups import lookup, measure
 from legwork.storage import WorkFolder, store
 
-_DOCUMENTS_PER_SLICE = 4096
-
 
 @dataclass(frozen=True)
 class Level:
@@ -89,6 +87,7 @@ def _last_draws(counts: DataFrame, epochs: DataFrame, draw: Column) -> DataFrame
     """Per leaf, the draw of the document with which its unfinished epoch reaches the ``rest`` of the quota.
 
     Tokens are first summed per slice of the order. Only the one slice in which the quota ends is then sorted.
+    Either step brings together about the square root of a leaf's documents.
     """
 
     def reaching_rest(rows: DataFrame, step: str) -> DataFrame:
@@ -96,7 +95,7 @@ def _last_draws(counts: DataFrame, epochs: DataFrame, draw: Column) -> DataFrame
         before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("tokens")
         return summed.withColumn("rest", F.col("rest") - before).where("0 < rest and rest <= tokens").drop("tokens")
 
-    slice_of_order = F.floor(draw * F.ceil(F.col("documents") / _DOCUMENTS_PER_SLICE))
+    slice_of_order = F.floor(draw * F.ceil(F.sqrt("documents")))
     drawn = counts.join(epochs, "leaf").withColumns({"draw": draw, "slice": slice_of_order})
     last_slices = lookup(reaching_rest(drawn, "slice"))
     return reaching_rest(drawn.drop("rest").join(last_slices, ["leaf", "slice"]), "draw").select("leaf", "draw")
