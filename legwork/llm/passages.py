@@ -136,7 +136,8 @@ def recurring_spans(
         cuts = scratch.store(_cut(texts, stretches.unionByName(visits.withColumn("is_passage", F.lit(False)))))
 
         lanes = Lanes(cuts.where("not is_passage"), "shard", length, 4 * shard_words)
-        patterns = lanes.copy(cuts.where("is_passage")).select(*named(**{name: name for name in cuts.columns}), "lane")
+        # Both sides come from one table, so one gets fresh aliases for Spark to tell their columns apart.
+        patterns = lanes.copy(cuts.where("is_passage").toDF(*cuts.columns))
         visitors = lanes.deal(cuts.where("not is_passage"), ["doc_id"])
         by_automaton = patterns.groupBy("shard", "lane").cogroup(visitors.groupBy("shard", "lane"))
         spans = by_automaton.applyInArrow(_locate, "doc_id long, start long, stop long, first_doc_id long")
