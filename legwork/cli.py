@@ -19,13 +19,14 @@ from legwork.session import build_session
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function in :mod:`legwork.plans` that takes a session and a data folder."""
+    """Every public function in :mod:`legwork.plans` that takes a session and a data folder."""
     modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "legwork.plans.")]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 

@@ -46,7 +46,7 @@ def _deviations(trait: Column, quantiles: list[float] | None) -> Column:
 
 
 def _central_quantiles(rows: DataFrame, traits: dict[str, Column]) -> dict[str, list[float] | None]:
-    """Traits are logarithms, so rounded to a thousandth they take few values, which are counted before any is sorted."""
+    """Traits are logarithms, so rounded to a thousandth they take few values, which are counted first."""
     values = rows_of(*[record(trait=F.lit(name), value=F.rint(trait * 1000) / 1000) for name, trait in traits.items()])
     counted = rows.select(values).groupBy("trait", "value").count()
     return dict(counted.groupBy("trait").agg(F.percentile("value", _CENTRAL_QUANTILES, F.col("count"))).collect())

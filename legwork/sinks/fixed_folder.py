@@ -1,6 +1,5 @@
 """Output at an address that never changes, for readers that know nothing but the path."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession

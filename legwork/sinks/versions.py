@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork.operators.lookups import measure
-from legwork.session import parallelism
 from legwork.storage import Location, WorkFolder, glob_literal
 
 WORKBOOKS_PER_PART_SETTING = "spark.legwork.table.workbooksPerPart"

@@ -5,12 +5,11 @@ import re
 
 import pytest
 
-from legwork.operators.headings import from_headings
+from legwork.operators.headings import COLUMN_OF_HEADING
 from legwork.operators.search import ROUTE_COLUMNS, BadSearch, Search
 from legwork.operators.search_log import FAULTS
 from legwork.plans import serving
 from legwork.plans.serving_sql import ANSWER_SEARCH_CALLS_SQL
-from legwork.session import settings
 from legwork.sources.tables import read_lake
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, values_of, write_tables
 
@@ -107,6 +106,5 @@ def test_sql_written_against_headings_runs_on_the_headed_view(spark, messy_dir):
 def test_headings_can_be_undone(spark, messy_dir):
     headed = serving.headed_lake_view(spark, messy_dir)
     assert {"Via ISO Country Code", "Aircraft(s)", "Freighter Capacity % Change Num", "Mode"} < set(headed.columns)
-    in_lower_case = headed.toDF(*map(str.lower, headed.columns))
-    assert_same_rows(from_headings(in_lower_case), read_lake(spark, messy_dir).drop("row_id", "workbook_id"))
-    assert set(values_of(from_headings(headed.drop("Flights")), "flights")) == {(None,)}
+    names = [COLUMN_OF_HEADING.get(heading.lower(), heading) for heading in headed.columns]
+    assert_same_rows(headed.toDF(*names), read_lake(spark, messy_dir))
