@@ -10,12 +10,15 @@ from legwork.functions import times
 from legwork.functions.text import matches, null_if_missing
 from legwork.operators.lookups import lookup, measure
 from legwork.schemas import ITINERARY_COLUMNS, PUBLISHED_COLUMNS, RUN_KEY, TABLES
+from legwork.session import settings
 from legwork.sinks.lake_files import write_run
 from legwork.sinks.reports import write_findings
 from legwork.sources.headed_files import read_headed_files
 from legwork.storage import Location, WorkFolder, glob_literal, output_folder
 
 _SHOWN_PLACEHOLDERS = ["departure_time_local", "transport_mode", "freighter_capacity_pct_change"]
+# A run's file is often a few kilobytes, and by default a task would take no more than 32 of them.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def _with_source(lake: Location) -> DataFrame:
@@ -40,7 +43,8 @@ def import_published_files(
     error = F.coalesce("error", F.when(is_stamped, None).otherwise("a row has no valid 'Updated'"))
 
     with WorkFolder(spark, "import") as work:
-        rows = work.store(read_headed_files(spark, data_dir, workbook_id))
+        with settings(spark, _MANY_SMALL_FILES):
+            rows = work.store(read_headed_files(spark, data_dir, workbook_id))
         held = work.store(rows.select(*RUN_KEY, "path", "source", error.alias("error")).distinct())
         unreadable = held.dropna(subset="error").select("workbook_id", "path", "error").distinct()
         write_findings(unreadable, f"{folder}/reports/unreadable_files")
