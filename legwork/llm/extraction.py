@@ -22,6 +22,8 @@ CUES = re.compile(
 _SAME_CONTAINER, _NEXT_CONTAINER, _FAR_CONTAINER = _LINK_KINDS = range(3)
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 _LONGEST_CUE_BLOCK = 240
+_LEAST_MENU_LINK_SHARE = 0.7
+_LEAST_ARTICLE_SHARE = 0.8
 _UNINFORMATIVE = frozenset({"in:html", "in:body", "in:div"})
 _CONTENT_MARKS = frozenset({"in:article", "in:main", "within:content"})
 _ASIDE_MARKS = frozenset({"in:aside", "within:comments"})
@@ -97,15 +99,23 @@ def _labels(blocks: list[Block], main_text: bytes) -> list[bool]:
 
 
 def label_by_markup(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
-    """Training pages for free: those with an ``article`` element, with its unmarked prose as their ``main_text``."""
+    """Training pages for free: those whose ``article`` element holds their prose, with that as ``main_text``.
+
+    A page is left out if much unmarked text lies elsewhere, since its article may then be a mere teaser.
+    """
 
     def article_text(html: bytes) -> str:
-        inside = (block for block in _blocks_of(html) if "in:article" in block.element.ancestry)
-        return "\n".join(
-            block.text
-            for block in inside
-            if block.element.block.tag == "h1" or not _is_marked_aside(block) and block.link_share < 0.5
-        )
+        prose = [
+            block
+            for block in _blocks_of(html)
+            if block.link_share < _LEAST_MENU_LINK_SHARE
+            and (block.element.block.tag == "h1" or not _is_marked_aside(block))
+        ]
+        inside = [block for block in prose if "in:article" in block.element.ancestry]
+        text = "\n".join(block.text for block in inside)
+        may_be_teaser = any("within:sidebar" in block.element.ancestry for block in inside)
+        holds_prose = len(text) >= _LEAST_ARTICLE_SHARE * sum(len(block.text) for block in prose)
+        return text if holds_prose and not may_be_teaser else ""
 
     def label(texts: list[bytes]) -> dict:
         return {"main_text": [article_text(html) for html in texts]}

@@ -90,7 +90,8 @@ def test_odd_pages(spark, model):
 
 def test_markup_labels_only_pages_that_mark_their_article(spark):
     rows = list(map(page, range(20)))
-    labelled = label_by_markup(spark.createDataFrame(rows, LABELLED).drop("main_text"))
+    with_teaser = (20, page(20)[1] + "<article>Read on</article>", None)
+    labelled = label_by_markup(spark.createDataFrame([*rows, with_teaser], LABELLED).drop("main_text"))
     assert values_of(labelled, "page_id", "html", "main_text") == rows[1::2]
 
 
