@@ -119,7 +119,7 @@ class Vocabulary:
         return pieces, np.diff(np.searchsorted(cuts, first_bytes[characters.starts]), append=len(pieces))
 
     def _merge(self, fragments: Ragged) -> Ragged:
-        """Encode all fragments side by side. Each round applies to every fragment the first merge that fits it."""
+        """Encode all fragments side by side. Each pass applies to every fragment the first merge that fits it."""
         ids, places = self._byte_ids[fragments.values], np.arange(len(fragments.values))
         is_last = np.zeros(len(ids), bool)
         is_last[np.cumsum(fragments.lengths) - 1] = True

@@ -1,4 +1,4 @@
-"""Fitting small models on the Spark driver: bounded samples, and a minimiser for smooth losses."""
+"""Fitting small models in one process: bounded samples, and a minimiser for smooth losses."""
 
 from collections import deque
 from collections.abc import Callable

@@ -17,8 +17,8 @@ from legwork.storage import glob_literal, output_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The default mixture. Sources that no domain lists are web text, and the sources of one language weigh the same.
-DOMAIN_SOURCES = {"reference": ["src1", "src2", "src3", "src4"], "news": ["src5", "src6", "src7", "src8", "src9"]}
-DOMAIN_WEIGHTS = {"web": 0.5, "news": 0.25, "reference": 0.25}
+DOMAIN_SOURCES = {"books": ["src1", "src2", "src3", "src4"], "news": ["src5", "src6", "src7", "src8", "src9"]}
+DOMAIN_WEIGHTS = {"web": 0.5, "news": 0.25, "books": 0.25}
 LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT = {"en": 0.46, "de": 0.18, "fr": 0.18, "es": 0.18}, 0.05
 BUDGET_SHARE, MAX_EPOCHS = 0.9, 2.0
 
