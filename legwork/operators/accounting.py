@@ -11,7 +11,7 @@ from legwork.functions.text import filled
 from legwork.operators.dimensions import Dimensions, Entries
 from legwork.operators.groups import Groups, witness_share
 from legwork.operators.lookups import Measured
-from legwork.operators.segments import INSTANTS, TIME_TEXTS, cleaned, has_blank_origin
+from legwork.operators.segments import INSTANTS, TIME_TEXTS, cleaned, has_blank_origin, has_readable_times
 from legwork.schemas import AIRPORT_DETAILS, COUNTRY_PAIR, ITINERARY_COLUMNS, ITINERARY_KEY, ROUTE
 from legwork.storage import WorkFolder
 
@@ -109,23 +109,21 @@ def _flows(copies_per_stage: dict[str, Column]) -> dict[str, Column]:
     return flows
 
 
-def _matched(segments: DataFrame, dimensions: Dimensions) -> tuple[DataFrame, dict[str, Column]]:
+def _matched(segments: DataFrame, dimensions: Dimensions, is_timed: Column) -> tuple[DataFrame, dict[str, Column]]:
     """The segments with what each lookup would find for them, and their flows up to the roll-up.
 
     The stages aren't run one by one: each row is given the number of copies that every stage would make of it.
     """
     # The copies of a leg are rolled up in the order of their airports' names.
     named_country = F.when(F.col("country").isNotNull(), F.struct("name", "country"))
-    departure = F.when(times.is_zoned("arrival_time"), times.instant("departure_time"))
     start, end = F.min(named_country)["country"], F.max(named_country)["country"]
-    matched = with_computed(segments, departure_at=departure)
-    matched = _with_matches(matched, "origin", dimensions.airports, "origin_airport", start=start)
+    matched = _with_matches(segments, "origin", dimensions.airports, "origin_airport", start=start)
     matched = _with_matches(matched, "destination", dimensions.airports, "destination_airport", end=end)
     matched = _with_matches(matched, "airline_code", dimensions.carriers, "carrier")
     copies = {
         "clean": (~has_blank_origin()).cast("int"),
         **{stage: F.col(stage) for stage in _LOOKUPS},
-        "times": F.col("departure_at").isNotNull().cast("int"),
+        "times": is_timed.cast("int"),
     }
     return matched, _flows(copies)
 
@@ -141,7 +139,9 @@ def _traced(segments: DataFrame, dimensions: Dimensions, key: Sequence[str], **m
 
     Of all that the roll-up gathers only the first and last country are followed, and the aggregates in ``more``.
     """
-    matched, flows = _matched(segments, dimensions)
+    departure = F.when(times.is_zoned("arrival_time"), times.instant("departure_time"))
+    departing = with_computed(segments, departure_at=departure)
+    matched, flows = _matched(departing, dimensions, F.col("departure_at").isNotNull())
     totals = {name: F.sum(rows) for name, rows in flows.items()}
     summary = named(staged=F.count("*"), **totals, start=_at_end(F.min, "start"), end=_at_end(F.max, "end"), **more)
     itineraries = matched.withColumn("copies", flows["times_out"]).groupBy(*key).agg(*summary)
@@ -167,6 +167,21 @@ def stage_counts(segments: DataFrame, dimensions: Dimensions, key: Sequence[str]
     return _stage_report(_traced(segments, dimensions, key).withColumns(later_flows))
 
 
+def _witnesses(segments: DataFrame, copies: Column) -> Column:
+    """How often a segment is drawn into the sample that tells hot groups, if it will have so many copies."""
+    return F.floor(F.rand(0) + copies * witness_share(segments))
+
+
+def enriched_groups(segments: DataFrame, dimensions: Dimensions, key: Sequence[str]) -> Groups:
+    """The groups that ``key`` will form after enrichment, which may turn a few legs into a hot group of copies.
+
+    Only the key and the codes are read; legs with unreadable times count as if they stayed.
+    """
+    matched, flows = _matched(segments, dimensions, F.lit(True))
+    drawn = matched.select(*key, _witnesses(segments, flows["times_out"]).alias("witnesses"))
+    return Groups(drawn.where("witnesses > 0"), key, witnesses="witnesses")
+
+
 class Audit:
     """Accounts for a run while it is processed, at the price of one more pass over the segments and no shuffle.
 
@@ -176,9 +191,10 @@ class Audit:
 
     def __init__(self, segments: DataFrame, dimensions: Dimensions, key: Sequence[str], work: WorkFolder):
         self._dimensions, self._of_segments, self._of_itineraries = dimensions, Observation(), Observation()
-        matched, flows = _matched(segments, dimensions)
+        checked = with_computed(segments, is_timed=has_readable_times())
+        matched, flows = _matched(checked, dimensions, F.col("is_timed"))
         totals = named(staged=F.count("*"), **{name: F.sum(rows) for name, rows in flows.items()})
-        witnesses = F.floor(F.rand(0) + flows["times_out"] * witness_share(segments))
+        witnesses = _witnesses(segments, flows["times_out"])
         marked = matched.observe(self._of_segments, *totals).select(
             *segments.columns, *named(is_lost=flows["times_out"] == 0, witnesses=witnesses)
         )

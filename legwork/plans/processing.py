@@ -6,7 +6,6 @@ from legwork.operators import accounting, dimensions, itineraries
 from legwork.operators import segments as segment_steps
 from legwork.operators.accounting import Audit
 from legwork.operators.dimensions import Dimensions, Entries
-from legwork.operators.groups import Groups
 from legwork.schemas import ITINERARY_KEY, PLACEHOLDER_COLUMNS, POOLED_KEY
 from legwork.session import run_together
 from legwork.sinks.reports import write_findings, write_report
@@ -117,6 +116,6 @@ def process_staged_segments(
 
 def pooled_published_itineraries(spark: SparkSession, data_dir: str, run_time: str = PROCESSING_TIME) -> DataFrame:
     """Full published rows by the older roll-up, one per solution number, to reconcile data sets made that way."""
-    segments = read_segments(spark, data_dir)
-    groups, tables = run_together(spark, lambda: Groups(segments, POOLED_KEY), lambda: read_dimensions(spark, data_dir))
+    segments, tables = read_segments(spark, data_dir), read_dimensions(spark, data_dir)
+    groups = accounting.enriched_groups(segments, tables, POOLED_KEY)
     return itineraries.publishable(segments, groups, tables, run_time)

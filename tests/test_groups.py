@@ -6,9 +6,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from legwork.operators.accounting import enriched_groups
 from legwork.operators.groups import GROUP_LIMIT_SETTING, Groups, counted, distinct, first, joined, last
+from legwork.schemas import POOLED_KEY
 from legwork.session import settings
-from tests.support import values_of
+from legwork.sources.tables import read_dimensions, read_segments
+from tests.support import values_of, write_tables
 
 SCHEMA = "key long, at long, value string"
 
@@ -67,3 +70,18 @@ def test_positions_and_successors(spark, rows, limit):
 def test_a_group_with_a_third_of_all_rows_is_found(spark):
     table = spark.range(600_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
     assert values_of(Groups(table, ["key"]).hot.rows, "key") == [(-1,)]
+
+
+def test_a_group_that_only_enrichment_makes_large_is_found(spark, tmp_path):
+    leg = {"destination": "ONE", "airline_code": "X"}
+    versions = [{"code": "MANY", "city": "C", "name": str(n)} for n in range(30)]
+    data_dir = write_tables(
+        tmp_path,
+        staged_segments=[{**leg, "origin": "ONE"}, {**leg, "origin": "MANY", "solution_id": 2}],
+        airport_entries=[{"code": "ONE", "city": "C"}, *versions],
+        city_entries=[{"code": "C"}],
+        carrier_entries=[{"code": "X"}],
+    )
+    with settings(spark, {GROUP_LIMIT_SETTING: "10"}):
+        groups = enriched_groups(read_segments(spark, data_dir), read_dimensions(spark, data_dir), POOLED_KEY)
+    assert values_of(groups.hot.rows, "solution_id") == [(2,)]
