@@ -1,6 +1,7 @@
 """Rolling legs up into itineraries."""
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from legwork.functions import times
 from legwork.functions.columns import named
 from legwork.operators.dimensions import Dimensions
 from legwork.operators.groups import Fold, Groups, counted, distinct, first, joined, last
-from legwork.operators.lookups import lookup
+from legwork.operators.lookups import Measured, lookup, measure
 from legwork.operators.segments import ADDED_COLUMNS, INSTANTS, TIME_TEXTS, cleaned, enriched, timed
 from legwork.schemas import (
     AIRPORT_DETAILS,
@@ -26,6 +27,10 @@ from legwork.storage import checkpoint
 TRAVEL_ORDER = ["departure_at", "segment_id"]
 ENDS = ["origin_iata", "via_iata", "destination_iata"]
 
+# What two itineraries must have in common, leg by leg, to be copies.
+_CONTENT = ["flight_no", *ROUTE, *TIME_TEXTS]
+_FINGERPRINT_PARTS = 2
+
 _LISTS = {
     "flights": "flight_no",
     "airline_codes": "airline_code",
@@ -138,27 +143,34 @@ def served_pairs(segments: DataFrame) -> DataFrame:
     return segments.groupBy(*ITINERARY_KEY).agg(*ends)
 
 
+def _leg_hash(part: int) -> Column:
+    # The hash skips nulls, so it is told where they are.
+    return F.xxhash64(F.lit(part), "position", *_CONTENT, *[F.col(name).isNull() for name in _CONTENT])
+
+
+def _likely_copies(legs: DataFrame, parts: int) -> Measured:
+    """The itineraries that share their ``likeness``: workbook, flight type and ``parts`` sums of their legs' hashes."""
+    sums = {f"sum_{part}": F.bit_xor(_leg_hash(part)) for part in range(parts)}
+    likeness = F.struct("workbook_id", "flight_type", *named(**sums))
+    signed = checkpoint(legs.groupBy(*ITINERARY_KEY).agg(*named(likeness=likeness, starts_at=F.min("segment_id"))))
+    sets = signed.groupBy("likeness").agg(*named(copies=F.count("*"), first_segment_id=F.min("starts_at")))
+    return measure(signed.join(lookup(sets.where(F.col("copies") > 1)), "likeness"))
+
+
 def repeated_itineraries(segments: DataFrame) -> DataFrame:
     """The itineraries whose legs another one of the same workbook and flight type has too.
 
-    Each leg is hashed with its position, and the hashes add up to a 192-bit fingerprint, so legs are
-    never gathered. Each set of copies is reduced to one row before it is joined back, so even a huge
-    set is never paired up or held by one task.
+    Each leg is hashed with its position, and the hashes add up to a fingerprint, so legs are never gathered. Each set
+    of copies is reduced to one row before it is joined back, so even a huge set is never paired up or held by one
+    task. The sets are then confirmed on the text: each leg must come as often as its set has members. Should one
+    not, the search is repeated with a longer fingerprint.
     """
-    content = ["flight_no", *ROUTE, *TIME_TEXTS]
-    legs = segments.select(*ITINERARY_KEY, "segment_id", *content)
-    # The hash skips nulls, so it is told where they are.
-    hashed = ["position", *content, *[F.col(name).isNull() for name in content]]
-    fingerprint = {f"fingerprint_{part}": F.bit_xor(F.xxhash64(F.lit(part), *hashed)) for part in range(3)}
-    signed = checkpoint(
-        Groups(legs, ITINERARY_KEY)
-        .sequenced(legs, ["segment_id"])
-        .groupBy(*ITINERARY_KEY)
-        .agg(*named(**fingerprint, starts_at=F.min("segment_id")))
-    )
-    same_content = ["workbook_id", "flight_type", *fingerprint]
-    sets = signed.groupBy(*same_content).agg(*named(copies=F.count("*"), first_segment_id=F.min("starts_at")))
-    is_kept = F.col("starts_at") == F.col("first_segment_id")
-    return signed.join(lookup(sets.where(F.col("copies") > 1)), same_content).select(
-        *ITINERARY_KEY, "copies", "first_segment_id", is_kept.alias("is_kept")
-    )
+    legs, order = segments.select(*ITINERARY_KEY, "segment_id", *_CONTENT), ["segment_id", *_CONTENT]
+    groups = Groups(legs, ITINERARY_KEY)
+    for parts in count(_FINGERPRINT_PARTS):
+        likely = _likely_copies(groups.sequenced(legs, order), parts)
+        members = legs.join(likely.lookup.select(*ITINERARY_KEY, "likeness", "copies"), ITINERARY_KEY)
+        alike = groups.sequenced(members, order).groupBy("likeness", "copies", "position", *_CONTENT).count()
+        if not alike.where("count != copies").count():
+            is_kept = F.col("starts_at") == F.col("first_segment_id")
+            return likely.rows.select(*ITINERARY_KEY, "copies", "first_segment_id", is_kept.alias("is_kept"))

@@ -3,7 +3,9 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from legwork.operators import itineraries
 from legwork.plans import offers, processing, reports, schedules
 from tests.support import values_of, write_tables
 
@@ -146,3 +148,12 @@ def test_each_run_is_compared_with_the_one_before(spark, tmp_path):
         ("6", "5", "comes", "removed", "Jet", None),
         ("6", "5", "stays", "removed", None, None),
     ]
+
+
+def test_itineraries_whose_fingerprints_collide_are_no_copies(spark, tmp_path, monkeypatch):
+    flights = {1: ["X1", "X2"], 2: ["X1", "X2"], 3: ["X2", "X1"], 4: ["X1"], 5: [None], 6: [""]}
+    segments = [{"solution_id": solution, "flight_no": flight} for solution, own in flights.items() for flight in own]
+    true_hash = itineraries._leg_hash
+    monkeypatch.setattr(itineraries, "_leg_hash", lambda part: F.lit(0) if part < 2 else true_hash(part))
+    found = reports.twice_found_itineraries(spark, write_tables(tmp_path, staged_segments=segments))
+    assert values_of(found, "solution_id", "copies", "is_kept") == [(1, 2, True), (2, 2, False)]
