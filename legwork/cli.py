@@ -17,8 +17,10 @@ from legwork import plans
 from legwork.plans.daily import RUN_TIME_FORMAT
 from legwork.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """Every public function in :mod:`legwork.plans` that takes a session and a data folder."""
     modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "legwork.plans.")]
     return {
@@ -43,24 +45,29 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         add(type=kind, default=default)
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
-    """Run from a scheduler, a job is about today unless it is told otherwise."""
-    from_clock = {"run_time": now.strftime(RUN_TIME_FORMAT), "search_date": now.date().isoformat()}
-    parser = argparse.ArgumentParser(prog="legwork", description="Flight searches turned into published itineraries.")
+def parser_for(offered: Jobs, program: str, description: str, **defaults: object) -> argparse.ArgumentParser:
+    """A command per job. ``defaults`` take the place of the jobs' own for parameters of those names."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter, from_clock.get(parameter.name, parameter.default))
+            _add_option(command, parameter, defaults.get(parameter.name, parameter.default))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser(datetime.now(UTC)).parse_args(arguments))
+def build_parser(now: datetime) -> argparse.ArgumentParser:
+    """Run from a scheduler, a job is about today unless it is told otherwise."""
+    from_clock = {"run_time": now.strftime(RUN_TIME_FORMAT), "search_date": now.date().isoformat()}
+    return parser_for(jobs(), "legwork", "Flight searches turned into published itineraries.", **from_clock)
+
+
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser(datetime.now(UTC))).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("legwork").setLevel(logging.INFO)
