@@ -61,9 +61,9 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over the tables in ``data_dir``, or over those given in their place."""
+    """Run DuckDB SQL over the tables in ``data_dir`` that it names, or over those given in their place."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (path.stem for path in Path(data_dir).glob("*.parquet") if path.stem in sql):
             connection.register(
                 name, replaced[name] if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
             )
