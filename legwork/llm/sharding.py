@@ -20,6 +20,8 @@ from legwork.llm.hilbert import hilbert_index
 from legwork.session import parallelism, run_together
 from legwork.storage import WorkFolder, glob_literal
 
+# What a row weighs beside its text, so that a run of empty texts is bounded too.
+_ROW_BYTES = 64
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -111,9 +113,9 @@ def assign_shards(
 ) -> DataFrame:
     """Order all rows along the curve through ``dimensions`` and cut that order into shards, and those into runs.
 
-    Adds ``curve_index``, ``shard``, ``run`` (about ``run_bytes`` of text, meant to be one file) and ``slot``, the
-    row's place in its shard from 0. By ``rows`` the shards' counts are at most one apart. By ``bytes`` each shard is
-    within one document, with its repeats, of an equal share.
+    Adds ``curve_index``, ``shard``, ``run`` (up to about ``run_bytes``, the work of one task) and ``slot``, the row's
+    place in its shard from 0. By ``rows`` the shards' counts are at most one apart, and a run may go on into the next
+    shard. By ``bytes`` each shard is within one document, with its repeats, of an equal share.
 
     Nulls come first in a dimension, and a null text has only its separator's size. Within a cell, rows are ordered by
     the hashes of text and id, so equal texts lie together and even a cell with most of the rows is cut evenly.
@@ -131,8 +133,9 @@ def assign_shards(
     place = record(curve=hilbert_index(coordinates, bits), text=F.xxhash64(text_col), id=F.xxhash64(id_col))
     keyed = docs.withColumn(key, place)
 
-    per_shard = -(-max(parallelism(spark), total_bytes // run_bytes) // shards)
-    runs = _equal_ranges(keyed, F.col(key), size if balance == "bytes" else F.lit(1), per_shard * shards)
+    # The curve brings long texts together, so runs are cut by bytes even where shards are cut by rows.
+    per_shard = -(-max(parallelism(spark), (total_bytes + count * _ROW_BYTES) // run_bytes) // shards)
+    runs = _equal_ranges(keyed, F.col(key), size if balance == "bytes" else size + _ROW_BYTES, per_shard * shards)
     if balance == "rows":
         first_ranks = [-(-shard * count // shards) for shard in range(shards)]
     else:

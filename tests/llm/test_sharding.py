@@ -51,6 +51,15 @@ def test_bytes_are_within_one_document_of_equal(spark):
     assert all(abs(size - sum(sizes) / 5) <= 601 for size in sizes)
 
 
+def test_runs_are_bounded_although_long_texts_lie_together(spark):
+    rows = [(n, "x" * (5000 + n if n % 10 == 0 else 10), "en", "s0") for n in range(400)]
+    found = assign_shards(documents(spark, rows), ["n_chars"], run_bytes=20_000).collect()
+    assert_cut_along_the_curve(found)
+    assert set(Counter(row.shard for row in found).values()) == {50}
+    run_sizes = [sum(len(row.text) for row in found if row.run == run) for run in {row.run for row in found}]
+    assert max(run_sizes) <= 20_000 + 5400
+
+
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     grid = spark.range(1024).selectExpr("id as doc_id", "'text' as text", "id % 32 as x", "exp(id div 32) as y")
     assigned = assign_shards(grid, ["x", "y"], shards=16)
