@@ -88,14 +88,16 @@ def roll_up(segments: DataFrame) -> DataFrame:
     """Itineraries from staged segments alone, so that unknown airports and carriers cost no legs."""
     lists = ["flights", "airline_codes", "aircrafts", "widths"]
     columns = ["legs", "num_stops", *lists, *ENDS, *INSTANTS, "duration_dt", "duration"]
-    return summarise_legs(timed(cleaned(segments)), Groups(segments, ITINERARY_KEY), columns)
+    groups = Groups(segments, ITINERARY_KEY)
+    return summarise_legs(timed(groups.colocated(cleaned(segments))), groups, columns)
 
 
 def roll_up_pooled(segments: DataFrame) -> DataFrame:
     """One row per workbook and solution number, which merges the unrelated itineraries of all batches."""
-    legs = timed(cleaned(segments)).withColumn("batch", F.to_json(F.struct(*BATCH_KEY)))
+    groups = Groups(segments, POOLED_KEY)
+    legs = timed(groups.colocated(cleaned(segments))).withColumn("batch", F.to_json(F.struct(*BATCH_KEY)))
     columns = ["merged_itineraries", "flight_type", "num_stops", "flights", *ENDS, "duration"]
-    return summarise_legs(legs, Groups(segments, POOLED_KEY), columns)
+    return summarise_legs(legs, groups, columns)
 
 
 def roll_up_enriched(segments: DataFrame, groups: Groups, dimensions: Dimensions) -> DataFrame:
