@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import named, or_zero
 from legwork.llm.corpus import Scratch, byte_slices
-from legwork.llm.ragged import Ragged, runs, scramble
+from legwork.llm.ragged import Ragged, ranges, runs, scramble, slices
 from legwork.session import parallelism
 
 Fingerprinter = Callable[[list[bytes]], Ragged]
@@ -25,6 +26,7 @@ POSTINGS_PER_BUCKET = 1 << 19
 MAX_HOT_FINGERPRINTS = 1 << 22
 
 _SLICE_BYTES = 4 << 20
+_POSTINGS_AT_ONCE = 1 << 14
 _BUCKETS_PER_TASK = 2
 _MAX_TASKS = 1 << 20
 _HOT_PER_BUCKET = 32
@@ -34,30 +36,49 @@ def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(values) % buckets).astype(np.min_scalar_type(buckets))
 
 
+def _planes(values: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A view of each byte plane of each field, and where its bytes lie in packed rows of the given lengths."""
+    places, strides = ranges((np.cumsum(lengths) - lengths) * 8 * len(values), lengths), np.repeat(lengths, lengths)
+    for field in values:
+        for plane in field.view(np.uint8).reshape(-1, 8).T:
+            yield plane, places
+            places = places + strides
+
+
 def pack(buckets: np.ndarray, doc_ids: np.ndarray, *fields: np.ndarray) -> pa.Table:
     """One row per bucket with its postings, each a document id and further 64-bit fields.
 
     Ids are stored as differences and all values by byte plane, which leaves long runs of zeros for the
-    shuffle's compression to remove.
+    shuffle's compression to remove. The larger the corpus, the more and the shorter are the rows, so many
+    of them are laid out at once and no step is taken per row.
     """
-    order = np.argsort(buckets, kind="stable")
+    order, width = np.argsort(buckets, kind="stable"), 8 + 8 * len(fields)
     starts, lengths = runs(buckets[order])
-    rows = []
-    for chosen in Ragged(order, lengths).rows():
+    bounds, content = np.append(starts, len(order)), np.empty(len(order) * width, np.uint8)
+    for rows in slices(lengths, _POSTINGS_AT_ONCE):
+        first = bounds[rows.start]
+        chosen, laid_out = order[first : bounds[rows.stop]], content[first * width :]
         values = np.stack([np.diff(doc_ids[chosen], prepend=0), *(field[chosen].view(np.int64) for field in fields)])
-        rows.append(values.view(np.uint8).reshape(len(values), -1, 8).transpose(0, 2, 1).copy().tobytes())
-    return pa.table({"bucket": buckets[order[starts]].astype(np.int32), "postings": pa.array(rows, pa.binary())})
+        values[0, starts[rows] - first] = doc_ids[order[starts[rows]]]
+        for plane, places in _planes(values, lengths[rows]):
+            laid_out[places] = plane
+    buffers = [None, pa.py_buffer(bounds * width), pa.py_buffer(content)]
+    postings = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+    return pa.table({"bucket": buckets[order[starts]].astype(np.int32), "postings": postings})
 
 
 def unpack(packed: pa.Table, fields: int) -> np.ndarray:
     """The document ids and then each field of the postings in packed rows, as signed integers."""
-    rows = [np.frombuffer(row.as_buffer(), np.uint8).reshape(1 + fields, 8, -1) for row in packed["postings"]]
-    values, start = np.empty((1 + fields, sum(planes.shape[2] for planes in rows)), np.int64), 0
-    for planes in rows:
-        part = values[:, start : start + planes.shape[2]]
-        part[:] = np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(np.int64)[..., 0]
-        part[0] = np.cumsum(part[0])
-        start += planes.shape[2]
+    lengths = pc.binary_length(packed["postings"]).to_numpy().astype(np.int64) // (8 + 8 * fields)
+    bounds = np.append(0, np.cumsum(lengths))
+    values = np.empty((1 + fields, bounds[-1]), np.int64)
+    for rows in slices(lengths, _POSTINGS_AT_ONCE):
+        content = np.frombuffer(pa.concat_arrays(packed["postings"][rows].chunks).buffers()[2], np.uint8)
+        part, starts = values[:, bounds[rows.start] : bounds[rows.stop]], bounds[rows] - bounds[rows.start]
+        for plane, places in _planes(part, lengths[rows]):
+            plane[:] = content.take(places)
+        sums = np.cumsum(part[0])
+        part[0] = sums - np.repeat(sums[starts] - part[0, starts], lengths[rows])
     return values
 
 
