@@ -8,6 +8,7 @@ from legwork.llm import queries
 JOBS = (
     queries.archived_pages,
     queries.curve_shards,
+    queries.main_texts,
     queries.near_duplicate_components,
     queries.near_duplicate_link_counts,
     queries.nearest_neighbours,

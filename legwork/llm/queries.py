@@ -1,6 +1,7 @@
 """Each operator applied to a folder of tables with its production settings, as a report per row.
 
-Bulky outputs are reported by size and digest, which is enough to audit a run or to compare two.
+Bulky outputs are reported by size and digest, which is enough to audit a run or to compare two. A job that learns
+takes a ``model_dir``: the first run saves its model there, and later runs apply that one, so they need no labels.
 """
 
 import os
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import named
-from legwork.llm import bpe, jaccard, language, mixing, neighbours, passages, quality, sharding, warc
+from legwork.llm import bpe, extraction, jaccard, language, mixing, neighbours, passages, quality, sharding, warc
+from legwork.llm.chain_crf import ChainCrf
 from legwork.llm.corpus import utf8, words
-from legwork.storage import glob_literal, output_folder
+from legwork.llm.fitting import draw_sample
+from legwork.llm.saved import trained_once
+from legwork.storage import WorkFolder, glob_literal, output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -64,9 +68,23 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None, max_pages: int = 2000) -> DataFrame:
+    """Every page's main text, by a model learned from the article markup in a sample of ``max_pages`` pages."""
+    pages = read(spark, data_dir, "pages")
+
+    def train() -> ChainCrf:
+        labelled = extraction.label_by_markup(draw_sample(pages.select("page_id", "html"), "page_id", max_pages))
+        with WorkFolder(spark, "labelled-pages") as folder:
+            return extraction.train_extractor(folder.store(labelled), max_pages=max_pages)
+
+    extracted = extraction.extract_main_text(pages, trained_once(spark, ChainCrf, model_dir, train))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each document's measures, and whether the rules and the model learned from ``labels`` keep it."""
-    judged = quality.judge_quality(read(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    model = trained_once(spark, quality.QualityModel, model_dir, lambda: quality_model(spark, data_dir))
+    judged = quality.judge_quality(read(spark, data_dir, "documents"), model)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "quality_score")
 
@@ -101,11 +119,13 @@ def recurring_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", kept_sha256.alias("kept_sha256"))
 
 
-def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_languages(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every document's language by a model that a third of them, marked ``held_out``, had no part in."""
     docs = read(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
-    identified = language.identify_language(docs, language.train_language_model(docs.where(~held_out)))
+    known = docs.where(~held_out)
+    model = trained_once(spark, language.LanguageModel, model_dir, lambda: language.train_language_model(known))
+    identified = language.identify_language(docs, model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
