@@ -4,11 +4,15 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return the columns they were given. A table without rows passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork import cli
 from legwork.llm import bpe, jaccard, passages, quality, queries
-from legwork.storage import WorkFolder
+from legwork.llm.saved import computed_once
+from legwork.storage import WorkFolder, output_folder
 
 
 def _carrying(docs: DataFrame, *read: str) -> DataFrame:
@@ -70,3 +74,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages and keep every result in ``output_dir``, so that a stopped run goes on where it was.
+
+    A stage runs again if its input has changed, which for the first is ``documents`` and ``labels``. Changes to code
+    or to the tokenizer are not noticed; take a new folder after those.
+    """
+    folder = output_folder(spark, output_dir, "corpus")
+    inputs = [queries.read(spark, sf_dir, name) for name in ("documents", "labels")]
+    for name, stage in STAGES:
+        inputs = [computed_once(f"{folder}/{name}", inputs, partial(stage, spark, inputs[0], sf_dir))]
+    return inputs[0]
+
+
+if __name__ == "__main__":
+    cli.main(None, cli.parser_for({"run": run, "resume": resume}, "corpus_pipeline", "From raw documents to tokens."))
