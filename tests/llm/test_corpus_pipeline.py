@@ -48,6 +48,25 @@ def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids", "n_tokens").collect() == []
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, labelled_dir, tmp_path, monkeypatch):
+    started = []
+
+    def even(spark, docs, _):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def few(spark, docs, _):
+        started.append("few")
+        return docs.where("doc_id < 5" if started.count("few") > 1 else "assert_true(doc_id < 0, 'stopped') is null")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("few", few)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, labelled_dir, str(tmp_path))
+    for _ in range(2):
+        assert values_of(corpus_pipeline.resume(spark, labelled_dir, str(tmp_path)), "doc_id") == [(0,), (2,), (4,)]
+    assert started == ["even", "few", "few"]
+
+
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     predicted = queries.predicted_languages(spark, sample_dir).where("held_out")
     pairs = values_of(predicted.join(queries.read(spark, sample_dir, "documents"), "doc_id"), "lang_pred", "lang")
