@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No file is split finer than this, and the default of 4 MB of compressed answers or legs is seconds of parsing.
+    "spark.sql.files.openCostInBytes": "256k",
     # Jobs have many steps in common; these let them share the generated code, and what the JVM learned about it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

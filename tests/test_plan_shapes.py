@@ -34,6 +34,13 @@ def test_a_search_filters_in_the_scan_and_reads_only_its_columns(spark, small_di
     assert "Exchange" not in plan and "via_iata" not in plan
 
 
+def test_the_row_groups_of_a_small_file_are_read_side_by_side(spark, tmp_path):
+    answers = spark.range(0, 30_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("body"))
+    answers.write.option("parquet.block.size", 400_000).parquet(f"{tmp_path}/result_documents.parquet")
+    tasks = read_table(spark, str(tmp_path), "result_documents").select(F.spark_partition_id()).distinct()
+    assert tasks.count() >= min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_the_roll_up_shuffles_once(spark, small_dir, plan_of):
     assert plan_of(itineraries.roll_up(read_segments(spark, small_dir))).count("Exchange") == 1
 
