@@ -51,13 +51,13 @@ def default_mixture(docs: DataFrame) -> mixing.Mixture:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of five-word shingles and its component under a Jaccard similarity of 0.8."""
-    return jaccard.jaccard_join(read(spark, data_dir, "documents"))
+    """Each document's number of five-word shingles, and its component and links under a Jaccard similarity of 0.8."""
+    return jaccard.jaccard_join(read(spark, data_dir, "documents"), count_links=True)
 
 
 def near_duplicate_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate components, and with how many other documents each one is linked."""
-    return jaccard.jaccard_join(read(spark, data_dir, "documents"), count_links=True)
+    return near_duplicate_components(spark, data_dir)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

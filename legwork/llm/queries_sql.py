@@ -47,7 +47,7 @@ SELECT doc_id, n_shingles,
 FROM sizes
 """
 
-NEAR_DUPLICATE_COMPONENTS_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATE_LINK_COUNTS_SQL})"
+NEAR_DUPLICATE_COMPONENTS_SQL = NEAR_DUPLICATE_LINK_COUNTS_SQL
 
 ARCHIVED_PAGES_SQL = f"""
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.llm import prefixes
+from legwork.llm import prefixes, queries
 from legwork.llm.corpus import Scratch
 from legwork.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_sets
 from legwork.llm.postings import take_census
@@ -49,6 +49,12 @@ def test_link_counts_match_brute_force(spark, texts, n, threshold):
     assert values_of(found, *found.columns) == brute_force.jaccard_join(texts, n, threshold)
 
 
+def test_the_component_report_accounts_for_every_link(spark, texts, tmp_path):
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.near_duplicate_components(spark, str(tmp_path))
+    assert values_of(found, "doc_id", "n_shingles", "component_id", "n_links") == brute_force.jaccard_join(texts)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 3), Fraction(1)])
 def test_sets_at_the_threshold_share_a_signature_whatever_the_frequencies(threshold):
     draw = np.random.default_rng(0)
