@@ -130,7 +130,8 @@ def take_census(texts: DataFrame, prints_of: Fingerprinter, scratch: Scratch) ->
 
     A fingerprint is counted wherever it repeats within some megabytes of text, and is hot from a 32nd of a bucket on.
     That threshold never falls below ``1 / MAX_HOT_FINGERPRINTS`` of all postings, which bounds the list of hot ones.
-    The list decides where postings meet, never what is found.
+    The list decides where postings meet, never what is found. A fingerprint's sighting is the earliest one counted,
+    so the fingerprints of a passage that many documents share are all sighted side by side in one of them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +139,10 @@ def take_census(texts: DataFrame, prints_of: Fingerprinter, scratch: Scratch) ->
         for ids, prints in _fingerprinted(batches, prints_of):
             nothing = pa.nulls(len(ids), pa.int64())
             yield pa.record_batch([nothing, ids, nothing, prints.lengths], names)
+            ids, prints = np.sort(ids), prints.take(np.argsort(ids))
             order = np.argsort(prints.values)
             starts, counts = runs(prints.values[order])
-            seen = order[starts[counts > 1]]
+            seen = np.minimum.reduceat(order, starts)[counts > 1]
             rows = np.searchsorted(np.cumsum(prints.lengths), seen, side="right")
             sightings = [prints.values[seen].view(np.int64), ids[rows], seen - prints.starts[rows]]
             yield pa.record_batch([*sightings, counts[counts > 1]], names)

@@ -35,6 +35,13 @@ def test_passages_of_every_length_and_a_hot_one(spark):
         assert_like_brute_force(spark, ODD_TEXTS * 2 + [" ".join(words) for words in groups], 50, shard_words=1000)
 
 
+def test_a_passage_of_very_many_documents_is_one_span_in_each(spark):
+    draw = random.Random(5)
+    hot, ids = " ".join(prose(draw, 120)), draw.sample(range(10**6), 1500)
+    spans = passages.recurring_spans(documents(spark, [(doc_id, f"own{doc_id} {hot}") for doc_id in ids]))
+    assert values_of(spans, *spans.columns) == [(doc_id, 1, 121, min(ids)) for doc_id in sorted(ids)]
+
+
 def test_tangled_repeats_of_a_tiny_vocabulary(spark):
     draw = random.Random(3)
     assert_like_brute_force(spark, [" ".join(draw.choices("aAb", k=draw.randint(0, 60))) for _ in range(80)], 7)
