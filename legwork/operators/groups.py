@@ -8,13 +8,13 @@ tasks, and only one row per piece is brought together again. Both ways give the
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import first_non_null, last_non_null, named, or_zero
 from legwork.functions.text import LIST_SEPARATOR
 from legwork.operators.lookups import lookup, measure
-from legwork.session import parallelism
+from legwork.session import parallelism, tasks_for
 from legwork.storage import checkpoint
 
 GROUP_LIMIT_SETTING = "spark.legwork.group.maxRows"
@@ -100,8 +100,11 @@ class Groups:
         share = witness_share(rows)
         drawn = rows if witnesses else rows.select(*key).sample(share, seed=0)
         sizes = drawn.groupBy(*key).agg(F.sum(witnesses or F.lit(1)).alias("count"))
+        observation = Observation()
+        sizes = sizes.observe(observation, or_zero(F.sum("count")).alias("drawn"))
         self.key = list(key)
         self.hot = measure(sizes.where(F.col("count") > share * _group_limit(rows)).select(*key))
+        self._estimated_rows = round(observation.get["drawn"] / share)
 
     def colocated(self, rows: DataFrame) -> DataFrame:
         """Do the shuffle of :meth:`fold` now, so that the steps before it share it; not if any group is hot."""
@@ -146,8 +149,9 @@ class Groups:
             in_order = Window.partitionBy(*key).orderBy(*order)
             return some.withColumns({"position": F.row_number().over(in_order), "next": F.lead(shown).over(in_order)})
 
-        # One shuffle serves both the removal of copies and the window.
-        ordinary = within(self.ordinary_rows(rows).repartition(*self.key).distinct(), *self.key)
+        # One shuffle serves both the removal of copies and the window. Each holds all of a task's rows in memory.
+        tasks = tasks_for(rows.sparkSession, self._estimated_rows)
+        ordinary = within(self.ordinary_rows(rows).repartition(tasks, *self.key).distinct(), *self.key)
         ordinary = ordinary.withColumn("position", F.col("position").cast("long"))
         if not self.hot.count:
             return ordinary

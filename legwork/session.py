@@ -9,6 +9,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+TASK_ROWS_SETTING = "spark.legwork.task.maxRows"
+DEFAULT_TASK_ROWS = 250_000
+
 # No result depends on these; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +42,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for a step that holds its ``rows`` in memory: more rows make more tasks, not larger ones."""
+    rows_per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

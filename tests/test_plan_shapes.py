@@ -12,9 +12,11 @@ from legwork.operators.groups import GROUP_LIMIT_SETTING
 from legwork.operators.salting import salted_sides
 from legwork.operators.search_log import answer_calls
 from legwork.plans import offers, processing, reports, schedules, serving
-from legwork.session import parallelism, settings
+from legwork.session import TASK_ROWS_SETTING, parallelism, settings
 from legwork.sources.tables import read_entries, read_lake, read_segments, read_table
-from tests.support import NO_BROADCAST
+from tests.support import NO_BROADCAST, values_of, write_tables
+
+LEG_SHUFFLE = r"Exchange hashpartitioning\(workbook_id.*?, (\d+)\)"
 
 
 @pytest.fixture
@@ -45,6 +47,30 @@ def test_the_roll_up_shuffles_once(spark, small_dir, plan_of):
     assert plan_of(itineraries.roll_up(read_segments(spark, small_dir))).count("Exchange") == 1
 
 
+def with_ten_legs_per_task(spark, folder: Path, job, trips: int):
+    """A job's result on trips of two legs with 30 minutes between them, where 45 are required."""
+    times = [f"2026-03-01T{clock}Z" for clock in ("08:00", "09:00", "09:30", "11:00")]
+    legs = [
+        {"origin": "A", "destination": "B", "departure_time": times[0], "arrival_time": times[1]},
+        {"origin": "B", "destination": "C", "departure_time": times[2], "arrival_time": times[3]},
+    ]
+    data_dir = write_tables(
+        folder,
+        staged_segments=[{**leg, "solution_id": trip} for trip in range(trips) for leg in legs],
+        parameter_sheet=[{"element_name": "minConnectionTime", "param_value": "45"}],
+    )
+    with settings(spark, {TASK_ROWS_SETTING: "10", GROUP_LIMIT_SETTING: "50"}):
+        return job(spark, data_dir)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_legs_are_checked_by_more_tasks(spark, plan_of, tmp_path, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    found = with_ten_legs_per_task(spark, tmp_path, reports.itinerary_rule_violations, 5 * tasks)
+    assert re.findall(LEG_SHUFFLE, plan_of(found)) == [str(tasks)]
+    assert values_of(found, "legs", "short_connections") == [(2, 1)] * 5 * tasks
+
+
 def test_enrichment_shuffles_no_segments(spark, small_dir, plan_of):
     plan = plan_of(processing.enriched_segments(spark, small_dir))
     assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan
