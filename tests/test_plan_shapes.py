@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from legwork.network.links import Links
-from legwork.operators import itineraries
+from legwork.operators import connections, itineraries
 from legwork.operators.groups import GROUP_LIMIT_SETTING
 from legwork.operators.salting import salted_sides
 from legwork.operators.search_log import answer_calls
 from legwork.plans import offers, processing, reports, schedules, serving
 from legwork.session import TASK_ROWS_SETTING, parallelism, settings
 from legwork.sources.tables import read_entries, read_lake, read_segments, read_table
+from legwork.storage import checkpoint
 from tests.support import NO_BROADCAST, values_of, write_tables
 
 LEG_SHUFFLE = r"Exchange hashpartitioning\(workbook_id.*?, (\d+)\)"
@@ -71,6 +72,15 @@ def test_more_legs_are_checked_by_more_tasks(spark, plan_of, tmp_path, tasks_per
     assert values_of(found, "legs", "short_connections") == [(2, 1)] * 5 * tasks
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_layovers_are_measured_by_more_tasks(spark, plan_of, tmp_path, monkeypatch, tasks_per_core):
+    tasks, plans = tasks_per_core * spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(connections, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    found = with_ten_legs_per_task(spark, tmp_path, schedules.layover_stats, 5 * tasks)
+    assert re.findall(LEG_SHUFFLE, plans[0]) == [str(tasks)]
+    assert values_of(found, "airport", "connections", "median_minutes") == [("B", 5 * tasks, 30.0)]
+
+
 def test_enrichment_shuffles_no_segments(spark, small_dir, plan_of):
     plan = plan_of(processing.enriched_segments(spark, small_dir))
     assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan
