@@ -1,6 +1,7 @@
 """Taking over what the older job published."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +9,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from legwork.functions import times
 from legwork.functions.text import matches, null_if_missing
-from legwork.operators.lookups import lookup, measure
+from legwork.operators.lookups import Measured, lookup, measure
 from legwork.schemas import ITINERARY_COLUMNS, PUBLISHED_COLUMNS, RUN_KEY, TABLES
-from legwork.session import settings
 from legwork.sinks.lake_files import write_run
 from legwork.sinks.reports import write_findings
 from legwork.sources.headed_files import read_headed_files
 from legwork.storage import Location, WorkFolder, glob_literal, output_folder
 
 _SHOWN_PLACEHOLDERS = ["departure_time_local", "transport_mode", "freighter_capacity_pct_change"]
-# A run's file is often a few kilobytes, and by default a task would take no more than 32 of them.
-_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+_COPY_KEY = ["path", "updated"]
 
 
 def _with_source(lake: Location) -> DataFrame:
@@ -28,6 +27,12 @@ def _with_source(lake: Location) -> DataFrame:
     return lake.spark.read.schema(schema).parquet(*paths)
 
 
+def _chosen_rows(rows: DataFrame, chosen: Measured, passed_over: Measured) -> DataFrame:
+    """Filter by the shorter of the two lists of copies of runs; while that is small, no wide row is shuffled."""
+    listed, how = (chosen, "left_semi") if chosen.count <= passed_over.count else (passed_over, "left_anti")
+    return rows.dropna(subset="updated").join(listed.lookup, _COPY_KEY, how).select(*rows.drop("path").columns)
+
+
 def import_published_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_id: int | None = None
 ) -> DataFrame:
@@ -43,8 +48,7 @@ def import_published_files(
     error = F.coalesce("error", F.when(is_stamped, None).otherwise("a row has no valid 'Updated'"))
 
     with WorkFolder(spark, "import") as work:
-        with settings(spark, _MANY_SMALL_FILES):
-            rows = work.store(read_headed_files(spark, data_dir, workbook_id))
+        rows = work.store(read_headed_files(spark, data_dir, workbook_id))
         held = work.store(rows.select(*RUN_KEY, "path", "source", error.alias("error")).distinct())
         unreadable = held.dropna(subset="error").select("workbook_id", "path", "error").distinct()
         write_findings(unreadable, f"{folder}/reports/unreadable_files")
@@ -52,11 +56,12 @@ def import_published_files(
         known = lookup(_with_source(lake).select(*RUN_KEY).distinct())
         new = held.join(unreadable, "path", "left_anti").join(known, RUN_KEY, "left_anti")
         best = F.max_by("path", F.struct(F.col("source") == "parquet", "path")).alias("path")
-        chosen = measure(new.groupBy(*RUN_KEY).agg(best))
+        chosen = measure(new.groupBy(*RUN_KEY).agg(best).select(*_COPY_KEY))
         if chosen.count:
-            loaded = rows.join(chosen.lookup, [*RUN_KEY, "path"], "left_semi")
-            loaded = work.store(loaded.select("workbook_id", *PUBLISHED_COLUMNS, "source"))
-            write_run(loaded, lake.uri, f"import-{uuid.uuid4().hex}")
+            passed_over = measure(held.select(*_COPY_KEY).join(chosen.rows, _COPY_KEY, "left_anti"))
+            choose = partial(_chosen_rows, chosen=chosen, passed_over=passed_over)
+            loaded = rows.select("workbook_id", *PUBLISHED_COLUMNS, "source", "path")
+            write_run(loaded, lake.uri, f"import-{uuid.uuid4().hex}", choose)
 
     shown = ["flight_type", *ITINERARY_COLUMNS, *_SHOWN_PLACEHOLDERS, "updated"]
     imported = _with_source(lake).dropna(subset="source")

@@ -1,5 +1,7 @@
 """Adding a run to the lake, the table that searches and reports read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +29,24 @@ def _content(rows: DataFrame) -> tuple:
     return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
 
 
-def write_run(rows: DataFrame, folder: str, run_name: str) -> None:
+def write_run(
+    rows: DataFrame, folder: str, run_name: str, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Make stored lake rows the content of ``run=<run_name>``, with row ids that follow all earlier ones.
 
     The folder is hidden until it is complete. If it already holds the same rows it is left alone, so that they
-    keep their ids and a stream that follows the lake doesn't see them again.
+    keep their ids and a stream that follows the lake doesn't see them again. ``choose`` may leave out rows and
+    columns. It comes after the numbering, so it is free to shuffle and its result need not be stored.
     """
     lake = Location(rows.sparkSession, folder)
     if lake.glob("*.parquet"):
         # Spark would go on reading the subfolders and silently ignore these files.
         raise ValueError(f"{lake.uri} holds files outside any run folder, so no run can be added to it")
     run = FixedFolder(lake.spark, lake.uri, f"run={run_name}")
-    if not (run.exists() and _content(run.read().select(*rows.columns)) == _content(rows)):
-        run.replace(rows.select((_last_row_id(lake) + 1 + _row_index(rows)).alias("row_id"), "*"))
+    wanted = choose(rows)
+    if not (run.exists() and _content(run.read().select(*wanted.columns)) == _content(wanted)):
+        numbered = rows.withColumn("row_id", _last_row_id(lake) + 1 + _row_index(rows))
+        run.replace(choose(numbered).select("row_id", *wanted.columns))
 
 
 def add_run(itineraries: DataFrame, folder: str, run_name: str) -> None:

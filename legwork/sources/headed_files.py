@@ -4,8 +4,11 @@ Every file has its own columns in its own order, and a broken one must not stop
 whole folder one schema, so each task decodes its files with Arrow instead.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.csv as csv
 import pyarrow.parquet as pq
@@ -14,45 +17,72 @@ from pyspark.sql import functions as F
 
 from legwork.operators.headings import COLUMN_OF_HEADING
 from legwork.schemas import PUBLISHED_COLUMNS
-from legwork.sources.whole_files import read_whole_files
+from legwork.sinks.text_files import TaskFolder
+from legwork.sources.whole_files import list_files
+from legwork.storage import Location
 
-_TEXTS = ["path", "source", "error", *PUBLISHED_COLUMNS]
+_FILE = pa.schema({"workbook_id": pa.int64(), "path": pa.string(), "source": pa.string(), "error": pa.string()})
 _ROWS_PER_BATCH = 4096
-
-
-def _columns_by_heading(source: str, content: bytes) -> dict[str, pa.ChunkedArray]:
-    if source == "parquet":
-        table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-        return dict(zip(table.column_names, table.columns))
-    if source != "csv":
-        raise ValueError("neither CSV nor Parquet")
-    # With the headings read as a row, no column is taken for a number.
-    whole = csv.ReadOptions(use_threads=False, block_size=len(content) + 1, autogenerate_column_names=True)
-    table = csv.read_csv(pa.BufferReader(content), whole, csv.ParseOptions(newlines_in_values=True))
-    if pa.binary() in table.schema.types:
-        raise ValueError("the text is not UTF-8")
-    return {str(column[0]): column[1:] for column in table.columns}
-
-
-def _published_columns(source: str, content: bytes) -> tuple[int, dict[str, pa.Array]]:
-    headed = _columns_by_heading(source, content)
-    rows = max(map(len, headed.values()), default=0)
-    known = {COLUMN_OF_HEADING.get(heading.lower()): column for heading, column in headed.items()}
-    if rows and "updated" not in known:
-        raise ValueError("no column is headed 'Updated'")
-    return rows, {name: column.cast(pa.string()) for name, column in known.items() if name}
-
-
-def _decoded(file: dict) -> pa.Table:
-    try:
-        (rows, columns), error = _published_columns(file["source"], file["content"] or b""), None
-    except (ValueError, OSError, pa.ArrowException) as failure:
-        rows, columns, error = 1, {}, str(failure)
-    for name, value in {"path": file["path"], "source": file["source"], "error": error}.items():
-        columns[name] = pa.repeat(pa.scalar(value, pa.string()), rows)
-    absent = pa.nulls(rows, pa.string())
-    texts = {name: columns.get(name, absent) for name in _TEXTS}
-    return pa.table({"workbook_id": pa.repeat(file["workbook_id"], rows), **texts})
+_FILES_PER_BATCH = 256
+
+Headings = tuple[str, ...]
+
+
+def _places(headings: Headings) -> dict[str, int]:
+    """Where each published column stands among the headings."""
+    known = {COLUMN_OF_HEADING.get(heading.lower()): place for place, heading in enumerate(headings)}
+    return {name: place for name, place in known.items() if name}
+
+
+def _all_text(names: Headings) -> pa.Schema:
+    return pa.schema([(name, pa.string()) for name in names])
+
+
+class _Decoder:
+    """Decodes file after file. A CSV is first taken to have the headings of the one before it."""
+
+    def __init__(self):
+        self._as_text = csv.ConvertOptions()
+        self._places, self._all_text = lru_cache(_places), lru_cache(_all_text)
+
+    def _csv(self, content: bytes) -> pa.Table:
+        try:
+            content.decode()
+        except UnicodeDecodeError:
+            raise ValueError("the text is not UTF-8") from None
+        whole = csv.ReadOptions(use_threads=False, block_size=len(content) + 1)
+        parsing = csv.ParseOptions(newlines_in_values=True)
+        table = csv.read_csv(pa.BufferReader(content), whole, parsing, self._as_text)
+        if table.schema == (texts := self._all_text(tuple(table.schema.names))):
+            return table
+        self._as_text = csv.ConvertOptions(column_types=texts)
+        return csv.read_csv(pa.BufferReader(content), whole, parsing, self._as_text)
+
+    def published_columns(self, source: str, content: bytes) -> tuple[Headings, pa.Table]:
+        """All headings of a file, and as text the columns that :func:`_places` finds among them."""
+        if source == "parquet":
+            table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+        elif source == "csv":
+            table = self._csv(content)
+        else:
+            raise ValueError("neither CSV nor Parquet")
+        places = self._places(headings := tuple(table.schema.names))
+        if len(table) and "updated" not in places:
+            raise ValueError("no column is headed 'Updated'")
+        known = table.select(list(places.values()))
+        texts = self._all_text(tuple(headings[place] for place in places.values()))
+        return headings, known if known.schema == texts else known.cast(texts)
+
+
+def _lake_rows(decoded: dict[Headings, list[tuple[dict, pa.Table]]]) -> Iterator[pa.RecordBatch]:
+    """A file often has fewer rows than columns, so columns are named and filled once for all files headed alike."""
+    for headings, alike in decoded.items():
+        files, tables = zip(*alike)
+        about = pa.Table.from_pylist(list(files), _FILE).take(np.repeat(range(len(files)), list(map(len, tables))))
+        found = dict(zip(_places(headings), pa.concat_tables(tables).combine_chunks().columns))
+        absent = pa.nulls(len(about), pa.string())
+        columns = [*about.columns, *(found.get(name, absent) for name in PUBLISHED_COLUMNS)]
+        yield from pa.table(columns, [*_FILE.names, *PUBLISHED_COLUMNS]).to_batches(_ROWS_PER_BATCH)
 
 
 def read_headed_files(spark: SparkSession, folder: str, workbook_id: int | None = None) -> DataFrame:
@@ -61,18 +91,26 @@ def read_headed_files(spark: SparkSession, folder: str, workbook_id: int | None
     Headings match in any order and case; columns without a known one, such as a row number, are dropped. A file
     that cannot be read gives one row with an ``error``.
     """
+    root = Location(spark, folder).uri
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, rows = [], 0
-        for file in (file for batch in batches for file in batch.to_struct_array()):
-            waiting.append(_decoded(file.as_py()))
-            if (rows := rows + len(waiting[-1])) >= _ROWS_PER_BATCH:
-                yield from pa.concat_tables(waiting).combine_chunks().to_batches(_ROWS_PER_BATCH)
-                waiting, rows = [], 0
-        if rows:
-            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+        below, decoder, waiting, rows = TaskFolder(root), _Decoder(), defaultdict(list), 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with below.open(file["path"]) as stream:
+                content = stream.read()
+            try:
+                headings, table = decoder.published_columns(file["source"], content)
+            except (ValueError, OSError, pa.ArrowException) as failure:
+                headings, table, file["error"] = (), pa.table({"": [None]}), str(failure)
+            if len(table):
+                waiting[headings].append((file, table))
+                rows += max(len(table), _ROWS_PER_BATCH // _FILES_PER_BATCH)
+            if rows >= _ROWS_PER_BATCH:
+                yield from _lake_rows(waiting)
+                waiting, rows = defaultdict(list), 0
+        yield from _lake_rows(waiting)
 
     extension = F.lower(F.substring_index("path", ".", -1))
-    files = read_whole_files(spark, folder, workbook_id).withColumn("source", extension)
-    schema = ", ".join(["workbook_id long", *(f"{name} string" for name in _TEXTS)])
-    return files.drop("modified").mapInArrow(decode, schema)
+    files = list_files(spark, root, workbook_id).select("workbook_id", "path", extension.alias("source"))
+    schema = ", ".join(["workbook_id long", *(f"{name} string" for name in [*_FILE.names[1:], *PUBLISHED_COLUMNS])])
+    return files.mapInArrow(decode, schema)

@@ -1,29 +1,60 @@
 """A folder of files that are each read whole and belong to a workbook."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.functions.columns import named
+from legwork.functions.columns import named, or_zero
 from legwork.functions.file_names import workbook_of_path
+from legwork.operators.lookups import measure
 from legwork.session import parallelism
 from legwork.sinks.text_files import TaskFolder
 from legwork.storage import Location, checkpoint, glob_literal
 
+_BYTES_PER_TASK = 128 << 20
+_OPEN_COST_BYTES = 16 << 10
+_FILES_PER_BATCH = 10_000
 
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """Spark's readers skip files without bytes, so tasks list them: each takes a share of the top folder's entries."""
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    """The files that aren't hidden, listed by tasks: each takes a share of the top folder's entries."""
     tasks = parallelism(spark)
+    details = pa.struct({"path": pa.string(), "modified": pa.timestamp("us", "UTC"), "size": pa.int64()})
 
     def listing(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in (share for batch in shares for share in batch["id"].to_pylist()):
-            found = [(path, file.mtime) for path, file in TaskFolder(root).walk(share, tasks) if not file.size]
-            rows = pa.array(found, pa.struct({"path": pa.string(), "modified": pa.timestamp("us", "UTC")}))
-            yield pa.RecordBatch.from_struct_array(rows)
+            found = ((path, file.mtime, file.size) for path, file in TaskFolder(root).walk(share, tasks))
+            while some := list(islice(found, _FILES_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, details))
+
+    return spark.range(0, tasks, 1, tasks).mapInArrow(listing, "path string, modified timestamp, size long")
+
+
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files without bytes, which Spark's readers skip."""
+    return checkpoint(_listing(spark, root).where("size = 0").drop("size"))
+
+
+def _workbook(root: str, workbook_id: int | None) -> Column:
+    unknown = F.raise_error(F.format_string("%s is in no workbook's folder, and no workbook_id was given", "path"))
+    otherwise = unknown if workbook_id is None else F.lit(workbook_id)
+    return F.coalesce(workbook_of_path(F.concat(F.lit(f"{root}/"), "path")), otherwise.cast("long"))
+
+
+def list_files(spark: SparkSession, folder: str, workbook_id: int | None = None) -> DataFrame:
+    """The files of :func:`read_whole_files` with their ``size`` for ``content``, in partitions that a task can read.
 
-    return checkpoint(spark.range(0, tasks, 1, tasks).mapInArrow(listing, "path string, modified timestamp"))
+    Unlike the index of Spark's readers, the list is never gathered in one place, so it may hold millions of files.
+    """
+    root = Location(spark, folder).uri
+    complete = _listing(spark, root).where(~F.col("path").endswith("._COPYING_"))
+    files = measure(complete, cost=or_zero(F.sum(F.col("size") + _OPEN_COST_BYTES)))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-files.aggregates["cost"] // _BYTES_PER_TASK))
+    in_order = files.rows.repartitionByRange(tasks, "path").sortWithinPartitions("path")
+    return in_order.withColumn("workbook_id", _workbook(root, workbook_id))
 
 
 def read_whole_files(spark: SparkSession, folder: str, workbook_id: int | None = None) -> DataFrame:
@@ -35,7 +66,5 @@ def read_whole_files(spark: SparkSession, folder: str, workbook_id: int | None =
     root = Location(spark, folder).uri
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_literal(root))
     filled = files.select(*named(path=F.substr("path", F.lit(len(root) + 2)), modified="modificationTime"), "content")
-    unknown = F.raise_error(F.format_string("%s is in no workbook's folder, and no workbook_id was given", "path"))
-    otherwise = unknown if workbook_id is None else F.lit(workbook_id)
-    workbook = F.coalesce(workbook_of_path(F.concat(F.lit(f"{root}/"), "path")), otherwise.cast("long"))
+    workbook = _workbook(root, workbook_id)
     return filled.unionByName(_empty_files(spark, root), allowMissingColumns=True).withColumn("workbook_id", workbook)

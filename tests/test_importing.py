@@ -2,10 +2,14 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from legwork.plans import importing, serving
+from legwork.session import settings
 from legwork.sinks.versions import DataSet
-from tests.support import values_of
+from legwork.sources.headed_files import read_headed_files
+from legwork.storage import WorkFolder
+from tests.support import NO_BROADCAST, values_of
 
 FIRST, SECOND, THIRD = (f"2026-03-0{day} 00:00:00" for day in (1, 2, 3))
 FILES = {
@@ -38,3 +42,36 @@ def test_each_run_is_imported_once_and_can_be_searched(spark, tmp_path):
     set_aside = values_of(DataSet(spark, f"{out}/reports/unreadable_files").read(), "path")
     assert set_aside == [("cut off.parquet",), ("no bytes.csv",), ("ragged.csv",), ("undated.csv",)]
     assert len(set(values_of(serving.search_flights(spark, out, {"Mode": "air"}), "row_id"))) == 2
+
+
+def test_files_headed_in_different_ways_are_listed_and_decoded_by_tasks(spark, tmp_path):
+    expected = []
+    for n in range(300):
+        flights = [f"0{n}.{row}0" for row in range(n % 4)]
+        heading, line = [("Flights,Updated", "{0},{1}"), ("UPDATED,Note,flights", "{1},7,{0}")][n % 3 == 0]
+        lines = [heading, *(line.format(flight, FIRST) for flight in flights), ""]
+        (tmp_path / f"{n}.csv").write_text("\n".join(lines))
+        expected += [(f"{n}.csv", flight, FIRST, None) for flight in flights]
+    (tmp_path / "150 latin.csv").write_bytes(b"Flights,Updated\n\xe9,x\n")
+    expected.append(("150 latin.csv", None, None, "the text is not UTF-8"))
+
+    rows = read_headed_files(spark, str(tmp_path), workbook_id=7)
+    assert values_of(rows, "path", "flights", "updated", "error") == sorted(expected)
+    assert rows.inputFiles() == []
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_wide_rows_are_stored_once_on_their_way_to_the_lake(spark, tmp_path, monkeypatch, joins):
+    files, stored, store = tmp_path / "files", [], WorkFolder.store
+    monkeypatch.setattr(WorkFolder, "store", lambda work, rows: stored.extend(rows.columns) or store(work, rows))
+    files.mkdir()
+    for name, updated in {"a": FIRST, "again": FIRST, "b": SECOND, "c": THIRD}.items():
+        (files / f"{name}.csv").write_text("Flights,Updated\n" + f"X1,{updated}\n" * 2)
+    (files / "cut off.parquet").write_text("PAR1")
+    with settings(spark, joins):
+        imported = importing.import_published_files(spark, str(files), f"{tmp_path}/out", workbook_id=7)
+
+    assert values_of(imported, "updated") == sorted([(FIRST,), (SECOND,), (THIRD,)] * 2)
+    lake = spark.read.parquet(f"{tmp_path}/out/lake_itineraries.parquet")
+    assert len(set(values_of(lake, "row_id"))) == 6 and "path" not in lake.columns
+    assert stored.count("flights") == 1
