@@ -1,14 +1,14 @@
 """Work that follows the order of rows within a group, such as an itinerary's legs, for groups of any size.
 
 Ordinary groups are sorted whole, in one shuffle. A *hot* group is too large for that: its repeated
-rows are merged before the shuffle, the rest is cut into consecutive pieces that are spread over all
-tasks, and only one row per piece is brought together again. Both ways give the same result.
+rows are merged, the rest is cut into consecutive pieces of a task's worth of rows each, and only one
+row per piece is brought together again. Both ways give the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.columns import first_non_null, last_non_null, named, or_zero
@@ -100,11 +100,13 @@ class Groups:
         share = witness_share(rows)
         drawn = rows if witnesses else rows.select(*key).sample(share, seed=0)
         sizes = drawn.groupBy(*key).agg(F.sum(witnesses or F.lit(1)).alias("count"))
+        is_hot = F.col("count") > share * _group_limit(rows)
+        totals = named(drawn=or_zero(F.sum("count")), hot=or_zero(F.sum(F.when(is_hot, F.col("count")))))
         observation = Observation()
-        sizes = sizes.observe(observation, or_zero(F.sum("count")).alias("drawn"))
         self.key = list(key)
-        self.hot = measure(sizes.where(F.col("count") > share * _group_limit(rows)).select(*key))
+        self.hot = measure(sizes.observe(observation, *totals).where(is_hot).select(*key))
         self._estimated_rows = round(observation.get["drawn"] / share)
+        self._estimated_hot_rows = round(observation.get["hot"] / share)
 
     def colocated(self, rows: DataFrame) -> DataFrame:
         """Do the shuffle of :meth:`fold` now, so that the steps before it share it; not if any group is hot."""
@@ -116,11 +118,17 @@ class Groups:
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.hot.lookup, self.key, "left_semi")
 
+    def _piece_count(self, spark: SparkSession) -> int:
+        return max(parallelism(spark), tasks_for(spark, self._estimated_hot_rows))
+
     def _hot_pieces(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The distinct rows of the hot groups, with their ``_copies`` and a ``_piece`` that rises with ``order``."""
-        merged = self.hot_rows(rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        in_order = merged.repartitionByRange(parallelism(rows.sparkSession), *self.key, *order)
-        return checkpoint(in_order.withColumn("_piece", F.spark_partition_id()))
+        tasks, place = self._piece_count(rows.sparkSession), [*self.key, *order]
+        # Copies are first merged per input partition, so that those of one row never all meet in one task.
+        spread = self.hot_rows(rows).withColumn("_source", F.spark_partition_id()).repartition(tasks, *place, "_source")
+        merged = spread.groupBy(*spread.columns).agg(F.count("*").alias("_copies"))
+        in_order = merged.repartitionByRange(tasks, *place).withColumn("_piece", F.spark_partition_id())
+        return checkpoint(in_order.groupBy(*rows.columns, "_piece").agg(F.sum("_copies").alias("_copies")))
 
     def fold(self, rows: DataFrame, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
         """One row per group with a column per fold. Rows that are equal in ``order`` must be copies."""
@@ -162,7 +170,7 @@ class Groups:
         borders = named(_earlier=F.sum("size").over(across) - F.col("size"), _then=F.lead("head").over(across))
         extents = pieces.groupBy(*piece).agg(*named(size=F.count("*"), head=F.min(shown)))
         stitched = (
-            within(pieces, *piece)
+            within(pieces.repartitionById(self._piece_count(rows.sparkSession), "_piece"), *piece)
             .join(lookup(extents.select(*piece, *borders)), piece)
             .withColumns({"position": F.col("_earlier") + F.col("position"), "next": F.coalesce("next", "_then")})
         )

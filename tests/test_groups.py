@@ -1,6 +1,7 @@
 """Ordered work within groups gives the same result whether a group is sorted whole or in pieces."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from legwork.operators.accounting import enriched_groups
 from legwork.operators.groups import GROUP_LIMIT_SETTING, Groups, counted, distinct, first, joined, last
 from legwork.schemas import POOLED_KEY
-from legwork.session import settings
+from legwork.session import TASK_ROWS_SETTING, parallelism, settings
 from legwork.sources.tables import read_dimensions, read_segments
 from tests.support import values_of, write_tables
 
@@ -67,6 +68,16 @@ def test_positions_and_successors(spark, rows, limit):
     assert values_of(flat, "*") == expected
 
 
+def test_no_task_orders_more_than_its_share_of_a_hot_group(spark):
+    size = 600 * parallelism(spark)
+    table = spark.createDataFrame([(1, at, None) for at in range(size)], SCHEMA)
+    with settings(spark, {TASK_ROWS_SETTING: "100", GROUP_LIMIT_SETTING: "50"}):
+        sequenced = Groups(table, ["key"]).sequenced(table, ["at"])
+    found = values_of(sequenced.withColumn("task", F.spark_partition_id()), "at", "position", "task")
+    assert [row[:2] for row in found] == [(at, at + 1) for at in range(size)]
+    assert max(Counter(task for *_, task in found).values()) <= 200
+
+
 def test_a_group_with_a_third_of_all_rows_is_found(spark):
     table = spark.range(600_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
     assert values_of(Groups(table, ["key"]).hot.rows, "key") == [(-1,)]

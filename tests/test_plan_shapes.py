@@ -1,13 +1,14 @@
 """What makes the jobs hold up on large tables: pushed filters, few shuffles, and broadcasts only after measuring."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from legwork.network.links import Links
-from legwork.operators import connections, itineraries
+from legwork.operators import connections, groups, itineraries
 from legwork.operators.groups import GROUP_LIMIT_SETTING
 from legwork.operators.salting import salted_sides
 from legwork.operators.search_log import answer_calls
@@ -15,7 +16,7 @@ from legwork.plans import offers, processing, reports, schedules, serving
 from legwork.session import TASK_ROWS_SETTING, parallelism, settings
 from legwork.sources.tables import read_entries, read_lake, read_segments, read_table
 from legwork.storage import checkpoint
-from tests.support import NO_BROADCAST, values_of, write_tables
+from tests.support import NO_BROADCAST, NOON, values_of, write_tables
 
 LEG_SHUFFLE = r"Exchange hashpartitioning\(workbook_id.*?, (\d+)\)"
 
@@ -81,6 +82,22 @@ def test_more_layovers_are_measured_by_more_tasks(spark, plan_of, tmp_path, monk
     assert values_of(found, "airport", "connections", "median_minutes") == [("B", 5 * tasks, 30.0)]
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_a_longer_itinerary_is_measured_by_more_tasks(spark, plan_of, tmp_path, monkeypatch, tasks_per_core):
+    tasks, plans = tasks_per_core * parallelism(spark), []
+    for module in (groups, connections):
+        monkeypatch.setattr(module, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    times = [(NOON + timedelta(minutes=30 * n)).isoformat() for n in range(20 * tasks)]
+    legs = [
+        {"origin": "A", "destination": "A", "departure_time": departure, "arrival_time": arrival}
+        for departure, arrival in zip(times[::2], times[1::2])
+    ]
+    with settings(spark, {TASK_ROWS_SETTING: "10", GROUP_LIMIT_SETTING: "50"}):
+        found = schedules.layover_stats(spark, write_tables(tmp_path, staged_segments=legs))
+    assert set(re.findall(r"Exchange \w+\((?!destination).*, (\d+)\), [A-Z]", "".join(plans))) == {str(tasks)}
+    assert values_of(found, "airport", "connections", "median_minutes") == [("A", 10 * tasks - 1, 30.0)]
+
+
 def test_enrichment_shuffles_no_segments(spark, small_dir, plan_of):
     plan = plan_of(processing.enriched_segments(spark, small_dir))
     assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan
